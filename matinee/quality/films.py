@@ -1,0 +1,106 @@
+"""Reports on cleaned films, which show what cleaning lets through into the KPIs."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from matinee.functions import measures as M
+from matinee.functions.parsing import to_iso_date
+from matinee.functions.text import folded_label
+from matinee.operators.cleaning import COPIES, count_copies
+from matinee.operators.lookup import Lookup
+from matinee.schema import FILM_KEY, MONEY_COLUMNS, SCORE_SCALES
+from matinee.storage.scratch import materialize
+
+# Rules of the form "a part exceeds its known whole": the part and the whole.
+_PARTS_AND_WHOLES = {
+    "day_above_week": ("opening_day_sales", "first_week_us_sales"),
+    "week_above_us": ("first_week_us_sales", "us_box_office"),
+    "us_above_global": ("us_box_office", "global_box_office"),
+}
+
+
+def repeated_film_keys(films: DataFrame) -> DataFrame:
+    """Titles and years listed more than once, and the revenue counted beyond their best listing."""
+    # Each level merges rows before the next shuffle, so a placeholder title never fills one task.
+    by_director = (
+        count_copies(films)
+        .groupBy(*FILM_KEY, "director")
+        .agg(
+            F.sum(COPIES).alias("films"),
+            F.count("*").alias("variants"),
+            F.sum(F.col("global_box_office") * F.col(COPIES)).alias("revenue"),
+            F.max("global_box_office").alias("best"),
+        )
+    )
+    by_key = by_director.groupBy(*FILM_KEY).agg(
+        F.sum("films").alias("peliculas"),
+        F.sum("variants").alias("variants"),
+        F.count("director").alias("directors"),
+        F.sum("revenue").alias("revenue_total"),
+        (F.sum("revenue") - F.max("best")).alias("revenue_surplus"),
+    )
+    return by_key.where("peliculas > 1")
+
+
+def implausible_figures(films: DataFrame) -> DataFrame:
+    """One row for each film and each plausibility rule that it breaks."""
+    off_scale = [~F.col(name).between(0, scale) for name, scale in SCORE_SCALES.items()]
+    rules = {
+        "date_year": F.year(to_iso_date(F.col("release_date"))) != F.col("release_year"),
+        "negative_money": F.least(*MONEY_COLUMNS) < 0,
+        "rating_range": F.greatest(*off_scale),
+    }
+    for name, (part, whole) in _PARTS_AND_WHOLES.items():
+        rules[name] = (F.col(whole) > 0) & (F.col(part) > F.col(whole))
+
+    verdicts = F.explode(F.array(*(F.when(is_broken, name) for name, is_broken in rules.items())))
+    return films.select("title", "genre", "release_year", verdicts.alias("rule_name")).where("rule_name IS NOT NULL")
+
+
+def kpi_reconciliation(films: DataFrame) -> DataFrame:
+    """Per genre and KPI group, the films and revenue that the group takes in and leaves out."""
+    takes = {
+        "roi": M.has_budget(),
+        "temporada": F.lit(True),
+        "directores": M.counts_for_director(),
+        "arranque": M.has_opening(),
+    }
+    kinds_of_film = films.withColumns(takes).groupBy("genre", *takes).agg(
+        F.count("*").alias("films"),
+        F.sum("global_box_office").alias("revenue"),
+        F.count_if(F.col("global_box_office") == 0).alias("zero_revenue"),
+    )
+    sides = {"in": F.col("taken"), "out": ~F.col("taken")}
+    sums = [("films", "in"), ("films", "out"), ("revenue", "in"), ("revenue", "out"), ("zero_revenue", "in")]
+    return (
+        kinds_of_film.unpivot(["genre", "films", "revenue", "zero_revenue"], list(takes), "kpi", "taken")
+        .groupBy("genre", "kpi")
+        .agg(*(F.sum(F.when(sides[side], F.col(name)).otherwise(0)).alias(f"{name}_{side}") for name, side in sums))
+    )
+
+
+def label_variants(films: DataFrame, columns: Sequence[str] = ("genre", "director")) -> DataFrame:
+    """Labels that differ only in case, spacing or Unicode form, each with the most used spelling."""
+    spellings = materialize(
+        films.unpivot("global_box_office", list(columns), "column_name", "spelling")
+        .where("spelling IS NOT NULL")
+        .groupBy("column_name", "spelling")
+        .agg(F.count("*").alias("peliculas"), F.sum("global_box_office").alias("revenue_total"))
+        .withColumn("folded", folded_label(F.col("spelling")))
+    )
+    split_labels = (
+        spellings.where("folded != ''")
+        .groupBy("column_name", "folded")
+        .agg(
+            F.count("*").alias("spellings"),
+            F.min_by("spelling", F.struct(-F.col("peliculas"), "spelling")).alias("preferred"),
+        )
+        .where("spellings > 1")
+    )
+    return (
+        Lookup(split_labels, ["column_name", "folded"])
+        .join(spellings, "inner")
+        .select("column_name", "spelling", "preferred", "peliculas", "revenue_total")
+    )
