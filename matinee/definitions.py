@@ -10,10 +10,19 @@ from pathlib import Path
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
+def _files(*more_folders: Path) -> dict[str, Path]:
+    folders = (Path(__file__).parent, *more_folders)
+    return {path.stem: path for folder in folders for path in folder.rglob("*.sql")}
+
+
+def definition_names() -> set[str]:
+    """The names of all definitions in the library."""
+    return set(_files())
+
+
 def definition(name: str, *more_folders: Path) -> str:
     """Return the definition called ``name`` as one statement over the feed tables."""
-    folders = (Path(__file__).parent, *more_folders)
-    files = {path.stem: path for folder in folders for path in folder.rglob("*.sql")}
+    files = _files(*more_folders)
     texts: dict[str, str] = {}
 
     def include(part: str) -> None:

@@ -3,10 +3,11 @@
 import logging
 from typing import Any
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from matinee.storage.filesystem import matches_anything
+
 log = logging.getLogger(__name__)
 
 
@@ -23,11 +24,7 @@ def scan_csv(
     ``inferSchema=False`` to keep every cell as text instead. If an ``optional`` source is missing,
     a warning is logged and ``None`` returned.
     """
-    reader = spark.read.options(header=True, inferSchema=schema is None).options(**options)
-    try:
-        return reader.csv(path, schema=schema)
-    except AnalysisException as error:
-        if not optional or error.getCondition() != "PATH_NOT_FOUND":
-            raise
+    if optional and not matches_anything(spark, path):
         log.warning("Skipping the optional source %s: there is no such file.", path)
         return None
+    return spark.read.options(header=True, inferSchema=schema is None).options(**options).csv(path, schema=schema)

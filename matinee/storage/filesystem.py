@@ -16,15 +16,16 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder lies at the path."""
-    filesystem, location = _locate(spark, path)
-    return filesystem.exists(location)
+def matches_anything(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path or glob names any file or folder."""
+    filesystem, location = _locate(spark, pattern)
+    return bool(filesystem.globStatus(location))
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write into the folder has run to its end."""
-    return exists(spark, f"{folder}/_SUCCESS")
+    filesystem, marker = _locate(spark, f"{folder}/_SUCCESS")
+    return filesystem.exists(marker)
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
