@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.functions.parsing import named
+from matinee.functions.text import row_hash
 from matinee.operators.cleaning import clean_movies, standard_cells
 from matinee.operators.measures import with_release_season, with_roi
 
@@ -47,9 +47,7 @@ def sampled_season_estimate(raw: DataFrame, one_in: int = 10, seed: int = 0) ->
     sample is repeatable, and only the chosen rows reach the deduplication shuffle.
     """
     cells = standard_cells(raw)
-    # The hash skips nulls, which would make it blind to the column that a value stands in.
-    row_hash = F.xxhash64(F.lit(seed), *(F.concat_ws("", named(name)) for name in cells.columns))
-    draw = row_hash / 2.0**64 + 0.5
+    draw = row_hash(cells.columns, seed) / 2.0**64 + 0.5
     revenue = F.col("global_box_office")
     return (
         with_release_season(clean_movies(cells.where(draw <= 1 / one_in)))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matinee.analytics import clipping, comparables, directors, estimates, market, openings, overview, returns, seasons
 from matinee.plans.lake import Lake
+from matinee.schema import CREDIT_COLUMNS, MONEY_COLUMNS, NAME_COLUMNS, OPENING_COLUMNS, RETURN_COLUMNS, SCORE_SCALES
 from matinee.sources.feeds import read_feed, read_films
 from matinee.storage.scratch import materialize
 
@@ -16,97 +17,116 @@ def film_scorecard(spark: SparkSession, folder: str, root: str | None = None) ->
 
 def kpi_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue and return by genre, decade and season, with all subtotals."""
-    return overview.kpi_cube(read_films(spark, folder))
+    films = read_films(spark, folder, "genre", "release_decade", "release_date", "director", *RETURN_COLUMNS)
+    return overview.kpi_cube(films)
 
 
 def seasons_from_mixed_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly revenue, with day-first and US dates read too."""
-    return seasons.seasons_from_mixed_dates(read_films(spark, folder))
+    films = read_films(spark, folder, "release_date", "global_box_office")
+    return seasons.seasons_from_mixed_dates(films)
 
 
 def top_films_per_season(spark: SparkSession, folder: str) -> DataFrame:
     """The 100 highest-grossing films of each season."""
-    return seasons.top_films_per_season(read_films(spark, folder))
+    films = read_films(spark, folder, *NAME_COLUMNS, "release_date", "global_box_office")
+    return seasons.top_films_per_season(films)
 
 
 def best_season_by_genre(spark: SparkSession, folder: str) -> DataFrame:
     """Each genre's seasons, ranked by mean revenue."""
-    return seasons.best_season_by_genre(read_films(spark, folder))
+    films = read_films(spark, folder, "genre", "release_date", "global_box_office")
+    return seasons.best_season_by_genre(films)
 
 
 def genre_share_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Each genre's revenue and market share from year to year."""
-    return market.genre_share_by_year(read_films(spark, folder))
+    films = read_films(spark, folder, "genre", "release_year", "global_box_office")
+    return market.genre_share_by_year(films)
 
 
 def revenue_concentration(spark: SparkSession, folder: str) -> DataFrame:
     """How much each genre depends on a few hits."""
-    return market.revenue_concentration(read_films(spark, folder))
+    films = read_films(spark, folder, "genre", "global_box_office")
+    return market.revenue_concentration(films)
 
 
 def roi_by_budget_decile(spark: SparkSession, folder: str) -> DataFrame:
     """Return and break-even rate for each tenth of films by budget."""
-    return returns.roi_by_budget_decile(read_films(spark, folder))
+    films = read_films(spark, folder, *RETURN_COLUMNS)
+    return returns.roi_by_budget_decile(films)
 
 
 def roi_standing_in_genre(spark: SparkSession, folder: str) -> DataFrame:
     """Every film's place among the returns of its genre."""
-    return returns.roi_standing_in_genre(read_films(spark, folder))
+    films = read_films(spark, folder, *NAME_COLUMNS, *RETURN_COLUMNS)
+    return returns.roi_standing_in_genre(films)
 
 
 def rating_roi_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """How closely review scores go with return in each genre."""
-    return returns.rating_roi_correlation(read_films(spark, folder))
+    films = read_films(spark, folder, "genre", *RETURN_COLUMNS, *SCORE_SCALES)
+    return returns.rating_roi_correlation(films)
 
 
 def clipped_roi_by_genre(spark: SparkSession, folder: str) -> DataFrame:
     """Mean return per genre without its freak values."""
-    return clipping.clipped_roi_by_genre(read_films(spark, folder))
+    films = read_films(spark, folder, "genre", *RETURN_COLUMNS)
+    return clipping.clipped_roi_by_genre(films)
 
 
 def holdover_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """Films worth keeping on screen."""
-    return openings.holdover_candidates(read_films(spark, folder))
+    films = read_films(spark, folder, *NAME_COLUMNS, *OPENING_COLUMNS)
+    return openings.holdover_candidates(films)
 
 
 def opening_class_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """How the films of each opening class end up, by decade."""
-    return openings.opening_class_outcomes(read_films(spark, folder))
+    films = read_films(spark, folder, "release_decade", *MONEY_COLUMNS, "imdb_rating")
+    return openings.opening_class_outcomes(films)
 
 
 def opening_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """What other cut-offs would do to the opening classes."""
-    return openings.opening_threshold_sweep(read_films(spark, folder))
+    films = read_films(spark, folder, "genre", *OPENING_COLUMNS)
+    return openings.opening_threshold_sweep(films)
 
 
 def director_ranking_with_roi(spark: SparkSession, folder: str) -> DataFrame:
     """The director ranking with each director's mean return."""
-    return directors.director_ranking_with_roi(read_films(spark, folder))
+    films = read_films(spark, folder, "director", *RETURN_COLUMNS, "imdb_rating")
+    return directors.director_ranking_with_roi(films)
 
 
 def top_directors_per_genre(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best directors of each genre."""
-    return directors.top_directors_per_genre(read_films(spark, folder))
+    films = read_films(spark, folder, "genre", *CREDIT_COLUMNS)
+    return directors.top_directors_per_genre(films)
 
 
 def director_track_record(spark: SparkSession, folder: str) -> DataFrame:
     """Each director's score through the years of their career."""
-    return directors.director_track_record(read_films(spark, folder))
+    films = read_films(spark, folder, "release_year", *CREDIT_COLUMNS)
+    return directors.director_track_record(films)
 
 
 def comparable_films(spark: SparkSession, folder: str) -> DataFrame:
     """Every film against earlier films of its genre and a similar budget."""
-    return comparables.comparable_films(read_films(spark, folder))
+    films = read_films(spark, folder, *NAME_COLUMNS, *RETURN_COLUMNS)
+    return comparables.comparable_films(films)
 
 
 def approx_roi_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """The approximate spread of return in each genre."""
-    return estimates.approx_roi_quantiles(read_films(spark, folder))
+    films = read_films(spark, folder, "genre", *RETURN_COLUMNS)
+    return estimates.approx_roi_quantiles(films)
 
 
 def approx_catalog_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct titles and directors by genre and decade."""
-    return estimates.approx_catalog_counts(read_films(spark, folder))
+    films = read_films(spark, folder, "genre", "release_decade", "title", "director")
+    return estimates.approx_catalog_counts(films)
 
 
 def sampled_season_estimate(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,14 +9,20 @@ from pyspark.sql import functions as F
 _ISO_DATE = r"\A *\d{4}(-\d\d?-\d\d?([ T]|\z)|(-\d\d?)? *\z)"
 
 
+def quoted(name: str) -> str:
+    """A column name as a SQL identifier; CSV headers may hold dots, spaces or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def named(name: str) -> Column:
-    """The column with exactly this name, even if it holds dots or backticks, as CSV headers may."""
-    return F.col("`{}`".format(name.replace("`", "``")))
+    """The column with exactly this name."""
+    return F.col(quoted(name))
 
 
 def to_number(cell: Column) -> Column:
     """The cell as a double. NaN stays NaN; unreadable text and infinities, which ruin sums, give null."""
-    return F.nullif(F.nullif(cell.try_cast("double"), F.lit(math.inf)), F.lit(-math.inf))
+    number = cell.try_cast("double")
+    return F.when(F.abs(number) != math.inf, number)
 
 
 def to_year(cell: Column) -> Column:

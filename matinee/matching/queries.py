@@ -3,29 +3,35 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matinee.matching import exact, fuzzy, identity, linkage
+from matinee.schema import FILM_KEY, NAME_COLUMNS
 from matinee.sources.feeds import read_films, read_ratings
 
 
 def film_ratings_join(spark: SparkSession, folder: str) -> DataFrame:
     """Every film with its rating from the ratings source."""
-    return exact.film_ratings_join(read_films(spark, folder), read_ratings(spark, folder))
+    films = read_films(spark, folder, *NAME_COLUMNS, "global_box_office", "imdb_rating")
+    return exact.film_ratings_join(films, read_ratings(spark, folder))
 
 
 def rating_source_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """How far the two sources cover the same films and agree on their ratings."""
-    return exact.rating_source_agreement(read_films(spark, folder), read_ratings(spark, folder))
+    films = read_films(spark, folder, *FILM_KEY, "imdb_rating")
+    return exact.rating_source_agreement(films, read_ratings(spark, folder))
 
 
 def fuzzy_title_match(spark: SparkSession, folder: str) -> DataFrame:
     """The film for each rating that misses it by a typing error or by one year."""
-    return fuzzy.fuzzy_title_match(read_films(spark, folder), read_ratings(spark, folder))
+    films = read_films(spark, folder, *FILM_KEY)
+    return fuzzy.fuzzy_title_match(films, read_ratings(spark, folder))
 
 
 def link_ratings_to_films(spark: SparkSession, folder: str) -> DataFrame:
     """The most probable film for every rated title, even a retitled or badly misspelled one."""
-    return linkage.link_ratings_to_films(read_films(spark, folder), read_ratings(spark, folder))
+    films = read_films(spark, folder, *FILM_KEY, "imdb_rating")
+    return linkage.link_ratings_to_films(films, read_ratings(spark, folder))
 
 
 def film_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """The listings that are the same film."""
-    return identity.film_identity_clusters(read_films(spark, folder))
+    films = read_films(spark, folder, *FILM_KEY, "director", "production_budget", "us_box_office")
+    return identity.film_identity_clusters(films)

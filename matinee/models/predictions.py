@@ -8,11 +8,19 @@ from pyspark.sql import functions as F
 from matinee.functions import measures as M
 from matinee.models.regression import fit_and_predict
 from matinee.operators.measures import with_opening, with_opening_ratio
-from matinee.schema import SCORE_SCALES
+from matinee.schema import NAME_COLUMNS, SCORE_SCALES
 
 FIRST_PREDICTED_YEAR = 2015
+# All that is known about a film before it opens.
+PRE_RELEASE_COLUMNS = (
+    "genre",
+    "director",
+    "release_year",
+    "release_date",
+    "production_budget",
+    "rotten_tomatoes_score",
+)
 
-_FILM = ("title", "genre", "release_year")
 # Years outside this range are typing errors, which a trend must not be stretched to.
 _PLAUSIBLE_YEARS = (1880, 2100)
 # The revenue columns, from the one that says most about a film's size to the one that says least.
@@ -21,7 +29,7 @@ _TAKINGS = ("global_box_office", "us_box_office", "first_week_us_sales", "openin
 
 def predict_us_box_office(films: DataFrame, first_year: int = FIRST_PREDICTED_YEAR) -> DataFrame:
     """Final US revenue of the films from ``first_year`` on, as a learned multiple of their opening day."""
-    shown = [*_FILM, "opening_day_sales", "us_box_office"]
+    shown = [*NAME_COLUMNS, "opening_day_sales", "us_box_office"]
     fit = fit_and_predict(
         with_opening_ratio(films),
         target=-F.log("ratio_arranque"),
@@ -37,7 +45,7 @@ def predict_opening_class(films: DataFrame, first_year: int = FIRST_PREDICTED_YE
 
     The classes are ranges of one ratio, so the ratio is modelled and the likeliest range is named.
     """
-    shown = [*_FILM, "tipo_arranque"]
+    shown = [*NAME_COLUMNS, "tipo_arranque"]
     fit = fit_and_predict(
         with_opening(films),
         target=F.log("ratio_arranque"),
@@ -54,7 +62,7 @@ def predict_opening_class(films: DataFrame, first_year: int = FIRST_PREDICTED_YE
 
 def predict_break_even(films: DataFrame, first_year: int = FIRST_PREDICTED_YEAR) -> DataFrame:
     """The probability, judged before release, that a film from ``first_year`` on earns back its budget."""
-    shown = [*_FILM, "production_budget", "broke_even"]
+    shown = [*NAME_COLUMNS, "production_budget", "broke_even"]
     known = films.where(M.has_budget() & M.has_revenue())
     fit = fit_and_predict(
         known.withColumn("broke_even", F.col("global_box_office") >= F.col("production_budget")),
@@ -68,7 +76,7 @@ def predict_break_even(films: DataFrame, first_year: int = FIRST_PREDICTED_YEAR)
 
 def impute_missing_budgets(films: DataFrame, holdout_every: int = 5) -> DataFrame:
     """Estimates for the unknown budgets, and for the known ones of every fifth year, to judge them by."""
-    shown = [*_FILM, "film_group", "production_budget", "global_box_office"]
+    shown = [*NAME_COLUMNS, "film_group", "production_budget", "global_box_office"]
     # The best revenue figure at hand gives the film's size; the others add how they compare with it.
     takings = F.coalesce(*(F.log(name) for name in _TAKINGS))
     features = {

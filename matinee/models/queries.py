@@ -3,44 +3,54 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matinee.models import anomalies, director_effects, forecast, predictions, segments
+from matinee.models.predictions import PRE_RELEASE_COLUMNS
+from matinee.schema import CREDIT_COLUMNS, NAME_COLUMNS, NUMERIC_COLUMNS, OPENING_COLUMNS, RETURN_COLUMNS
 from matinee.sources.feeds import read_films
 
 
 def predict_us_box_office(spark: SparkSession, folder: str) -> DataFrame:
     """Final US revenue predicted from the opening day."""
-    return predictions.predict_us_box_office(read_films(spark, folder))
+    films = read_films(spark, folder, "title", *PRE_RELEASE_COLUMNS, *OPENING_COLUMNS)
+    return predictions.predict_us_box_office(films)
 
 
 def predict_opening_class(spark: SparkSession, folder: str) -> DataFrame:
     """The opening class predicted before release."""
-    return predictions.predict_opening_class(read_films(spark, folder))
+    films = read_films(spark, folder, "title", *PRE_RELEASE_COLUMNS, *OPENING_COLUMNS)
+    return predictions.predict_opening_class(films)
 
 
 def predict_break_even(spark: SparkSession, folder: str) -> DataFrame:
     """The probability, before release, of earning back the budget."""
-    return predictions.predict_break_even(read_films(spark, folder))
+    films = read_films(spark, folder, "title", *PRE_RELEASE_COLUMNS, "global_box_office")
+    return predictions.predict_break_even(films)
 
 
 def impute_missing_budgets(spark: SparkSession, folder: str) -> DataFrame:
     """Estimates for the budgets that cleaning set to zero."""
-    return predictions.impute_missing_budgets(read_films(spark, folder))
+    films = read_films(spark, folder, "title", *PRE_RELEASE_COLUMNS, *NUMERIC_COLUMNS)
+    return predictions.impute_missing_budgets(films)
 
 
 def film_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Six commercial profiles and the films in each."""
-    return segments.film_segments(read_films(spark, folder))
+    films = read_films(spark, folder, *NAME_COLUMNS, *RETURN_COLUMNS, *OPENING_COLUMNS)
+    return segments.film_segments(films)
 
 
 def forecast_season_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Five years of revenue per genre and season, forecast and actual."""
-    return forecast.forecast_season_revenue(read_films(spark, folder))
+    films = read_films(spark, folder, "genre", "release_year", "release_date", "global_box_office")
+    return forecast.forecast_season_revenue(films)
 
 
 def adjusted_director_effects(spark: SparkSession, folder: str) -> DataFrame:
     """Each director's effect on revenue, net of genre and decade."""
-    return director_effects.adjusted_director_effects(read_films(spark, folder))
+    films = read_films(spark, folder, "genre", "release_decade", *CREDIT_COLUMNS)
+    return director_effects.adjusted_director_effects(films)
 
 
 def unusual_film_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How oddly each film's figures go together."""
-    return anomalies.unusual_film_scores(read_films(spark, folder))
+    films = read_films(spark, folder, "title", "genre", *NUMERIC_COLUMNS)
+    return anomalies.unusual_film_scores(films)

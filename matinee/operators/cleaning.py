@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from matinee.functions.measures import decade
 from matinee.functions.parsing import named, to_number, to_year
+from matinee.functions.text import row_hash
 from matinee.schema import MONEY_COLUMNS, REQUIRED_FILM_COLUMNS, REQUIRED_RATING_COLUMNS, SCORE_SCALES
 
 COPIES = "_copies"
@@ -101,6 +102,18 @@ def clean_movies(raw: DataFrame) -> DataFrame:
     return convert_movies(drop_duplicate_rows(standard_cells(raw)))
 
 
+def clean_movie_columns(raw: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """``clean_movies(raw).select(columns)`` with a fraction of the shuffle.
+
+    Repeats are told by all raw cells, but only the wanted columns and a 128-bit digest of the cells
+    travel. Among a trillion rows, the chance that two different ones share a digest is about 1e-15.
+    """
+    cells = standard_cells(raw)
+    digest = {f"_digest_{seed}": row_hash(cells.columns, seed) for seed in (1, 2)}
+    films = convert_movies(cells.withColumns(digest)).select(*dict.fromkeys(columns), *digest)
+    return drop_duplicate_rows(films).drop(*digest)
+
+
 def clean_ratings(raw: DataFrame) -> DataFrame:
     """Typed ratings. Repeats go first, so rows that only become equal by conversion all stay."""
     return convert_ratings(drop_duplicate_rows(standard_cells(raw)))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matinee.operators import cleaning, kpis, measures
+from matinee.schema import CREDIT_COLUMNS
 from matinee.sources.feeds import read_feed, read_films
 
 
@@ -68,7 +69,8 @@ def films_with_opening_class(spark: SparkSession, folder: str) -> DataFrame:
 
 def director_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Film count, revenue and mean rating per director."""
-    return kpis.director_stats(read_films(spark, folder))
+    films = read_films(spark, folder, *CREDIT_COLUMNS, "imdb_rating")
+    return kpis.director_stats(films)
 
 
 def _cells(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -7,7 +7,7 @@ from matinee.functions.csv_text import BACKSLASH, DOUBLED
 from matinee.plans import lake
 from matinee.plans.deliveries import files_of, land_deliveries, load_delivered_movies
 from matinee.plans.lake import Lake
-from matinee.schema import FILM_COLUMNS
+from matinee.schema import CREDIT_COLUMNS, FILM_COLUMNS, NAME_COLUMNS, OPENING_COLUMNS, RETURN_COLUMNS
 from matinee.sources.deliveries import scan_deliveries
 from matinee.sources.feeds import read_deliveries, read_films
 from matinee.storage.scratch import materialize
@@ -40,38 +40,44 @@ def store_raw_movies(spark: SparkSession, folder: str, root: str | None = None)
 
 def revenue_by_film(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Publish the revenue and return of every film with a budget."""
-    return Lake(spark, root).publish(lake.REVENUE_BY_FILM, read_films(spark, folder))
+    films = read_films(spark, folder, *NAME_COLUMNS, *RETURN_COLUMNS, "us_box_office")
+    return Lake(spark, root).publish(lake.REVENUE_BY_FILM, films)
 
 
 def roi_by_genre(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Publish the mean and median return of each genre."""
-    films = materialize(read_films(spark, folder).select("genre", *lake.ROI_BY_GENRE.needs))
+    films = materialize(read_films(spark, folder, "genre", *RETURN_COLUMNS))
     return Lake(spark, root).publish(lake.ROI_BY_GENRE, films)
 
 
 def sales_by_season(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Publish the revenue of each release season."""
-    return Lake(spark, root).publish(lake.SALES_BY_SEASON, read_films(spark, folder))
+    films = read_films(spark, folder, "release_date", "global_box_office")
+    return Lake(spark, root).publish(lake.SALES_BY_SEASON, films)
 
 
 def top_films(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Publish the 100 highest-grossing films."""
-    return Lake(spark, root).publish(lake.TOP_FILMS, read_films(spark, folder))
+    films = read_films(spark, folder, *NAME_COLUMNS, "global_box_office")
+    return Lake(spark, root).publish(lake.TOP_FILMS, films)
 
 
 def director_ranking(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Publish all directors by weighted revenue score."""
-    return Lake(spark, root).publish(lake.DIRECTOR_RANKING, read_films(spark, folder))
+    films = read_films(spark, folder, *CREDIT_COLUMNS, "imdb_rating")
+    return Lake(spark, root).publish(lake.DIRECTOR_RANKING, films)
 
 
 def opening_by_film(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Publish how fast each film opened."""
-    return Lake(spark, root).publish(lake.OPENING_BY_FILM, read_films(spark, folder))
+    films = read_films(spark, folder, *NAME_COLUMNS, *OPENING_COLUMNS)
+    return Lake(spark, root).publish(lake.OPENING_BY_FILM, films)
 
 
 def opening_by_genre(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Publish the number of films per genre and opening class."""
-    return Lake(spark, root).publish(lake.OPENING_BY_GENRE, read_films(spark, folder))
+    films = read_films(spark, folder, "genre", *OPENING_COLUMNS)
+    return Lake(spark, root).publish(lake.OPENING_BY_GENRE, films)
 
 
 def _scan_movies_files(spark: SparkSession, folder: str, dialect: str) -> DataFrame:

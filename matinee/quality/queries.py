@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matinee.plans.lake import Lake
-from matinee.quality import cells, files, films
+from matinee.quality import cells, cleaned, files
+from matinee.schema import CREDIT_COLUMNS, NUMERIC_COLUMNS, OPENING_COLUMNS, RETURN_COLUMNS
 from matinee.sources.feeds import read_deliveries, read_feed, read_films
 
 
@@ -44,19 +45,22 @@ def frequent_credits_and_titles(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_film_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Titles and years that are still listed more than once after cleaning."""
-    return films.repeated_film_keys(read_films(spark, folder))
+    return cleaned.repeated_film_keys(read_films(spark, folder))
 
 
 def implausible_figures(spark: SparkSession, folder: str) -> DataFrame:
     """Films whose figures contradict each other or lie out of range."""
-    return films.implausible_figures(read_films(spark, folder))
+    films = read_films(spark, folder, "title", "genre", "release_date", *NUMERIC_COLUMNS)
+    return cleaned.implausible_figures(films)
 
 
 def kpi_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Why the totals of the KPI tables differ, genre by genre."""
-    return films.kpi_reconciliation(read_films(spark, folder))
+    films = read_films(spark, folder, "genre", "director", *RETURN_COLUMNS, *OPENING_COLUMNS)
+    return cleaned.kpi_reconciliation(films)
 
 
 def label_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Genres and directors that are spelled in several ways."""
-    return films.label_variants(read_films(spark, folder))
+    films = read_films(spark, folder, "genre", *CREDIT_COLUMNS)
+    return cleaned.label_variants(films)

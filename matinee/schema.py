@@ -32,3 +32,9 @@ REQUIRED_RATING_COLUMNS = ("title",)
 
 # Neither source has an id, so later exports name a film by these two columns.
 FILM_KEY = ("title", "release_year")
+
+# Columns that reports use together: to name a film, for its return, for its opening, and for its director's score.
+NAME_COLUMNS = ("title", "genre", "release_year")
+RETURN_COLUMNS = ("production_budget", "global_box_office")
+OPENING_COLUMNS = ("opening_day_sales", "us_box_office")
+CREDIT_COLUMNS = ("director", "global_box_office")

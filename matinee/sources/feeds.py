@@ -5,7 +5,7 @@ A feed folder holds ``<name>.parquet``, a file or a folder of files, for each ta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matinee.operators.cleaning import clean_movies, clean_ratings
+from matinee.operators.cleaning import clean_movie_columns, clean_movies, clean_ratings
 from matinee.schema import FILM_COLUMNS, RATING_COLUMNS
 from matinee.storage.filesystem import escape_glob
 
@@ -40,9 +40,10 @@ def stream_feed(spark: SparkSession, folder: str, name: str, **options: str | in
     return spark.readStream.schema(FEED_SCHEMAS[name]).options(**options).parquet(pattern)
 
 
-def read_films(spark: SparkSession, folder: str) -> DataFrame:
-    """The movies feed, cleaned."""
-    return clean_movies(read_feed(spark, folder, "movies"))
+def read_films(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """The movies feed, cleaned. Naming the needed ``columns`` keeps all others out of the shuffle."""
+    raw = read_feed(spark, folder, "movies")
+    return clean_movie_columns(raw, columns) if columns else clean_movies(raw)
 
 
 def read_ratings(spark: SparkSession, folder: str) -> DataFrame:

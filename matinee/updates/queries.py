@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matinee.plans.lake import MOVIES, Lake
+from matinee.schema import CREDIT_COLUMNS, FILM_KEY
 from matinee.sources.feeds import read_feed, read_films
 from matinee.updates import history, movement
 from matinee.updates.catalogue import Catalogue, clean_updates
@@ -25,7 +26,8 @@ def refresh_roi_by_genre(spark: SparkSession, folder: str, root: str | None = No
 
 def director_rank_movement(spark: SparkSession, folder: str) -> DataFrame:
     """Who enters, leaves, rises and falls in the director ranking through the later exports."""
-    return movement.director_rank_movement(read_films(spark, folder), _updates(spark, folder))
+    films = read_films(spark, folder, *FILM_KEY, *CREDIT_COLUMNS)
+    return movement.director_rank_movement(films, _updates(spark, folder))
 
 
 def _updates(spark: SparkSession, folder: str) -> DataFrame:
