@@ -18,7 +18,7 @@ from matinee.operators.measures import with_roi
 from matinee.operators.medians import log_bucket
 from matinee.storage.scratch import materialize, materialize_and_measure
 
-_BINS_PER_LOG_UNIT = 512
+BINS_PER_LOG_UNIT = 512
 _BINS_PER_SPLIT = 1024
 
 
@@ -27,7 +27,7 @@ def clipped_roi_by_genre(films: DataFrame, deviations: float = 3.0) -> DataFrame
     if deviations < 1:
         raise ValueError("Clipping at less than one deviation could remove every film.")
     roi = F.col("roi")
-    returns = materialize(with_roi(films).select("genre", "roi", log_bucket(roi, _BINS_PER_LOG_UNIT).alias("bucket")))
+    returns = materialize(with_roi(films).select("genre", "roi", log_bucket(roi, BINS_PER_LOG_UNIT).alias("bucket")))
     bins = _histogram(returns)
     judged_schema = f"{bins.schema.toDDL().replace(' NOT NULL', '')}, kept boolean, split boolean, rounds int"
     while True:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from matinee.functions import measures as M
 from matinee.operators.lookup import Lookup
 from matinee.operators.measures import with_opening, with_opening_class, with_opening_ratio
-from matinee.operators.medians import with_median_input
+from matinee.operators.medians import exact_median, with_median_input
 from matinee.operators.ordering import with_ranks
 from matinee.schema import RATING_SCALE
 from matinee.storage.scratch import materialize
@@ -16,11 +16,7 @@ def holdover_candidates(films: DataFrame) -> DataFrame:
     """Slow openers with at least the median US revenue of their genre and year, placed within the year."""
     peers = ["genre", "release_year"]
     openings = materialize(with_opening_ratio(films).select("title", *peers, "us_box_office", "ratio_arranque"))
-    medians = (
-        with_median_input(openings, peers, "us_box_office", "middle_revenue")
-        .groupBy(*peers)
-        .agg(F.median("middle_revenue").alias("peer_median"))
-    )
+    medians = exact_median(openings, peers, "us_box_office", "peer_median")
     sustained = with_opening_class(openings).where(F.col("tipo_arranque") == M.SUSTAINED).drop("tipo_arranque")
     candidates = Lookup(medians, peers).join(sustained).where("us_box_office >= peer_median")
     ranked = with_ranks(candidates, ["release_year"], "us_box_office")

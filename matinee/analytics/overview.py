@@ -1,7 +1,5 @@
 """All measures at once: film by film, and as a cube for dashboards."""
 
-from itertools import product
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +7,7 @@ from matinee.functions import measures as M
 from matinee.operators.kpis import director_scores
 from matinee.operators.lookup import Lookup, null_safe_join
 from matinee.operators.measures import with_opening_class, with_release_season
-from matinee.operators.medians import with_median_input
+from matinee.operators.medians import exact_median
 from matinee.storage.scratch import materialize
 
 SCORECARD = "curated/film_scorecard"
@@ -40,30 +38,33 @@ def kpi_cube(films: DataFrame) -> DataFrame:
     rows = materialize(
         with_release_season(films).select(*_DIMENSIONS, "director", "global_box_office", M.roi().alias("roi"))
     )
-    # The cube copies each row eight times, so rows are merged as far as possible before it.
-    merged = rows.groupBy(*_DIMENSIONS, "director").agg(
+    per_director = rows.groupBy(*_DIMENSIONS, "director").agg(
         F.count("*").alias("films"),
         F.sum("global_box_office").alias("revenue"),
         F.count("roi").alias("films_with_roi"),
         F.sum("roi").alias("roi_sum"),
     )
-    totals = merged.cube(*_DIMENSIONS).agg(
-        F.sum("films").alias("peliculas"),
-        F.count_distinct("director").alias("directors"),
-        F.sum("revenue").alias("revenue_total"),
-        F.try_divide(F.sum("roi_sum"), F.sum("films_with_roi")).alias("roi_promedio"),
+    # ``cube`` with a distinct count would shuffle eight copies of each row. With a director's merged
+    # rows in one partition, the copies are made and merged again without leaving it.
+    totals = (
+        _in_every_cell(per_director.repartition("director"))
+        .groupBy(*_DIMENSIONS, "director")
+        .agg(*(F.sum(name).alias(name) for name in ("films", "revenue", "films_with_roi", "roi_sum")))
+        .groupBy(*_DIMENSIONS)
+        .agg(
+            F.sum("films").alias("peliculas"),
+            F.count("director").alias("directors"),
+            F.sum("revenue").alias("revenue_total"),
+            F.try_divide(F.sum("roi_sum"), F.sum("films_with_roi")).alias("roi_promedio"),
+        )
     )
-    return null_safe_join(totals, _cube_medians(rows), _DIMENSIONS, "left")
+    returns = _in_every_cell(rows.select(*_DIMENSIONS, "roi").where("roi IS NOT NULL"))
+    return null_safe_join(totals, exact_median(returns, _DIMENSIONS, "roi", "roi_mediana"), _DIMENSIONS, "left")
 
 
-def _cube_medians(rows: DataFrame) -> DataFrame:
-    kept_or_pooled = [(F.col(name), F.lit(None).cast("string").alias(name)) for name in _DIMENSIONS]
-    cells = F.array(*(F.struct(*cell) for cell in product(*kept_or_pooled)))
-    in_every_cell = rows.where("roi IS NOT NULL").select(F.inline(cells), "roi")
-    return (
-        with_median_input(in_every_cell, _DIMENSIONS, "roi", "middle_roi")
-        .groupBy(*_DIMENSIONS, "middle_roi")
-        .count()
-        .groupBy(*_DIMENSIONS)
-        .agg(F.percentile("middle_roi", 0.5, F.col("count")).alias("roi_mediana"))
+def _in_every_cell(rows: DataFrame) -> DataFrame:
+    """Copy each row into the eight cells that it counts in."""
+    pooled = F.col("_pooled")
+    return rows.withColumn("_pooled", F.explode(F.lit(list(range(2 ** len(_DIMENSIONS)))))).withColumns(
+        {name: F.when(F.bit_get(pooled, F.lit(bit)) == 0, F.col(name)) for bit, name in enumerate(_DIMENSIONS)}
     )

@@ -22,7 +22,7 @@ def named(name: str) -> Column:
 def to_number(cell: Column) -> Column:
     """The cell as a double. NaN stays NaN; unreadable text and infinities, which ruin sums, give null."""
     number = cell.try_cast("double")
-    return F.when(F.abs(number) != math.inf, number)
+    return F.when((number != math.inf) & (number != -math.inf), number)
 
 
 def to_year(cell: Column) -> Column:

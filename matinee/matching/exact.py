@@ -38,7 +38,8 @@ def film_ratings_join(films: DataFrame, ratings: DataFrame) -> DataFrame:
     listed = films.select(
         "title", "genre", "release_year", "global_box_office", "imdb_rating", match_key(F.col("title")).alias("key")
     )
-    return Lookup(per_title, ["key", "release_year"]).join(listed).drop("key").na.fill(0, ["matched_ratings"])
+    rated = Lookup(per_title, ["key", "release_year"]).join(listed, store_rows=True)
+    return rated.drop("key").na.fill(0, ["matched_ratings"])
 
 
 def rating_source_agreement(films: DataFrame, ratings: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ def fuzzy_title_match(films: DataFrame, ratings: DataFrame) -> DataFrame:
 
     film_variants = variants.where("is_film").groupBy(*_VARIANT)
     index = Lookup(film_variants.agg(F.count("*").alias("films"), F.min("key").alias("film_key")), _VARIANT)
-    hits = index.join(variants.where("NOT is_film"), "inner")
+    hits = index.join(variants.where("NOT is_film"), "inner", store_rows=True)
 
     # A film with the very same key also answers the replacement of each character; those are taken back.
     same_key = (F.col("length_gain") == 0) & (F.col("replaced_at") == 0)
@@ -65,12 +65,25 @@ def _sieve(entries: DataFrame) -> DataFrame:
         .withColumn("film_year", F.col("year").cast("long") + F.col("year_shift"))
         .withColumn("size", F.length("key") - F.col("length_gain"))
     )
-    asked = rating_segments.select("surroundings", "length_gain").distinct()
-    shared = Lookup(asked.join(film_segments.select("surroundings").distinct(), "surroundings"), ["surroundings"])
-
-    kept = ["is_film", "key", "year", "film_year", "length_gain", "start", "stop"]
-    films = shared.join(film_segments, "inner").select(kept)
-    return films.union(shared.join(rating_segments, "semi").select(kept))
+    segments = film_segments.unionByName(rating_segments, allowMissingColumns=True).select(
+        "surroundings", "is_film", "key", "year", "film_year", "length_gain", "start", "stop"
+    )
+    on_both_sides = (
+        segments.groupBy("surroundings")
+        .agg(
+            F.bool_or("is_film").alias("has_film"),
+            F.sequence(F.min("length_gain"), F.max("length_gain")).alias("gains"),
+        )
+        .where("has_film AND gains IS NOT NULL")
+    )
+    # A film's segment is expanded for each difference in length that the ratings around it have.
+    gains = F.when(F.col("is_film"), F.col("gains")).otherwise(F.array("length_gain"))
+    return (
+        Lookup(on_both_sides.drop("has_film"), ["surroundings"])
+        .join(segments, "inner")
+        .withColumn("length_gain", F.explode(gains))
+        .drop("surroundings", "gains")
+    )
 
 
 def _segments(entries: DataFrame) -> DataFrame:

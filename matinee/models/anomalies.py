@@ -5,17 +5,24 @@ refitted without its outliers so that they cannot hide each other. A film's oddn
 Mahalanobis distance over the figures that it has; unknown figures neither help nor harm.
 """
 
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.schema import MONEY_COLUMNS, SCORE_SCALES
-from matinee.storage.scratch import materialize
-
-_FIGURES = (*MONEY_COLUMNS, *SCORE_SCALES)
+from matinee.models.moments import Moments, moments
+from matinee.schema import MONEY_COLUMNS, NAME_COLUMNS, SCORE_SCALES
+from matinee.storage.scratch import materialize_and_measure
+
+# Each figure as the model sees it, in SQL; null if it is unknown.
+_COORDINATES = {
+    **{name: f"ln({name})" for name in MONEY_COLUMNS},
+    **{name: f"nanvl({name}, NULL)" for name in SCORE_SCALES},
+}
+# The model is learned from films that have all its figures, so rarer figures than this are left out.
+_MIN_KNOWN_SHARE = 0.25
 _REFITS = 2
 # Films with a higher score are left out of the next fit.
 _OUTLIER_SCORE = 3.5
@@ -23,74 +30,61 @@ _OUTLIER_SCORE = 3.5
 _VARIANCE_FLOOR = 1e-4
 
 
-@dataclass(frozen=True)
-class _Normal:
-    mean: np.ndarray
-    covariance: np.ndarray
-
-
 def unusual_film_scores(films: DataFrame) -> DataFrame:
     """Every film with its figures, its ``oddness`` and the ``suspect_column`` that fits the rest worst.
 
     Oddness reads like a standard score whatever the number of known figures: ordinary films stay
     under 3. A film without any figures scores 0.
     """
-    rows = materialize(films.select("title", "genre", "release_year", *_FIGURES))
-    coordinates = [F.log(name) for name in MONEY_COLUMNS] + [F.nanvl(name, F.lit(None)) for name in SCORE_SCALES]
-    points = rows.withColumns({f"x{axis}": value for axis, value in enumerate(coordinates)})
+    rows, known_shares = materialize_and_measure(
+        films.select(*NAME_COLUMNS, *_COORDINATES),
+        **{name: F.expr(f"count({value}) / greatest(count(*), 1)") for name, value in _COORDINATES.items()},
+    )
+    figures = [name for name in _COORDINATES if known_shares[name] >= _MIN_KNOWN_SHARE]
+    if not figures:
+        return rows.withColumns({"oddness": F.lit(0.0), "suspect_column": F.lit(None).cast("string")})
 
-    model = _fit(points)
+    coordinates = [_COORDINATES[name] for name in figures]
+    complete = rows.where(" AND ".join(f"{value} IS NOT NULL" for value in coordinates))
+    model = moments(complete, coordinates)
     for _ in range(_REFITS):
-        model = _fit(_scored(points, model).where(F.col("oddness") <= _OUTLIER_SCORE))
-    return _scored(points, model).select(*rows.columns, "known_figures", "oddness", "suspect_column")
-
-
-def _fit(points: DataFrame) -> _Normal:
-    """Means and covariances from one pass, over the films that have all figures which any film has."""
-    axes = range(len(_FIGURES))
-    present = points.selectExpr(*(f"count(x{axis}) > 0" for axis in axes)).first()
-    complete = points.na.drop(subset=[f"x{axis}" for axis in axes if present[axis]])
-    rows, columns = np.triu_indices(len(axes))
-    means, products = complete.select(
-        F.array(*(F.expr(f"zeroifnull(avg(x{axis}))") for axis in axes)),
-        F.array(*(F.expr(f"zeroifnull(avg(x{i} * x{j}))") for i, j in zip(rows, columns))),
-    ).first()
-    second_moments = np.zeros((len(axes), len(axes)))
-    second_moments[rows, columns] = second_moments[columns, rows] = products
-    return _Normal(np.array(means), second_moments - np.outer(means, means) + _VARIANCE_FLOOR * np.eye(len(axes)))
-
-
-def _precisions(model: _Normal) -> pa.Table:
-    """For each of the 128 patterns of known figures, their inverse covariance, padded with zeros."""
-    size = len(model.mean)
+        model = moments(complete.where(_verdict(model, figures)["oddness"] <= _OUTLIER_SCORE), coordinates)
+    return rows.withColumn("verdict", _verdict(model, figures)).select(*rows.columns, "verdict.*")
+
+
+def _precisions(covariance: np.ndarray) -> np.ndarray:
+    """For each pattern of known figures, numbered by its bits, their inverse covariance padded with zeros."""
+    size = len(covariance)
     matrices = np.zeros((2**size, size, size))
     for pattern, matrix in enumerate(matrices):
-        known = [axis for axis in range(size) if pattern >> axis & 1]
-        matrix[np.ix_(known, known)] = np.linalg.pinv(model.covariance[np.ix_(known, known)])
-    return pa.table({"pattern": np.arange(2**size), "precision": list(matrices.reshape(2**size, -1))})
-
-
-def _scored(points: DataFrame, model: _Normal) -> DataFrame:
-    size = len(_FIGURES)
-
-    def total(term: str) -> Column:
-        return F.expr(" + ".join(term.format(j=j) for j in range(size)))
-
-    # pull<i> / sqrt(precision[i, i]) is how many deviations figure i lies from what the others predict.
-    strains = [
-        F.expr(f"struct(try_divide(pull{i} * pull{i}, precision[{i * size + i}]) AS strain, '{name}' AS name)")
-        for i, name in enumerate(_FIGURES)
-    ]
-    # The Wilson-Hilferty cube root turns a chi-squared distance into a standard score.
-    known = F.nullifzero("known_figures")
-    variance = 2 / (9 * known)
-    oddness = (F.cbrt(total("offset{j} * pull{j}") / known) - 1 + variance) / F.sqrt(variance)
-    return (
-        points.withColumn("pattern", total("if(x{j} IS NULL, 0, 1 << {j})"))
-        .join(F.broadcast(points.sparkSession.createDataFrame(_precisions(model))), "pattern")
-        .withColumns({f"offset{i}": F.zeroifnull(F.col(f"x{i}") - float(mean)) for i, mean in enumerate(model.mean)})
-        .withColumns({f"pull{i}": total(f"precision[{i * size} + {{j}}] * offset{{j}}") for i in range(size)})
-        .withColumn("known_figures", F.bit_count("pattern"))
-        .withColumn("oddness", F.zeroifnull(oddness))
-        .withColumn("suspect_column", F.when(known > 0, F.greatest(*strains)["name"]))
-    )
+        axes = [axis for axis in range(size) if pattern >> axis & 1]
+        known = np.ix_(axes, axes)
+        matrix[known] = np.linalg.pinv(covariance[known] + _VARIANCE_FLOOR * np.eye(len(axes)))
+    return matrices
+
+
+def _verdict(model: Moments, figures: Sequence[str]) -> Column:
+    """A struct of ``oddness`` and ``suspect_column``. It takes a matrix product per film, hence numpy."""
+    mean, precisions, names = model.mean, _precisions(model.covariance), np.array(figures)
+
+    @F.pandas_udf("oddness double, suspect_column string")
+    def assess(points: pd.DataFrame) -> pd.DataFrame:
+        offset = points.to_numpy(dtype=float) - mean
+        is_known = ~np.isnan(offset)
+        offset[~is_known] = 0
+        precision = precisions[is_known @ 2 ** np.arange(len(names))]
+        pull = np.einsum("nij,nj->ni", precision, offset)
+        # How many deviations each figure lies from what the film's other figures predict.
+        strain = np.abs(pull) / np.sqrt(np.where(is_known, np.einsum("nii->ni", precision), 1))
+        suspect = names[np.where(is_known, strain, -1).argmax(axis=1)]
+
+        # The Wilson-Hilferty cube root turns a chi-squared distance into a standard score.
+        freedom = np.maximum(is_known.sum(axis=1), 1)
+        variance = 2 / (9 * freedom)
+        oddness = (np.cbrt((offset * pull).sum(axis=1) / freedom) - 1 + variance) / np.sqrt(variance)
+        has_figures = is_known.any(axis=1)
+        return pd.DataFrame(
+            {"oddness": np.where(has_figures, oddness, 0.0), "suspect_column": np.where(has_figures, suspect, None)}
+        )
+
+    return assess(F.struct(*(F.expr(_COORDINATES[name]).alias(name) for name in figures)))

@@ -26,9 +26,14 @@ def adjusted_director_effects(films: DataFrame, penalty: float = 5.0, tolerance:
         centre=F.zeroifnull(F.avg("log_revenue")),
     )
     credits = credits.withColumn("log_revenue", F.col("log_revenue") - seen["centre"])
+    # Cached by director, the credits need no shuffle in any iteration; lost blocks are reread from storage.
+    by_director = credits.repartition(len(credits.inputFiles()), "director").sortWithinPartitions("director").cache()
+    try:
+        levels = _market_levels(by_director, penalty, tolerance)
+    finally:
+        by_director.unpersist()
     return (
-        _market_levels(credits, penalty, tolerance)
-        .join(credits)
+        levels.join(credits)
         .groupBy("director")
         .agg(
             F.sum("films").alias("peliculas"),

@@ -56,8 +56,8 @@ def predict_opening_class(films: DataFrame, first_year: int = FIRST_PREDICTED_YE
     spike = fit.chance_of_reaching(math.log(M.SPIKE_RATIO))
     normal_or_faster = fit.chance_of_reaching(math.log(M.NORMAL_RATIO))
     chances = {M.SPIKE: spike, M.NORMAL: normal_or_faster - spike, M.SUSTAINED: 1 - normal_or_faster}
-    likeliest = F.greatest(*(F.struct(chance.alias("p"), F.lit(name).alias("name")) for name, chance in chances.items()))
-    return fit.predictions.select(*shown, likeliest["name"].alias("predicted_class"))
+    options = [F.struct(chance.alias("chance"), F.lit(name).alias("name")) for name, chance in chances.items()]
+    return fit.predictions.select(*shown, F.greatest(*options)["name"].alias("predicted_class"))
 
 
 def predict_break_even(films: DataFrame, first_year: int = FIRST_PREDICTED_YEAR) -> DataFrame:
@@ -75,7 +75,7 @@ def predict_break_even(films: DataFrame, first_year: int = FIRST_PREDICTED_YEAR)
 
 
 def impute_missing_budgets(films: DataFrame, holdout_every: int = 5) -> DataFrame:
-    """Estimates for the unknown budgets, and for the known ones of every fifth year, to judge them by."""
+    """Estimates for the unknown budgets, and for the known ones of every fifth year, to measure the error."""
     shown = [*NAME_COLUMNS, "film_group", "production_budget", "global_box_office"]
     # The best revenue figure at hand gives the film's size; the others add how they compare with it.
     takings = F.coalesce(*(F.log(name) for name in _TAKINGS))

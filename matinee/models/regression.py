@@ -1,19 +1,20 @@
 """The regression behind every prediction about a single film.
 
-Box-office figures are close to log-normal, so their logarithms are modelled linearly. The model is
-solved by normal equations, one pass over the films. Genres and directors can be too many for
-one-hot columns; each enters as its shrunken mean effect instead, which is 0 for one never seen.
+Box-office figures are close to log-normal, so their logarithms are modelled linearly. One pass over
+the films gives both the coefficients and the spread of the errors. Genres and directors can be too
+many for one-hot columns; each enters as its shrunken mean effect, which is 0 for one never seen.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions import measures as M
+from matinee.models.moments import moments
 from matinee.operators.lookup import Lookup
 from matinee.storage.scratch import materialize_and_measure
 
@@ -21,23 +22,23 @@ _GROUPS = ("genre", "director")
 _FOLDS = 5
 # A group's effect is shrunk as if it had this many more films, all of them average.
 _PRIOR_FILMS = 5
-_RIDGE = 1e-4
-# Brings the logistic curve closest to the normal one, in units of mean absolute error.
-_LOGISTIC_SLOPE = 1.358
-_MIN_ERROR = 1e-3
+# The ridge penalty, as the number of films' worth of evidence that every coefficient is 0.
+_RIDGE_FILMS = 1.0
+# With this slope the logistic curve stays within 0.01 of the normal distribution function.
+_LOGISTIC_SLOPE = 1.702
+_MIN_VARIANCE = 1e-8
 
 
 @dataclass(frozen=True)
 class Fit:
-    """The films that were not trained on, each with its ``estimate``, and the model if there is one."""
+    """The films that were not trained on, each with its ``estimate``, and the training errors' deviation."""
 
     predictions: DataFrame
-    model: LinearRegressionModel | None
+    deviation: float
 
     def chance_of_reaching(self, threshold: float) -> Column:
-        """The probability that a film's true value is at least the threshold, given the training errors."""
-        error = max(self.model.summary.meanAbsoluteError, _MIN_ERROR) if self.model else 1.0
-        return 1 / (1 + F.exp(_LOGISTIC_SLOPE * (threshold - F.col("estimate")) / error))
+        """The probability that a film's true value is at least the threshold."""
+        return 1 / (1 + F.exp(_LOGISTIC_SLOPE * (threshold - F.col("estimate")) / self.deviation))
 
 
 def fit_and_predict(
@@ -55,53 +56,77 @@ def fit_and_predict(
     genre and director on the target and on any ``group_signals``. Estimates stay within the range
     seen in training, and are 0 if there is nothing to train on.
     """
-    signals = {f"signal_{number}": F.when(is_training, each) for number, each in enumerate([target, *group_signals])}
-    fold = F.when(is_training, F.pmod(F.xxhash64("release_date", *features.values()), _FOLDS)).otherwise(_FOLDS)
-    derived = {**features, **signals, "month": M.release_month(), "fold": fold.cast("int")}
+    # What is to be predicted is blanked here, so no later step can see it.
+    named_signals = {"target": target, **{f"signal_{number}": each for number, each in enumerate(group_signals)}}
+    signals = {name: F.when(is_training, value) for name, value in named_signals.items()}
+    fold = F.when(is_training, F.pmod(F.xxhash64("release_date", *features), _FOLDS)).otherwise(_FOLDS)
     in_training = F.col("fold") < _FOLDS
+    derived = {**signals, "month": M.release_month(), "fold": fold.cast("int")}
     rows, seen = materialize_and_measure(
-        films.withColumns(derived).select(*dict.fromkeys([*keep, *_GROUPS]), *derived),
-        lowest=F.min("signal_0"),
-        highest=F.max("signal_0"),
+        films.withColumns(dict(features))
+        .withColumns(derived)
+        .select(*dict.fromkeys([*keep, *_GROUPS]), *features, *derived),
+        films=F.count("target"),
+        lowest=F.min("target"),
+        highest=F.max("target"),
         **{name: F.zeroifnull(F.avg(F.when(in_training, F.col(name)))) for name in (*features, *signals)},
     )
-    if seen["lowest"] is None:
-        return Fit(rows.select(*keep, F.lit(0.0).alias("estimate")), None)
+    if not seen["films"]:
+        return Fit(rows.select(*keep, F.lit(0.0).alias("estimate")), deviation=1.0)
 
-    rows = rows.withColumns({"label": F.col("signal_0"), **{name: F.col(name) - seen[name] for name in signals}})
+    centred = rows.withColumns({name: F.col(name) - seen[name] for name in (*features, *signals)})
+    training, others = centred.where(in_training), centred.where(~in_training)
+    training = training.select(*_GROUPS, *features, *derived, F.col("target").alias("label"))
     for group in _GROUPS:
-        rows = _with_group_effects(rows, group, list(signals))
-    inputs = {
-        **{f"{name}_centred": F.zeroifnull(F.col(name) - seen[name]) for name in features},
-        **{f"{name}_missing": F.isnull(name) for name in features},
-        **{f"month_{month}": F.expr(f"month <=> {month}") for month in range(1, 13)},
-    }
-    effects = [f"{group}_{signal}" for group in _GROUPS for signal in signals]
-    rows = VectorAssembler(inputCols=[*inputs, *effects], outputCol="features").transform(rows.withColumns(inputs))
-
-    model = LinearRegression(solver="normal", regParam=_RIDGE).fit(rows.where(in_training))
-    estimate = F.least(F.greatest("prediction", F.lit(seen["lowest"])), F.lit(seen["highest"]))
-    return Fit(model.transform(rows.where(~in_training)).select(*keep, estimate.alias("estimate")), model)
-
+        effects = _group_effects(training, group, list(signals))
+        training, others = (_with_effects(part, effects, list(signals)) for part in (training, others))
+
+    inputs = [
+        *(f"coalesce({name}, 0)" for name in features),
+        *(f"int({name} IS NULL)" for name in features),
+        *(f"int(month <=> {month})" for month in range(1, 13)),
+        *(f"{group}_{signal}" for group in _GROUPS for signal in signals),
+    ]
+    estimate, deviation = _ridge(training, inputs, _RIDGE_FILMS / seen["films"])
+    estimate = F.least(F.greatest(estimate + seen["target"], F.lit(seen["lowest"])), F.lit(seen["highest"]))
+    return Fit(others.select(*keep, estimate.alias("estimate")), deviation)
 
-def _with_group_effects(rows: DataFrame, group: str, signals: Sequence[str]) -> DataFrame:
-    """Add ``<group>_<signal>``, the group's shrunken mean of each signal, and take it off the signal.
 
-    A training film gets the mean of the other folds, so that it is never explained by itself.
-    """
+def _group_effects(training: DataFrame, group: str, signals: Sequence[str]) -> Lookup:
+    """Per group and signal, an array of shrunken means: one without each fold, then one of all folds."""
 
-    def effect_without(signal: str, fold: int) -> str:
+    def mean_without(signal: str, fold: int) -> Column:
         others = f"FILTER (WHERE fold != {fold})"
-        return f"sum({signal}) {others} / (count({signal}) {others} + {_PRIOR_FILMS})"
+        return F.expr(f"sum({signal}) {others} / (count({signal}) {others} + {_PRIOR_FILMS})")
 
-    names = {signal: f"{group}_{signal}" for signal in signals}
-    by_fold = [
-        F.array(*(F.expr(effect_without(signal, fold)) for fold in range(_FOLDS + 1))).alias(name)
-        for signal, name in names.items()
+    means = [
+        F.array(*(mean_without(signal, fold) for fold in range(_FOLDS + 1))).alias(f"{group}_{signal}")
+        for signal in signals
     ]
+    return Lookup(training.groupBy(group).agg(*means), [group])
+
+
+def _with_effects(rows: DataFrame, effects: Lookup, signals: Sequence[str]) -> DataFrame:
+    """Add the group's effect on each signal and take it off the signal, leaving the rest to the next group.
+
+    A training film gets the effect learned from the other folds, so it never explains itself.
+    """
+    names = {signal: f"{effects.keys[0]}_{signal}" for signal in signals}
     return (
-        Lookup(rows.where(F.col("fold") < _FOLDS).groupBy(group).agg(*by_fold), [group])
-        .join(rows)
+        effects.join(rows)
         .withColumns({name: F.zeroifnull(F.get(name, "fold")) for name in names.values()})
         .withColumns({signal: F.col(signal) - F.col(name) for signal, name in names.items()})
     )
+
+
+def _ridge(training: DataFrame, inputs: Sequence[str], penalty: float) -> tuple[Column, float]:
+    """Fit ``label`` to SQL expressions; return the fitted expression and the deviation of its errors."""
+    found = moments(training, [*inputs, "label"])
+    among_inputs, with_target = found.covariance[:-1, :-1], found.covariance[:-1, -1]
+    damping = np.diag(penalty * among_inputs.diagonal() + _MIN_VARIANCE)
+    weights = np.linalg.solve(among_inputs + damping, with_target)
+
+    error = np.append(-weights, 1.0)
+    terms = [f"{weight!r}D * {term}" for weight, term in zip(weights.tolist(), inputs)]
+    estimate = F.expr(" + ".join(terms)) + float(error @ found.mean)
+    return estimate, math.sqrt(max(error @ found.covariance @ error, _MIN_VARIANCE))

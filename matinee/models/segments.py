@@ -14,8 +14,8 @@ Point = Sequence[float]
 
 _AXES = ("budget_z", "return_z", "opening_z")
 # Training ends once no centre moves by more than this many standard deviations.
-_TOLERANCE = 0.01
-_MAX_ITERATIONS = 50
+_TOLERANCE = 0.02
+_MAX_ITERATIONS = 20
 
 
 def film_segments(films: DataFrame, k: int = 6, seed: int = 0) -> DataFrame:

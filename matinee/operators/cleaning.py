@@ -16,6 +16,7 @@ from matinee.functions.text import row_hash
 from matinee.schema import MONEY_COLUMNS, REQUIRED_FILM_COLUMNS, REQUIRED_RATING_COLUMNS, SCORE_SCALES
 
 COPIES = "_copies"
+DIGEST = ("_digest_1", "_digest_2")
 
 _CONVERTERS = {"double": to_number, "int": to_year}
 
@@ -47,6 +48,14 @@ def count_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*map(named, rows.columns)).agg(F.count("*").alias(COPIES))
 
 
+def with_digest(cells: DataFrame) -> DataFrame:
+    """Add a 128-bit digest of each row, as two columns, to stand for its cells where repeats are sought.
+
+    Among a trillion different rows, the chance that any two share a digest is about 1e-15.
+    """
+    return cells.withColumns({name: row_hash(cells.columns, seed) for seed, name in enumerate(DIGEST, start=1)})
+
+
 def require_values(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Drop the rows in which any of the columns is null."""
     return rows.na.drop(subset=list(columns))
@@ -105,13 +114,10 @@ def clean_movies(raw: DataFrame) -> DataFrame:
 def clean_movie_columns(raw: DataFrame, columns: Iterable[str]) -> DataFrame:
     """``clean_movies(raw).select(columns)`` with a fraction of the shuffle.
 
-    Repeats are told by all raw cells, but only the wanted columns and a 128-bit digest of the cells
-    travel. Among a trillion rows, the chance that two different ones share a digest is about 1e-15.
+    Repeats are still told by all raw cells, but only their digest travels with the wanted columns.
     """
-    cells = standard_cells(raw)
-    digest = {f"_digest_{seed}": row_hash(cells.columns, seed) for seed in (1, 2)}
-    films = convert_movies(cells.withColumns(digest)).select(*dict.fromkeys(columns), *digest)
-    return drop_duplicate_rows(films).drop(*digest)
+    films = convert_movies(with_digest(standard_cells(raw))).select(*dict.fromkeys(columns), *DIGEST)
+    return drop_duplicate_rows(films).drop(*DIGEST)
 
 
 def clean_ratings(raw: DataFrame) -> DataFrame:

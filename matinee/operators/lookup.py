@@ -9,7 +9,7 @@ from pyspark.sql.types import NumericType
 
 from matinee.functions.parsing import named
 from matinee.operators.skew import hot_keys, key_hash
-from matinee.storage.scratch import materialize_and_measure
+from matinee.storage.scratch import materialize, materialize_and_measure
 
 _ROW_OVERHEAD_BYTES = 24
 _FIELD_BYTES = 8
@@ -30,10 +30,16 @@ class Lookup:
         self.table, self.metrics = materialize_and_measure(table, _bytes=F.sum(_row_bytes(table)), **metrics)
         self.is_small = (self.metrics.pop("_bytes") or 0) <= _broadcast_limit(table)
 
-    def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
-        """Join ``rows`` to the table; ``how`` is ``left``, ``inner``, ``semi`` or ``anti``."""
+    def join(self, rows: DataFrame, how: str = "left", *, store_rows: bool = False) -> DataFrame:
+        """Join ``rows`` to the table; ``how`` is ``left``, ``inner``, ``semi`` or ``anti``.
+
+        Set ``store_rows`` if they are costly to compute: they are then materialized rather than
+        computed twice when the table is too large to broadcast.
+        """
         if self.is_small:
             return null_safe_join(rows, F.broadcast(self.table), self.keys, how)
+        if store_rows:
+            rows = materialize(rows)
         hot = hot_keys(rows, self.keys)
         if not hot:
             return null_safe_join(rows, self.table, self.keys, how)

@@ -4,6 +4,8 @@ Spark's ``median`` keeps every distinct value of a group in one task. But a medi
 when the values below the middle are raised, or those above it lowered, as long as they stay on
 their side. So histograms first find a narrow bracket around each group's middle, all values are
 clamped into it, and ``median`` only meets the few distinct values that remain.
+
+Null values are ignored, as by ``median``; NaN is not allowed.
 """
 
 from collections.abc import Sequence
@@ -23,12 +25,23 @@ def log_bucket(value: Column, buckets_per_unit: int) -> Column:
     return F.floor(F.signum(value) * F.log1p(F.abs(value)) * buckets_per_unit)
 
 
+def exact_median(rows: DataFrame, keys: Sequence[str], value: str, output: str) -> DataFrame:
+    """One row per group with the median of ``value`` as ``output``. ``rows`` should be stored."""
+    return (
+        with_median_input(rows, keys, value, output)
+        .groupBy(*keys, output)
+        .agg(F.count("*").alias("_rows"))
+        .groupBy(*keys)
+        .agg(F.percentile(output, 0.5, F.col("_rows")).alias(output))
+    )
+
+
 def with_median_input(rows: DataFrame, keys: Sequence[str], value: str, output: str) -> DataFrame:
     """Add ``output``: a column with the same median as ``value`` in every group, but few distinct values.
 
-    Follow it with ``groupBy(*keys).agg(median(output), ...)``. Each histogram scans ``rows`` once,
-    so they should be stored. One is enough up to millions of rows per group, and each further one
-    covers groups some thousand times larger.
+    Follow it with ``groupBy(*keys).agg(median(output), ...)`` to get the median beside other
+    aggregates. Each histogram scans ``rows`` once, so they should be stored. One is enough up to
+    millions of rows per group, and each further one covers groups some thousand times larger.
     """
     column, low, high = F.col(value), F.col("_low"), F.col("_high")
     clamped = F.when(column < low, low).when(column > high, high).otherwise(column)
@@ -37,7 +50,8 @@ def with_median_input(rows: DataFrame, keys: Sequence[str], value: str, output:
     brackets = _middle_brackets(values, keys, value, log_bucket(column, _BUCKETS_PER_LOG_UNIT))
     while (brackets.metrics["widest"] or 0) > MAX_BRACKET_ROWS:
         bracketed = brackets.join(values).withColumn(value, clamped)
-        finer = F.width_bucket(column, low, high, _BUCKETS_PER_BRACKET)
+        # A bracket of no width, or with an infinite end, cannot be divided; it holds only its two ends.
+        finer = F.coalesce(F.width_bucket(column, low, high, _BUCKETS_PER_BRACKET), (column > low).cast("long"))
         brackets = _middle_brackets(bracketed, keys, value, finer)
     return brackets.join(rows).withColumn(output, clamped).drop("_low", "_high", "_between")
 

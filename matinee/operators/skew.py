@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 10
-_LANES_PER_PARTITION = 2
+# Lanes are hashed to partitions, so they must be much smaller than one for the collisions to even out.
+_LANES_PER_PARTITION = 8
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -27,12 +28,12 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     A key is oversized if it fills more than half of an average partition, so the answer is bounded
     by the number of partitions. It comes from a sample and only guides where rows are placed.
     """
-    lanes = _LANES_PER_PARTITION * shuffle_partitions(rows)
+    partitions = shuffle_partitions(rows)
     sample = rows.sample(_SAMPLE_FRACTION, seed=0).select(key_hash(keys).alias("key"))
-    sizes = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(lanes + 1))
+    sizes = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(2 * partitions + 1))
     total = sizes.pop(None, 0)
     return {
-        key: math.ceil(lanes * size / total)
+        key: math.ceil(_LANES_PER_PARTITION * partitions * size / total)
         for key, size in sizes.items()
-        if size >= _MIN_SAMPLED_ROWS and lanes * size > total
+        if size >= _MIN_SAMPLED_ROWS and 2 * partitions * size > total
     }

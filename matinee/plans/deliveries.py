@@ -8,6 +8,7 @@ from datetime import datetime, timezone
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from matinee.operators import cleaning
 from matinee.operators.lookup import Lookup
@@ -81,7 +82,9 @@ def land_deliveries(
 def load_delivered_movies(lake: Lake, files: DataFrame, lines: DataFrame) -> DeliveryLoad:
     """Clean each movies file on its own and replace that file's rows in the raw table."""
     reader = DeliveryReader(usable_files(files_of(MOVIES, files), MOVIES.required_columns), lines, FILM_COLUMNS)
-    stored = _replace_files(lake, DELIVERED_MOVIES, reader, _convert_present_columns(reader.distinct_cells()))
+    films = _convert_present_columns(reader.distinct_cells()).select("file_id", *FILM_COLUMNS, "release_decade")
+    _replace_files(lake, DELIVERED_MOVIES, reader, films)
+    stored = _read_files(lake, DELIVERED_MOVIES, films.schema)
 
     read = reader.records().groupBy("file_id").agg(F.count("*").alias("rows_read"))
     clean = stored.groupBy("file_id").agg(F.count("*").alias("rows_clean"))
@@ -96,13 +99,13 @@ def load_delivered_ratings(lake: Lake, files: DataFrame, lines: DataFrame) -> No
     """Clean each ratings file on its own and replace that file's rows in the raw table."""
     usable = usable_files(files_of(RATINGS, files), RATINGS.required_columns)
     reader = DeliveryReader(usable, lines, RATING_COLUMNS)
-    _replace_files(lake, DELIVERED_RATINGS, reader, cleaning.convert_ratings(reader.distinct_cells()))
+    ratings = cleaning.convert_ratings(reader.distinct_cells()).select("file_id", *RATING_COLUMNS)
+    _replace_files(lake, DELIVERED_RATINGS, reader, ratings)
 
 
 def read_delivered_ratings(lake: Lake) -> DataFrame:
     """The rows of all ratings files loaded so far, which may be none."""
-    schema = "file_id bigint, title string, rating double, year int, votes string"
-    return lake.spark.read.schema(schema).parquet(lake.path(DELIVERED_RATINGS)).select("file_id", *RATING_COLUMNS)
+    return _read_files(lake, DELIVERED_RATINGS, "file_id bigint, title string, rating double, year int, votes string")
 
 
 def _sources_present(delivered: set[str]) -> list[Source]:
@@ -127,8 +130,10 @@ def _convert_present_columns(cells: DataFrame) -> DataFrame:
     )
 
 
-def _replace_files(lake: Lake, table: str, reader: DeliveryReader, cleaned: DataFrame) -> DataFrame:
-    rows = cleaned.drop("column_names")
+def _replace_files(lake: Lake, table: str, reader: DeliveryReader, rows: DataFrame) -> None:
     file_ids = (file.file_id for file in reader.files.select("file_id").toLocalIterator())
     replace_partitions(rows, lake.path(table), "file_id", file_ids)
-    return lake.spark.read.schema(rows.schema).parquet(lake.path(table)).select(rows.columns)
+
+
+def _read_files(lake: Lake, table: str, schema: StructType | str) -> DataFrame:
+    return lake.spark.read.schema(schema).parquet(lake.path(table)).selectExpr("file_id", "* EXCEPT (file_id)")

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.csv_text import is_blank, split_fields
-from matinee.functions.parsing import to_number
 from matinee.plans.deliveries import files_of
 from matinee.plans.lake import MOVIES, REPORTS
 from matinee.sources.deliveries import DeliveryReader, line_counts, missing_columns, with_header
@@ -54,7 +53,7 @@ def _fitting_types(cell: Column) -> Column:
     return (
         F.when(cell.rlike(_WHOLE_NUMBER), bit_if_fits("int") + bit_if_fits("bigint") + _TYPE_BITS["double"])
         .when(is_real_day, date_bit + _TYPE_BITS["timestamp"])
-        .when(cell.rlike(_NUMBER_LIKE) & to_number(cell).isNotNull(), _TYPE_BITS["double"])
+        .when(cell.rlike(_NUMBER_LIKE), bit_if_fits("double"))
         .otherwise(0)
     )
 

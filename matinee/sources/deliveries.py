@@ -54,7 +54,7 @@ def line_counts(lines: DataFrame) -> DataFrame:
 
 def file_has(name: str) -> Column:
     """Whether the header of the row's file has the column, for rows of ``DeliveryReader.distinct_cells``."""
-    return F.array_contains("column_names", name)
+    return F.col(f"_index_{name}") >= 0
 
 
 class DeliveryReader:
@@ -64,11 +64,8 @@ class DeliveryReader:
         self._lines = lines.select("file_id", "line_id", "line_text")
         self._columns = list(columns)
         readable = with_header(files.where(F.isnotnull("header_line") & F.col("dialect").isin(*DIALECTS)))
-        wanted = F.lit(self._columns).cast("array<string>")
-        indexes = F.transform(wanted, lambda name: (F.array_position("column_names", name) - 1).cast("int"))
-        self._files = Lookup(
-            readable.withColumn("_indexes", indexes), ["file_id"], dialects=F.collect_set("dialect")
-        )
+        indexes = {f"_index_{name}": F.expr(f"int(array_position(column_names, '{name}')) - 1") for name in columns}
+        self._files = Lookup(readable.withColumns(indexes), ["file_id"], dialects=F.collect_set("dialect"))
 
     @property
     def files(self) -> DataFrame:
@@ -89,14 +86,15 @@ class DeliveryReader:
 
     def cells(self) -> DataFrame:
         """``file_id`` and the chosen columns of every record as text; empty and absent cells are null."""
-        return self.records().select("file_id", *self._cells_by_name())
+        return self.records().selectExpr("file_id", *self._cells_by_name())
 
     def distinct_cells(self) -> DataFrame:
-        """Like ``cells``, plus ``column_names``; records equal in all of their file's columns count once."""
+        """Like ``cells``, but records equal in all of their file's columns count once, and ``file_has`` works."""
         width = F.size("column_names")
         fitted = F.slice(F.concat("fields", F.array_repeat(F.lit(""), width - F.size("fields"))), 1, width)
         distinct = self.records().select("file_id", fitted.alias("fields")).distinct()
-        return self._files.join(distinct).select("file_id", *self._cells_by_name(), "column_names")
+        indexes = [f"_index_{name}" for name in self._columns]
+        return self._files.join(distinct).selectExpr("file_id", *self._cells_by_name(), *indexes)
 
     def _lines_in(self, dialect: str) -> DataFrame:
         if dialect not in self._files.metrics["dialects"]:
@@ -104,11 +102,8 @@ class DeliveryReader:
         joined = self._files.join(self._lines, "inner")
         return joined.where(F.col("dialect") == dialect).select(self._lines.columns)
 
-    def _cells_by_name(self) -> list[Column]:
-        return [
-            F.expr(f"nullif(get(fields, _indexes[{number}]), '')").alias(name)
-            for number, name in enumerate(self._columns)
-        ]
+    def _cells_by_name(self) -> list[str]:
+        return [f"nullif(get(fields, _index_{name}), '') AS {name}" for name in self._columns]
 
 
 def scan_deliveries(files: DataFrame, lines: DataFrame, columns: Sequence[str]) -> DataFrame:

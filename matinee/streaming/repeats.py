@@ -3,30 +3,23 @@
 from collections.abc import Iterator
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-_EXACT_TIMES = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    "timeZone": "UTC",
-    "ignoreNullFields": "true",
-}
+from matinee.operators.cleaning import DIGEST, with_digest
 
 
-def first_arrivals(rows: DataFrame) -> DataFrame:
-    """Each distinct row of the stream, once.
+def first_arrivals(cells: DataFrame) -> DataFrame:
+    """Each distinct row of a stream of raw cells, once.
 
-    The state holds a SHA-256 digest per row instead of its cells. Streaming deduplication merges
+    The state holds a 16-byte digest per row instead of its cells. Streaming deduplication merges
     nothing before its shuffle, so a row that is resent millions of times would flood one task;
     each Arrow batch therefore passes on only one copy of a row.
     """
+    digest = list(DIGEST)
 
     def one_copy_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            digests = batch["_digest"]
-            yield batch.take(pc.index_in(pc.unique(digests), value_set=digests))
+            yield batch.filter(~batch.select(digest).to_pandas().duplicated().to_numpy())
 
-    digested = rows.withColumn("_digest", F.unhex(F.sha2(F.to_json(F.struct("*"), _EXACT_TIMES), 256)))
-    return digested.mapInArrow(one_copy_per_batch, digested.schema).dropDuplicates(["_digest"]).drop("_digest")
+    digested = with_digest(cells)
+    return digested.mapInArrow(one_copy_per_batch, digested.schema).dropDuplicates(digest).drop(*digest)
