@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.text import row_hash
-from matinee.operators.cleaning import clean_movies, standard_cells
+from matinee.operators.cleaning import clean_movie_columns, standard_cells
 from matinee.operators.measures import with_release_season, with_roi
 
 # A quantile's rank is off by at most one part in this many.
@@ -48,9 +48,10 @@ def sampled_season_estimate(raw: DataFrame, one_in: int = 10, seed: int = 0) ->
     """
     cells = standard_cells(raw)
     draw = row_hash(cells.columns, seed) / 2.0**64 + 0.5
+    sampled = clean_movie_columns(cells.where(draw <= 1 / one_in), ["release_date", "global_box_office"])
     revenue = F.col("global_box_office")
     return (
-        with_release_season(clean_movies(cells.where(draw <= 1 / one_in)))
+        with_release_season(sampled)
         .groupBy("temporada")
         .agg(
             F.count("*").alias("sampled_films"),

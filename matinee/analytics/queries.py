@@ -11,7 +11,8 @@ from matinee.storage.scratch import materialize
 
 def film_scorecard(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Publish one wide table with every film and all four KPI measures."""
-    films = materialize(read_films(spark, folder).drop("synopsis"))
+    columns = [*NAME_COLUMNS, "director", "release_decade", "release_date", *RETURN_COLUMNS, *OPENING_COLUMNS]
+    films = materialize(read_films(spark, folder, *columns))
     return Lake(spark, root).write(overview.SCORECARD, overview.film_scorecard(films))
 
 

@@ -11,11 +11,10 @@ from matinee.operators.ordering import top_per_group
 
 def seasons_from_mixed_dates(films: DataFrame) -> DataFrame:
     """Films and revenue by month and by how the date is written, reading dd-mm-yyyy and mm/dd/yyyy too."""
-    written = F.col("release_date")
     readings = {
-        "iso": to_iso_date(written),
-        "day_first": to_date_like(written, r"\A *(\d\d)-(\d\d)-(\d{4}) *\z", day=1, month=2, year=3),
-        "month_first": to_date_like(written, r"\A *(\d\d)/(\d\d)/(\d{4}) *\z", month=1, day=2, year=3),
+        "iso": to_iso_date("release_date"),
+        "day_first": to_date_like("release_date", r"\A *(\d\d)-(\d\d)-(\d{4}) *\z", day=1, month=2, year=3),
+        "month_first": to_date_like("release_date", r"\A *(\d\d)/(\d\d)/(\d{4}) *\z", month=1, day=2, year=3),
     }
     first_form = F.coalesce(*(F.when(F.isnotnull(form), form) for form in readings), F.lit("none"))
     return (

@@ -74,7 +74,7 @@ def decade(year: Column) -> Column:
 
 def release_month() -> Column:
     """The month of the release date, or null if the date is not written year first."""
-    return F.month(to_iso_date(F.col("release_date")))
+    return F.month(to_iso_date("release_date"))
 
 
 def season(month: Column, calendar: Calendar = SOUTHERN) -> Column:
@@ -90,6 +90,11 @@ def valid_score(name: str, scale: float) -> Column:
     return F.when(score.between(0, scale), score)
 
 
+def seconds_between(start: Column, end: Column) -> Column:
+    """The exact seconds between two zoneless timestamps; unlike ``timestampdiff``, it ignores the session's zone."""
+    return (end - start).cast("decimal(20, 6)")
+
+
 def share(part: Column, whole: Column) -> Column:
     """``part / whole``, or null unless the whole is above 0."""
     return part / F.when(whole > 0, whole)

@@ -1,7 +1,5 @@
 """Turn text cells into numbers and dates. Bad text gives null whether ANSI mode is on or off."""
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,24 +17,25 @@ def named(name: str) -> Column:
     return F.col(quoted(name))
 
 
-def to_number(cell: Column) -> Column:
+def to_number(column: str) -> Column:
     """The cell as a double. NaN stays NaN; unreadable text and infinities, which ruin sums, give null."""
-    number = cell.try_cast("double")
-    return F.when((number != math.inf) & (number != -math.inf), number)
+    number = f"try_cast({quoted(column)} AS double)"
+    return F.expr(f"CASE WHEN {number} != double('inf') AND {number} != double('-inf') THEN {number} END")
 
 
-def to_year(cell: Column) -> Column:
+def to_year(column: str) -> Column:
     """The cell's number cut toward zero, so that ``1999.0`` and ``1999.7`` both give 1999."""
-    return cell.try_cast("double").try_cast("int")
+    return named(column).try_cast("double").try_cast("int")
 
 
-def to_iso_date(cell: Column) -> Column:
+def to_iso_date(column: str) -> Column:
     """The day that a year-first date names; a missing month or day counts as 1."""
-    text = cell.cast("string")
+    text = named(column).cast("string")
     return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
 
 
-def to_date_like(cell: Column, pattern: str, *, year: int, month: int, day: int) -> Column:
+def to_date_like(column: str, pattern: str, *, year: int, month: int, day: int) -> Column:
     """The real day that the numbered groups of a regular expression spell, or null."""
+    cell = named(column)
     parts = [F.regexp_extract(cell, pattern, group) for group in (year, month, day)]
     return F.when(cell.rlike(pattern), F.concat_ws("-", *parts).try_cast("date"))

@@ -48,12 +48,12 @@ def count_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*map(named, rows.columns)).agg(F.count("*").alias(COPIES))
 
 
-def with_digest(cells: DataFrame) -> DataFrame:
+def with_digest(rows: DataFrame) -> DataFrame:
     """Add a 128-bit digest of each row, as two columns, to stand for its cells where repeats are sought.
 
     Among a trillion different rows, the chance that any two share a digest is about 1e-15.
     """
-    return cells.withColumns({name: row_hash(cells.columns, seed) for seed, name in enumerate(DIGEST, start=1)})
+    return rows.withColumns({name: row_hash(rows.columns, seed) for seed, name in enumerate(DIGEST, start=1)})
 
 
 def require_values(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
@@ -64,7 +64,7 @@ def require_values(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
 def coerce_nullable(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Convert columns to ``double`` or ``int``; unreadable cells become null."""
     present = {name: kind for name, kind in types.items() if name in rows.columns}
-    return rows.withColumns({name: _CONVERTERS[kind](named(name)) for name, kind in present.items()})
+    return rows.withColumns({name: _CONVERTERS[kind](name) for name, kind in present.items()})
 
 
 def coerce_money(rows: DataFrame, columns: Iterable[str] = MONEY_COLUMNS) -> DataFrame:
@@ -130,15 +130,20 @@ def rejection_reason() -> Column:
     return (
         F.when(F.isnull("title"), "no_title")
         .when(F.isnull("genre"), "no_genre")
-        .when(to_year(F.col("release_year")).isNull(), "bad_year")
+        .when(to_year("release_year").isNull(), "bad_year")
     )
 
 
 def cleaning_audit(raw: DataFrame) -> DataFrame:
     """One row with the movie rows read and those left after each step that drops any, from one pass."""
-    return count_copies(standard_cells(raw)).agg(
+    verdicts = with_digest(standard_cells(raw)).select(
+        *DIGEST,
+        (F.isnotnull("title") & F.isnotnull("genre")).alias("is_named"),
+        rejection_reason().isNull().alias("is_clean"),
+    )
+    return count_copies(verdicts).agg(
         F.zeroifnull(F.sum(COPIES)).alias("rows_read"),
         F.count("*").alias("rows_distinct"),
-        F.count_if(F.isnotnull("title") & F.isnotnull("genre")).alias("rows_named"),
-        F.count_if(rejection_reason().isNull()).alias("rows_clean"),
+        F.count_if("is_named").alias("rows_named"),
+        F.count_if("is_clean").alias("rows_clean"),
     )

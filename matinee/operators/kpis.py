@@ -67,7 +67,7 @@ def director_stats(films: DataFrame) -> DataFrame:
     Mean return and mean rating are added if the films have ``roi`` and ``imdb_rating``.
     """
     optional_means = [
-        F.avg(to_number(F.col(source))).alias(mean)
+        F.avg(to_number(source)).alias(mean)
         for source, mean in _OPTIONAL_DIRECTOR_MEANS.items()
         if source in films.columns
     ]

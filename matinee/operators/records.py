@@ -1,4 +1,9 @@
-"""Join physical lines into CSV records whose quoted cells may hold line breaks."""
+"""Find the CSV records in physical lines when quoted cells may hold line breaks.
+
+Spark's ``multiLine`` reader gives a whole file to one task, since it cannot tell from a line whether
+it starts inside a cell. Here a running count tells: a line with an odd number of quotes switches
+between outside and inside, so each pair of switches encloses one record.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,31 +11,35 @@ from pyspark.sql import functions as F
 from matinee.functions.csv_text import quote_count
 from matinee.operators.ordering import with_running_totals
 
-
-def single_line_records(lines: DataFrame) -> DataFrame:
-    """Each line as a record of its own, in the shape that ``assemble_records`` returns."""
-    return lines.select("file_id", F.col("line_text").alias("record"), F.lit(1).cast("long").alias("lines"))
+LINE_COLUMNS = ("file_id", "line_id", "line_text")
 
 
-def assemble_records(lines: DataFrame, quote: str = '"', escape: str = '"') -> DataFrame:
-    """Turn stored ``(file_id, line_id, line_text)`` rows into ``(file_id, record, lines)``.
+def mark_spans(lines: DataFrame, quote: str = '"', escape: str = '"') -> DataFrame:
+    """Add to stored lines whether each ``continues`` a record, and the ``span`` it belongs to.
 
-    Spark's ``multiLine`` reader gives a whole file to one task, since it cannot tell from a line
-    whether it starts inside a cell. Here a running count tells: a line with an odd number of quotes
-    switches between outside and inside, so each pair of switches encloses one record. Only those
-    records' lines are regrouped. Blank lines outside them are returned like any other line.
+    ``span`` numbers a file's records of several lines, and is null for a line that stands alone.
     """
-    marked = lines.select(
-        "file_id", "line_id", "line_text", (quote_count(F.col("line_text"), quote, escape) % 2).alias("switches")
+    switching = lines.select(*LINE_COLUMNS, (quote_count(F.col("line_text"), quote, escape) % 2).alias("switches"))
+    return (
+        with_running_totals(switching, ["file_id"], "line_id", ["switches"])
+        .withColumn("continues", F.col("switches_before") % 2 == 1)
+        .withColumn("span", F.when(F.col("continues") | (F.col("switches") == 1), F.expr("switches_before div 2")))
+        .select(*LINE_COLUMNS, "continues", "span")
     )
-    counted = with_running_totals(marked, ["file_id"], "line_id", ["switches"])
-    stands_alone = (F.col("switches") == 0) & (F.col("switches_before") % 2 == 0)
 
+
+def without_spans(lines: DataFrame) -> DataFrame:
+    """What ``mark_spans`` returns, for files in which every line stands alone."""
+    return lines.selectExpr(*LINE_COLUMNS, "false AS continues", "CAST(NULL AS bigint) AS span")
+
+
+def assemble_records(marked: DataFrame) -> DataFrame:
+    """``(file_id, record)`` from marked lines, blank ones included. Only the lines of spans are shuffled."""
     in_order = F.sort_array(F.collect_list(F.struct("line_id", "line_text")))
     joined = (
-        counted.where(~stands_alone)
-        .groupBy("file_id", F.expr("switches_before div 2").alias("pair"))
-        .agg(F.array_join(in_order["line_text"], "\n").alias("record"), F.count("*").alias("lines"))
-        .drop("pair")
+        marked.where("span IS NOT NULL")
+        .groupBy("file_id", "span")
+        .agg(F.array_join(in_order["line_text"], "\n").alias("record"))
+        .drop("span")
     )
-    return single_line_records(counted.where(stands_alone)).unionByName(joined)
+    return marked.where("span IS NULL").selectExpr("file_id", "line_text AS record").union(joined)

@@ -4,6 +4,7 @@ import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -48,35 +49,23 @@ def land_deliveries(
     of their numbers. ``descriptions`` overrides the description of a source, by its name.
     """
     known = files.where(F.col("source_name").isin([source.name for source in SOURCES]))
-    catalogue = Lookup(known.join(line_counts(lines), "file_id", "left"), ["file_id"])
-    listing = catalogue.table.select("file_name", "source_name").collect()
-    present = _sources_present({file.source_name for file in listing})
-    names = [file.file_name for file in listing]
+    # Only names are listed here, as for any write to a partitioned folder.
+    listing = known.select("file_name", "source_name").collect()
+    sources = _sources_present({file.source_name for file in listing})
+    places = _store_texts(known, lines, lake.path(LANDED_FILES), [file.file_name for file in listing])
 
-    folder = lake.path(LANDED_FILES)
-    headers = catalogue.table.select("file_name", F.col("header_line").alias("line_text")).na.drop()
-    text = (
-        catalogue.join(lines, "inner")
-        .select("file_name", "line_id", "line_text")
-        .unionByName(headers, allowMissingColumns=True)
-        .withColumnRenamed("file_name", "archivo")
-        .repartitionByRange("archivo", "line_id")
-    )
-    replace_partitions(text, folder, "archivo", names, "text", row_order=["line_id"])
-
-    places = pa.table({"file_name": names, "hdfs_path": [partition_folder(folder, "archivo", n) for n in names]})
     line_total = F.zeroifnull("line_count") + F.isnotnull("header_line").cast("long")
-    landed = catalogue.table.join(lake.spark.createDataFrame(places), "file_name").withColumns(
-        {"archivo": F.col("file_name"), "filas_aprox": line_total - 1}
+    landed = materialize(
+        known.join(places, "file_name")
+        .join(line_counts(lines), "file_id", "left")
+        .withColumns({"archivo": F.col("file_name"), "filas_aprox": line_total - 1})
     )
-    now = datetime.now(timezone.utc)
-    stored = None
-    for source in present:
+    now, manifests = datetime.now(timezone.utc), []
+    for source in sources:
         description = (descriptions or {}).get(source.name, source.description)
-        records = ingestion_records(files_of(source, landed), source.label, description, now)
-        written = write_manifest(records, lake.path(source.manifest))
-        stored = written if stored is None else stored.union(written)
-    return stored
+        manifests.append(ingestion_records(files_of(source, landed), source.label, description, now))
+        write_manifest(manifests[-1], lake.path(source.manifest))
+    return reduce(DataFrame.union, manifests)
 
 
 def load_delivered_movies(lake: Lake, files: DataFrame, lines: DataFrame) -> DeliveryLoad:
@@ -86,9 +75,9 @@ def load_delivered_movies(lake: Lake, files: DataFrame, lines: DataFrame) -> Del
     _replace_files(lake, DELIVERED_MOVIES, reader, films)
     stored = _read_files(lake, DELIVERED_MOVIES, films.schema)
 
-    read = reader.records().groupBy("file_id").agg(F.count("*").alias("rows_read"))
+    read = reader.record_counts().withColumnRenamed("records", "rows_read")
     clean = stored.groupBy("file_id").agg(F.count("*").alias("rows_clean"))
-    loaded = reader.files.select("file_id", "file_name")
+    loaded = reader.files.table.select("file_id", "file_name")
     counts = materialize(loaded.join(read, "file_id", "left").join(clean, "file_id", "left").na.fill(0))
     for file in counts.toLocalIterator():
         log.info("%s: %d rows read, %d left after cleaning.", file.file_name, file.rows_read, file.rows_clean)
@@ -118,6 +107,22 @@ def _sources_present(delivered: set[str]) -> list[Source]:
     return [source for source in SOURCES if source.name in delivered]
 
 
+def _store_texts(files: DataFrame, lines: DataFrame, folder: str, names: list[str]) -> DataFrame:
+    """Write the files' headers and lines in order and return ``(file_name, hdfs_path)``."""
+    # A header has no line id, which sorts it first.
+    headers = files.where("header_line IS NOT NULL").selectExpr("file_name AS archivo", "header_line AS line_text")
+    text = (
+        Lookup(files.selectExpr("file_id", "file_name AS archivo"), ["file_id"])
+        .join(lines, "inner")
+        .select("archivo", "line_id", "line_text")
+        .unionByName(headers, allowMissingColumns=True)
+        .repartitionByRange("archivo", "line_id")
+    )
+    replace_partitions(text, folder, "archivo", names, "text", row_order=["line_id"])
+    places = {"file_name": names, "hdfs_path": [partition_folder(folder, "archivo", name) for name in names]}
+    return files.sparkSession.createDataFrame(pa.table(places))
+
+
 def _convert_present_columns(cells: DataFrame) -> DataFrame:
     """``convert_movies`` for rows of many files: a column that a row's file lacks stays null."""
     return (
@@ -131,7 +136,7 @@ def _convert_present_columns(cells: DataFrame) -> DataFrame:
 
 
 def _replace_files(lake: Lake, table: str, reader: DeliveryReader, rows: DataFrame) -> None:
-    file_ids = (file.file_id for file in reader.files.select("file_id").toLocalIterator())
+    file_ids = (file.file_id for file in reader.files.table.select("file_id").toLocalIterator())
     replace_partitions(rows, lake.path(table), "file_id", file_ids)
 
 

@@ -1,5 +1,7 @@
 """The lake's jobs, run on a feed folder. Those that store tables do so under ``root``."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,12 +12,14 @@ from matinee.plans.lake import Lake
 from matinee.schema import CREDIT_COLUMNS, FILM_COLUMNS, NAME_COLUMNS, OPENING_COLUMNS, RETURN_COLUMNS
 from matinee.sources.deliveries import scan_deliveries
 from matinee.sources.feeds import read_deliveries, read_films
-from matinee.storage.scratch import materialize
+from matinee.storage.scratch import materialize, shared_folder
 
 
 def land_source_files(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Land the delivered files unchanged and record what was ingested."""
-    return land_deliveries(Lake(spark, root), *read_deliveries(spark, folder))
+    # The records name the copies' paths, so a feed gets the same default lake on every run.
+    lake_of_feed = f"{shared_folder(spark)}/matinee-landing-{uuid.uuid5(uuid.NAMESPACE_URL, str(folder)).hex}"
+    return land_deliveries(Lake(spark, root or lake_of_feed), *read_deliveries(spark, folder))
 
 
 def scan_csv_files(spark: SparkSession, folder: str) -> DataFrame:

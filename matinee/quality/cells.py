@@ -43,7 +43,7 @@ def numeric_column_profile(raw: DataFrame, columns: Sequence[str] = NUMERIC_COLU
     }
     by_text = (
         _long_cells(raw, columns)
-        .withColumn("parsed", to_number(F.col("cell")))
+        .withColumn("parsed", to_number("cell"))
         .withColumn("number", F.when(~F.isnan(parsed), parsed))
         .withColumn("unreadable", F.when(parsed.isNull(), F.col("cell")))
         .groupBy("column_name", "unreadable")
@@ -70,7 +70,7 @@ def export_drift(old: DataFrame, new: DataFrame, columns: Sequence[str] = NUMERI
     cells = _long_cells(old, columns).withColumn("is_new", F.lit(False))
     cells = cells.union(_long_cells(new, columns).withColumn("is_new", F.lit(True)))
     levels = materialize(
-        cells.withColumn("value", to_number(F.col("cell")))
+        cells.withColumn("value", to_number("cell"))
         .groupBy("column_name", "value")
         .agg(F.count_if(~F.col("is_new")).alias("old"), F.count_if("is_new").alias("new"))
     ).na.drop()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from matinee.functions import measures as M
 from matinee.functions.parsing import to_iso_date
 from matinee.functions.text import folded_label
-from matinee.operators.cleaning import COPIES, count_copies
+from matinee.operators.cleaning import COPIES, DIGEST, count_copies, with_digest
 from matinee.operators.lookup import Lookup
 from matinee.schema import FILM_KEY, MONEY_COLUMNS, SCORE_SCALES
 from matinee.storage.scratch import materialize
@@ -25,7 +25,7 @@ def repeated_film_keys(films: DataFrame) -> DataFrame:
     """Titles and years listed more than once, and the revenue counted beyond their best listing."""
     # Each level merges rows before the next shuffle, so a placeholder title never fills one task.
     by_director = (
-        count_copies(films)
+        count_copies(with_digest(films).select(*FILM_KEY, "director", "global_box_office", *DIGEST))
         .groupBy(*FILM_KEY, "director")
         .agg(
             F.sum(COPIES).alias("films"),
@@ -48,7 +48,7 @@ def implausible_figures(films: DataFrame) -> DataFrame:
     """One row for each film and each plausibility rule that it breaks."""
     off_scale = [~F.col(name).between(0, scale) for name, scale in SCORE_SCALES.items()]
     rules = {
-        "date_year": F.year(to_iso_date(F.col("release_date"))) != F.col("release_year"),
+        "date_year": F.year(to_iso_date("release_date")) != F.col("release_year"),
         "negative_money": F.least(*MONEY_COLUMNS) < 0,
         "rating_range": F.greatest(*off_scale),
     }

@@ -31,7 +31,7 @@ def infer_file_schemas(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
     fitting = [F.when(F.col("fitting").bitwiseAND(bit) > 0, name) for name, bit in _TYPE_BITS.items()]
     return (
-        reader.files.select("file_id", "column_names", F.posexplode("header_names").alias("index", "header_name"))
+        reader.files.table.select("*", F.posexplode("header_names").alias("index", "header_name"))
         .join(profiles, ["file_id", "index"], "left")
         .select(
             "file_id",
@@ -82,23 +82,32 @@ def check_required_columns(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def landing_line_audit(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per file, why its line count is not its record count, and how many records are malformed."""
+    """Per file, why its line count is not its record count, and how many records are malformed.
+
+    Separators are counted line by line and no record is ever put together, so the audit also copes
+    with a file in which a stray quote swallows all that follows.
+    """
     reader = DeliveryReader(files, lines)
-    record = F.col("record")
-    is_record = ~is_blank(record)
-    surplus = F.size(split_fields(record, F.col("dialect"))) - F.size("column_names")
-    counts = (
-        reader.texts()
-        .withColumn("surplus_fields", F.when(is_record, surplus))
-        .groupBy("file_id")
+    line, alone = F.col("line_text"), F.isnull("span")
+    reopened = F.when(F.col("continues"), F.concat(F.lit('"'), line)).otherwise(line)
+    # A group is one record of several lines, or all lines that stand alone and have as many separators.
+    shapes = (
+        reader.files.join(reader.marked_lines)
+        .withColumn("separators", F.size(split_fields(reopened, F.col("dialect"))) - 1)
+        .groupBy("file_id", F.size("column_names").alias("width"), "span", F.when(alone, F.col("separators")))
         .agg(
-            F.sum("lines").alias("line_count"),
-            F.count_if(~is_record).alias("blank_lines"),
-            F.sum(F.col("lines") - 1).alias("continuation_lines"),
-            F.count_if(is_record).alias("records"),
-            F.count_if(F.col("surplus_fields") < 0).alias("short_records"),
-            F.count_if(F.col("surplus_fields") > 0).alias("long_records"),
-            F.count_if(is_record & (record == F.col("header_line"))).alias("header_repeats"),
+            F.count("*").alias("line_count"),
+            F.count_if(alone & is_blank(line)).alias("blank_lines"),
+            F.count_if("continues").alias("continuation_lines"),
+            F.count_if(~F.col("continues") & ~is_blank(line)).alias("records"),
+            F.count_if(alone & ~is_blank(line) & (line == F.col("header_line"))).alias("header_repeats"),
+            (1 + F.when(alone, F.max("separators")).otherwise(F.sum("separators"))).alias("fields"),
         )
     )
-    return reader.files.select("file_id").join(counts, "file_id", "left").na.fill(0)
+    counts = shapes.groupBy("file_id").agg(
+        *(F.sum(name).alias(name) for name in ("line_count", "blank_lines", "continuation_lines", "records")),
+        F.expr("sum(records) FILTER (WHERE fields < width)").alias("short_records"),
+        F.expr("sum(records) FILTER (WHERE fields > width)").alias("long_records"),
+        F.sum("header_repeats").alias("header_repeats"),
+    )
+    return reader.files.table.select("file_id").join(counts, "file_id", "left").na.fill(0)

@@ -4,6 +4,7 @@ WITH header_columns AS (
     SELECT file_id, generate_subscripts(header_names, 1)::INTEGER AS column_no,
         unnest(header_names) AS header_name, unnest(column_names) AS column_name
     FROM delivered_headers
+    WHERE is_readable
 ),
 cells AS (
     SELECT file_id, generate_subscripts(fields, 1) AS column_no, unnest(fields) AS cell

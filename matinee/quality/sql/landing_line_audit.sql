@@ -10,4 +10,5 @@ SELECT
     count(*) FILTER (is_record AND len(fields) > len(header_names)) AS long_records,
     count(*) FILTER (is_record AND record = header_line) AS header_repeats
 FROM delivered_texts JOIN delivered_headers USING (file_id) JOIN landing_files USING (file_id)
+WHERE is_readable
 GROUP BY file_id

@@ -7,13 +7,14 @@
 
 import logging
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.csv_text import BACKSLASH, DIALECTS, DOUBLED, is_blank, normalized_name, split_fields
 from matinee.operators.lookup import Lookup
-from matinee.operators.records import assemble_records, single_line_records
+from matinee.operators.records import LINE_COLUMNS, assemble_records, mark_spans, without_spans
 
 log = logging.getLogger(__name__)
 
@@ -58,31 +59,44 @@ def file_has(name: str) -> Column:
 
 
 class DeliveryReader:
-    """Parses the files that have a header and a known dialect, and picks ``columns`` out of them by name."""
+    """Parses the files that have a header and a known dialect, and picks ``columns`` out of them by name.
+
+    ``self.files`` looks up those files, with the columns of ``with_header``, by ``file_id``.
+    """
 
     def __init__(self, files: DataFrame, lines: DataFrame, columns: Sequence[str] = ()):
-        self._lines = lines.select("file_id", "line_id", "line_text")
         self._columns = list(columns)
         readable = with_header(files.where(F.isnotnull("header_line") & F.col("dialect").isin(*DIALECTS)))
         indexes = {f"_index_{name}": F.expr(f"int(array_position(column_names, '{name}')) - 1") for name in columns}
-        self._files = Lookup(readable.withColumns(indexes), ["file_id"], dialects=F.collect_set("dialect"))
-
-    @property
-    def files(self) -> DataFrame:
-        """The files being read, with the columns of ``with_header``."""
-        return self._files.table
-
-    def texts(self) -> DataFrame:
-        """Every record and blank line: its text ``record``, the ``lines`` it spans, and its file's columns."""
-        texts = single_line_records(self._lines_in(BACKSLASH))
-        if DOUBLED in self._files.metrics["dialects"]:
-            texts = texts.unionByName(assemble_records(self._lines_in(DOUBLED)))
-        return self._files.join(texts)
+        self.files = Lookup(
+            readable.withColumns(indexes),
+            ["file_id"],
+            dialects=F.collect_set("dialect"),
+            first=F.min("file_id"),
+            last=F.max("file_id"),
+        )
+        # The range reaches the scan, so reading a few new files skips most lines of the older ones.
+        in_range = F.col("file_id").between(self.files.metrics["first"], self.files.metrics["last"])
+        self._lines = lines.select(*LINE_COLUMNS).where(in_range)
+
+    @cached_property
+    def marked_lines(self) -> DataFrame:
+        """The lines of the files, with the columns of ``mark_spans``."""
+        marked = without_spans(self._lines_in(BACKSLASH))
+        if DOUBLED in self.files.metrics["dialects"]:
+            marked = marked.union(mark_spans(self._lines_in(DOUBLED)))
+        return marked
+
+    def record_counts(self) -> DataFrame:
+        """``(file_id, records)`` for the files that have records; no record is parsed for it."""
+        first_lines = self.marked_lines.where(~F.col("continues") & ~is_blank(F.col("line_text")))
+        return first_lines.groupBy("file_id").agg(F.count("*").alias("records"))
 
     def records(self) -> DataFrame:
-        """The rows of ``texts`` that are not blank, with their ``fields``, however many there are."""
+        """Every record with its ``fields``, however many there are, and the columns of its file."""
         record = F.col("record")
-        return self.texts().where(~is_blank(record)).withColumn("fields", split_fields(record, F.col("dialect")))
+        records = self.files.join(assemble_records(self.marked_lines).where(~is_blank(record)))
+        return records.withColumn("fields", split_fields(record, F.col("dialect")))
 
     def cells(self) -> DataFrame:
         """``file_id`` and the chosen columns of every record as text; empty and absent cells are null."""
@@ -94,12 +108,12 @@ class DeliveryReader:
         fitted = F.slice(F.concat("fields", F.array_repeat(F.lit(""), width - F.size("fields"))), 1, width)
         distinct = self.records().select("file_id", fitted.alias("fields")).distinct()
         indexes = [f"_index_{name}" for name in self._columns]
-        return self._files.join(distinct).selectExpr("file_id", *self._cells_by_name(), *indexes)
+        return self.files.join(distinct).selectExpr("file_id", *self._cells_by_name(), *indexes)
 
     def _lines_in(self, dialect: str) -> DataFrame:
-        if dialect not in self._files.metrics["dialects"]:
+        if dialect not in self.files.metrics["dialects"]:
             return self._lines.limit(0)
-        joined = self._files.join(self._lines, "inner")
+        joined = self.files.join(self._lines, "inner")
         return joined.where(F.col("dialect") == dialect).select(self._lines.columns)
 
     def _cells_by_name(self) -> list[str]:

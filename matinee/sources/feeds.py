@@ -36,7 +36,7 @@ def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def stream_feed(spark: SparkSession, folder: str, name: str, **options: str | int) -> DataFrame:
     """One feed table as a stream of its files; ``options`` such as ``maxBytesPerTrigger`` size the batches."""
     # The file source refuses the path of a single file, but takes a pattern that matches only it.
-    pattern = f"{escape_glob(folder)}/{{{name}.parquet}}"
+    pattern = f"{escape_glob(str(folder))}/{{{name}.parquet}}"
     return spark.readStream.schema(FEED_SCHEMAS[name]).options(**options).parquet(pattern)
 
 

@@ -2,18 +2,20 @@
 
 A single file has a single writer, so a copy is kept in pieces: every input split is copied by its
 own task, without a shuffle, to ``archivo=<file name>/offset=<byte offset>``. A file's pieces in
-order of offset are its lines, byte for byte.
+order of offset are its lines, byte for byte; only a byte-order mark is dropped, and a last line
+without a line feed gets one.
 """
 
 from collections.abc import Mapping
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matinee.functions.csv_text import is_blank
-from matinee.operators.records import assemble_records
+from matinee.operators.records import assemble_records, mark_spans
+from matinee.sources.text_files import file_names, numbered_lines, url_decoded
 from matinee.storage.scratch import materialize
 
 
@@ -21,15 +23,12 @@ def land_export(spark: SparkSession, path: str, folder: str) -> int:
     """Replace the copy in ``folder`` with the files at ``path``; return their lines less one header each."""
     # Splitting at line feeds alone leaves carriage returns in the text.
     lines = spark.read.text(path, lineSep="\n")
-    names = [uri.rpartition("/")[2] for uri in lines.inputFiles()]
-    if len(set(names)) < len(names):
-        raise ValueError(f"The files at {path} must have different names to be landed together.")
-
+    headers = len(file_names(lines))
     copied = Observation()
     (
         lines.select(
             "value",
-            F.col("_metadata.file_name").alias("archivo"),
+            url_decoded("_metadata.file_name").alias("archivo"),
             F.col("_metadata.file_block_start").alias("offset"),
             F.monotonically_increasing_id().alias("arrival"),
         )
@@ -39,14 +38,14 @@ def land_export(spark: SparkSession, path: str, folder: str) -> int:
         .write.partitionBy("archivo", "offset")
         .save(folder, "text", mode="overwrite", partitionOverwriteMode="static")
     )
-    return copied.get["lines"] - len(names)
+    return copied.get["lines"] - headers
 
 
 def scan_landed_export(spark: SparkSession, folder: str, schema: StructType, **options: Any) -> DataFrame:
     """The records of a landed export; ``options`` are those of Spark's CSV reader."""
     reader = spark.read.schema(schema).options(**options)
     heads = reader.csv(f"{folder}/*/offset=0", header=True, enforceSchema=False)
-    pieces = spark.read.text(folder, lineSep="\n")
+    pieces = spark.read.schema("value string, archivo string, offset bigint").text(folder, lineSep="\n")
     if len(pieces.inputFiles()) == len(heads.inputFiles()):
         return heads
     settings = {name.lower(): str(value) for name, value in options.items()}
@@ -57,17 +56,8 @@ def scan_landed_export(spark: SparkSession, folder: str, schema: StructType, **o
 
 def _parse_across_pieces(pieces: DataFrame, schema: StructType, settings: Mapping[str, str]) -> DataFrame:
     """Parse files in which a record may begin in one piece and end in the next."""
-    start = F.col("offset").cast("long") + F.col("_metadata.file_block_start")
-    placed = pieces.select(
-        F.col("archivo").alias("file_id"),
-        start.alias("start"),
-        F.monotonically_increasing_id().alias("arrival"),
-        F.col("value").alias("line_text"),
-    )
-    # A split has fewer lines than twice its bytes, so these ids rise through the whole file.
-    line_id = 2 * F.col("start") + F.row_number().over(Window.partitionBy("file_id", "start").orderBy("arrival"))
-    lines = materialize(placed.select("file_id", line_id.alias("line_id"), "line_text").where("line_id > 1"))
-
-    records = assemble_records(lines, settings.get("quote", '"'), settings.get("escape", "\\"))
+    numbered = numbered_lines(pieces, F.col("archivo"), F.col("offset") + F.col("_metadata.file_block_start"))
+    after_headers = materialize(numbered.where("line_id > 1"))
+    records = assemble_records(mark_spans(after_headers, settings.get("quote", '"'), settings.get("escape", "\\")))
     text = F.regexp_replace("record", r"\r\z", "")
     return records.where(~is_blank(text)).select(F.inline(F.array(F.from_csv(text, schema.toDDL(), settings))))

@@ -6,6 +6,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matinee.sources.text_files import url_decoded
+
 # The published layout of an ingestion record.
 MANIFEST_SCHEMA = (
     "fuente string, archivo string, hdfs_path string, fecha_ingesta timestamp, "
@@ -40,7 +42,7 @@ def ingest_manifest(
     listing = spark.createDataFrame(pa.table({"uri": pa.array(lines.inputFiles(), pa.string())}))
     headers = listing.select(F.regexp_replace("uri", ":///", ":/").alias("uri"), F.lit(-1).alias("lines"))
 
-    location = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
+    location = url_decoded("uri")
     files = (
         counted.unionByName(headers)
         .groupBy("uri")

@@ -1,4 +1,4 @@
--- Every header, record and blank line of the readable files, with its fields.
+-- Every header, and every record and blank line of the readable files, with its fields.
 WITH readable AS (
     SELECT * FROM landing_files WHERE header_line IS NOT NULL AND dialect IN ('backslash', 'doubled')
 ),
@@ -14,14 +14,14 @@ texts AS (
     FROM (SELECT *, count_if(starts) OVER (PARTITION BY file_id ORDER BY line_id) AS record_no FROM marked)
     GROUP BY file_id, dialect, record_no
     UNION ALL
-    SELECT file_id, dialect, true, header_line, 0 FROM readable
+    SELECT file_id, dialect, true, header_line, 0 FROM landing_files WHERE header_line IS NOT NULL
 ),
-quoting (dialect, inner_quote, inside) AS (
-    VALUES ('backslash', '\"', '(?:\\"|[^"])*'), ('doubled', '""', '(?:""|[^"])*')
+quoting (is_doubled, inner_quote, inside) AS (
+    VALUES (false, '\"', '(?:\\"|[^"])*'), (true, '""', '(?:""|[^"])*')
 )
 SELECT file_id, dialect, is_header, NOT is_header AND trim(record, ' ') <> '' AS is_record, record, lines,
     [
         if(field[1] = '"', replace(regexp_replace(field, '^"(' || inside || ')"?', '\1'), inner_quote, '"'), field)
         FOR field IN regexp_extract_all(',' || record, ',((?:[^,"]|"' || inside || '"?)*)', 1)
     ] AS fields
-FROM texts JOIN quoting USING (dialect)
+FROM texts JOIN quoting ON is_doubled = (dialect = 'doubled')

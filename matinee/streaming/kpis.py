@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from matinee.functions.measures import seconds_between
 from matinee.functions.parsing import to_number
 from matinee.operators import kpis
-from matinee.operators.cleaning import convert_movies, rejection_reason, standard_cells
+from matinee.operators.cleaning import DIGEST, convert_movies, rejection_reason, standard_cells, with_digest
 from matinee.operators.lookup import Lookup
 from matinee.plans.lake import Lake
 from matinee.schema import FILM_KEY
@@ -25,7 +26,9 @@ _LATE_AFTER_SECONDS = 24 * 60 * 60
 
 def start_season_sales(lake: Lake, movies: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep the season table current from a stream of raw movie rows."""
-    films = convert_movies(first_arrivals(standard_cells(movies)))
+    converted = convert_movies(with_digest(standard_cells(movies)))
+    needed = [name for name in ("release_date", "global_box_office") if name in converted.columns]
+    films = first_arrivals(converted.select(*needed, *DIGEST))
     return start_live_table(lake, SEASON_SALES, kpis.sales_by_season(films), every)
 
 
@@ -77,9 +80,9 @@ def start_update_quality(lake: Lake, updates: DataFrame, every: str | None = Non
 
 def daily_update_quality(updates: DataFrame) -> DataFrame:
     """Per export day: the records received, late, rejected by cleaning, or with revenue turned into 0."""
-    delay = F.timestamp_diff("MICROSECOND", "exported_at", "arrived_at") / 1_000_000
+    delay = seconds_between(F.col("exported_at"), F.col("arrived_at"))
     rejected = rejection_reason().isNotNull()
-    revenue = to_number(F.col("global_box_office"))
+    revenue = to_number("global_box_office")
     return (
         standard_cells(updates)
         .groupBy(F.to_date("exported_at").alias("export_day"))
@@ -88,6 +91,6 @@ def daily_update_quality(updates: DataFrame) -> DataFrame:
             F.count_if(delay > _LATE_AFTER_SECONDS).alias("late_records"),
             F.count_if(rejected).alias("rejected_records"),
             F.count_if(~rejected & (revenue.isNull() | F.isnan(revenue))).alias("zero_filled_records"),
-            F.floor(F.max(delay)).alias("max_delay_seconds"),
+            F.floor(F.max(delay)).cast("long").alias("max_delay_seconds"),
         )
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from matinee.operators.cleaning import convert_movies, standard_cells
+from matinee.operators.cleaning import convert_movies, standard_cells, with_digest
 from matinee.plans.deliveries import DELIVERED_RATINGS, load_delivered_ratings
 from matinee.plans.lake import Lake
 from matinee.sources.feeds import FEED_SCHEMAS
@@ -33,6 +33,6 @@ def start_export_cleaning(lake: Lake, updates: DataFrame, every: str | None = No
 
     The file sink's own log makes the appends exactly-once.
     """
-    records = convert_movies(first_arrivals(standard_cells(updates).drop("update_id", "arrived_at")))
+    records = first_arrivals(convert_movies(with_digest(standard_cells(updates).drop("update_id", "arrived_at"))))
     writer = records.writeStream.format("parquet").option("path", lake.path(CLEANED_EXPORTS))
     return start(lake, CLEANED_EXPORTS, writer, every)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matinee.plans.deliveries import read_delivered_ratings
 from matinee.plans.lake import MOVIES, Lake
+from matinee.schema import NAME_COLUMNS
 from matinee.sources.feeds import feed_path, read_films, stream_feed
 from matinee.streaming import kpis, loads, ratings
 from matinee.streaming.runner import live_table
@@ -59,6 +60,6 @@ def stream_daily_update_quality(spark: SparkSession, folder: str, root: str | No
 def stream_ratings_by_genre(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Keep each genre's audience rating current while ratings arrive."""
     lake = Lake(spark, root)
-    arriving = stream_feed(spark, folder, "ratings")
-    ratings.start_genre_ratings(lake, arriving, read_films(spark, folder)).awaitTermination()
+    films = read_films(spark, folder, *NAME_COLUMNS)
+    ratings.start_genre_ratings(lake, stream_feed(spark, folder, "ratings"), films).awaitTermination()
     return live_table(lake, ratings.GENRE_RATINGS).read()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from matinee.matching.exact import MATCH_COLUMNS, keyed_films, usable_ratings
-from matinee.operators.cleaning import convert_ratings, standard_cells
+from matinee.operators.cleaning import DIGEST, convert_ratings, standard_cells, with_digest
 from matinee.operators.lookup import Lookup
 from matinee.plans.lake import Lake
 from matinee.streaming.repeats import first_arrivals
@@ -42,8 +42,9 @@ def start_genre_ratings(lake: Lake, ratings: DataFrame, films: DataFrame, every:
             )
         )
 
-    arriving = usable_ratings(convert_ratings(first_arrivals(standard_cells(ratings))))
-    return start_batches(lake, GENRE_RATINGS, arriving.select(*MATCH_COLUMNS, "rating"), match_and_publish, every)
+    usable = usable_ratings(convert_ratings(with_digest(standard_cells(ratings))))
+    arriving = first_arrivals(usable.select(*MATCH_COLUMNS, "rating", *DIGEST))
+    return start_batches(lake, GENRE_RATINGS, arriving, match_and_publish, every)
 
 
 def _with_first_rated(lake: Lake, matches: DataFrame, arrived: Lookup, batch_id: int) -> DataFrame:

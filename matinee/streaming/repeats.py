@@ -5,11 +5,11 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from matinee.operators.cleaning import DIGEST, with_digest
+from matinee.operators.cleaning import DIGEST
 
 
-def first_arrivals(cells: DataFrame) -> DataFrame:
-    """Each distinct row of a stream of raw cells, once.
+def first_arrivals(digested: DataFrame) -> DataFrame:
+    """One row for each digest that ``with_digest`` gave the raw rows, without the digest.
 
     The state holds a 16-byte digest per row instead of its cells. Streaming deduplication merges
     nothing before its shuffle, so a row that is resent millions of times would flood one task;
@@ -21,5 +21,4 @@ def first_arrivals(cells: DataFrame) -> DataFrame:
         for batch in batches:
             yield batch.filter(~batch.select(digest).to_pandas().duplicated().to_numpy())
 
-    digested = with_digest(cells)
     return digested.mapInArrow(one_copy_per_batch, digested.schema).dropDuplicates(digest).drop(*digest)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matinee.functions.measures import seconds_between
 from matinee.operators.ordering import with_neighbours
 from matinee.schema import FILM_KEY, MONEY_COLUMNS
 from matinee.storage.scratch import materialize
@@ -20,7 +21,7 @@ def film_version_history(updates: DataFrame) -> DataFrame:
     time only the one with the highest id counts.
     """
     dated = updates.where("exported_at IS NOT NULL").select("update_id", "exported_at", *FILM_KEY, *_TRACKED)
-    instant = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', exported_at)")
+    instant = seconds_between(F.expr("TIMESTAMP_NTZ '1970-01-01'"), F.col("exported_at"))
     reports = materialize(newest_updates(dated, [*FILM_KEY, "exported_at"]).withColumn("instant", instant))
 
     version = ["update_id", *FILM_KEY, "genre", "director", "global_box_office"]

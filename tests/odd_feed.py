@@ -58,6 +58,7 @@ _FILES = [
     ("ratings", "doubled", "votes,title,notes", ["votes", "title", "synopsis"]),
     ("ratings", "backslash", "Rating,Year", ["rating", "year"]),
     ("ratings", "tabs", "Title,Rating", ["title", "rating"]),
+    ("movies", "tabs", "Title,Genre,Global Box Office", ["title", "genre", "global_box_office"]),
     ("posters", "backslash", "Title,Width", ["title", "other"]),
 ]
 

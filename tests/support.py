@@ -36,7 +36,7 @@ def write_feed(folder, **tables):
 
 
 def feed_frame(spark, name, rows):
-    return spark.createDataFrame(feed_table(name, rows))
+    return spark.createDataFrame(feed_table(name, rows), FEED_SCHEMAS[name])
 
 
 def movie(**cells):

@@ -13,8 +13,9 @@ from matinee.plans.lake import RATINGS
 from matinee.quality.files import infer_file_schemas, landing_line_audit
 from matinee.sources.deliveries import scan_deliveries
 from matinee.sources.feeds import read_deliveries
+from matinee.sources.text_files import as_deliveries
 from tests import odd_feed
-from tests.support import as_if_large, assert_rows, feed_frame, rows_of
+from tests.support import as_if_large, assert_rows, feed_frame, rows_of, settings
 
 
 def deliver(spark, texts, dialect="backslash"):
@@ -56,6 +57,20 @@ def test_broken_lines_do_not_shift_their_neighbours(spark):
     assert rows_of(landing_line_audit(files, lines)) == [(1, 8, 2, 0, 6, 2, 1, 1)]
 
 
+def test_files_on_disk_become_deliveries(spark, tmp_path):
+    records = [(f"Film {number}", f"line one\nline {number}") for number in range(2000)]
+    with open(tmp_path / "long (1)+.csv", "w", newline="") as file:
+        csv.writer(file).writerows([("Title", "Synopsis"), *records])
+    (tmp_path / "other.csv").write_text("Genre,TITLE\nWar,Alpha\n")
+    (tmp_path / "empty.csv").write_text("")
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+        files, lines = as_deliveries(spark, str(tmp_path), "movies", "doubled")
+    headers = dict(rows_of(files.select("file_name", "header_line")))
+    assert headers == {"long (1)+.csv": "Title,Synopsis", "other.csv": "Genre,TITLE", "empty.csv": None}
+    assert_rows(scan_deliveries(files, lines, ["title", "synopsis"]).drop("file_id"), [*records, ("Alpha", None)])
+
+
 def test_one_bad_cell_decides_a_columns_type(spark):
     columns = [
         ("int", "+2147483647", "-007"),

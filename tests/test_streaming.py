@@ -1,6 +1,7 @@
 """Streams end with the batch result, whatever the batch boundaries, arrival order and restarts."""
 
 import random
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -10,7 +11,7 @@ from matinee.sources.feeds import stream_feed
 from matinee.streaming import kpis, queries
 from matinee.streaming.runner import live_table
 from tests import odd_feed
-from tests.support import assert_matches_sql, movie, rows_of, settings, write_feed
+from tests.support import assert_matches_sql, feed_frame, movie, rows_of, settings, write_feed
 
 # Each stream, the table that arrives bit by bit, and the definition of its final result.
 STREAMS = [
@@ -53,6 +54,14 @@ def test_three_deliveries_with_a_crash_give_the_batch_result(spark, lake, tmp_pa
     assert_matches_sql(result, definition(expected), folder)
 
 
+def test_delays_do_not_depend_on_the_sessions_time_zone(spark):
+    # New York's clocks skip this export time.
+    update = movie(update_id=1, exported_at=datetime(2025, 3, 9, 2, 30), arrived_at=datetime(2025, 3, 10, 2, 31))
+    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+        quality = kpis.daily_update_quality(feed_frame(spark, "movie_updates", [update]))
+        assert rows_of(quality) == [(date(2025, 3, 9), 1, 1, 0, 1, 86_460)]
+
+
 def test_a_running_stream_updates_its_table_as_rows_arrive(spark, lake, tmp_path):
     folder = write_feed(tmp_path / "feed", movies=[movie(global_box_office=10)])
     query = kpis.start_season_sales(lake, stream_feed(spark, folder, "movies"), every="100 milliseconds")
