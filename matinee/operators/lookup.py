@@ -13,14 +13,17 @@ from matinee.storage.scratch import materialize, materialize_and_measure
 
 _ROW_OVERHEAD_BYTES = 24
 _FIELD_BYTES = 8
+# Spark's broadcast threshold is meant for compressed files, which are about this much smaller than their rows.
+_COMPRESSION_RATIO = 4
 
 
 class Lookup:
     """A table with one row, or a few, for each key. It is computed and measured once, on creation.
 
-    If its measured size is within ``spark.sql.autoBroadcastJoinThreshold``, joins broadcast it.
-    Otherwise they shuffle both sides and salt the hot keys of the other side, which takes one more
-    scan of that side's key columns. A null key matches a null key.
+    Joins broadcast it if its size in memory is within a bound that follows
+    ``spark.sql.autoBroadcastJoinThreshold``, 40 MB by default. Otherwise they shuffle both sides and
+    salt the hot keys of the other side, which takes one more scan of that side's key columns. A
+    null key matches a null key.
 
     ``metrics`` are whole-table aggregates to evaluate on the way; ``self.metrics`` holds their values.
     """
@@ -28,7 +31,7 @@ class Lookup:
     def __init__(self, table: DataFrame, keys: Sequence[str], **metrics: Column):
         self.keys = list(keys)
         self.table, self.metrics = materialize_and_measure(table, _bytes=F.sum(_row_bytes(table)), **metrics)
-        self.is_small = (self.metrics.pop("_bytes") or 0) <= _broadcast_limit(table)
+        self.is_small = (self.metrics.pop("_bytes") or 0) <= _COMPRESSION_RATIO * _broadcast_threshold(table)
 
     def join(self, rows: DataFrame, how: str = "left", *, store_rows: bool = False) -> DataFrame:
         """Join ``rows`` to the table; ``how`` is ``left``, ``inner``, ``semi`` or ``anti``.
@@ -42,7 +45,7 @@ class Lookup:
             rows = materialize(rows)
         hot = hot_keys(rows, self.keys)
         if not hot:
-            return null_safe_join(rows, self.table, self.keys, how)
+            return null_safe_join(rows, self.table.hint("merge"), self.keys, how)
 
         lanes_by_key = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))
         lanes = F.try_element_at(lanes_by_key, key_hash(self.keys))
@@ -50,7 +53,7 @@ class Lookup:
         salt = F.xxhash64(F.spark_partition_id(), *map(named, rows.columns))
         salted = rows.withColumn("_lane", F.when(lanes > 1, F.pmod(salt, lanes).cast("int")).otherwise(0))
         copied = self.table.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.zeroifnull(lanes - 1))))
-        return null_safe_join(salted, copied, [*self.keys, "_lane"], how).drop("_lane")
+        return null_safe_join(salted, copied.hint("merge"), [*self.keys, "_lane"], how).drop("_lane")
 
 
 def null_safe_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -67,7 +70,7 @@ def _row_bytes(table: DataFrame) -> Column:
     return fixed + F.octet_length(F.concat_ws("", *(named(name).cast("string") for name in varying)))
 
 
-def _broadcast_limit(table: DataFrame) -> int:
+def _broadcast_threshold(table: DataFrame) -> int:
     setting = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
     return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)

@@ -1,10 +1,11 @@
 """The batch build: CSV exports to landing, landing to raw, raw to the curated KPI tables."""
 
 import logging
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from typing import Any
+from functools import partial
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -19,6 +20,8 @@ from matinee.sources.manifests import ingestion_records, write_manifest
 
 log = logging.getLogger(__name__)
 
+Result = TypeVar("Result")
+
 
 @dataclass(frozen=True)
 class Export:
@@ -54,23 +57,33 @@ def build_lake(
     that was stopped is repaired by running it again. Without a ratings file the run goes on, and
     earlier ratings stay as they are.
 
-    The CSV is parsed and deduplicated once. The reports read the raw Parquet table, each only its
-    own columns, and run side by side so that the small ones fill the gaps of the large sorts.
+    The CSV is parsed and deduplicated once; the reports read the raw Parquet table.
     """
     lake = Lake(spark, root)
     needs = [name for report in reports for name in report.needs]
     movies = open_export(spark, MOVIES, movies_path, needs, **csv_options)
     ratings = open_export(spark, RATINGS, ratings_path, **csv_options)
 
-    with ThreadPoolExecutor(max_workers=len(reports) + 1) as pool:
-        jobs = [pool.submit(inheritable_thread_target(spark)(ingest), lake, ratings)] if ratings else []
-        films = ingest(lake, movies).rows
-        jobs += [pool.submit(inheritable_thread_target(spark)(lake.publish), each, films) for each in reports]
-    for job in jobs:
-        job.result()
+    loads = side_by_side(spark, [partial(ingest, lake, export) for export in (movies, ratings) if export])
+    publish_reports(lake, loads[0].rows, reports)
     return lake.inventory()
 
 
+def publish_reports(lake: Lake, films: DataFrame, reports: Sequence[Report] = REPORTS) -> None:
+    """Replace curated tables from stored films. Each report scans only its own columns."""
+    side_by_side(lake.spark, [partial(lake.publish, report, films) for report in reports])
+
+
+def side_by_side(spark: SparkSession, steps: Sequence[Callable[[], Result]]) -> list[Result]:
+    """Run independent steps at once, so that small jobs fill the gaps of large ones.
+
+    All steps run to their end before the first failure, if any, is raised.
+    """
+    with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 def load_source(lake: Lake, source: Source, path: str, **csv_options: Any) -> RawLoad | None:
     """Take one export as far as the raw zone. A missing optional source writes nothing and gives ``None``."""
     export = open_export(lake.spark, source, path, **csv_options)

@@ -1,7 +1,7 @@
 """The lake's layout: which tables it holds, where they lie and what each one needs."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -163,9 +163,9 @@ class Lake:
         # The part files are sorted, but a scan visits them by size.
         return kpis.in_report_order(self.write(report.table, report.build(films)), report.sorted_by)
 
-    def inventory(self) -> DataFrame:
-        """``(table_path, row_count, revenue_sum)`` for each raw and KPI table that lies in storage."""
-        summaries = [self._summary(entry) for entry in (*SOURCES, *REPORTS) if self.holds(entry.table)]
+    def inventory(self, entries: Sequence[Source | Report] = (*SOURCES, *REPORTS)) -> DataFrame:
+        """``(table_path, row_count, revenue_sum)`` for each of these tables that lies in storage."""
+        summaries = [self._summary(entry) for entry in entries if self.holds(entry.table)]
         if not summaries:
             raise FileNotFoundError(f"No table has been stored under {self.root}.")
         return reduce(DataFrame.union, summaries)

@@ -104,3 +104,17 @@ def label_variants(films: DataFrame, columns: Sequence[str] = ("genre", "directo
         .join(spellings, "inner")
         .select("column_name", "spelling", "preferred", "peliculas", "revenue_total")
     )
+
+
+def with_preferred_labels(films: DataFrame, columns: Sequence[str] = ("genre", "director")) -> DataFrame:
+    """Respell each label as ``label_variants`` proposes, so that no KPI splits it. ``films`` are scanned twice."""
+    variants = materialize(label_variants(films, columns))
+    for name in columns:
+        respellings = variants.where((F.col("column_name") == name) & (F.col("spelling") != F.col("preferred")))
+        films = (
+            Lookup(respellings.select(F.col("spelling").alias(name), "preferred"), [name])
+            .join(films)
+            .withColumn(name, F.coalesce("preferred", name))
+            .drop("preferred")
+        )
+    return films

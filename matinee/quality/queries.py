@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matinee.operators.kpis import director_ranking
 from matinee.plans.lake import Lake
 from matinee.quality import cells, cleaned, files
 from matinee.schema import CREDIT_COLUMNS, NUMERIC_COLUMNS, OPENING_COLUMNS, RETURN_COLUMNS
 from matinee.sources.feeds import read_deliveries, read_feed, read_films
+from matinee.storage.scratch import materialize
 
 
 def infer_file_schemas(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,3 +66,9 @@ def label_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Genres and directors that are spelled in several ways."""
     films = read_films(spark, folder, "genre", *CREDIT_COLUMNS)
     return cleaned.label_variants(films)
+
+
+def director_ranking_respelled(spark: SparkSession, folder: str) -> DataFrame:
+    """The director ranking with each director's spellings counted as one career."""
+    films = materialize(read_films(spark, folder, *CREDIT_COLUMNS, "imdb_rating"))
+    return director_ranking(cleaned.with_preferred_labels(films, ["director"]))

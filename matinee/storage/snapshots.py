@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matinee.storage.filesystem import OwnedFolder, child_names, is_complete
+from matinee.storage.tables import write_parquet
 
 _PREFIX = "version-"
 _KEPT_VERSIONS = 3
@@ -35,7 +36,7 @@ class SnapshotTable:
     def replace(self, rows: DataFrame) -> None:
         """Write the rows as the next version."""
         folder = OwnedFolder(self.spark, self._folder(max(self._versions(), default=0) + 1))
-        rows.write.parquet(folder.path, mode="append")
+        write_parquet(rows, folder.path, "append")
         self._written.append(folder)
         if len(self._written) > _KEPT_VERSIONS:
             self._written.pop(0).remove()

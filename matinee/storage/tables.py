@@ -10,9 +10,14 @@ from pyspark.sql import functions as F
 _ESCAPED_IN_FOLDERS = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\[\\\]^{]""")
 
 
+def write_parquet(rows: DataFrame, path: str, mode: str) -> None:
+    """Write rows and leave the marker that ``is_complete`` looks for, even where the cluster turns it off."""
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path, mode=mode)
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` and return the stored rows."""
-    rows.write.parquet(path, mode="overwrite")
+    write_parquet(rows, path, "overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -53,6 +53,7 @@ def start_director_ranking(lake: Lake, updates: DataFrame, every: str | None = N
 
     A batch rescores only the directors who were ever credited with one of its films, from their
     current films. Nothing is subtracted, so no error builds up and a repeated batch is harmless.
+    The stream must be the only one that merges into this catalogue.
     """
     catalogue, ranking = Catalogue(lake), live_table(lake, DIRECTOR_RANKING)
 
@@ -75,7 +76,8 @@ def start_director_ranking(lake: Lake, updates: DataFrame, every: str | None = N
 
 def start_update_quality(lake: Lake, updates: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep ``daily_update_quality`` current; a late record corrects the day that it was exported on."""
-    return start_live_table(lake, UPDATE_QUALITY, daily_update_quality(updates), every)
+    # The state is one row per day, however many records there are, so a few stores are plenty.
+    return start_live_table(lake, UPDATE_QUALITY, daily_update_quality(updates), every, state_partitions=4)
 
 
 def daily_update_quality(updates: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """Start streams with the lake's checkpoints and a state store that can outgrow memory."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from matinee.plans.lake import Lake
@@ -18,30 +19,45 @@ _STATE_DEFAULTS = {
 }
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings inside a block."""
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def live_table(lake: Lake, table: str) -> SnapshotTable:
     """A table of the lake that a stream replaces after every batch."""
     return SnapshotTable(lake.spark, lake.path(table))
 
 
-def start(lake: Lake, table: str, writer: DataStreamWriter, every: str | None) -> StreamingQuery:
+def start(
+    lake: Lake, table: str, writer: DataStreamWriter, every: str | None, state_partitions: int | None = None
+) -> StreamingQuery:
     """Start or resume the stream that feeds ``table``.
 
     With an interval such as ``"5 minutes"`` in ``every``, it runs until stopped. Without one, it
-    works through what has arrived and ends.
+    works through what has arrived and ends. State is spread over the session's shuffle partitions
+    unless ``state_partitions`` says otherwise.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = writer.trigger(**trigger).option("checkpointLocation", lake.path(f"checkpoints/{table}"))
 
-    # A query copies the session's settings as it starts, so they are put back right after.
-    conf = lake.spark.conf
-    unset = [name for name in _STATE_DEFAULTS if conf.get(name, None) is None]
-    for name in unset:
-        conf.set(name, _STATE_DEFAULTS[name])
-    try:
+    settings = {name: lake.spark.conf.get(name, default) for name, default in _STATE_DEFAULTS.items()}
+    if state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+    # A query copies the session's settings as it starts, so they can be put back right after.
+    with session_settings(lake.spark, settings):
         return writer.start()
-    finally:
-        for name in unset:
-            conf.unset(name)
 
 
 def start_batches(
@@ -56,8 +72,10 @@ def start_batches(
     return start(lake, table, rows.writeStream.foreachBatch(handle_and_tidy), every)
 
 
-def start_live_table(lake: Lake, table: str, report: DataFrame, every: str | None) -> StreamingQuery:
+def start_live_table(
+    lake: Lake, table: str, report: DataFrame, every: str | None, state_partitions: int | None = None
+) -> StreamingQuery:
     """Keep ``table`` equal to a streaming aggregate."""
     target = live_table(lake, table)
     writer = report.writeStream.outputMode("complete").foreachBatch(lambda rows, _: target.replace(rows))
-    return start(lake, table, writer, every)
+    return start(lake, table, writer, every, state_partitions)

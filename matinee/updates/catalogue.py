@@ -9,6 +9,7 @@ from matinee.operators.cleaning import convert_movies, standard_cells
 from matinee.operators.lookup import Lookup
 from matinee.plans.lake import MOVIES, Lake
 from matinee.schema import FILM_KEY
+from matinee.storage.tables import write_parquet
 
 MERGED_UPDATES = "raw/movies/kaggle_updates"
 
@@ -48,7 +49,7 @@ class Catalogue:
 
     def merge(self, updates: DataFrame) -> None:
         """Merge cleaned updates. The cost depends only on their number."""
-        newest_updates(updates).write.parquet(self.lake.path(MERGED_UPDATES), mode="append")
+        write_parquet(newest_updates(updates), self.lake.path(MERGED_UPDATES), "append")
 
     def read(self, *columns: str) -> DataFrame:
         """The current films with ``update_id``; given ``columns``, only those besides title and year."""

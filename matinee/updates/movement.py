@@ -5,12 +5,19 @@ from pyspark.sql import functions as F
 
 from matinee.operators.kpis import director_scores
 from matinee.operators.ordering import with_ranks
-from matinee.plans.lake import MOVIES, ROI_BY_GENRE
+from matinee.plans.build import publish_reports
+from matinee.plans.lake import MOVIES, REPORTS, ROI_BY_GENRE
 from matinee.schema import FILM_KEY
 from matinee.storage.scratch import materialize
 from matinee.updates.catalogue import Catalogue, apply_updates
 
 
+def republish_kpis(catalogue: Catalogue) -> DataFrame:
+    """Replace all seven KPI tables from the merged catalogue and return their inventory."""
+    publish_reports(catalogue.lake, materialize(catalogue.read().drop("synopsis", "update_id")))
+    return catalogue.lake.inventory(REPORTS)
+
+
 def refresh_roi_by_genre(catalogue: Catalogue) -> DataFrame:
     """Bring the published ROI table up to date with the catalogue and return its new and old values.
 

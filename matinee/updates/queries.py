@@ -24,6 +24,11 @@ def refresh_roi_by_genre(spark: SparkSession, folder: str, root: str | None = No
     return movement.refresh_roi_by_genre(_merged_catalogue(spark, folder, root))
 
 
+def republish_kpis_after_merge(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Merge the later exports and publish all seven KPI tables from the result."""
+    return movement.republish_kpis(_merged_catalogue(spark, folder, root))
+
+
 def director_rank_movement(spark: SparkSession, folder: str) -> DataFrame:
     """Who enters, leaves, rises and falls in the director ranking through the later exports."""
     films = read_films(spark, folder, *FILM_KEY, *CREDIT_COLUMNS)

@@ -1,7 +1,6 @@
 """Helpers to build small inputs and to compare results."""
 
 import math
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -10,6 +9,7 @@ import pyarrow.parquet as pq
 
 from matinee.operators.cleaning import convert_movies, convert_ratings
 from matinee.sources.feeds import FEED_SCHEMAS
+from matinee.streaming.runner import session_settings
 
 _ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "timestamp_ntz": pa.timestamp("us")}
 _SOME_FILM = {"title": "Some Film", "genre": "Drama", "release_year": 2000}
@@ -103,25 +103,9 @@ def assert_matches_sql(frame, sql, folder, ordered=False):
     assert_rows(_tuples(actual), _tuples(expected), ordered)
 
 
-@contextmanager
-def settings(spark, values):
-    """Change session settings inside a block."""
-    earlier = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def as_if_large(spark):
     """Plan as for big tables: nothing is broadcast, and shuffles keep all their partitions."""
-    return settings(
+    return session_settings(
         spark,
         {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"},
     )

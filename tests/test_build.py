@@ -16,8 +16,9 @@ from matinee.plans.lake import MOVIES, RATINGS, REPORTS, REVENUE_BY_FILM, ROI_BY
 from matinee.schema import FILM_COLUMNS
 from matinee.sources.feeds import read_feed
 from matinee.sources.manifests import read_manifest
+from matinee.streaming.runner import session_settings
 from tests import odd_feed
-from tests.support import assert_rows, feed_frame, rows_of, settings
+from tests.support import assert_rows, feed_frame, rows_of
 
 MOVIES_CSV = (
     "Title,Genre,Director, Release Year ,Release Date,Production Budget,US Box Office,Global Box Office,"
@@ -97,7 +98,7 @@ def write_csv(tmp_path):
 
 @pytest.fixture
 def tiny_splits(spark):
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
         yield
 
 

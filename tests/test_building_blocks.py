@@ -55,9 +55,11 @@ def test_a_lookup_spreads_a_hot_key(spark, skewed, large_plans):
     assert largest_partition_share(lookup.join(skewed)) < 0.3
 
 
-def test_a_lookup_is_broadcast_by_its_size_in_memory_not_on_disk(spark):
-    assert Lookup(spark.range(2000).selectExpr("id", "'short' AS text"), ["id"]).is_small
-    assert not Lookup(spark.range(2000).selectExpr("id", "repeat('long', 2500) AS text"), ["id"]).is_small
+@pytest.mark.parametrize("text_length, broadcast", [(10, True), (30_000, False)])
+def test_a_lookup_is_broadcast_by_its_size_in_memory_not_on_disk(spark, skewed, capsys, text_length, broadcast):
+    table = spark.range(2000).selectExpr("id", f"repeat('x', {text_length}) AS text")
+    Lookup(table, ["id"]).join(skewed).explain()
+    assert ("Broadcast" in capsys.readouterr().out) == broadcast
 
 
 @pytest.mark.parametrize("max_bracket_rows", [medians.MAX_BRACKET_ROWS, 2])

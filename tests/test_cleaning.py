@@ -6,12 +6,13 @@ import pytest
 
 from matinee.operators import cleaning
 from matinee.sources.feeds import read_feed
-from tests.support import assert_rows, feed_frame, movie, rows_of, settings
+from matinee.streaming.runner import session_settings
+from tests.support import assert_rows, feed_frame, movie, rows_of
 
 
 @pytest.fixture(params=["true", "false"])
 def either_ansi_mode(spark, request):
-    with settings(spark, {"spark.sql.ansi.enabled": request.param}):
+    with session_settings(spark, {"spark.sql.ansi.enabled": request.param}):
         yield
 
 

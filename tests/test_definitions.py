@@ -1,4 +1,10 @@
-"""Every job that has a SQL definition returns exactly what DuckDB computes from it."""
+"""Every job that has a SQL definition returns exactly what DuckDB computes from it.
+
+Each one runs on the sample feed, on empty tables, and on odd rows with the plans for large tables.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 
 import pytest
 
@@ -15,31 +21,39 @@ SORTED = {
     "sales_by_season",
     "top_films",
     "director_ranking",
+    "director_ranking_respelled",
     "director_ranking_with_roi",
     "opening_by_film",
     "opening_by_genre",
 }
 
 
-def check(spark, name, folder):
-    sql = definition(SHARED_DEFINITIONS.get(name, name))
-    assert_matches_sql(JOBS[name](spark, folder), sql, folder, ordered=name in SORTED)
+def compare(spark, name, folder, large_plans):
+    with as_if_large(spark) if large_plans else nullcontext():
+        sql = definition(SHARED_DEFINITIONS.get(name, name))
+        assert_matches_sql(JOBS[name](spark, folder), sql, folder, ordered=name in SORTED)
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_the_sample_feed(spark, sample_folder, name):
-    check(spark, name, sample_folder)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_folder, odd_folder, empty_folder):
+    """The selected comparisons, started in the background. Jobs this small mostly wait, so they overlap well."""
+    folders = {"sample": sample_folder, "odd": odd_folder, "empty": empty_folder}
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    batch_pool, stream_pool = ThreadPoolExecutor(3), ThreadPoolExecutor(1)
 
+    def submit(name, feed):
+        pool = stream_pool if name.startswith("stream_") else batch_pool
+        return pool.submit(compare, spark.newSession(), name, folders[feed], large_plans=feed == "odd")
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_odd_rows_with_the_plans_for_large_tables(spark, odd_folder, name):
-    with as_if_large(spark):
-        check(spark, name, odd_folder)
+    yield {(case["name"], case["feed"]): submit(**case) for case in selected}
+    for pool in (batch_pool, stream_pool):
+        pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("feed", ["sample", "odd", "empty"])
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_empty_tables(spark, empty_folder, name):
-    check(spark, name, empty_folder)
+def test_a_job_equals_its_definition(comparisons, name, feed):
+    comparisons[name, feed].result()
 
 
 @pytest.mark.parametrize("name", sorted(set(JOBS) - set(DEFINED) - {"land_source_files"}))

@@ -14,8 +14,9 @@ from matinee.quality.files import infer_file_schemas, landing_line_audit
 from matinee.sources.deliveries import scan_deliveries
 from matinee.sources.feeds import read_deliveries
 from matinee.sources.text_files import as_deliveries
+from matinee.streaming.runner import session_settings
 from tests import odd_feed
-from tests.support import as_if_large, assert_rows, feed_frame, rows_of, settings
+from tests.support import as_if_large, assert_rows, feed_frame, rows_of
 
 
 def deliver(spark, texts, dialect="backslash"):
@@ -64,7 +65,7 @@ def test_files_on_disk_become_deliveries(spark, tmp_path):
     (tmp_path / "other.csv").write_text("Genre,TITLE\nWar,Alpha\n")
     (tmp_path / "empty.csv").write_text("")
 
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
         files, lines = as_deliveries(spark, str(tmp_path), "movies", "doubled")
     headers = dict(rows_of(files.select("file_name", "header_line")))
     assert headers == {"long (1)+.csv": "Title,Synopsis", "other.csv": "Genre,TITLE", "empty.csv": None}

@@ -9,9 +9,9 @@ import pytest
 from matinee.definitions import definition
 from matinee.sources.feeds import stream_feed
 from matinee.streaming import kpis, queries
-from matinee.streaming.runner import live_table
+from matinee.streaming.runner import live_table, session_settings
 from tests import odd_feed
-from tests.support import assert_matches_sql, feed_frame, movie, rows_of, settings, write_feed
+from tests.support import assert_matches_sql, feed_frame, movie, rows_of, write_feed
 
 # Each stream, the table that arrives bit by bit, and the definition of its final result.
 STREAMS = [
@@ -27,7 +27,7 @@ STREAMS = [
 
 @pytest.fixture(autouse=True)
 def few_state_stores(spark):
-    with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
         yield
 
 
@@ -57,7 +57,7 @@ def test_three_deliveries_with_a_crash_give_the_batch_result(spark, lake, tmp_pa
 def test_delays_do_not_depend_on_the_sessions_time_zone(spark):
     # New York's clocks skip this export time.
     update = movie(update_id=1, exported_at=datetime(2025, 3, 9, 2, 30), arrived_at=datetime(2025, 3, 10, 2, 31))
-    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+    with session_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         quality = kpis.daily_update_quality(feed_frame(spark, "movie_updates", [update]))
         assert rows_of(quality) == [(date(2025, 3, 9), 1, 1, 0, 1, 86_460)]
 
