@@ -29,19 +29,19 @@ def clipped_roi_by_genre(films: DataFrame, deviations: float = 3.0) -> DataFrame
     roi = F.col("roi")
     returns = materialize(with_roi(films).select("genre", "roi", log_bucket(roi, BINS_PER_LOG_UNIT).alias("bucket")))
     bins = _histogram(returns)
-    judged_schema = f"{bins.schema.toDDL().replace(' NOT NULL', '')}, kept boolean, split boolean, rounds int"
+    clipped_schema = f"{bins.schema.toDDL().replace(' NOT NULL', '')}, kept boolean, split boolean, rounds int"
     while True:
-        judged, found = materialize_and_measure(
-            bins.groupBy("genre").applyInPandas(_clipper(deviations), judged_schema), to_split=F.count_if("split")
+        clipped, found = materialize_and_measure(
+            bins.groupBy("genre").applyInPandas(_clipper(deviations), clipped_schema), to_split=F.count_if("split")
         )
         if not found["to_split"]:
             break
-        ranges = judged.where("split").selectExpr("genre", "bucket", "smallest AS low", "largest AS high")
+        ranges = clipped.where("split").selectExpr("genre", "bucket", "smallest AS low", "largest AS high")
         inside = Lookup(ranges, ["genre", "bucket"]).join(returns, "inner").where("roi BETWEEN low AND high")
         finer = _histogram(inside, F.col("low"), F.width_bucket(roi, "low", "high", _BINS_PER_SPLIT))
-        bins = judged.where("NOT split").select(finer.columns).union(finer)
+        bins = clipped.where("NOT split").select(finer.columns).union(finer)
 
-    return judged.groupBy("genre").agg(
+    return clipped.groupBy("genre").agg(
         F.sum("films").alias("peliculas"),
         F.expr("sum(films) FILTER (WHERE kept)").alias("kept"),
         F.max("rounds").alias("rounds"),

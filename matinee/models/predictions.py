@@ -41,7 +41,7 @@ def predict_us_box_office(films: DataFrame, first_year: int = FIRST_PREDICTED_YE
 
 
 def predict_opening_class(films: DataFrame, first_year: int = FIRST_PREDICTED_YEAR) -> DataFrame:
-    """The most likely opening class of the films from ``first_year`` on, judged before release.
+    """The most likely opening class of the films from ``first_year`` on, estimated before release.
 
     The classes are ranges of one ratio, so the ratio is modelled and the likeliest range is named.
     """
@@ -61,7 +61,7 @@ def predict_opening_class(films: DataFrame, first_year: int = FIRST_PREDICTED_YE
 
 
 def predict_break_even(films: DataFrame, first_year: int = FIRST_PREDICTED_YEAR) -> DataFrame:
-    """The probability, judged before release, that a film from ``first_year`` on earns back its budget."""
+    """The probability, estimated before release, that a film from ``first_year`` on earns back its budget."""
     shown = [*NAME_COLUMNS, "production_budget", "broke_even"]
     known = films.where(M.has_budget() & M.has_revenue())
     fit = fit_and_predict(

@@ -42,10 +42,10 @@ def usable_files(files: DataFrame, required: Sequence[str] = ()) -> DataFrame:
         .when(F.col("header_clash"), "its header names a column twice")
         .otherwise(F.concat(F.lit("its header lacks "), missing_columns(F.lit(list(required)))))
     )
-    judged = with_header(files).withColumn("refusal", refusal)
-    for name, reason in judged.select("file_name", "refusal").where("refusal IS NOT NULL").toLocalIterator():
+    checked = with_header(files).withColumn("refusal", refusal)
+    for name, reason in checked.select("file_name", "refusal").where("refusal IS NOT NULL").toLocalIterator():
         log.warning("Skipping %s: %s.", name, reason)
-    return judged.where("refusal IS NULL").select(files.columns)
+    return checked.where("refusal IS NULL").select(files.columns)
 
 
 def line_counts(lines: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Keep an unchanged copy of a CSV export, and read that copy back.
 
 A single file has a single writer, so a copy is kept in pieces: every input split is copied by its
-own task, without a shuffle, to ``archivo=<file name>/offset=<byte offset>``. A file's pieces in
-order of offset are its lines, byte for byte; only a byte-order mark is dropped, and a last line
+own task, without a shuffle, to ``landed_file=<name>/landed_offset=<byte offset>``. A file's pieces
+in order of offset are its lines, byte for byte; only a byte-order mark is dropped, and a last line
 without a line feed gets one.
 """
 
@@ -18,6 +18,8 @@ from matinee.operators.records import assemble_records, mark_spans
 from matinee.sources.text_files import file_names, numbered_lines, url_decoded
 from matinee.storage.scratch import materialize
 
+_FILE, _OFFSET = "landed_file", "landed_offset"
+
 
 def land_export(spark: SparkSession, path: str, folder: str) -> int:
     """Replace the copy in ``folder`` with the files at ``path``; return their lines less one header each."""
@@ -28,14 +30,14 @@ def land_export(spark: SparkSession, path: str, folder: str) -> int:
     (
         lines.select(
             "value",
-            url_decoded("_metadata.file_name").alias("archivo"),
-            F.col("_metadata.file_block_start").alias("offset"),
+            url_decoded("_metadata.file_name").alias(_FILE),
+            F.col("_metadata.file_block_start").alias(_OFFSET),
             F.monotonically_increasing_id().alias("arrival"),
         )
         .observe(copied, F.count("*").alias("lines"))
-        .sortWithinPartitions("archivo", "offset", "arrival")
+        .sortWithinPartitions(_FILE, _OFFSET, "arrival")
         .drop("arrival")
-        .write.partitionBy("archivo", "offset")
+        .write.partitionBy(_FILE, _OFFSET)
         .save(folder, "text", mode="overwrite", partitionOverwriteMode="static")
     )
     return copied.get["lines"] - headers
@@ -43,20 +45,25 @@ def land_export(spark: SparkSession, path: str, folder: str) -> int:
 
 def scan_landed_export(spark: SparkSession, folder: str, schema: StructType, **options: Any) -> DataFrame:
     """The records of a landed export; ``options`` are those of Spark's CSV reader."""
-    reader = spark.read.schema(schema).options(**options)
-    heads = reader.csv(f"{folder}/*/offset=0", header=True, enforceSchema=False)
-    pieces = spark.read.schema("value string, archivo string, offset bigint").text(folder, lineSep="\n")
-    if len(pieces.inputFiles()) == len(heads.inputFiles()):
+    place = f"{_FILE} string, {_OFFSET} bigint"
+
+    def records(**more_options: Any) -> DataFrame:
+        return spark.read.options(**options).csv(folder, f"{schema.toDDL()}, {place}", **more_options)
+
+    # Only a file's first piece has a header, which must be the one that the schema came from.
+    heads = records(header=True, enforceSchema=False).where(F.col(_OFFSET) == 0).drop(_FILE, _OFFSET)
+    pieces = spark.read.schema(f"value string, {place}").text(folder, lineSep="\n")
+    if all(f"/{_OFFSET}=0/" in piece for piece in pieces.inputFiles()):
         return heads
     settings = {name.lower(): str(value) for name, value in options.items()}
     if settings.get("multiline", "false").lower() == "true":
         return _parse_across_pieces(pieces, schema, settings)
-    return heads.union(reader.csv(f"{folder}/*/offset=[1-9]*", header=False))
+    return heads.union(records(header=False).where(F.col(_OFFSET) > 0).drop(_FILE, _OFFSET))
 
 
 def _parse_across_pieces(pieces: DataFrame, schema: StructType, settings: Mapping[str, str]) -> DataFrame:
     """Parse files in which a record may begin in one piece and end in the next."""
-    numbered = numbered_lines(pieces, F.col("archivo"), F.col("offset") + F.col("_metadata.file_block_start"))
+    numbered = numbered_lines(pieces, F.col(_FILE), F.col(_OFFSET) + F.col("_metadata.file_block_start"))
     after_headers = materialize(numbered.where("line_id > 1"))
     records = assemble_records(mark_spans(after_headers, settings.get("quote", '"'), settings.get("escape", "\\")))
     text = F.regexp_replace("record", r"\r\z", "")

@@ -109,7 +109,7 @@ def stored_rows(folder):
 
 
 def landed_pieces(lake, source):
-    pieces = Path(lake.path(f"landing/{source.label}")).glob("*/offset=*/part-*")
+    pieces = Path(lake.path(f"landing/{source.label}")).glob("*/landed_offset=*/part-*")
     return [piece.read_bytes() for piece in sorted(pieces, key=lambda piece: int(piece.parent.name.split("=")[1]))]
 
 
@@ -173,6 +173,19 @@ def test_an_export_may_be_a_folder_of_files(lake, write_csv, tmp_path):
     assert rows_of(read_manifest(lake.spark, lake.path(MOVIES.manifest)).select("filas_aprox")) == [(11,)]
 
 
+def test_files_of_one_export_must_agree_in_their_header(lake, write_csv, tmp_path):
+    write_csv("export/a.csv", "Title,Genre\nAlpha,War\n")
+    write_csv("export/b.csv", "Genre,Title\nWar,Beta\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        load_source(lake, MOVIES, str(tmp_path / "export"))
+
+
+def test_extra_columns_are_stored_whatever_their_names(lake, write_csv):
+    load = load_source(lake, MOVIES, write_csv("movies.csv", "\ufeffTitle,Genre,No. of `Cuts` (US),\nAlpha,War,2,x"))
+    assert load.rows.columns == ["title", "genre", "no._of_`cuts`_(us)", "_c3"]
+    assert rows_of(load.rows) == [("Alpha", "War", "2", "x")]
+
+
 def test_a_large_file_is_landed_in_pieces_byte_for_byte(lake, write_csv, tiny_splits):
     # The Latin-1 text and the header in mid-file are made up, to show that landing alters nothing.
     records = [f"Año {number};{number % 10}\r\n" for number in range(9000)]

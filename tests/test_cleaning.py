@@ -60,7 +60,7 @@ def test_only_null_and_empty_titles_count_as_missing(spark):
     assert_rows(cleaning.clean_movies(raw).select("title"), [(" ",), (" Padded ",)])
 
 
-def test_repeats_are_judged_before_conversion(spark):
+def test_repeats_are_found_before_conversion(spark):
     raw = feed_frame(spark, "movies", [movie(production_budget=budget) for budget in (None, "", "0", "0", "0.0")])
     assert rows_of(cleaning.clean_movies(raw).select("production_budget")) == [(0.0,)] * 3
     assert rows_of(cleaning.cleaning_audit(raw)) == [(5, 3, 3, 3)]
