@@ -50,10 +50,12 @@ def scan_landed_export(spark: SparkSession, folder: str, schema: StructType, **o
     def records(**more_options: Any) -> DataFrame:
         return spark.read.options(**options).csv(folder, f"{schema.toDDL()}, {place}", **more_options)
 
-    # Only a file's first piece has a header, which must be the one that the schema came from.
-    heads = records(header=True, enforceSchema=False).where(F.col(_OFFSET) == 0).drop(_FILE, _OFFSET)
     pieces = spark.read.schema(f"value string, {place}").text(folder, lineSep="\n")
-    if all(f"/{_OFFSET}=0/" in piece for piece in pieces.inputFiles()):
+    has_header = [f"/{_OFFSET}=0/" in piece for piece in pieces.inputFiles()]
+    # Several files must share one header. Spark checks that, unless it had to make up a column's name.
+    check_headers = sum(has_header) > 1 and all(name != f"_c{index}" for index, name in enumerate(schema.names))
+    heads = records(header=True, enforceSchema=not check_headers).where(F.col(_OFFSET) == 0).drop(_FILE, _OFFSET)
+    if all(has_header):
         return heads
     settings = {name.lower(): str(value) for name, value in options.items()}
     if settings.get("multiline", "false").lower() == "true":
