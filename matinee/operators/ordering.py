@@ -43,7 +43,7 @@ def with_running_totals(rows: DataFrame, keys: Sequence[str], order: str, amount
 
     steps = stepped.groupBy(*keys, "_step").agg(*(F.sum(amount).alias(amount) for amount in amounts))
     offsets = steps.withColumns(carried).drop(*amounts)
-    return stepped.join(offsets, [*keys, "_step"]).withColumns(totals).drop("_step")
+    return _join_summary(stepped, offsets, [*keys, "_step"]).withColumns(totals).drop("_step")
 
 
 def with_ranks(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
@@ -76,7 +76,7 @@ def with_ranks(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     )
     at_most = F.when(lanes > 1, F.col("_through")).otherwise(F.col("_before") + F.count("*").over(within))
     return (
-        dealt.join(offsets, block)
+        _join_summary(dealt, offsets, block)
         .withColumns({"below": F.col("_before") + F.rank().over(within) - 1, "above": F.col("peers") - at_most})
         .drop("_step", "_lane", "_before", "_through")
     )
@@ -115,7 +115,7 @@ def with_neighbours(rows: DataFrame, keys: Sequence[str], order: str, value: str
         for name, shift in (("previous", F.lag), ("following", F.lead))
     }
     position = F.zeroifnull("position") + F.row_number().over(within)
-    return stepped.join(borders, block, "left").withColumns({"position": position, **neighbours}).drop("_step")
+    return _join_summary(stepped, borders, block).withColumns({"position": position, **neighbours}).drop("_step")
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int) -> DataFrame:
@@ -135,6 +135,14 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     )
 
 
+def _join_summary(rows: DataFrame, summary: DataFrame, block: list[str]) -> DataFrame:
+    """Give each row its block's summary by a shuffle on the block, which the window after it then reuses.
+
+    Left to choose, Spark may broadcast the rows instead, and so put each group back into one task.
+    """
+    return rows.join(summary.hint("shuffle_hash"), block, "left")
+
+
 def _sum_of_preceding(amount: str, window: WindowSpec) -> Column:
     return F.zeroifnull(F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, -1)))
 

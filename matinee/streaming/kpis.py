@@ -10,7 +10,7 @@ from matinee.operators import kpis
 from matinee.operators.cleaning import DIGEST, convert_movies, rejection_reason, standard_cells, with_digest
 from matinee.operators.lookup import Lookup
 from matinee.plans.lake import Lake
-from matinee.schema import FILM_KEY
+from matinee.schema import CREDIT_COLUMNS, FILM_KEY
 from matinee.storage.scratch import materialize
 from matinee.streaming.repeats import first_arrivals
 from matinee.streaming.runner import live_table, start, start_batches, start_live_table
@@ -60,14 +60,13 @@ def start_director_ranking(lake: Lake, updates: DataFrame, every: str | None = N
     def merge_and_rescore(batch: DataFrame, _: int) -> None:
         changes = materialize(batch)
         catalogue.merge(changes)
-        films = catalogue.read("director", "global_box_office")
         if not ranking.exists():
-            ranking.replace(kpis.director_ranking(films))
+            ranking.replace(kpis.director_ranking(catalogue.read(*CREDIT_COLUMNS)))
             return
         changed_films = Lookup(changes.select(*FILM_KEY).distinct(), FILM_KEY)
-        credits = changed_films.join(catalogue.all_versions("director"), "semi").select("director")
-        affected = Lookup(credits.distinct(), ["director"])
-        rescored = kpis.director_scores(affected.join(films, "semi"))
+        ever_credited = changed_films.join(catalogue.all_versions("director"), "semi").select("director")
+        affected = Lookup(ever_credited.distinct(), ["director"])
+        rescored = kpis.director_scores(catalogue.read_matching(affected, *CREDIT_COLUMNS))
         untouched = affected.join(ranking.read(), "anti")
         ranking.replace(kpis.in_report_order(rescored.unionByName(untouched), "score_ponderado"))
 

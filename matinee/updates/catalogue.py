@@ -55,6 +55,11 @@ class Catalogue:
         """The current films with ``update_id``; given ``columns``, only those besides title and year."""
         return apply_updates(*self._stored(columns))
 
+    def read_matching(self, wanted: Lookup, *columns: str) -> DataFrame:
+        """The rows of ``read`` whose key is in ``wanted``; the other stored films are never shuffled."""
+        films, updates = self._stored(columns)
+        return wanted.join(apply_updates(wanted.join(films, "semi"), updates), "semi", store_rows=True)
+
     def all_versions(self, *columns: str) -> DataFrame:
         """Like ``read``, but with the replaced rows too."""
         films, updates = self._stored(columns)

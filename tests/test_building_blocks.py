@@ -11,6 +11,7 @@ from matinee.operators.components import connected_components
 from matinee.operators.lookup import Lookup, null_safe_join
 from matinee.operators.ordering import top_per_group, with_neighbours, with_ranks, with_running_totals
 from matinee.storage.scratch import materialize
+from matinee.streaming.runner import session_settings
 from tests.support import as_if_large, assert_rows
 
 ROWS = 30_000
@@ -35,6 +36,13 @@ def large_plans(spark):
         yield
 
 
+@pytest.fixture
+def all_partitions(spark):
+    """Keep small shuffles apart, but let Spark broadcast what it likes."""
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+
+
 def largest_partition_share(rows):
     """The share of the rows that the fullest task of the last stage handles."""
     partitions = rows.withColumn("partition", F.spark_partition_id()).toArrow()["partition"]
@@ -81,7 +89,7 @@ def test_few_distinct_values_reach_the_median(spark, monkeypatch):
     assert medians.with_median_input(rows, ["key"], "value", "middle").select("middle").distinct().count() <= 100
 
 
-def test_ranks_equal_a_plain_window(skewed, large_plans):
+def test_ranks_equal_a_plain_window(skewed, all_partitions):
     group = Window.partitionBy("key")
     expected = skewed.select(
         "id",
@@ -95,7 +103,7 @@ def test_ranks_equal_a_plain_window(skewed, large_plans):
 
 
 @pytest.mark.parametrize("keys", [["key"], []])
-def test_running_totals_equal_a_plain_window(skewed, large_plans, keys):
+def test_running_totals_equal_a_plain_window(skewed, all_partitions, keys):
     rows = skewed.selectExpr("id", "key", "bigint(value) AS amount")
     group = Window.partitionBy(*keys)
     through, total = F.sum("amount").over(group.orderBy("id")), F.sum("amount").over(group)
@@ -105,7 +113,7 @@ def test_running_totals_equal_a_plain_window(skewed, large_plans, keys):
     assert largest_partition_share(totals) < 0.3
 
 
-def test_neighbours_equal_a_plain_window(skewed, large_plans):
+def test_neighbours_equal_a_plain_window(skewed, all_partitions):
     rows = skewed.withColumn("value", F.nullif("value", F.lit(-1)))
     order = Window.partitionBy("key").orderBy("id")
     expected = rows.select("id", F.row_number().over(order), F.lag("value").over(order), F.lead("value").over(order))
