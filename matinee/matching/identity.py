@@ -9,11 +9,14 @@ from matinee.functions import measures as M
 from matinee.functions.text import match_key
 from matinee.operators.components import connected_components
 from matinee.operators.lookup import Lookup
+from matinee.operators.skew import key_hash
 from matinee.schema import FILM_KEY
 from matinee.storage.scratch import materialize
 
 # Listings sort by year and then title, so a component's smallest node is the one it is named after.
 _LISTING = ("release_year", "title")
+_TITLE = ("director", "key")
+_FIGURES = ("director", "release_year", "production_budget", "us_box_office")
 
 
 def film_identity_clusters(films: DataFrame) -> DataFrame:
@@ -26,8 +29,7 @@ def film_identity_clusters(films: DataFrame) -> DataFrame:
     credited = rows.where("director IS NOT NULL").withColumn("listing", F.struct(*_LISTING))
     titled = credited.where(F.trim("title") != "").withColumn("key", match_key(F.col("title")))
     financed = credited.where(M.has_budget() & (F.col("us_box_office") > 0))
-    figures = ["director", "release_year", "production_budget", "us_box_office"]
-    members = connected_components(_title_links(titled).union(_links_within(financed, figures)))
+    members = connected_components(_title_links(titled).union(_figure_links(financed)))
 
     sizes = Lookup(members.groupBy("root").agg((F.count("*") + 1).alias("cluster_size")), ["root"])
     clustered = sizes.join(members).unionByName(sizes.table.withColumn("node", F.col("root")))
@@ -44,22 +46,36 @@ def film_identity_clusters(films: DataFrame) -> DataFrame:
     )
 
 
-def _links_within(films: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Connect the listings that agree in ``keys`` by linking each to the first of them, not to each other."""
-    groups = films.groupBy(*keys).agg(F.min("listing").alias("first"), F.max("listing").alias("last"))
-    return Lookup(groups.where("first != last").drop("last"), keys).join(films, "inner").select("listing", "first")
+def _figure_links(films: DataFrame) -> DataFrame:
+    """Connect the listings that agree in their figures by linking each to the first of them, not to each other."""
+    films = _without_loners(films, _FIGURES)
+    return _links_to_first(films, _listing_ranges(films, _FIGURES), _FIGURES)
 
 
 def _title_links(films: DataFrame) -> DataFrame:
     """Link each listing to the first one in its director's unbroken run of years with that title."""
-    title = ["director", "key"]
-    years = films.groupBy(*title, "release_year").agg(F.min("listing").alias("first"), F.max("listing").alias("last"))
+    films, keys = _without_loners(films, _TITLE), [*_TITLE, "release_year"]
     # Within an unbroken run, the year and its position rise together.
-    run = F.col("release_year").cast("long") - F.row_number().over(Window.partitionBy(*title).orderBy("release_year"))
-    starts = (
-        years.withColumn("run", run)
-        .withColumn("first", F.min("first").over(Window.partitionBy(*title, "run")))
-        .where("first != last")
-        .select(*title, "release_year", "first")
+    position = F.row_number().over(Window.partitionBy(*_TITLE).orderBy("release_year"))
+    ranges = (
+        _listing_ranges(films, keys)
+        .withColumn("run", F.col("release_year").cast("long") - position)
+        .withColumn("first", F.min("first").over(Window.partitionBy(*_TITLE, "run")))
     )
-    return Lookup(starts, [*title, "release_year"]).join(films, "inner").select("listing", "first")
+    return _links_to_first(films, ranges, keys)
+
+
+def _without_loners(films: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop the many films that share their keys with no other, which shuffling a hash is enough to tell."""
+    hashed = films.withColumn("key_hash", key_hash(keys))
+    shared = Lookup(hashed.groupBy("key_hash").count().where("count > 1").drop("count"), ["key_hash"])
+    return materialize(shared.join(hashed, "semi").select(*dict.fromkeys([*keys, "release_year"]), "listing"))
+
+
+def _listing_ranges(films: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return films.groupBy(*keys).agg(F.min("listing").alias("first"), F.max("listing").alias("last"))
+
+
+def _links_to_first(films: DataFrame, ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    firsts = Lookup(ranges.where("first != last").select(*keys, "first"), keys)
+    return firsts.join(films, "inner").select("listing", "first")

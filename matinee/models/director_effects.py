@@ -18,6 +18,8 @@ _MARKET = ["genre", "release_decade"]
 
 def adjusted_director_effects(films: DataFrame, penalty: float = 5.0, tolerance: float = 5e-4) -> DataFrame:
     """Per director, the factor by which their films outsell their markets, within ``tolerance`` of the optimum."""
+    if penalty <= 0 or tolerance <= 0:
+        raise ValueError("The penalty and the tolerance must be above 0, or the solver cannot settle.")
     credits, seen = materialize_and_measure(
         films.where(M.counts_for_director())
         .groupBy("director", *_MARKET)
