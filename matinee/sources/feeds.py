@@ -33,11 +33,11 @@ def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(FEED_SCHEMAS[name]).parquet(feed_path(folder, name))
 
 
-def stream_feed(spark: SparkSession, folder: str, name: str, **options: str | int) -> DataFrame:
-    """One feed table as a stream of its files; ``options`` such as ``maxBytesPerTrigger`` size the batches."""
+def stream_feed(spark: SparkSession, folder: str, name: str, batch_bytes: int = 2**39) -> DataFrame:
+    """One feed table as a stream of its files. A backlog comes in batches, so that a stop loses at most one."""
     # The file source refuses the path of a single file, but takes a pattern that matches only it.
     pattern = f"{escape_glob(str(folder))}/{{{name}.parquet}}"
-    return spark.readStream.schema(FEED_SCHEMAS[name]).options(**options).parquet(pattern)
+    return spark.readStream.schema(FEED_SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
 
 
 def read_films(spark: SparkSession, folder: str, *columns: str) -> DataFrame:

@@ -6,7 +6,7 @@ import string
 from matinee.matching.fuzzy import fuzzy_title_match
 from matinee.matching.identity import film_identity_clusters
 from matinee.matching.linkage import link_ratings_to_films
-from matinee.quality.cleaned import label_variants
+from matinee.quality.cleaned import label_variants, with_preferred_labels
 from tests.support import assert_rows, films_of, movie, ratings_of
 
 
@@ -66,6 +66,12 @@ def test_labels_are_folded_to_their_compatibility_form(spark):
     assert_rows(variants.select("spelling", "preferred"), [(name, "Sofia") for name in names[1:4]])
 
 
+def test_respelling_changes_only_split_labels(spark):
+    labels = [("Drama", "Bo Li"), ("Drama", "bo  li"), ("drama ", "Bo Li"), ("War", None), (" ", " ")]
+    films = films_of(spark, [movie(genre=genre, director=director) for genre, director in labels])
+    assert_rows(with_preferred_labels(films).select("genre", "director"), [labels[0]] * 3 + labels[3:])
+
+
 def test_planted_links_are_found_and_strangers_are_not_linked(spark):
     chance = random.Random(9)
     vocabulary = ["".join(chance.choices(string.ascii_lowercase, k=7)) for _ in range(500)]

@@ -54,6 +54,26 @@ def test_three_deliveries_with_a_crash_give_the_batch_result(spark, lake, tmp_pa
     assert_matches_sql(result, definition(expected), folder)
 
 
+def test_a_backlog_is_worked_off_in_batches_and_a_correction_lets_a_film_back_in(spark, lake, tmp_path):
+    for update_id, (title, revenue) in enumerate([("Steady", 10), ("Overstated", 90), ("Overstated", 9)]):
+        update = movie(update_id=update_id, title=title, global_box_office=revenue)
+        folder = write_feed(tmp_path / "feed", movie_updates=[update])
+
+    query = kpis.start_top_films(lake, stream_feed(spark, folder, "movie_updates", batch_bytes=1), n=1)
+    query.awaitTermination()
+    assert [batch.numInputRows for batch in query.recentProgress] == [1, 1, 1]
+    assert rows_of(live_table(lake, kpis.TOP_FILMS).read()) == [(1, 0, "Steady", "Drama", 2000, 10)]
+
+
+def test_a_director_who_loses_their_only_film_leaves_the_ranking(spark, lake, tmp_path):
+    films = [movie(director="Ana", global_box_office=5), movie(title="Other", director="Cy", global_box_office=7)]
+    folder = write_feed(tmp_path / "feed", movies=films, movie_updates=[])
+    before = rows_of(queries.stream_director_ranking(spark, folder, lake.root).select("director", "revenue_total"))
+    write_feed(folder, movie_updates=[movie(update_id=1, director="Bo", global_box_office=6)])
+    after = rows_of(queries.stream_director_ranking(spark, folder, lake.root).select("director", "revenue_total"))
+    assert dict(before) == {"Ana": 5, "Cy": 7} and dict(after) == {"Bo": 6, "Cy": 7}
+
+
 def test_delays_do_not_depend_on_the_sessions_time_zone(spark):
     # New York's clocks skip this export time.
     update = movie(update_id=1, exported_at=datetime(2025, 3, 9, 2, 30), arrived_at=datetime(2025, 3, 10, 2, 31))
