@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from matinee.analytics import queries as analytics
@@ -39,6 +40,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         arguments.command(arguments)
     except (HeaderError, FileNotFoundError) as error:
         raise SystemExit(f"matinee: {error}") from error
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise SystemExit(f"matinee: {error}") from error
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -3,10 +3,12 @@
 A feed folder holds ``<name>.parquet``, a file or a folder of files, for each table below.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from matinee.operators.cleaning import clean_movie_columns, clean_movies, clean_ratings
-from matinee.schema import FILM_COLUMNS, RATING_COLUMNS
+from matinee.schema import FILM_COLUMNS, NAME_COLUMNS, RATING_COLUMNS, REQUIRED_RATING_COLUMNS
 from matinee.storage.filesystem import escape_glob
 
 _FILM_CELLS = ", ".join(f"{name} string" for name in FILM_COLUMNS)
@@ -42,15 +44,20 @@ def stream_feed(spark: SparkSession, folder: str, name: str, batch_bytes: int =
 
 def read_films(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     """The movies feed, cleaned. Naming the needed ``columns`` keeps all others out of the shuffle."""
-    raw = read_feed(spark, folder, "movies")
+    raw = _with_text_in(read_feed(spark, folder, "movies"), NAME_COLUMNS)
     return clean_movie_columns(raw, columns) if columns else clean_movies(raw)
 
 
 def read_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """The ratings feed, cleaned."""
-    return clean_ratings(read_feed(spark, folder, "ratings"))
+    return clean_ratings(_with_text_in(read_feed(spark, folder, "ratings"), REQUIRED_RATING_COLUMNS))
 
 
 def read_deliveries(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """The delivered files and their lines."""
     return read_feed(spark, folder, "landing_files"), read_feed(spark, folder, "landing_lines")
+
+
+def _with_text_in(raw: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Drop rows that cleaning would drop anyway, by a test on the stored cells that reaches the Parquet scan."""
+    return raw.where(" AND ".join(f"{name} != ''" for name in columns))

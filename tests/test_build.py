@@ -214,6 +214,8 @@ def test_the_command_line_builds_a_lake_and_runs_jobs(spark, lake, write_csv, sm
     movies = write_csv("movies.csv", MOVIES_CSV.replace(",", ";"))
     with pytest.raises(SystemExit, match="lacks the columns"):
         cli.main(["build", "--movies", movies, "--root", lake.root])
+    with pytest.raises(SystemExit, match="Path does not exist"):
+        cli.main(["build", "--movies", f"{movies}.absent", "--root", lake.root])
     cli.main(["build", "--movies", movies, "--root", lake.root, "--csv", "sep", ";"])
     assert lake.read(MOVIES.table).count() == 7
 

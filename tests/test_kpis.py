@@ -97,3 +97,8 @@ def test_reports_read_only_their_columns_and_stay_in_the_jvm(spark, lake, small_
     assert "GreaterThan(production_budget,0.0)" in plans["revenue_por_pelicula"]
     assert "GreaterThan(opening_day_sales,0.0)" in plans["arranque_por_genero"]
     assert "TakeOrderedAndProject" in plans["top_peliculas"] and "Exchange" not in plans["top_peliculas"]
+
+
+def test_the_feed_scan_skips_rows_without_a_title(spark, small_folder, capsys):
+    read_films(spark, small_folder, "genre").explain("formatted")
+    assert re.search(r"PushedFilters: .*IsNotNull\(title\)", capsys.readouterr().out)
