@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.operators.lookup import Lookup
-from matinee.storage.scratch import materialize
+from matinee.storage.scratch import iterate, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,22 +19,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     one, other = edges.columns
     ends = edges.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
-    links = materialize(ends.where("node != root").distinct())
-    while True:
-        reversed_links = links.select(F.col("root").alias("node"), F.col("node").alias("root"))
-        neighbours = Lookup(
-            links.union(reversed_links)
-            .groupBy("node")
-            .agg(F.min("root").alias("smallest"), F.max("root").alias("largest")),
-            ["node"],
-            unsettled=F.expr("count_if(smallest < node AND smallest != largest)"),
-        )
-        if not neighbours.metrics["unsettled"]:
-            return links
-        large_star = neighbours.join(reversed_links).select(
-            F.col("root").alias("node"), F.least("node", "smallest").alias("root")
-        )
-        links = materialize(_small_star(materialize(large_star)))
+    return iterate(ends.where("node != root").distinct(), _shorten_links)
+
+
+def _shorten_links(links: DataFrame) -> DataFrame | None:
+    """The links after one large-star and one small-star step, or ``None`` if they are all stars already."""
+    reversed_links = links.select(F.col("root").alias("node"), F.col("node").alias("root"))
+    neighbours = Lookup(
+        links.union(reversed_links)
+        .groupBy("node")
+        .agg(F.min("root").alias("smallest"), F.max("root").alias("largest")),
+        ["node"],
+        unsettled=F.expr("count_if(smallest < node AND smallest != largest)"),
+    )
+    if not neighbours.metrics["unsettled"]:
+        return None
+    large_star = neighbours.join(reversed_links).select(
+        F.col("root").alias("node"), F.least("node", "smallest").alias("root")
+    )
+    return _small_star(materialize(large_star))
 
 
 def _small_star(links: DataFrame) -> DataFrame:

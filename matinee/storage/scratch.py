@@ -7,7 +7,7 @@ outlive any executor, and as Parquet they keep column pruning and true size stat
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -36,15 +36,21 @@ def fresh_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/matinee-{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows now and return the stored copy, which lasts until the application ends."""
-    spark = rows.sparkSession
+def scratch_folder(spark: SparkSession) -> OwnedFolder:
+    """A new folder that lasts until the enclosing ``scratch_scope``, or else the application, ends."""
     folder = OwnedFolder(spark, fresh_path(spark, "scratch"))
     folder.remove_at_exit()
     if (scoped := _scope.get()) is not None:
         scoped.append(folder)
-    rows.write.parquet(folder.path, mode="append")
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    return folder
+
+
+def materialize(rows: DataFrame, folder: OwnedFolder | None = None) -> DataFrame:
+    """Compute the rows now and return the copy that is stored in an empty scratch folder, by default a new one."""
+    spark = rows.sparkSession
+    path = (folder or scratch_folder(spark)).path
+    rows.write.parquet(path, mode="append")
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def materialize_and_measure(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -65,3 +71,22 @@ def scratch_scope() -> Iterator[None]:
         _scope.reset(token)
         for folder in folders:
             folder.remove()
+
+
+def iterate(start: DataFrame, step: Callable[[DataFrame], DataFrame | None]) -> DataFrame:
+    """Apply ``step`` to stored rows until it returns ``None``, and return the last rows.
+
+    What a pass has stored is removed as soon as its result is stored, so disk does not grow with the passes.
+    """
+    folder = scratch_folder(start.sparkSession)
+    rows = materialize(start, folder)
+    while True:
+        next_folder = scratch_folder(start.sparkSession)
+        with scratch_scope():
+            following = step(rows)
+            if following is None:
+                next_folder.remove()
+                return rows
+            rows = materialize(following, next_folder)
+        folder.remove()
+        folder = next_folder
