@@ -48,9 +48,9 @@ _MAX_VOTERS = 20
 _MAX_TERMS = 20_000
 # A text is crowded with abuse if it has two such words, and one in so many of its words.
 _CROWDED_WORDS = 500
-# Features before the terms: a constant, the text's length, and its numbers of listed and of mined words.
-_CONSTANT, _LENGTH, _LISTED, _MINED, _FIRST_TERM = range(5)
-_WEIGHT_DECAY = 0.05
+# Features before the terms: a constant, the text's length, and its words that each kind of voter knows.
+_CONSTANT, _LENGTH, _LISTED, _MINED_WORDS, _MINED_STEMS, _FIRST_TERM = range(6)
+_WEIGHT_DECAY, _TERM_DECAY = 0.05, 0.5
 _FEATURES = "array<struct<feature: int, value: float>>"
 
 
@@ -191,9 +191,9 @@ def _features(texts: pa.Array, voters: Voters, lexicon: Lexicon) -> pa.Array:
     """Each text's sparse vector. A term's value is the logarithm of one plus the distinct words that it matches."""
     words = Words(plain(texts))
     matches, word_votes = lexicon.match(words.vocabulary), voters.word_votes(words.vocabulary)
-    is_listed, is_mined = word_votes % (1 << len(voters.word_lists)) > 0, word_votes >> len(voters.word_lists) > 0
-    terms = np.where(matches >= 0, matches + _FIRST_TERM, -1)
-    word_features = np.column_stack([np.where(is_listed, _LISTED, -1), np.where(is_mined, _MINED, -1), terms])
+    known_below = [word_votes % (1 << len(voters.word_lists) + kinds * _MINED_VIEWS) > 0 for kinds in range(3)]
+    kinds = np.select(known_below, [_LISTED, _MINED_WORDS, _MINED_STEMS], -1)
+    word_features = np.column_stack([kinds, np.where(matches >= 0, matches + _FIRST_TERM, -1)])
     rows, codes = words.distinct((word_features >= 0).any(axis=1))
     found = word_features[codes]
     entries, counts = np.unique((rows[:, None] << 32 | found)[found >= 0], return_counts=True)
@@ -218,9 +218,10 @@ def _fit_classifier(vectors: pa.Array, beliefs: np.ndarray, terms: int) -> np.nd
     presumed, lowest = np.zeros((2, _FIRST_TERM + terms))
     presumed[[_CONSTANT, _LISTED]] = -4, 5
     lowest[[_CONSTANT, _LENGTH]] = -np.inf
+    decay = np.where(np.arange(len(presumed)) < _FIRST_TERM, _WEIGHT_DECAY, _TERM_DECAY)
 
     def gradient(weights: np.ndarray) -> np.ndarray:
         errors = sigmoid(np.bincount(rows, values * weights[features], len(beliefs))) - beliefs
-        return np.bincount(features, values * errors[rows], len(weights)) + _WEIGHT_DECAY * (weights - presumed)
+        return np.bincount(features, values * errors[rows], len(weights)) + decay * (weights - presumed)
 
     return descend(gradient, presumed, steps=400, rate=0.2, lowest=lowest)
