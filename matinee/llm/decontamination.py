@@ -154,20 +154,16 @@ class BenchmarkIndex:
         return _Size(passages, int(lengths.min()), int((grams + edits).max()), int((grams - edits * self._gram).min()))
 
     def _repetitions_for(self, target_recall: float) -> tuple[int, float]:
-        """The fewest repetitions with which each size reaches the target, and the lowest recall at that number."""
+        """The fewest repetitions that reach the target, and their recall, on the longest and so hardest passages."""
+        if not self._sizes:
+            return 1, 1.0
         random, hasher = np.random.default_rng(1), EditHasher(MAX_REPETITIONS, _LONGEST_WINDOW, seed=0)
-        recalls = np.ones(MAX_REPETITIONS)
-        # Longer passages have more edits, so the longest are the hardest to find.
-        for size in self._sizes[-1:]:
-            tried = random.choice(size.passages, _TRIALS)
-            originals, again = np.unique(tried, return_inverse=True)
-            copies = [self._edited_copy(passage, random) for passage in tried]
-            starts = offsets_of([len(copy) for copy in copies])[:-1]
-            collides = (
-                _hash_windows(hasher, np.concatenate(copies), starts, size.length)
-                == _hash_windows(hasher, self._symbols, self._starts[originals], size.length)[:, again]
-            )
-            recalls = np.logical_or.accumulate(collides).mean(axis=1)
+        length, tried = self._sizes[-1].length, random.choice(self._sizes[-1].passages, _TRIALS)
+        originals, again = np.unique(tried, return_inverse=True)
+        copies = [self._edited_copy(passage, random) for passage in tried]
+        copy_keys = _hash_windows(hasher, np.concatenate(copies), offsets_of(list(map(len, copies)))[:-1], length)
+        collides = copy_keys == _hash_windows(hasher, self._symbols, self._starts[originals], length)[:, again]
+        recalls = np.logical_or.accumulate(collides).mean(axis=1)
         repetitions = int(np.clip(np.searchsorted(recalls, target_recall) + 1, 8, MAX_REPETITIONS))
         if recalls[-1] < target_recall:
             logging.getLogger(__name__).warning("The longest items reach a recall of only %.2f.", recalls[-1])

@@ -58,7 +58,7 @@ def test_copies_with_the_most_edits_allowed_reach_the_target_recall():
     copies = [edited(texts[n % 60], len(texts[n % 60]) // 20, rng) for n in range(240)]
     too_far = [edited(text, len(text) // 6, rng) for text in texts]
     docs = [f"{prose(n, 40)} {copy} {prose(n + 500, 40)}" for n, copy in enumerate(copies + too_far + [""] * 100)]
-    found = list(index.leaks(pa.array(docs), index.gram_table()))
+    found = [(row, index.ids[at], edits) for row, at, edits in index.leaks(pa.array(docs), index.gram_table())]
     assert index.recall >= 0.95 and len(found) >= 0.95 * len(copies)
     assert all(row < 240 and number == row % 60 for row, number, _ in found)
     for row, number, edits in found[:15]:
