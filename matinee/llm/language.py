@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matinee.llm.arrays import list_values, offsets_of, owners, ranges, run_sums
+from matinee.llm.arrays import list_values, offsets_of, ranges, run_sums
 from matinee.llm.learning import ample_share, sigmoid, ticket
 from matinee.llm.text import Words, code_points, per_text, plain
 
