@@ -11,12 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.measures import decade
-from matinee.functions.parsing import named, to_number, to_year
-from matinee.functions.text import row_hash
+from matinee.functions.parsing import named, quoted, to_number, to_year
 from matinee.schema import MONEY_COLUMNS, REQUIRED_FILM_COLUMNS, REQUIRED_RATING_COLUMNS, SCORE_SCALES
 
 COPIES = "_copies"
-DIGEST = ("_digest_1", "_digest_2")
+DIGEST = "_digest"
 
 _CONVERTERS = {"double": to_number, "int": to_year}
 
@@ -49,11 +48,14 @@ def count_copies(rows: DataFrame) -> DataFrame:
 
 
 def with_digest(rows: DataFrame) -> DataFrame:
-    """Add a 128-bit digest of each row, as two columns, to stand for its cells where repeats are sought.
+    """Add the SHA-256 digest of each row, to stand for its cells where repeats are sought.
 
-    Among a trillion different rows, the chance that any two share a digest is about 1e-15.
+    It covers the cells' lengths and then their text, so different rows never spell the same input.
     """
-    return rows.withColumns({name: row_hash(rows.columns, seed) for seed, name in enumerate(DIGEST, start=1)})
+    # Adding zero turns -0.0 into 0.0, which it equals.
+    cells = [f"string({quoted(name)}{' + 0' * (kind == 'double')})" for name, kind in rows.dtypes]
+    lengths = [f"string(nvl(octet_length({cell}), -1))" for cell in cells]
+    return rows.withColumn(DIGEST, F.expr(f"unhex(sha2(concat_ws(',', {', '.join(lengths + cells)}), 256))"))
 
 
 def require_values(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
@@ -116,8 +118,8 @@ def clean_movie_columns(raw: DataFrame, columns: Iterable[str]) -> DataFrame:
 
     Repeats are still told by all raw cells, but only their digest travels with the wanted columns.
     """
-    films = convert_movies(with_digest(standard_cells(raw))).select(*dict.fromkeys(columns), *DIGEST)
-    return drop_duplicate_rows(films).drop(*DIGEST)
+    films = convert_movies(with_digest(standard_cells(raw))).select(*dict.fromkeys(columns), DIGEST)
+    return drop_duplicate_rows(films).drop(DIGEST)
 
 
 def clean_ratings(raw: DataFrame) -> DataFrame:
@@ -125,21 +127,19 @@ def clean_ratings(raw: DataFrame) -> DataFrame:
     return convert_ratings(drop_duplicate_rows(standard_cells(raw)))
 
 
-def rejection_reason() -> Column:
-    """Why ``convert_movies`` would drop a raw row, or null if it keeps it."""
-    return (
-        F.when(F.isnull("title"), "no_title")
-        .when(F.isnull("genre"), "no_genre")
-        .when(to_year("release_year").isNull(), "bad_year")
-    )
+def rejection_reason(has_year: bool = True) -> Column:
+    """Why ``convert_movies`` would drop a raw row, or null if it keeps it. The year's column is optional."""
+    reason = F.when(F.isnull("title"), "no_title").when(F.isnull("genre"), "no_genre")
+    return reason.when(to_year("release_year").isNull(), "bad_year") if has_year else reason
 
 
 def cleaning_audit(raw: DataFrame) -> DataFrame:
     """One row with the movie rows read and those left after each step that drops any, from one pass."""
-    verdicts = with_digest(standard_cells(raw)).select(
-        *DIGEST,
+    cells = standard_cells(raw)
+    verdicts = with_digest(cells).select(
+        DIGEST,
         (F.isnotnull("title") & F.isnotnull("genre")).alias("is_named"),
-        rejection_reason().isNull().alias("is_clean"),
+        rejection_reason("release_year" in cells.columns).isNull().alias("is_clean"),
     )
     return count_copies(verdicts).agg(
         F.zeroifnull(F.sum(COPIES)).alias("rows_read"),

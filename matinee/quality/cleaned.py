@@ -25,7 +25,7 @@ def repeated_film_keys(films: DataFrame) -> DataFrame:
     """Titles and years listed more than once, and the revenue counted beyond their best listing."""
     # Each level merges rows before the next shuffle, so a placeholder title never fills one task.
     by_director = (
-        count_copies(with_digest(films).select(*FILM_KEY, "director", "global_box_office", *DIGEST))
+        count_copies(with_digest(films).select(*FILM_KEY, "director", "global_box_office", DIGEST))
         .groupBy(*FILM_KEY, "director")
         .agg(
             F.sum(COPIES).alias("films"),

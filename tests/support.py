@@ -57,6 +57,11 @@ def rows_of(frame):
     return _tuples(frame.toArrow())
 
 
+def plan_of(frame):
+    """The physical plan, as text."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def _tuples(table):
     return list(zip(*(column.to_pylist() for column in table.columns)))
 

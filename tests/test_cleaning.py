@@ -89,3 +89,9 @@ def test_the_digest_sees_which_column_a_value_stands_in(spark):
     pairs = [("ab", None), (None, "ab"), ("a", "b"), ("b", "a")]
     raw = feed_frame(spark, "movies", [movie(director=one, release_date=other) for one, other in pairs * 2])
     assert cleaning.clean_movie_columns(raw, ["genre"]).count() == len(pairs)
+
+
+def test_the_audit_needs_no_year_and_tells_cells_apart_that_spell_the_same_text(spark):
+    cells = [("a,b", "c"), ("a", "b,c"), ("a", None), (None, "a"), ("a", "b,c")]
+    raw = spark.createDataFrame(cells, "Title string, Genre string")
+    assert rows_of(cleaning.cleaning_audit(raw)) == [(5, 4, 2, 2)]
