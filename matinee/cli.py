@@ -4,17 +4,21 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from fnmatch import fnmatchcase
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from matinee.analytics import queries as analytics
+from matinee.functions.csv_text import BACKSLASH, DOUBLED
 from matinee.matching import queries as matching
 from matinee.models import queries as models
 from matinee.operators import queries as steps
 from matinee.operators.cleaning import HeaderError
+from matinee.operators.records import RecordTooLarge
 from matinee.plans import queries as plans
 from matinee.plans.build import build_lake
+from matinee.plans.folders import build_lake_from_folders
 from matinee.quality import queries as quality
 from matinee.storage.tables import write_table
 from matinee.streaming import queries as streaming
@@ -38,7 +42,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("matinee").setLevel(logging.INFO)
     try:
         arguments.command(arguments)
-    except (HeaderError, FileNotFoundError) as error:
+    except (HeaderError, RecordTooLarge, FileNotFoundError) as error:
         raise SystemExit(f"matinee: {error}") from error
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
@@ -57,6 +61,19 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--csv", nargs=2, action="append", default=[], metavar=("OPTION", "VALUE"), help="reader option")
     build.set_defaults(command=_build)
 
+    load = commands.add_parser("load", help="build the lake from folders of CSV files whose headers differ")
+    load.add_argument("--movies", required=True, help="the movies files: a folder or glob")
+    load.add_argument("--ratings", help="the optional ratings files")
+    load.add_argument("--root", required=True, help="the lake's root URI")
+    load.add_argument(
+        "--doubled",
+        action="append",
+        default=[],
+        metavar="PATTERN",
+        help="names of files that double their quotes and may have line breaks in cells",
+    )
+    load.set_defaults(command=_load)
+
     run = commands.add_parser("run", help="run one job on a feed folder")
     run.add_argument("job", choices=feed_jobs(), metavar="JOB", help="a name that `matinee jobs` lists")
     run.add_argument("--feed", required=True, help="the folder of feed tables")
@@ -77,6 +94,14 @@ def _build(arguments: argparse.Namespace) -> None:
     stored.show(truncate=False)
 
 
+def _load(arguments: argparse.Namespace) -> None:
+    def dialect(name: str) -> str:
+        return DOUBLED if any(fnmatchcase(name, pattern) for pattern in arguments.doubled) else BACKSLASH
+
+    stored = build_lake_from_folders(_session(), arguments.movies, arguments.root, arguments.ratings, dialect)
+    stored.show(100, truncate=False)
+
+
 def _run(arguments: argparse.Namespace) -> None:
     job = feed_jobs()[arguments.job]
     stores_tables = "root" in inspect.signature(job).parameters

@@ -45,11 +45,9 @@ def is_blank(line: Column) -> Column:
     return F.trim(line) == ""
 
 
-def quote_count(line: Column, quote: str = '"', escape: str = '"') -> Column:
-    """How many quotes in the line open or close a quoted stretch."""
-    if escape != quote:
-        line = F.replace(F.replace(line, F.lit(escape + escape)), F.lit(escape + quote))
-    return F.length(line) - F.length(F.replace(line, F.lit(quote)))
+def quote_count(line: Column) -> Column:
+    """How many double quotes the line holds."""
+    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
 
 
 def normalized_name(header: Column) -> Column:

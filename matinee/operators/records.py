@@ -12,14 +12,20 @@ from matinee.functions.csv_text import quote_count
 from matinee.operators.ordering import with_running_totals
 
 LINE_COLUMNS = ("file_id", "line_id", "line_text")
+# A record is one value in one task, which also holds its lines and its fields. Spark's own limit is 2 GB.
+MAX_RECORD_BYTES = 256 << 20
 
 
-def mark_spans(lines: DataFrame, quote: str = '"', escape: str = '"') -> DataFrame:
+class RecordTooLarge(ValueError):
+    """A record cannot be held by one task, most likely because a stray quote swallows the rest of its file."""
+
+
+def mark_spans(lines: DataFrame) -> DataFrame:
     """Add to stored lines whether each ``continues`` a record, and the ``span`` it belongs to.
 
     ``span`` numbers a file's records of several lines, and is null for a line that stands alone.
     """
-    switching = lines.select(*LINE_COLUMNS, (quote_count(F.col("line_text"), quote, escape) % 2).alias("switches"))
+    switching = lines.select(*LINE_COLUMNS, (quote_count(F.col("line_text")) % 2).alias("switches"))
     return (
         with_running_totals(switching, ["file_id"], "line_id", ["switches"])
         .withColumn("continues", F.col("switches_before") % 2 == 1)
@@ -34,12 +40,14 @@ def without_spans(lines: DataFrame) -> DataFrame:
 
 
 def assemble_records(marked: DataFrame) -> DataFrame:
-    """``(file_id, record)`` from marked lines, blank ones included. Only the lines of spans are shuffled."""
+    """``(file_id, record)`` from stored marked lines, blank ones included. Only the lines of spans are shuffled.
+
+    The spans are measured first, and one that is too large raises ``RecordTooLarge`` rather than end a task.
+    """
+    spans = marked.where("span IS NOT NULL").groupBy("file_id", "span")
+    sizes = spans.agg(F.min("line_id").alias("line_id"), F.sum(F.octet_length("line_text") + 1).alias("size"))
+    for span in sizes.where(F.col("size") > MAX_RECORD_BYTES).orderBy("file_id", "line_id").take(1):
+        raise RecordTooLarge(f"The record from line {span.line_id} of file {span.file_id} has {span.size:,} bytes.")
     in_order = F.sort_array(F.collect_list(F.struct("line_id", "line_text")))
-    joined = (
-        marked.where("span IS NOT NULL")
-        .groupBy("file_id", "span")
-        .agg(F.array_join(in_order["line_text"], "\n").alias("record"))
-        .drop("span")
-    )
+    joined = spans.agg(F.array_join(in_order["line_text"], "\n").alias("record")).drop("span")
     return marked.where("span IS NULL").selectExpr("file_id", "line_text AS record").union(joined)

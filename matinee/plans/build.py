@@ -105,18 +105,17 @@ def open_export(
     return Export(source, path, raw.schema, csv_options)
 
 
+def land(lake: Lake, source: Source, path: str, **csv_options: Any) -> DataFrame:
+    """Replace the source's landed copy and its ingestion records, one for each file, and return the records."""
+    files = land_export(lake.spark, path, lake.path(source.landing), **csv_options)
+    return write_manifest(ingestion_records(files, source.label, source.description), lake.path(source.manifest))
+
+
 def ingest(lake: Lake, export: Export) -> RawLoad:
-    """Land the export with its ingestion record, then replace the raw table from the landed copy."""
-    source = export.source
-    landed = lake.path(f"landing/{source.label}")
-    data_lines = land_export(lake.spark, export.path, landed)
-    described = lake.spark.range(1, numPartitions=1).select(
-        F.lit(export.path.rstrip("/").rpartition("/")[2]).alias("archivo"),
-        F.lit(landed).alias("hdfs_path"),
-        F.lit(data_lines).alias("filas_aprox"),
-    )
-    write_manifest(ingestion_records(described, source.label, source.description), lake.path(source.manifest))
-    return store_raw(lake, source, scan_landed_export(lake.spark, landed, export.schema, **export.csv_options))
+    """Land the export, then replace the raw table from the landed copy."""
+    source, options = export.source, export.csv_options
+    land(lake, source, export.path, **options)
+    return store_raw(lake, source, scan_landed_export(lake.spark, lake.path(source.landing), export.schema, **options))
 
 
 def store_raw(lake: Lake, source: Source, raw: DataFrame) -> RawLoad:

@@ -68,28 +68,40 @@ def land_deliveries(
     return reduce(DataFrame.union, manifests)
 
 
-def load_delivered_movies(lake: Lake, files: DataFrame, lines: DataFrame) -> DeliveryLoad:
-    """Clean each movies file on its own and replace that file's rows in the raw table."""
+def clean_delivered_movies(files: DataFrame, lines: DataFrame) -> tuple[DeliveryReader, DataFrame]:
+    """The reader of the usable movies files, and their rows with ``file_id``, each file cleaned on its own."""
     reader = DeliveryReader(usable_files(files_of(MOVIES, files), MOVIES.required_columns), lines, FILM_COLUMNS)
-    films = _convert_present_columns(reader.distinct_cells()).select("file_id", *FILM_COLUMNS, "release_decade")
-    _replace_files(lake, DELIVERED_MOVIES, reader, films)
-    stored = _read_files(lake, DELIVERED_MOVIES, films.schema)
+    return reader, _convert_present_columns(reader.distinct_cells()).select("file_id", *FILM_COLUMNS, "release_decade")
+
+
+def clean_delivered_ratings(files: DataFrame, lines: DataFrame) -> tuple[DeliveryReader, DataFrame]:
+    """The reader of the usable ratings files, and their rows with ``file_id``, each file cleaned on its own."""
+    reader = DeliveryReader(usable_files(files_of(RATINGS, files), RATINGS.required_columns), lines, RATING_COLUMNS)
+    return reader, cleaning.convert_ratings(reader.distinct_cells()).select("file_id", *RATING_COLUMNS)
+
 
+def report_row_counts(reader: DeliveryReader, stored: DataFrame) -> DataFrame:
+    """Log and return ``(file_id, file_name, rows_read, rows_clean)`` for the reader's files."""
     read = reader.record_counts().withColumnRenamed("records", "rows_read")
     clean = stored.groupBy("file_id").agg(F.count("*").alias("rows_clean"))
     loaded = reader.files.table.select("file_id", "file_name")
     counts = materialize(loaded.join(read, "file_id", "left").join(clean, "file_id", "left").na.fill(0))
     for file in counts.toLocalIterator():
         log.info("%s: %d rows read, %d left after cleaning.", file.file_name, file.rows_read, file.rows_clean)
-    return DeliveryLoad(stored, counts)
+    return counts
+
+
+def load_delivered_movies(lake: Lake, files: DataFrame, lines: DataFrame) -> DeliveryLoad:
+    """Clean each movies file on its own and replace that file's rows in the raw table."""
+    reader, films = clean_delivered_movies(files, lines)
+    _replace_files(lake, DELIVERED_MOVIES, reader, films)
+    stored = _read_files(lake, DELIVERED_MOVIES, films.schema)
+    return DeliveryLoad(stored, report_row_counts(reader, stored))
 
 
 def load_delivered_ratings(lake: Lake, files: DataFrame, lines: DataFrame) -> None:
     """Clean each ratings file on its own and replace that file's rows in the raw table."""
-    usable = usable_files(files_of(RATINGS, files), RATINGS.required_columns)
-    reader = DeliveryReader(usable, lines, RATING_COLUMNS)
-    ratings = cleaning.convert_ratings(reader.distinct_cells()).select("file_id", *RATING_COLUMNS)
-    _replace_files(lake, DELIVERED_RATINGS, reader, ratings)
+    _replace_files(lake, DELIVERED_RATINGS, *clean_delivered_ratings(files, lines))
 
 
 def read_delivered_ratings(lake: Lake) -> DataFrame:

@@ -7,15 +7,18 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from matinee.operators import cleaning, kpis
 from matinee.schema import REQUIRED_FILM_COLUMNS, REQUIRED_RATING_COLUMNS
-from matinee.storage.filesystem import is_complete
+from matinee.storage.filesystem import OwnedFolder, child_names, create_marker, escape_glob, is_complete
 from matinee.storage.scratch import fresh_path
-from matinee.storage.tables import write_table
+from matinee.storage.tables import write_parquet, write_table
 
 log = logging.getLogger(__name__)
 
+_OUTDATED = "_OUTDATED"
+
 
 @dataclass(frozen=True)
 class Source:
@@ -31,6 +34,11 @@ class Source:
     optional: bool = False
     revenue_column: str | None = None
 
+    @property
+    def landing(self) -> str:
+        """The folder that holds the copy of the source's last export."""
+        return f"landing/{self.label}"
+
 
 @dataclass(frozen=True)
 class Report:
@@ -39,7 +47,6 @@ class Report:
     table: str
     build: Callable[[DataFrame], DataFrame]
     needs: tuple[str, ...] = ()
-    sorted_by: str | None = None
     revenue_column: str | None = None
 
     @property
@@ -75,42 +82,36 @@ REVENUE_BY_FILM = Report(
     "curated/kpi_roi/revenue_por_pelicula",
     kpis.revenue_by_film,
     needs=("release_year", "production_budget", "us_box_office", "global_box_office"),
-    sorted_by="global_box_office",
     revenue_column="global_box_office",
 )
 ROI_BY_GENRE = Report(
     "curated/kpi_roi/roi_por_genero",
     kpis.roi_by_genre,
     needs=("production_budget", "global_box_office"),
-    sorted_by="roi_promedio",
     revenue_column="revenue_total",
 )
 SALES_BY_SEASON = Report(
     "curated/kpi_temporada/ventas_por_temporada",
     kpis.sales_by_season,
     needs=("global_box_office",),
-    sorted_by="revenue_total",
     revenue_column="revenue_total",
 )
 TOP_FILMS = Report(
     "curated/kpi_temporada/top_peliculas",
     kpis.top_films,
     needs=("release_year", "global_box_office"),
-    sorted_by="global_box_office",
     revenue_column="global_box_office",
 )
 DIRECTOR_RANKING = Report(
     "curated/kpi_directores/ranking_directores",
     kpis.director_ranking,
     needs=("director", "global_box_office"),
-    sorted_by="score_ponderado",
     revenue_column="revenue_total",
 )
 OPENING_BY_FILM = Report(
     "curated/kpi_arranque/arranque_por_pelicula",
     kpis.opening_by_film,
     needs=("release_year", "us_box_office", "opening_day_sales"),
-    sorted_by="ratio_arranque",
 )
 OPENING_BY_GENRE = Report(
     "curated/kpi_arranque/arranque_por_genero",
@@ -140,28 +141,50 @@ class Lake:
         return f"{self.root}/{table}"
 
     def holds(self, table: str) -> bool:
-        """Whether the table has been written to its end."""
-        return is_complete(self.spark, self.path(table))
+        """Whether the table, or the standby copy of a ``rewrite``, has been written to its end."""
+        return is_complete(self.spark, self._readable(table))
 
     def read(self, table: str) -> DataFrame:
         """A stored table."""
-        return self.spark.read.parquet(self.path(table))
+        return self.spark.read.parquet(self._readable(table))
+
+    def read_in_order(self, table: str, schema: StructType) -> DataFrame:
+        """A table that was written sorted, in that order and without a shuffle. A plain scan visits files by size."""
+        folder = self._readable(table)
+        names = [name for name in child_names(self.spark, folder) if name.startswith("part-")]
+        names.sort(key=lambda name: (int(name.split("-")[1]), name))
+        scans = [self.spark.read.schema(schema).parquet(escape_glob(f"{folder}/{name}")) for name in names]
+        while len(scans) > 1:
+            scans = [reduce(DataFrame.union, scans[start : start + 2]) for start in range(0, len(scans), 2)]
+        return scans[0]
 
     def write(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace a table and return the stored rows."""
         stored = write_table(rows, self.path(table))
+        for standby in self._standbys(table):
+            create_marker(self.spark, f"{standby}/{_OUTDATED}")
         log.info("Replaced %s.", self.path(table))
         return stored
 
+    def rewrite(self, table: str, rows: DataFrame) -> None:
+        """Replace a table with rows that are computed from it, such that a stop at any point leaves it readable.
+
+        The rows first go to a standby copy, which ``read`` turns to for as long as the table is incomplete.
+        """
+        number = len(child_names(self.spark, f"{self.path(table)}.standby"))
+        standby = OwnedFolder(self.spark, f"{self.path(table)}.standby/{number:08d}")
+        write_parquet(rows, standby.path, "append")
+        self.write(table, self.spark.read.schema(rows.schema).parquet(standby.path))
+        standby.remove()
+
     def write_if_absent(self, table: str, rows: DataFrame) -> None:
         """Store a table unless an earlier run has."""
         if not self.holds(table):
             self.write(table, rows)
 
     def publish(self, report: Report, films: DataFrame) -> DataFrame:
-        """Replace a curated table and return its stored rows in the report's order."""
-        # The part files are sorted, but a scan visits them by size.
-        return kpis.in_report_order(self.write(report.table, report.build(films)), report.sorted_by)
+        """Replace a curated table, in the report's order, and return its stored rows."""
+        return self.write(report.table, report.build(films))
 
     def inventory(self, entries: Sequence[Source | Report] = (*SOURCES, *REPORTS)) -> DataFrame:
         """``(table_path, row_count, revenue_sum)`` for each of these tables that lies in storage."""
@@ -170,10 +193,21 @@ class Lake:
             raise FileNotFoundError(f"No table has been stored under {self.root}.")
         return reduce(DataFrame.union, summaries)
 
+    def _readable(self, table: str) -> str:
+        path = self.path(table)
+        return path if is_complete(self.spark, path) else max(self._standbys(table), default=path)
+
+    def _standbys(self, table: str) -> list[str]:
+        """The complete standby copies that no write of the table has outdated."""
+        parent = f"{self.path(table)}.standby"
+        copies = [f"{parent}/{name}" for name in child_names(self.spark, parent)]
+        complete = [copy for copy in copies if is_complete(self.spark, copy)]
+        return [copy for copy in complete if _OUTDATED not in child_names(self.spark, copy)]
+
     def _summary(self, entry: Source | Report) -> DataFrame:
         # Parquet reads a column that the table lacks as nulls, whose sum is null.
         revenue = entry.revenue_column or "no_revenue"
-        stored = self.spark.read.schema(f"{revenue} double").parquet(self.path(entry.table))
+        stored = self.spark.read.schema(f"{revenue} double").parquet(self._readable(entry.table))
         return stored.agg(
             F.lit(entry.table).alias("table_path"),
             F.count("*").alias("row_count"),

@@ -45,43 +45,47 @@ def store_raw_movies(spark: SparkSession, folder: str, root: str | None = None)
 def revenue_by_film(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Publish the revenue and return of every film with a budget."""
     films = read_films(spark, folder, *NAME_COLUMNS, *RETURN_COLUMNS, "us_box_office")
-    return Lake(spark, root).publish(lake.REVENUE_BY_FILM, films)
+    return _publish_in_order(Lake(spark, root), lake.REVENUE_BY_FILM, films)
 
 
 def roi_by_genre(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Publish the mean and median return of each genre."""
     films = materialize(read_films(spark, folder, "genre", *RETURN_COLUMNS))
-    return Lake(spark, root).publish(lake.ROI_BY_GENRE, films)
+    return _publish_in_order(Lake(spark, root), lake.ROI_BY_GENRE, films)
 
 
 def sales_by_season(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Publish the revenue of each release season."""
     films = read_films(spark, folder, "release_date", "global_box_office")
-    return Lake(spark, root).publish(lake.SALES_BY_SEASON, films)
+    return _publish_in_order(Lake(spark, root), lake.SALES_BY_SEASON, films)
 
 
 def top_films(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Publish the 100 highest-grossing films."""
     films = read_films(spark, folder, *NAME_COLUMNS, "global_box_office")
-    return Lake(spark, root).publish(lake.TOP_FILMS, films)
+    return _publish_in_order(Lake(spark, root), lake.TOP_FILMS, films)
 
 
 def director_ranking(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Publish all directors by weighted revenue score."""
     films = read_films(spark, folder, *CREDIT_COLUMNS, "imdb_rating")
-    return Lake(spark, root).publish(lake.DIRECTOR_RANKING, films)
+    return _publish_in_order(Lake(spark, root), lake.DIRECTOR_RANKING, films)
 
 
 def opening_by_film(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Publish how fast each film opened."""
     films = read_films(spark, folder, *NAME_COLUMNS, *OPENING_COLUMNS)
-    return Lake(spark, root).publish(lake.OPENING_BY_FILM, films)
+    return _publish_in_order(Lake(spark, root), lake.OPENING_BY_FILM, films)
 
 
 def opening_by_genre(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Publish the number of films per genre and opening class."""
     films = read_films(spark, folder, "genre", *OPENING_COLUMNS)
-    return Lake(spark, root).publish(lake.OPENING_BY_GENRE, films)
+    return _publish_in_order(Lake(spark, root), lake.OPENING_BY_GENRE, films)
+
+
+def _publish_in_order(target: Lake, report: lake.Report, films: DataFrame) -> DataFrame:
+    return target.read_in_order(report.table, target.publish(report, films).schema)
 
 
 def _scan_movies_files(spark: SparkSession, folder: str, dialect: str) -> DataFrame:

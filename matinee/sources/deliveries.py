@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from matinee.functions.csv_text import BACKSLASH, DIALECTS, DOUBLED, is_blank, normalized_name, split_fields
 from matinee.operators.lookup import Lookup
 from matinee.operators.records import LINE_COLUMNS, assemble_records, mark_spans, without_spans
+from matinee.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -81,10 +82,10 @@ class DeliveryReader:
 
     @cached_property
     def marked_lines(self) -> DataFrame:
-        """The lines of the files, with the columns of ``mark_spans``."""
+        """The lines of the files, with the columns of ``mark_spans``. Spans are found once, and stored."""
         marked = without_spans(self._lines_in(BACKSLASH))
         if DOUBLED in self.files.metrics["dialects"]:
-            marked = marked.union(mark_spans(self._lines_in(DOUBLED)))
+            marked = marked.union(materialize(mark_spans(self._lines_in(DOUBLED))))
         return marked
 
     def record_counts(self) -> DataFrame:

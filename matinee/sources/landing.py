@@ -1,72 +1,167 @@
 """Keep an unchanged copy of a CSV export, and read that copy back.
 
 A single file has a single writer, so a copy is kept in pieces: every input split is copied by its
-own task, without a shuffle, to ``landed_file=<name>/landed_offset=<byte offset>``. A file's pieces
-in order of offset are its lines, byte for byte; only a byte-order mark is dropped, and a last line
-without a line feed gets one.
+own task to ``landed_file=<name>/landed_offset=<about its byte offset>``. Each piece holds whole
+records, so Spark's own CSV reader parses a file of any size, piece by piece.
+
+A file's pieces in order of offset are its lines, byte for byte. Spark's text reader drops a
+byte-order mark, and its writer ends the last line too; the table ``_files`` beside the pieces
+records both, so that the original can be told exactly.
 """
 
-from collections.abc import Mapping
+import re
+from collections.abc import Callable, Mapping
+from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from matinee.functions.csv_text import is_blank
-from matinee.operators.records import assemble_records, mark_spans
-from matinee.sources.text_files import file_names, numbered_lines, url_decoded
-from matinee.storage.scratch import materialize
+from matinee.functions.parsing import named
+from matinee.sources.record_pieces import FILE, OFFSET, move_cuts_between_records
+from matinee.sources.text_files import delivery_tables, file_names, numbered_lines, url_decoded
+from matinee.storage.filesystem import first_bytes
+from matinee.storage.tables import partition_folder, write_table
+
+_FILES = "_files/table"
+_PLACE = f"{FILE} string, {OFFSET} bigint"
+_LINE_END = re.compile(rb"\r\n|\r(?=.)|\n", re.DOTALL)
+_LONGEST_HEADER = 1 << 16
 
-_FILE, _OFFSET = "landed_file", "landed_offset"
 
+def land_export(spark: SparkSession, path: str, folder: str, **options: Any) -> DataFrame:
+    """Replace the copy in ``folder`` with the files at ``path``, and return ``landed_files``.
 
-def land_export(spark: SparkSession, path: str, folder: str) -> int:
-    """Replace the copy in ``folder`` with the files at ``path``; return their lines less one header each."""
+    ``options`` are those of Spark's CSV reader.
+    """
+    settings = _lower_case(options)
+    if "\n".encode(_encoding(settings)) != b"\n":
+        raise ValueError(f"Text in {_encoding(settings)} cannot be split into lines; convert it to UTF-8 first.")
+    text, separator = spark.read.text(path, lineSep="\n"), "\n"
+    names = file_names(text)
     # Splitting at line feeds alone leaves carriage returns in the text.
-    lines = spark.read.text(path, lineSep="\n")
-    headers = len(file_names(lines))
-    copied = Observation()
+    if (line_end := settings.get("linesep") or _first_line_end(text)) not in ("\n", "\r\n"):
+        text, separator = spark.read.text(path, lineSep=line_end), line_end
+    lines = text.select(
+        "value",
+        url_decoded("_metadata.file_name").alias(FILE),
+        F.col("_metadata.file_block_start").alias(OFFSET),
+        F.col("_metadata.file_size").alias("size"),
+        F.monotonically_increasing_id().alias("arrival"),
+    )
+    pieces = move_cuts_between_records(lines, settings, _encoding(settings)) if _is_multi_line(settings) else lines
     (
-        lines.select(
-            "value",
-            url_decoded("_metadata.file_name").alias(_FILE),
-            F.col("_metadata.file_block_start").alias(_OFFSET),
-            F.monotonically_increasing_id().alias("arrival"),
-        )
-        .observe(copied, F.count("*").alias("lines"))
-        .sortWithinPartitions(_FILE, _OFFSET, "arrival")
-        .drop("arrival")
-        .write.partitionBy(_FILE, _OFFSET)
-        .save(folder, "text", mode="overwrite", partitionOverwriteMode="static")
+        pieces.sortWithinPartitions(FILE, OFFSET, "arrival")
+        .select("value", FILE, OFFSET)
+        .write.partitionBy(FILE, OFFSET)
+        .save(folder, "text", mode="overwrite", partitionOverwriteMode="static", lineSep=separator)
     )
-    return copied.get["lines"] - headers
+    return write_table(_describe_files(lines, names, folder, separator), f"{folder}/{_FILES}")
 
 
-def scan_landed_export(spark: SparkSession, folder: str, schema: StructType, **options: Any) -> DataFrame:
-    """The records of a landed export; ``options`` are those of Spark's CSV reader."""
-    place = f"{_FILE} string, {_OFFSET} bigint"
+def landed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """One row for each file of a landed export.
 
-    def records(**more_options: Any) -> DataFrame:
-        return spark.read.options(**options).csv(folder, f"{schema.toDDL()}, {place}", **more_options)
+    It has the file's name ``archivo``, its copy's ``hdfs_path``, its lines less one as ``filas_aprox``,
+    its ``line_end``, and whether the copy ``lost_byte_order_mark`` or ``gained_last_line_end``. The last
+    two follow from the sizes, and are null for a compressed file.
+    """
+    return spark.read.parquet(f"{folder}/{_FILES}")
 
-    pieces = spark.read.schema(f"value string, {place}").text(folder, lineSep="\n")
-    has_header = [f"/{_OFFSET}=0/" in piece for piece in pieces.inputFiles()]
+
+def scan_landed_export(spark: SparkSession, folder: str, schema: StructType, **options: Any) -> DataFrame:
+    """The records of a landed export; ``options`` are those that it was landed with."""
+    settings, pieces = _lower_case(options), _landed_lines(spark, folder).inputFiles()
     # Several files must share one header. Spark checks that, unless it had to make up a column's name.
-    check_headers = sum(has_header) > 1 and all(name != f"_c{index}" for index, name in enumerate(schema.names))
-    heads = records(header=True, enforceSchema=not check_headers).where(F.col(_OFFSET) == 0).drop(_FILE, _OFFSET)
-    if all(has_header):
-        return heads
-    settings = {name.lower(): str(value) for name, value in options.items()}
-    if settings.get("multiline", "false").lower() == "true":
-        return _parse_across_pieces(pieces, schema, settings)
-    return heads.union(records(header=False).where(F.col(_OFFSET) > 0).drop(_FILE, _OFFSET))
-
-
-def _parse_across_pieces(pieces: DataFrame, schema: StructType, settings: Mapping[str, str]) -> DataFrame:
-    """Parse files in which a record may begin in one piece and end in the next."""
-    numbered = numbered_lines(pieces, F.col(_FILE), F.col(_OFFSET) + F.col("_metadata.file_block_start"))
-    after_headers = materialize(numbered.where("line_id > 1"))
-    records = assemble_records(mark_spans(after_headers, settings.get("quote", '"'), settings.get("escape", "\\")))
-    text = F.regexp_replace("record", r"\r\z", "")
-    return records.where(~is_blank(text)).select(F.inline(F.array(F.from_csv(text, schema.toDDL(), settings))))
+    check_headers = sum(f"/{OFFSET}=0/" in piece for piece in pieces) > 1 and all(
+        name != f"_c{index}" for index, name in enumerate(schema.names)
+    )
+
+    def records(**more: str) -> DataFrame:
+        def read(**header: bool) -> DataFrame:
+            return spark.read.options(**settings, **more).csv(folder, f"{schema.toDDL()}, {_PLACE}", **header)
+
+        heads = read(header=True, enforceSchema=not check_headers).where(F.col(OFFSET) == 0)
+        return heads.union(read(header=False).where(F.col(OFFSET) > 0))
+
+    if not _is_multi_line(settings) or "linesep" in settings:
+        return records().drop(FILE, OFFSET)
+
+    # The reader would guess the line end from a piece's first line break, which may lie inside a cell.
+    def ending_in(line_end: str, names: list[str]) -> DataFrame:
+        rows = records(linesep=line_end).where(F.col(FILE).isin(names)).drop(FILE, OFFSET)
+        texts = [name for name, kind in rows.dtypes if kind == "string" and line_end != "\n"]
+        quote = settings.get("quote", '"')
+        return rows.withColumns({name: _with_line_feeds(named(name), line_end, quote) for name in texts})
+
+    kinds = landed_files(spark, folder).groupBy("line_end").agg(F.collect_list("archivo")).collect()
+    return reduce(DataFrame.union, [ending_in(*kind) for kind in kinds])
+
+
+def landed_deliveries(
+    spark: SparkSession, folder: str, source_name: str, dialect: str | Callable[[str], str]
+) -> tuple[DataFrame, DataFrame]:
+    """What ``as_deliveries`` gives for the files of a landed export."""
+    names = [file.archivo for file in landed_files(spark, folder).select("archivo").collect()]
+    start = F.col(OFFSET) + F.col("_metadata.file_block_start")
+    lines = numbered_lines(_landed_lines(spark, folder), F.xxhash64(FILE), start)
+    return delivery_tables(names, lines, source_name, dialect)
+
+
+def _with_line_feeds(cell: Column, line_end: str, quote: str) -> Column:
+    """The cell as the reader gives it when it has found the line end by itself.
+
+    Told the line end, it keeps it inside quotes, and keeps half of it after a last cell with stray quotes.
+    """
+    has_half = cell.startswith(quote) & cell.endswith("\r") & F.lit(line_end == "\r\n")
+    whole = F.when(has_half, F.left(cell, F.length(cell) - 1)).otherwise(cell)
+    return F.replace(whole, F.lit(line_end), F.lit("\n"))
+
+
+def _landed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(f"value string, {_PLACE}").text(folder)
+
+
+def _describe_files(lines: DataFrame, names: list[str], folder: str, separator: str) -> DataFrame:
+    line = F.col("value")
+    ends_in_return = line.endswith("\r")
+    other_ends = F.octet_length(line) - F.octet_length(F.replace(line, F.lit("\r" if separator == "\n" else "\n")))
+    measured = lines.groupBy(F.col(FILE).alias("archivo")).agg(
+        F.sum(1 + other_ends - ends_in_return.cast("int")).alias("lines"),
+        (F.max("size") - F.sum(F.octet_length(line) + len(separator.encode()))).alias("uncopied"),
+        F.min_by(ends_in_return, F.when(F.col(OFFSET) == 0, F.col("arrival"))).alias("has_return"),
+    )
+    places = {"archivo": names, "hdfs_path": [partition_folder(folder, FILE, name) for name in names]}
+    uncopied = F.zeroifnull("uncopied")
+    is_plain = uncopied.isin(-1, 0, 2, 3)
+    return (
+        lines.sparkSession.createDataFrame(pa.table(places))
+        .join(measured.hint("shuffle_hash"), "archivo", "left")
+        .select(
+            *places,
+            (F.zeroifnull("lines") - 1).alias("filas_aprox"),
+            F.when(F.col("has_return"), "\r" + separator).otherwise(separator).alias("line_end"),
+            F.when(is_plain, uncopied > 0).alias("lost_byte_order_mark"),
+            F.when(is_plain, uncopied.isin(-1, 2)).alias("gained_last_line_end"),
+        )
+    )
+
+
+def _first_line_end(text: DataFrame) -> str:
+    """How the first file that has a line end ends its first line."""
+    starts = (first_bytes(text.sparkSession, uri, _LONGEST_HEADER) for uri in sorted(text.inputFiles()))
+    return next((found[0].decode() for found in map(_LINE_END.search, starts) if found), "\n")
+
+
+def _lower_case(options: Mapping[str, Any]) -> dict[str, str]:
+    return {name.lower(): str(value) for name, value in options.items()}
+
+
+def _encoding(settings: Mapping[str, str]) -> str:
+    return settings.get("encoding", settings.get("charset", "UTF-8"))
+
+
+def _is_multi_line(settings: Mapping[str, str]) -> bool:
+    return settings.get("multiline", "false").lower() == "true"

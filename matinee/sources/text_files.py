@@ -1,5 +1,6 @@
 """Read text files as lines that remember their order, and CSV files as deliveries."""
 
+from collections.abc import Callable, Sequence
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -39,21 +40,27 @@ def numbered_lines(text: DataFrame, file_id: Column, split_start: Column) -> Dat
     return placed.withColumn("line_id", line_id).select(*LINE_COLUMNS)
 
 
-def as_deliveries(spark: SparkSession, path: str, source_name: str, dialect: str) -> tuple[DataFrame, DataFrame]:
+def as_deliveries(
+    spark: SparkSession, path: str, source_name: str, dialect: str | Callable[[str], str]
+) -> tuple[DataFrame, DataFrame]:
     """The ``files`` and ``lines`` tables for the CSV files at ``path``, whose headers may all differ.
 
-    A file's id is the hash of its name, so a file that is delivered again replaces its earlier rows.
+    ``dialect`` may be a function of a file's name. A file's id is the hash of its name, so a file
+    that is delivered again replaces its earlier rows.
     """
     text = spark.read.text(path)
-    listing = spark.createDataFrame(pa.table({"file_name": pa.array(file_names(text), pa.string())}))
-    file_id = F.xxhash64(url_decoded("_metadata.file_name"))
-    lines = materialize(numbered_lines(text, file_id, F.col("_metadata.file_block_start")))
-
-    described = listing.select(
-        F.xxhash64("file_name").alias("file_id"),
-        F.lit(source_name).alias("source_name"),
-        "file_name",
-        F.lit(dialect).alias("dialect"),
+    lines = numbered_lines(text, F.xxhash64(url_decoded("_metadata.file_name")), F.col("_metadata.file_block_start"))
+    return delivery_tables(file_names(text), lines, source_name, dialect)
+
+
+def delivery_tables(
+    names: Sequence[str], lines: DataFrame, source_name: str, dialect: str | Callable[[str], str]
+) -> tuple[DataFrame, DataFrame]:
+    """Part the numbered lines of the named files, whose ids are the hashes of the names, into headers and the rest."""
+    lines = materialize(lines)
+    listing = {"file_name": names, "dialect": [dialect(name) if callable(dialect) else dialect for name in names]}
+    described = lines.sparkSession.createDataFrame(pa.table(listing), "file_name string, dialect string").select(
+        F.xxhash64("file_name").alias("file_id"), F.lit(source_name).alias("source_name"), *listing
     )
     headers = lines.where("line_id = 1").selectExpr("file_id", "line_text AS header_line")
     return described.join(headers, "file_id", "left"), lines.where("line_id > 1")

@@ -1,6 +1,8 @@
 """The few folder operations that DataFrames do not offer, on any file system that Spark can reach."""
 
 import re
+from contextlib import closing
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -36,6 +38,21 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in filesystem.listStatus(location)]
 
 
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, unless it exists."""
+    filesystem, location = _locate(spark, path)
+    filesystem.createNewFile(location)
+
+
+def first_bytes(spark: SparkSession, uri: str, count: int) -> bytes:
+    """The start of a file that ``inputFiles`` names, decompressed if its name calls for that."""
+    filesystem, location = _locate(spark, unquote(uri))
+    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(spark._jsc.hadoopConfiguration())
+    stream, codec = filesystem.open(location), codecs.getCodec(location)
+    with closing(codec.createInputStream(stream) if codec else stream) as opened:
+        return bytes(opened.readNBytes(count))
+
+
 class OwnedFolder:
     """A folder that this process created. Only such a folder is ever removed by the library."""
 

@@ -11,14 +11,25 @@ from pyspark.errors import AnalysisException
 
 from matinee import cli
 from matinee.operators.cleaning import HeaderError, clean_movies
+from matinee.plans import queries as plans
 from matinee.plans.build import build_lake, load_source
-from matinee.plans.lake import MOVIES, RATINGS, REPORTS, REVENUE_BY_FILM, ROI_BY_GENRE, TOP_FILMS, Report
+from matinee.plans.lake import (
+    MOVIES,
+    RATINGS,
+    REPORTS,
+    REVENUE_BY_FILM,
+    ROI_BY_GENRE,
+    SALES_BY_SEASON,
+    TOP_FILMS,
+    Report,
+)
 from matinee.schema import FILM_COLUMNS
 from matinee.sources.feeds import read_feed
+from matinee.sources.landing import landed_files
 from matinee.sources.manifests import read_manifest
 from matinee.streaming.runner import session_settings
 from tests import odd_feed
-from tests.support import assert_rows, feed_frame, rows_of
+from tests.support import as_if_large, assert_rows, feed_frame, plan_of, rows_of
 
 MOVIES_CSV = (
     "Title,Genre,Director, Release Year ,Release Date,Production Budget,US Box Office,Global Box Office,"
@@ -170,7 +181,8 @@ def test_an_export_may_be_a_folder_of_files(lake, write_csv, tmp_path):
         write_csv(f"export/{name}.csv", "".join([header, *part]))
     load = load_source(lake, MOVIES, str(tmp_path / "export"))
     assert (load.rows_read, load.rows_clean) == (11, 7)
-    assert rows_of(read_manifest(lake.spark, lake.path(MOVIES.manifest)).select("filas_aprox")) == [(11,)]
+    records = read_manifest(lake.spark, lake.path(MOVIES.manifest)).select("archivo", "filas_aprox")
+    assert_rows(records, [("a.csv", 1), ("b.csv", 10), ("c.csv", 0)])
 
 
 def test_files_of_one_export_must_agree_in_their_header(lake, write_csv, tmp_path):
@@ -207,7 +219,9 @@ def test_records_with_line_breaks_survive_being_landed_in_pieces(spark, lake, tm
 
     load = load_source(lake, MOVIES, str(tmp_path / "movies.csv"), multiLine=True, escape='"')
     assert len(landed_pieces(lake, MOVIES)) > 3
-    assert_rows(load.rows, clean_movies(feed_frame(spark, "movies", movies)))
+    # Spark's reader turns the file's own line end into a line feed inside cells too.
+    as_read = [{**row, "synopsis": row["synopsis"].replace(line_end, "\n")} for row in movies]
+    assert_rows(load.rows, clean_movies(feed_frame(spark, "movies", as_read)))
 
 
 def test_the_command_line_builds_a_lake_and_runs_jobs(spark, lake, write_csv, small_folder, tmp_path, capsys):
@@ -223,3 +237,67 @@ def test_the_command_line_builds_a_lake_and_runs_jobs(spark, lake, write_csv, sm
     assert stored_rows(tmp_path / "audit")[0][0] == read_feed(spark, small_folder, "movies").count()
     cli.main(["jobs"])
     assert "holdover_candidates" in capsys.readouterr().out
+
+
+def awkward_csv(line_end, escape, stray_quotes):
+    """Made-up records with line breaks in cells, one of them longer than a split, and quotes in mid-field."""
+    lines = [f"Año {number},Drama,plain" for number in range(2500)]
+    for number in range(0, 2500, 3):
+        lines[number] = f'"Año, {number}",Drama,"a {escape}"b{escape}",\n\n{escape}"c{line_end}d"'
+    for number in stray_quotes:
+        lines[number] = f'The {number}" Single,Music,"closed" and "not opened'
+    lines[1200] = 'Long,Epic,"' + "on and on,\n" * 5000 + '"'
+    return line_end.join(["Title,Genre,Synopsis", *lines])
+
+
+@pytest.mark.parametrize(
+    "line_end, escape, stray_quotes, encoding, mark",
+    [
+        ("\n", "\\", [100], "UTF-8", "﻿"),
+        ("\r\n", '"', [100, 2000], "ISO-8859-1", ""),
+        ("\r", '"', [], "UTF-8", ""),
+    ],
+)
+def test_one_piece_and_many_give_the_rows_of_sparks_own_reader(
+    spark, lake, write_csv, line_end, escape, stray_quotes, encoding, mark
+):
+    text = awkward_csv(line_end, escape, stray_quotes)
+    path = write_csv("movies.csv", (mark + text).encode(encoding))
+    options = {"multiLine": True, "escape": escape, "encoding": encoding}
+    expected = rows_of(spark.read.csv(path, header=True, **options))
+    for split_bytes, is_cut in (("100m", False), ("20000", True)):
+        with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+            load = load_source(lake, MOVIES, path, **options)
+        assert_rows(load.rows, expected)
+        assert (load.rows_read, load.rows_clean) == (2500, 2500)
+
+        pieces, described = landed_pieces(lake, MOVIES), landed_files(spark, lake.path(MOVIES.landing)).first()
+        assert (len(pieces) > 5) == is_cut and b"".join(pieces) == (text + line_end[-1]).encode(encoding)
+        assert (described.lost_byte_order_mark, described.gained_last_line_end) == (bool(mark), True)
+        assert (described.line_end, described.filas_aprox) == (line_end, len(text.splitlines()) - 1)
+
+
+def test_a_published_table_is_read_in_order_without_a_shuffle(spark, lake, odd_folder):
+    with as_if_large(spark):
+        table = plans.revenue_by_film(spark, odd_folder, lake.root)
+    revenues = [row.global_box_office for row in table.collect()]
+    assert len(table.inputFiles()) > 3 and revenues == sorted(revenues, reverse=True)
+    assert "Exchange" not in plan_of(table)
+
+
+def test_the_command_line_loads_files_whose_headers_differ(spark, lake, write_csv, tmp_path, caplog):
+    write_csv("movies/full.csv", MOVIES_CSV)
+    write_csv("movies/short [2].csv", 'GLOBAL BOX OFFICE,Genre,Title\n5,War,"Say ""Hi""\nAgain"\n')
+    write_csv("movies/no genre.csv", "Title\nOmega\n")
+    write_csv("movies/empty.csv", "")
+    with pytest.raises(SystemExit, match="no movies file"):
+        cli.main(["load", "--movies", str(tmp_path / "absent"), "--root", lake.root])
+    cli.main(["load", "--movies", str(tmp_path / "movies"), "--root", lake.root, "--doubled", "short*"])
+
+    assert rows_of(lake.read(MOVIES.table).where("genre = 'War'").select("title")) == [('Say "Hi"\nAgain',)]
+    inventory = {row.table_path: row[1:] for row in lake.inventory().collect()}
+    assert inventory[SALES_BY_SEASON.table] == (5, 1605) and inventory[TOP_FILMS.table] == (7, 1600)
+    records = read_manifest(spark, lake.path(MOVIES.manifest)).select("archivo", "filas_aprox")
+    assert_rows(records, [("full.csv", 11), ("short [2].csv", 2), ("no genre.csv", 1), ("empty.csv", -1)])
+    assert "short [2].csv cannot feed top_peliculas: its header lacks release_year." in caplog.messages
+    assert "Skipping no genre.csv: its header lacks genre." in caplog.messages

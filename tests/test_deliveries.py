@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pytest
 
+from matinee.operators.records import RecordTooLarge
 from matinee.plans.deliveries import land_deliveries, load_delivered_movies
 from matinee.plans.lake import RATINGS
 from matinee.quality.files import infer_file_schemas, landing_line_audit
@@ -16,7 +17,7 @@ from matinee.sources.feeds import read_deliveries
 from matinee.sources.text_files import as_deliveries
 from matinee.streaming.runner import session_settings
 from tests import odd_feed
-from tests.support import as_if_large, assert_rows, feed_frame, rows_of
+from tests.support import as_if_large, assert_rows, feed_frame, plan_of, rows_of
 
 
 def deliver(spark, texts, dialect="backslash"):
@@ -139,3 +140,14 @@ def test_loading_again_replaces_only_that_files_rows(spark, lake, caplog):
     load = load_delivered_movies(lake, *deliver(spark, {1: header + "C,War\nC,War,surplus\n\nC,", 2: header + ",War"}))
     assert_rows(load.rows.select("file_id", "title", "production_budget"), [(1, "C", None), (3, "A", None)])
     assert_rows(load.counts, [(1, "1.csv", 3, 1), (2, "2.csv", 1, 0)])
+
+
+def test_spans_are_marked_once(spark):
+    plan = plan_of(scan_deliveries(*deliver(spark, {1: 'Title\n"a\nb"\nc'}, "doubled"), ["title"]))
+    assert "Window" not in plan and plan.count("Exchange hashpartitioning") == 1
+
+
+def test_a_record_too_large_for_a_task_is_refused_by_file_and_line(spark, monkeypatch):
+    monkeypatch.setattr("matinee.operators.records.MAX_RECORD_BYTES", 50)
+    with pytest.raises(RecordTooLarge, match="line 7 of file 1 has 107 bytes"):
+        scan_deliveries(*deliver(spark, {1: 'Title\nfine\n"stray' + "\nmore" * 20}, "doubled"), ["title"])
