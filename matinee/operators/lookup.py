@@ -9,7 +9,7 @@ from pyspark.sql.types import NumericType
 
 from matinee.functions.parsing import named
 from matinee.operators.skew import hot_keys, key_hash
-from matinee.storage.scratch import materialize, materialize_and_measure
+from matinee.storage.scratch import materialize, materialize_and_measure, scratch_folder
 
 _ROW_OVERHEAD_BYTES = 24
 _FIELD_BYTES = 8
@@ -30,9 +30,15 @@ class Lookup:
 
     def __init__(self, table: DataFrame, keys: Sequence[str], **metrics: Column):
         self.keys = list(keys)
-        self.table, self.metrics = materialize_and_measure(table, _bytes=F.sum(_row_bytes(table)), **metrics)
+        self._folder = scratch_folder(table.sparkSession)
+        metrics["_bytes"] = F.sum(_row_bytes(table))
+        self.table, self.metrics = materialize_and_measure(table, self._folder, **metrics)
         self.is_small = (self.metrics.pop("_bytes") or 0) <= _COMPRESSION_RATIO * _broadcast_threshold(table)
 
+    def release(self) -> None:
+        """Remove the stored table, once nothing will read it again."""
+        self._folder.remove()
+
     def join(self, rows: DataFrame, how: str = "left", *, store_rows: bool = False) -> DataFrame:
         """Join ``rows`` to the table; ``how`` is ``left``, ``inner``, ``semi`` or ``anti``.
 

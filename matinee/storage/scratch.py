@@ -53,10 +53,12 @@ def materialize(rows: DataFrame, folder: OwnedFolder | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_and_measure(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_and_measure(
+    rows: DataFrame, folder: OwnedFolder | None = None, /, **metrics: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize the rows and evaluate whole-table aggregates in the same pass."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in metrics.items())))
+    stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in metrics.items())), folder)
     return stored, observation.get
 
 

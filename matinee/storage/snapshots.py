@@ -1,53 +1,119 @@
-"""A table that stays readable while it is being replaced."""
+"""Tables that stay readable while they are being replaced, wholly or bucket by bucket."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
-from matinee.storage.filesystem import OwnedFolder, child_names, is_complete
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from matinee.storage.filesystem import child_names, create_marker
 from matinee.storage.tables import write_parquet
 
-_PREFIX = "version-"
-_KEPT_VERSIONS = 3
+_SLOTS = 3
+_MARKER = "_version_"
+_BUCKETS_PER_PARTITION = 4
+NO_BATCH = -1
+
+
+class _Version(NamedTuple):
+    number: int
+    batch: int
 
 
 class SnapshotTable:
-    """Numbered Parquet folders, of which the newest complete one is the table.
+    """A ring of Parquet folders, of which the one with the highest version marker is the table.
 
-    A replacement that stops halfway is never seen, and a new version may be computed from the
-    current one. There must be one writer at a time; it removes its own versions once a few newer
-    ones exist, and leaves those of earlier runs alone.
+    A replacement writes over the oldest folder and marks it last. One that stops halfway is never
+    seen, a new version may be computed from the current one, and storage stays the same however
+    often the writer restarts. There must be one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._written: list[OwnedFolder] = []
 
     def exists(self) -> bool:
         """Whether any version is complete."""
-        return self._current_folder() is not None
+        return self._current().number > 0
+
+    def has_batch(self, batch: int) -> bool:
+        """Whether the table was written for this stream batch or a later one."""
+        return self._current().batch >= batch
 
     def read(self) -> DataFrame:
         """The rows of the newest complete version."""
-        folder = self._current_folder()
-        if folder is None:
+        if not (number := self._current().number):
             raise FileNotFoundError(f"No complete version of {self.path} has been written yet.")
-        return self.spark.read.parquet(folder)
+        return self.spark.read.parquet(self._folder(number))
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, batch: int = NO_BATCH) -> None:
         """Write the rows as the next version."""
-        folder = OwnedFolder(self.spark, self._folder(max(self._versions(), default=0) + 1))
-        write_parquet(rows, folder.path, "append")
-        self._written.append(folder)
-        if len(self._written) > _KEPT_VERSIONS:
-            self._written.pop(0).remove()
-
-    def _folder(self, version: int) -> str:
-        return f"{self.path}/{_PREFIX}{version:08d}"
-
-    def _versions(self) -> list[int]:
-        names = child_names(self.spark, self.path)
-        return [int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX)]
-
-    def _current_folder(self) -> str | None:
-        newest_first = map(self._folder, sorted(self._versions(), reverse=True))
-        return next((folder for folder in newest_first if is_complete(self.spark, folder)), None)
+        number = self._current().number + 1
+        write_parquet(rows, self._folder(number), "overwrite")
+        create_marker(self.spark, f"{self._folder(number)}/{_MARKER}{number}_{batch}")
+
+    def _folder(self, number: int) -> str:
+        return f"{self.path}/slot-{number % _SLOTS}"
+
+    def _current(self) -> _Version:
+        names = [name for slot in range(_SLOTS) for name in child_names(self.spark, self._folder(slot))]
+        marked = [name.removeprefix(_MARKER).split("_") for name in names if name.startswith(_MARKER)]
+        return max((_Version(*map(int, parts)) for parts in marked), default=_Version(0, NO_BATCH))
+
+
+class KeyedTable:
+    """Rows in hash buckets of their keys, so that work on a few keys reads and writes only their buckets.
+
+    Each bucket has two folders that take turns. A small snapshot table lists the current ones, so all
+    buckets of a replacement take effect together. The number of buckets follows the session's
+    shuffle partitions when the table is first written.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: str):
+        self._spark, self._folder, self._keys, self._schema = spark, f"{path}/rows", keys, schema
+        self._listing = SnapshotTable(spark, f"{path}/listing")
+        # Bucket b has the folders 2b and 2b + 1; None stands for a bucket without rows.
+        self._parts: list[int | None]
+        if self._listing.exists():
+            self._parts = self._listing.read().first().parts
+        else:
+            self._parts = [None] * _BUCKETS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def exists(self) -> bool:
+        """Whether the table has been written."""
+        return self._listing.exists()
+
+    def has_batch(self, batch: int) -> bool:
+        """Whether the table was written for this stream batch or a later one."""
+        return self._listing.has_batch(batch)
+
+    def bucket(self) -> Column:
+        """The bucket of a row that has the key columns."""
+        return F.pmod(F.xxhash64(*self._keys), F.lit(len(self._parts))).cast("int")
+
+    def read(self, buckets: Iterable[int] | None = None) -> DataFrame:
+        """The rows of some buckets, by default of all."""
+        parts = self._parts if buckets is None else [self._parts[bucket] for bucket in buckets]
+        folders = [f"{self._folder}/part={part}" for part in parts if part is not None]
+        if not folders:
+            return self._spark.createDataFrame([], self._schema).limit(0)
+        return self._spark.read.schema(self._schema).parquet(*folders)
+
+    def replace(self, rows: DataFrame, buckets: Iterable[int] | None = None, batch: int = NO_BATCH) -> None:
+        """Replace some buckets, by default all, with ``rows``, which must belong to them."""
+        spare = [2 * bucket if part is None else part ^ 1 for bucket, part in enumerate(self._parts)]
+        written = Observation()
+        (
+            rows.withColumn("part", F.get(F.expr(f"array({', '.join(map(str, spare))})"), self.bucket()))
+            .hint("rebalance", "part")
+            .observe(written, F.collect_set("part").alias("parts"))
+            .write.partitionBy("part")
+            .save(self._folder, "parquet", mode="overwrite", partitionOverwriteMode="dynamic")
+        )
+        parts, filled = list(self._parts), set(written.get["parts"])
+        for bucket in range(len(parts)) if buckets is None else buckets:
+            parts[bucket] = spare[bucket] if spare[bucket] in filled else None
+        listing = pa.table({"parts": pa.array([parts], pa.list_(pa.int32()))})
+        self._listing.replace(self._spark.createDataFrame(listing), batch)
+        self._parts = parts

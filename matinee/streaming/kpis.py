@@ -10,17 +10,19 @@ from matinee.operators import kpis
 from matinee.operators.cleaning import DIGEST, convert_movies, rejection_reason, standard_cells, with_digest
 from matinee.operators.lookup import Lookup
 from matinee.plans.lake import Lake
-from matinee.schema import CREDIT_COLUMNS, FILM_KEY
-from matinee.storage.scratch import materialize
+from matinee.schema import FILM_KEY
+from matinee.storage.scratch import materialize_and_measure
 from matinee.streaming.repeats import first_arrivals
-from matinee.streaming.runner import live_table, start, start_batches, start_live_table
-from matinee.updates.catalogue import Catalogue, clean_updates, newest_updates
+from matinee.streaming.runner import live_table, start_batches, start_live_table, start_running_totals
+from matinee.updates.catalogue import clean_updates, newest_updates
 
 SEASON_SALES = "live/ventas_por_temporada"
 TOP_FILMS = "live/top_peliculas"
-DIRECTOR_RANKING = "live/ranking_directores"
 UPDATE_QUALITY = "live/daily_update_quality"
 
+_CONTENDERS = "state/top_peliculas/contenders"
+_CHANGED_FILMS = "state/top_peliculas/changes"
+_CONTENDERS_PER_PLACE = 10
 _LATE_AFTER_SECONDS = 24 * 60 * 60
 
 
@@ -28,49 +30,48 @@ def start_season_sales(lake: Lake, movies: DataFrame, every: str | None = None)
     """Keep the season table current from a stream of raw movie rows."""
     converted = convert_movies(with_digest(standard_cells(movies)))
     needed = [name for name in ("release_date", "global_box_office") if name in converted.columns]
-    films = first_arrivals(converted.select(*needed, *DIGEST))
-    return start_live_table(lake, SEASON_SALES, kpis.sales_by_season(films), every)
+
+    def by_season(parts: DataFrame) -> DataFrame:
+        total, films = F.sum("revenue_total"), F.sum("peliculas")
+        seasons = parts.groupBy("temporada").agg(
+            total.alias("revenue_total"), (total / films).alias("revenue_promedio"), films.alias("peliculas")
+        )
+        return kpis.in_report_order(seasons.coalesce(1), "revenue_total")
+
+    new_films = first_arrivals(converted.select(*needed, DIGEST))
+    return start_running_totals(lake, SEASON_SALES, new_films, kpis.sales_by_season, by_season, every)
 
 
 def start_top_films(lake: Lake, updates: DataFrame, n: int = 100, every: str | None = None) -> StreamingQuery:
     """Keep the ``n`` highest-grossing films by their newest update.
 
-    A correction can push a film out and let any other back in, so the state holds every film.
+    The state holds each film's newest record, and a batch sees only those that it touches. They are
+    weighed against a stored list of contenders: all films down to some floor, up to ten per place.
+    Only if corrections leave fewer than ``n`` of these is the list refilled from the log of all changes.
     """
     film = ["update_id", "title", "genre", "release_year", "global_box_office"]
-    best_first = [F.desc("global_box_office"), "title", "genre", "release_year"]
-    leaders = newest_updates(clean_updates(updates).select("exported_at", *film)).orderBy(*best_first).limit(n)
-    target = live_table(lake, TOP_FILMS)
-
-    def publish(top: DataFrame, _: int) -> None:
-        target.replace(top.select(F.row_number().over(Window.orderBy(*best_first)).alias("place"), *film))
-
-    return start(lake, TOP_FILMS, leaders.writeStream.outputMode("complete").foreachBatch(publish), every)
-
-
-def start_director_ranking(lake: Lake, updates: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Merge a stream of updates into the lake's catalogue and keep the director ranking current.
-
-    A batch rescores only the directors who were ever credited with one of its films, from their
-    current films. Nothing is subtracted, so no error builds up and a repeated batch is harmless.
-    The stream must be the only one that merges into this catalogue.
-    """
-    catalogue, ranking = Catalogue(lake), live_table(lake, DIRECTOR_RANKING)
-
-    def merge_and_rescore(batch: DataFrame, _: int) -> None:
-        changes = materialize(batch)
-        catalogue.merge(changes)
-        if not ranking.exists():
-            ranking.replace(kpis.director_ranking(catalogue.read(*CREDIT_COLUMNS)))
-            return
-        changed_films = Lookup(changes.select(*FILM_KEY).distinct(), FILM_KEY)
-        ever_credited = changed_films.join(catalogue.all_versions("director"), "semi").select("director")
-        affected = Lookup(ever_credited.distinct(), ["director"])
-        rescored = kpis.director_scores(catalogue.read_matching(affected, *CREDIT_COLUMNS))
-        untouched = affected.join(ranking.read(), "anti")
-        ranking.replace(kpis.in_report_order(rescored.unionByName(untouched), "score_ponderado"))
-
-    return start_batches(lake, DIRECTOR_RANKING, clean_updates(updates), merge_and_rescore, every)
+    standing = F.struct((0 - F.col("global_box_office")).alias("shortfall"), "title", "genre", "release_year")
+    target, contenders = live_table(lake, TOP_FILMS), live_table(lake, _CONTENDERS)
+
+    def best(films: DataFrame) -> DataFrame:
+        return films.select(film).orderBy(F.desc("global_box_office"), standing).limit(_CONTENDERS_PER_PLACE * n)
+
+    def above_floor(changed: DataFrame) -> DataFrame | None:
+        if not contenders.exists() or (floor := contenders.read().agg(F.max(standing)).first()[0]) is None:
+            return None
+        unchanged = Lookup(changed.select(*FILM_KEY), FILM_KEY).join(contenders.read(), "anti")
+        risen = changed.where(standing <= F.struct(*(F.lit(floor[name]).alias(name) for name in floor.asDict())))
+        listed, seen = materialize_and_measure(best(unchanged.union(risen.select(film))), films=F.count("*"))
+        return listed if seen["films"] >= n else None
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        listed = above_floor(lake.write(f"{_CHANGED_FILMS}/batch={batch_id}", batch))
+        contenders.replace(best(newest_updates(lake.read(_CHANGED_FILMS))) if listed is None else listed)
+        top = contenders.read().orderBy(standing).limit(n)
+        target.replace(top.select(F.row_number().over(Window.orderBy(standing)).alias("place"), *film))
+
+    current = newest_updates(clean_updates(updates).select("exported_at", *film))
+    return start_batches(lake, TOP_FILMS, current, publish, every)
 
 
 def start_update_quality(lake: Lake, updates: DataFrame, every: str | None = None) -> StreamingQuery:

@@ -8,7 +8,7 @@ from matinee.plans.deliveries import DELIVERED_RATINGS, load_delivered_ratings
 from matinee.plans.lake import Lake
 from matinee.sources.feeds import FEED_SCHEMAS
 from matinee.streaming.repeats import first_arrivals
-from matinee.streaming.runner import start, start_batches
+from matinee.streaming.runner import start_batches
 
 CLEANED_EXPORTS = "raw/movies/later_exports"
 
@@ -31,8 +31,11 @@ def start_ratings_load(lake: Lake, files: DataFrame, lines_path: str, every: str
 def start_export_cleaning(lake: Lake, updates: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append each record of the later exports once, cleaned. A resend has the same cells and export time.
 
-    The file sink's own log makes the appends exactly-once.
+    Each batch is one partition of the table, which it replaces if it comes again after a stop.
     """
     records = first_arrivals(convert_movies(with_digest(standard_cells(updates).drop("update_id", "arrived_at"))))
-    writer = records.writeStream.format("parquet").option("path", lake.path(CLEANED_EXPORTS))
-    return start(lake, CLEANED_EXPORTS, writer, every)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        lake.write(f"{CLEANED_EXPORTS}/batch={batch_id}", batch)
+
+    return start_batches(lake, CLEANED_EXPORTS, records, append, every)

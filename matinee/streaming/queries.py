@@ -9,7 +9,7 @@ from matinee.plans.deliveries import read_delivered_ratings
 from matinee.plans.lake import MOVIES, Lake
 from matinee.schema import NAME_COLUMNS
 from matinee.sources.feeds import feed_path, read_films, stream_feed
-from matinee.streaming import kpis, loads, ratings
+from matinee.streaming import directors, kpis, loads, ratings
 from matinee.streaming.runner import live_table
 
 
@@ -25,7 +25,7 @@ def stream_clean_updates(spark: SparkSession, folder: str, root: str | None = No
     """Clean the later exports into a stored table, dropping resent records."""
     lake = Lake(spark, root)
     loads.start_export_cleaning(lake, stream_feed(spark, folder, "movie_updates")).awaitTermination()
-    return lake.read(loads.CLEANED_EXPORTS)
+    return lake.read(loads.CLEANED_EXPORTS).drop("batch")
 
 
 def stream_sales_by_season(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -46,8 +46,8 @@ def stream_director_ranking(spark: SparkSession, folder: str, root: str | None =
     """Keep the director ranking current under a stream of corrections."""
     lake = Lake(spark, root)
     lake.write_if_absent(MOVIES.table, read_films(spark, folder))
-    kpis.start_director_ranking(lake, stream_feed(spark, folder, "movie_updates")).awaitTermination()
-    return live_table(lake, kpis.DIRECTOR_RANKING).read()
+    directors.start_director_ranking(lake, stream_feed(spark, folder, "movie_updates")).awaitTermination()
+    return directors.read_director_ranking(lake)
 
 
 def stream_daily_update_quality(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:

@@ -8,53 +8,43 @@ from matinee.matching.exact import MATCH_COLUMNS, keyed_films, usable_ratings
 from matinee.operators.cleaning import DIGEST, convert_ratings, standard_cells, with_digest
 from matinee.operators.lookup import Lookup
 from matinee.plans.lake import Lake
+from matinee.storage.snapshots import KeyedTable
 from matinee.streaming.repeats import first_arrivals
-from matinee.streaming.runner import live_table, start_batches
+from matinee.streaming.runner import start_running_totals
 
 GENRE_RATINGS = "live/ratings_by_genre"
 
 _TITLE_GENRES = "state/ratings_by_genre/title_genres"
-_LEDGER = "state/ratings_by_genre/ledger"
 
 
 def start_genre_ratings(lake: Lake, ratings: DataFrame, films: DataFrame, every: str | None = None) -> StreamingQuery:
     """Match a stream of raw ratings to a fixed catalogue of cleaned films and average them by genre.
 
-    Each batch is summed per title before it meets the catalogue, so a much-rated title is one row.
-    The matches go into a ledger with one partition per batch, which a repeated batch replaces, and
-    the genre table is the sum of the ledger.
+    Each batch is summed per title, so a much-rated title is one row. It then meets only the
+    catalogue's buckets that hold its titles, and its sums are added to the genre table.
     """
-    lake.write_if_absent(_TITLE_GENRES, keyed_films(films).select(*MATCH_COLUMNS, "genre").distinct())
-    title_genres, target = lake.read(_TITLE_GENRES), live_table(lake, GENRE_RATINGS)
-
-    def match_and_publish(batch: DataFrame, batch_id: int) -> None:
-        summed = batch.groupBy(*MATCH_COLUMNS).agg(F.count("*").alias("ratings"), F.sum("rating").alias("total"))
-        arrived = Lookup(summed, MATCH_COLUMNS)
-        matches = arrived.join(title_genres, "inner")
-        lake.write(f"{_LEDGER}/batch={batch_id}", _with_first_rated(lake, matches, arrived, batch_id))
-        target.replace(
-            lake.read(_LEDGER)
-            .groupBy("genre")
-            .agg(
-                F.sum("ratings").alias("matched_ratings"),
-                (F.sum("total") / F.sum("ratings")).alias("rating_promedio"),
-                F.count_if("first_rated").alias("rated_titles"),
-            )
+    title_genres = KeyedTable(lake.spark, lake.path(_TITLE_GENRES), MATCH_COLUMNS, "key string, year int, genre string")
+    if not title_genres.exists():
+        title_genres.replace(keyed_films(films).select(*MATCH_COLUMNS, "genre").distinct())
+
+    def matches(batch: DataFrame) -> DataFrame:
+        summed = batch.groupBy(*MATCH_COLUMNS).agg(
+            F.count("rating").alias("matched_ratings"),
+            F.avg("rating").alias("rating_promedio"),
+            F.count_if(F.isnull("rating")).alias("rated_titles"),
+        )
+        arrived = Lookup(summed, MATCH_COLUMNS, buckets=F.collect_set(title_genres.bucket()))
+        return arrived.join(title_genres.read(arrived.metrics["buckets"]), "inner").drop(*MATCH_COLUMNS)
+
+    def by_genre(parts: DataFrame) -> DataFrame:
+        return parts.groupBy("genre").agg(
+            F.sum("matched_ratings").alias("matched_ratings"),
+            F.expr("sum(rating_promedio * matched_ratings) / sum(matched_ratings)").alias("rating_promedio"),
+            F.sum("rated_titles").alias("rated_titles"),
         )
 
-    usable = usable_ratings(convert_ratings(with_digest(standard_cells(ratings))))
-    arriving = first_arrivals(usable.select(*MATCH_COLUMNS, "rating", *DIGEST))
-    return start_batches(lake, GENRE_RATINGS, arriving, match_and_publish, every)
-
-
-def _with_first_rated(lake: Lake, matches: DataFrame, arrived: Lookup, batch_id: int) -> DataFrame:
-    """Add ``first_rated``: no earlier batch had the title. It turns a distinct count into a plain sum."""
-    if batch_id == 0:
-        return matches.withColumn("first_rated", F.lit(True))
-    earlier = lake.read(_LEDGER).where((F.col("batch") < batch_id) & F.col("first_rated"))
-    rated_before = arrived.join(earlier, "semi").select(*MATCH_COLUMNS, "genre", "batch")
-    return (
-        matches.join(rated_before, [*MATCH_COLUMNS, "genre"], "left")
-        .withColumn("first_rated", F.isnull("batch"))
-        .drop("batch")
+    # Each rating also sends its bare title, which gets past the repeats only the first time that it is rated.
+    events = usable_ratings(convert_ratings(with_digest(standard_cells(ratings)))).select(
+        *MATCH_COLUMNS, F.inline(F.array(F.struct("rating", DIGEST), F.lit(None)))
     )
+    return start_running_totals(lake, GENRE_RATINGS, first_arrivals(events), matches, by_genre, every)

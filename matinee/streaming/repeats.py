@@ -1,24 +1,23 @@
 """Drop repeated rows from a stream, however far apart they arrive."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from matinee.functions.parsing import named
 from matinee.operators.cleaning import DIGEST
 
 
 def first_arrivals(digested: DataFrame) -> DataFrame:
-    """One row for each digest that ``with_digest`` gave the raw rows, without the digest.
+    """One row for each digest that ``with_digest`` gave the raw rows, without the digest. It runs in update mode.
 
-    The state holds a 16-byte digest per row instead of its cells. Streaming deduplication merges
-    nothing before its shuffle, so a row that is resent millions of times would flood one task;
-    each Arrow batch therefore passes on only one copy of a row.
+    Spark's streaming deduplication merges nothing before its shuffle, so a row that is resent
+    millions of times would flood one task. An aggregate does merge. It passes on each row that a
+    batch touches, and the row is new if all its copies bear the time of one batch.
     """
-    digest = list(DIGEST)
-
-    def one_copy_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(~batch.select(digest).to_pandas().duplicated().to_numpy())
-
-    return digested.mapInArrow(one_copy_per_batch, digested.schema).dropDuplicates(digest).drop(*digest)
+    return (
+        digested.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*map(named, digested.columns))
+        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+        .where("_is_new")
+        .drop("_is_new", DIGEST)
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from matinee.plans.lake import Lake
-from matinee.storage.scratch import scratch_scope
+from matinee.storage.scratch import materialize, scratch_scope
 from matinee.storage.snapshots import SnapshotTable
 
 # No record is ever too late to count, so state is never dropped and belongs on disk, not on the heap.
@@ -63,13 +63,36 @@ def start(
 def start_batches(
     lake: Lake, table: str, rows: DataFrame, handle: Callable[[DataFrame, int], object], every: str | None
 ) -> StreamingQuery:
-    """Hand each batch of new rows to ``handle``, which must tolerate getting the last batch again."""
+    """Hand each batch of new or changed rows to ``handle``, which may get the last batch again."""
 
     def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
             handle(batch, batch_id)
 
-    return start(lake, table, rows.writeStream.foreachBatch(handle_and_tidy), every)
+    return start(lake, table, rows.writeStream.outputMode("update").foreachBatch(handle_and_tidy), every)
+
+
+def start_running_totals(
+    lake: Lake,
+    table: str,
+    rows: DataFrame,
+    summarise: Callable[[DataFrame], DataFrame],
+    combine: Callable[[DataFrame], DataFrame],
+    every: str | None,
+) -> StreamingQuery:
+    """Keep a small table of sums: ``summarise`` turns a batch into rows like the table's, and ``combine`` adds rows up.
+
+    The table remembers its last batch, so one that comes again after a stop is not added twice.
+    """
+    target = live_table(lake, table)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        # The batch is stored even if it is skipped, since only reading all of it advances the stream's state.
+        news = materialize(summarise(batch))
+        if not target.has_batch(batch_id):
+            target.replace(combine(target.read().unionByName(news) if target.exists() else news), batch_id)
+
+    return start_batches(lake, table, rows, add, every)
 
 
 def start_live_table(

@@ -1,6 +1,6 @@
 """The stored film catalogue, into which later exports are merged by title and year."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,12 +9,10 @@ from matinee.operators.cleaning import convert_movies, standard_cells
 from matinee.operators.lookup import Lookup
 from matinee.plans.lake import MOVIES, Lake
 from matinee.schema import FILM_KEY
-from matinee.storage.tables import write_parquet
-
-MERGED_UPDATES = "raw/movies/kaggle_updates"
+from matinee.storage.filesystem import is_complete
 
 # What makes one update newer than another. A null export time sorts before all others.
-_RECENCY = ("exported_at", "update_id")
+RECENCY = ("exported_at", "update_id")
 
 
 def clean_updates(raw: DataFrame) -> DataFrame:
@@ -24,7 +22,7 @@ def clean_updates(raw: DataFrame) -> DataFrame:
 
 def newest_updates(updates: DataFrame, keys: Sequence[str] = FILM_KEY) -> DataFrame:
     """The newest update of each key. As an aggregate it merges before the shuffle, and runs on streams."""
-    record = [name for name in dict.fromkeys([*_RECENCY, *updates.columns]) if name not in keys]
+    record = [name for name in dict.fromkeys([*RECENCY, *updates.columns]) if name not in keys]
     newest = updates.groupBy(*keys).agg(F.max(F.struct(*record)).alias("newest"))
     return newest.select(*keys, "newest.*").select(updates.columns)
 
@@ -35,44 +33,45 @@ def apply_updates(films: DataFrame, updates: DataFrame) -> DataFrame:
     return winners.join(films, "anti").unionByName(winners.table, allowMissingColumns=True)
 
 
+def unmerged_updates(films: DataFrame, arrived: Lookup) -> Lookup:
+    """Of one update per key, those newer than what ``films`` hold for it. The metric ``films`` counts them."""
+    recency = F.struct(*RECENCY)
+    held = arrived.join(films.where(F.isnotnull("update_id")).select(*FILM_KEY, recency.alias("held")), "semi")
+    newer = arrived.table.join(held, list(FILM_KEY), "left").where(F.isnull("held") | (recency > F.col("held")))
+    return Lookup(newer.select(arrived.table.columns), FILM_KEY, films=F.count("*"))
+
+
 class Catalogue:
-    """The lake's raw movies table together with the updates that were merged into it.
+    """The lake's raw movies table, as the target of merges.
 
-    Updates are scattered over all files of the raw table, so rewriting it would cost the whole
-    table for every merge. A merge appends each key's newest update beside the table instead, and
-    ``read`` lets the newest one win. Which one wins depends neither on the order of merges nor on
-    repeats, so a merge can be stopped at any point and run again.
+    A merged film keeps its update's export time and id in the table, so an older export still loses
+    when it comes later. The outcome depends neither on the order of merges nor on repeats, and a
+    merge can be stopped at any point and run again. Building the lake anew forgets all merges.
     """
 
     def __init__(self, lake: Lake):
         self.lake = lake
 
-    def merge(self, updates: DataFrame) -> None:
-        """Merge cleaned updates. The cost depends only on their number."""
-        write_parquet(newest_updates(updates), self.lake.path(MERGED_UPDATES), "append")
+    def merge(self, updates: DataFrame, before_change: Callable[[], object] = lambda: None) -> None:
+        """Merge cleaned updates. If any of them wins, ``before_change`` is called and the table is rewritten."""
+        films = self.stored()
+        winners = unmerged_updates(films, Lookup(newest_updates(updates), FILM_KEY))
+        if winners.metrics["films"]:
+            before_change()
+            merged = winners.join(films, "anti").unionByName(winners.table, allowMissingColumns=True)
+            self.lake.rewrite(MOVIES.table, merged)
+        elif not is_complete(self.lake.spark, self.lake.path(MOVIES.table)):
+            # An earlier merge got as far as its standby copy, which is what was read.
+            self.lake.write(MOVIES.table, films)
 
     def read(self, *columns: str) -> DataFrame:
         """The current films with ``update_id``; given ``columns``, only those besides title and year."""
-        return apply_updates(*self._stored(columns))
-
-    def read_matching(self, wanted: Lookup, *columns: str) -> DataFrame:
-        """The rows of ``read`` whose key is in ``wanted``; the other stored films are never shuffled."""
-        films, updates = self._stored(columns)
-        return wanted.join(apply_updates(wanted.join(films, "semi"), updates), "semi", store_rows=True)
-
-    def all_versions(self, *columns: str) -> DataFrame:
-        """Like ``read``, but with the replaced rows too."""
-        films, updates = self._stored(columns)
-        return films.unionByName(updates.drop("exported_at"), allowMissingColumns=True)
+        films = self.stored().drop("exported_at")
+        return films.select(*FILM_KEY, *columns, "update_id") if columns else films
 
-    def _stored(self, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    def stored(self) -> DataFrame:
+        """The current films with ``exported_at`` and ``update_id``, which are null where no update was merged."""
         films = self.lake.read(MOVIES.table)
-        if self.lake.holds(MERGED_UPDATES):
-            updates = self.lake.read(MERGED_UPDATES)
-        else:
-            updates = films.limit(0).selectExpr(
-                "*", "CAST(NULL AS timestamp_ntz) AS exported_at", "CAST(NULL AS bigint) AS update_id"
-            )
-        if columns:
-            return films.select(*FILM_KEY, *columns), updates.select(*FILM_KEY, *columns, *_RECENCY)
-        return films, updates
+        if "update_id" in films.columns:
+            return films
+        return films.selectExpr("*", "CAST(NULL AS timestamp_ntz) AS exported_at", "CAST(NULL AS bigint) AS update_id")

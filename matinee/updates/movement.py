@@ -6,34 +6,38 @@ from pyspark.sql import functions as F
 from matinee.operators.kpis import director_scores
 from matinee.operators.ordering import with_ranks
 from matinee.plans.build import publish_reports
-from matinee.plans.lake import MOVIES, REPORTS, ROI_BY_GENRE
+from matinee.plans.lake import REPORTS, ROI_BY_GENRE
 from matinee.schema import FILM_KEY
 from matinee.storage.scratch import materialize
 from matinee.updates.catalogue import Catalogue, apply_updates
 
+PREVIOUS_ROI = "curated/kpi_roi/roi_por_genero_anterior"
+
 
 def republish_kpis(catalogue: Catalogue) -> DataFrame:
     """Replace all seven KPI tables from the merged catalogue and return their inventory."""
-    publish_reports(catalogue.lake, materialize(catalogue.read().drop("synopsis", "update_id")))
+    publish_reports(catalogue.lake, catalogue.read())
     return catalogue.lake.inventory(REPORTS)
 
 
-def refresh_roi_by_genre(catalogue: Catalogue) -> DataFrame:
-    """Bring the published ROI table up to date with the catalogue and return its new and old values.
+def refresh_roi_by_genre(catalogue: Catalogue, updates: DataFrame) -> DataFrame:
+    """Merge cleaned updates, bring the published ROI table up to date, and return its new and old values.
 
-    If the table is not published yet, it is first published from the raw table as it was loaded.
+    A table that is not published yet is first published from the catalogue as it stands. The old
+    values are stored before the catalogue changes, so a repeated call reports the same movement.
     All genres are recomputed: an exact median cannot be patched, and an export touches nearly all.
     """
     lake = catalogue.lake
     if not lake.holds(ROI_BY_GENRE.table):
-        lake.publish(ROI_BY_GENRE, lake.read(MOVIES.table))
-    before = materialize(
-        lake.read(ROI_BY_GENRE.table).selectExpr(
-            "genre", "peliculas AS peliculas_before", "roi_promedio AS roi_promedio_before"
-        )
+        lake.publish(ROI_BY_GENRE, catalogue.read())
+    published = lake.read(ROI_BY_GENRE.table)
+    catalogue.merge(updates, before_change=lambda: lake.write(PREVIOUS_ROI, published))
+    lake.write_if_absent(PREVIOUS_ROI, published)
+
+    after = lake.publish(ROI_BY_GENRE, catalogue.read())
+    before = lake.read(PREVIOUS_ROI).selectExpr(
+        "genre", "peliculas AS peliculas_before", "roi_promedio AS roi_promedio_before"
     )
-    columns = ["genre", *ROI_BY_GENRE.needs]
-    after = lake.publish(ROI_BY_GENRE, materialize(catalogue.read(*columns).select(columns)))
     return after.join(before, "genre", "full").na.fill(0, ["peliculas", "peliculas_before"])
 
 

@@ -7,8 +7,8 @@ from urllib.parse import urlparse
 import pytest
 
 from matinee.storage.filesystem import OwnedFolder
-from matinee.storage.scratch import materialize, scratch_scope, shared_folder
-from matinee.storage.snapshots import SnapshotTable
+from matinee.storage.scratch import iterate, materialize, scratch_scope, shared_folder
+from matinee.storage.snapshots import KeyedTable, SnapshotTable
 from tests.support import assert_rows
 
 
@@ -52,9 +52,42 @@ def test_a_failed_replacement_leaves_the_last_snapshot_in_force(spark, tmp_path)
     assert_rows(table.read(), [(10,), (11,)])
 
 
-def test_a_writer_prunes_its_own_snapshots_and_no_others(spark, tmp_path):
-    SnapshotTable(spark, str(tmp_path)).replace(spark.range(1))
+def test_snapshots_do_not_pile_up_across_restarts(spark, tmp_path):
+    for batch in range(5):
+        SnapshotTable(spark, str(tmp_path)).replace(spark.range(batch), batch)
     table = SnapshotTable(spark, str(tmp_path))
-    for _ in range(5):
-        table.replace(spark.range(1))
-    assert sorted(int(folder.name.split("-")[1]) for folder in tmp_path.iterdir()) == [1, 4, 5, 6]
+    assert len(list(tmp_path.iterdir())) == 3 and table.read().count() == 4
+    assert table.has_batch(4) and not table.has_batch(5)
+
+
+def test_a_keyed_table_replaces_only_the_named_buckets_and_all_or_none_of_them(spark, tmp_path):
+    def opened():
+        return KeyedTable(spark, str(tmp_path), ["id"], "id bigint, value bigint")
+
+    table = opened()
+    assert not table.exists() and table.read().count() == 0
+    table.replace(spark.range(200).selectExpr("id", "id AS value"))
+    (bucket,) = table.read().where("id = 7").select(table.bucket()).first()
+    before, neighbours = set(table.read().inputFiles()), table.read([bucket])
+    with pytest.raises(Exception, match="is not true"):
+        table.replace(neighbours.where("assert_true(id < 0) IS NULL"), [bucket], batch=0)
+    assert opened().read().count() == 200 and not opened().has_batch(0)
+
+    size = neighbours.count()
+    table.replace(neighbours.where("id = 7").selectExpr("id", "-1L AS value"), [bucket], batch=0)
+    assert opened().has_batch(0) and len(before - set(opened().read().inputFiles())) == 1
+    assert_rows(opened().read([bucket]), [(7, -1)])
+    table.replace(table.read([bucket]).where("value > 0"), [bucket], batch=1)
+    assert opened().read().count() == 200 - size
+
+
+def test_an_iteration_keeps_only_its_last_table(spark):
+    def stored_tables():
+        return set(Path(urlparse(shared_folder(spark)).path).glob("matinee-scratch-*"))
+
+    def halve(rows):
+        return materialize(rows.selectExpr("id div 2 AS id")) if rows.first().id > 1 else None
+
+    before = stored_tables()
+    assert_rows(iterate(spark.range(8, 9), halve), [(1,)])
+    assert len(stored_tables() - before) == 1

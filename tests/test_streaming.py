@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from matinee.cli import feed_jobs
 from matinee.definitions import definition
 from matinee.sources.feeds import stream_feed
 from matinee.streaming import kpis, queries
@@ -96,3 +97,50 @@ def test_a_running_stream_updates_its_table_as_rows_arrive(spark, lake, tmp_path
     finally:
         query.stop()
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_the_top_list_is_refilled_when_corrections_use_up_its_contenders(spark, lake, tmp_path):
+    rounds = [{number: 100 - number for number in range(30)}, {0: 1, 29: 99}, dict.fromkeys([*range(12), 29], 2)]
+    leaders = []
+    for turn, revenues in enumerate(rounds):
+        rows = [movie(update_id=100 * turn + n, title=n, global_box_office=value) for n, value in revenues.items()]
+        folder = write_feed(tmp_path / "feed", movie_updates=rows)
+        kpis.start_top_films(lake, stream_feed(spark, folder, "movie_updates"), n=1).awaitTermination()
+        leaders.append(live_table(lake, kpis.TOP_FILMS).read().first().title)
+    assert leaders == ["0", "1", "12"]
+
+
+def bytes_read(spark):
+    """All that this process has read from files so far."""
+    return sum(each.getBytesRead() for each in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+
+@pytest.mark.parametrize(
+    "stream", [queries.stream_top_films, queries.stream_director_ranking, queries.stream_ratings_by_genre]
+)
+def test_a_small_batch_does_not_read_the_history(spark, lake, tmp_path, stream):
+    chance = random.Random(1)
+    names = [chance.randbytes(100).hex() for _ in range(30_000)]
+    films = [movie(title=name, director=name[::-1], global_box_office=n, update_id=n) for n, name in enumerate(names)]
+    rated = [{"title": name, "year": 2000, "rating": 5} for name in names]
+    folder = write_feed(tmp_path / "feed", movies=films, movie_updates=films[1:], ratings=rated[1:])
+    stream(spark, folder, lake.root)
+    history = sum(file.stat().st_size for file in Path(lake.path("state")).rglob("*.parquet"))
+    state = sum(file.stat().st_size for file in Path(lake.path("checkpoints")).rglob("*"))
+
+    write_feed(folder, movie_updates=films[:1], ratings=rated[:1])
+    before = bytes_read(spark)
+    stream(spark, folder, lake.root)
+    assert bytes_read(spark) - before < state + 0.7 * history
+
+
+def test_rows_that_differ_stay_apart_even_if_a_fast_hash_confuses_them(spark, tmp_path):
+    # These made-up titles have the same XXH64 hash under every seed.
+    titles = ["?#\\##8##" + "x" * 24 + "####A#c#" + "y" * 24, "#V#>K#[S" + "x" * 24 + "#####D#g" + "y" * 24]
+    rows = [movie(update_id=number, title=title) for number, title in enumerate(titles)]
+    folder = write_feed(tmp_path / "feed", movies=rows, movie_updates=rows)
+    jobs = feed_jobs()
+    assert jobs["cleaning_audit"](spark, folder).first().rows_clean == 2
+    assert jobs["sales_by_season"](spark, folder).first().peliculas == 2
+    assert queries.stream_sales_by_season(spark, folder).first().peliculas == 2
+    assert queries.stream_clean_updates(spark, folder).count() == 2
