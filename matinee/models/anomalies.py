@@ -1,33 +1,29 @@
 """Score how oddly a film's figures go together.
 
-The logarithms of the money columns and the review scores are modelled as one multivariate normal,
-refitted without its outliers so that they cannot hide each other. A film's oddness comes from its
-Mahalanobis distance over the figures that it has; unknown figures neither help nor harm.
+The logarithms of the money columns and the review scores are modelled as one multivariate normal.
+It is learned from every known figure of every film, and refitted without its outliers so that they
+cannot hide each other. A film's oddness comes from its Mahalanobis distance over the figures that
+it has; unknown figures neither help nor harm.
 """
 
-from collections.abc import Sequence
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.models.moments import Moments, moments
+from matinee.models.moments import Moments, moments_with_gaps, padded_inverses
 from matinee.schema import MONEY_COLUMNS, NAME_COLUMNS, SCORE_SCALES
-from matinee.storage.scratch import materialize_and_measure
+from matinee.storage.scratch import materialize
 
 # Each figure as the model sees it, in SQL; null if it is unknown.
 _COORDINATES = {
     **{name: f"ln({name})" for name in MONEY_COLUMNS},
     **{name: f"nanvl({name}, NULL)" for name in SCORE_SCALES},
 }
-# The model is learned from films that have all its figures, so rarer figures than this are left out.
-_MIN_KNOWN_SHARE = 0.25
-_REFITS = 2
 # Films with a higher score are left out of the next fit.
 _OUTLIER_SCORE = 3.5
-# Added to every variance, so that constant or proportional columns can still be inverted.
-_VARIANCE_FLOOR = 1e-4
+# Refitting ends once it leaves out no more than this share of further films.
+_SETTLED_SHARE = 0.005
 
 
 def unusual_film_scores(films: DataFrame) -> DataFrame:
@@ -36,36 +32,18 @@ def unusual_film_scores(films: DataFrame) -> DataFrame:
     Oddness reads like a standard score whatever the number of known figures: ordinary films stay
     under 3. A film without any figures scores 0.
     """
-    rows, known_shares = materialize_and_measure(
-        films.select(*NAME_COLUMNS, *_COORDINATES),
-        **{name: F.expr(f"count({value}) / greatest(count(*), 1)") for name, value in _COORDINATES.items()},
-    )
-    figures = [name for name in _COORDINATES if known_shares[name] >= _MIN_KNOWN_SHARE]
-    if not figures:
-        return rows.withColumns({"oddness": F.lit(0.0), "suspect_column": F.lit(None).cast("string")})
-
-    coordinates = [_COORDINATES[name] for name in figures]
-    complete = rows.where(" AND ".join(f"{value} IS NOT NULL" for value in coordinates))
-    model = moments(complete, coordinates)
-    for _ in range(_REFITS):
-        model = moments(complete.where(_verdict(model, figures)["oddness"] <= _OUTLIER_SCORE), coordinates)
-    return rows.withColumn("verdict", _verdict(model, figures)).select(*rows.columns, "verdict.*")
-
-
-def _precisions(covariance: np.ndarray) -> np.ndarray:
-    """For each pattern of known figures, numbered by its bits, their inverse covariance padded with zeros."""
-    size = len(covariance)
-    matrices = np.zeros((2**size, size, size))
-    for pattern, matrix in enumerate(matrices):
-        axes = [axis for axis in range(size) if pattern >> axis & 1]
-        known = np.ix_(axes, axes)
-        matrix[known] = np.linalg.pinv(covariance[known] + _VARIANCE_FLOOR * np.eye(len(axes)))
-    return matrices
+    rows, coordinates = materialize(films.select(*NAME_COLUMNS, *_COORDINATES)), list(_COORDINATES.values())
+    model, fitted = moments_with_gaps(rows, coordinates)
+    while True:
+        model, kept = moments_with_gaps(rows.where(_verdict(model)["oddness"] <= _OUTLIER_SCORE), coordinates)
+        if kept >= (1 - _SETTLED_SHARE) * fitted:
+            return rows.withColumn("verdict", _verdict(model)).select(*rows.columns, "verdict.*")
+        fitted = kept
 
 
-def _verdict(model: Moments, figures: Sequence[str]) -> Column:
+def _verdict(model: Moments) -> Column:
     """A struct of ``oddness`` and ``suspect_column``. It takes a matrix product per film, hence numpy."""
-    mean, precisions, names = model.mean, _precisions(model.covariance), np.array(figures)
+    mean, precisions, names = model.mean, padded_inverses(model.covariance), np.array(list(_COORDINATES))
 
     @F.pandas_udf("oddness double, suspect_column string")
     def assess(points: pd.DataFrame) -> pd.DataFrame:
@@ -87,4 +65,4 @@ def _verdict(model: Moments, figures: Sequence[str]) -> Column:
             {"oddness": np.where(has_figures, oddness, 0.0), "suspect_column": np.where(has_figures, suspect, None)}
         )
 
-    return assess(F.struct(*(F.expr(_COORDINATES[name]).alias(name) for name in figures)))
+    return assess(F.struct(*(F.expr(value).alias(name) for name, value in _COORDINATES.items())))

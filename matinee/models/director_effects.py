@@ -76,6 +76,7 @@ def _market_levels(credits: DataFrame, penalty: float, tolerance: float) -> Look
             .withColumn("direction", F.col("residual") / F.col("diagonal") + turn * F.col("direction"))
             .withColumn("response", _left_by_directors("direction"))
         )
+        previous = markets
         # These sums give the length of the next step and the turn after it without another pass.
         markets = Lookup(
             advanced.groupBy(*_MARKET).agg(*carried, F.sum("response").alias("response")),
@@ -85,6 +86,7 @@ def _market_levels(credits: DataFrame, penalty: float, tolerance: float) -> Look
             curvature=F.expr("sum(direction * response)"),
             response=F.expr("sum(response * response / diagonal)"),
         )
+        previous.release()
         sums = markets.metrics
         if sums["error"] <= tolerance:
             return markets

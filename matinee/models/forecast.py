@@ -14,13 +14,15 @@ from matinee.analytics.seasons import dated_earners
 from matinee.storage.scratch import materialize
 
 _SERIES = ["genre", "temporada"]
-_HISTORY_YEARS = 30
-# In the market trend, a year weighs this much of the year after it.
-_YEARLY_DECAY = 0.85
+# A year weighs this much of the year after it: in a series' share of the market, and in the market's trend.
+_SHARE_DECAY = 0.97
+_TREND_DECAY = 0.85
 # Growth fades by this factor for each year ahead.
 _DAMPING = 0.95
 # How large a lasting yearly growth rate usually is; a slope measured less precisely is shrunk toward 0.
 _TYPICAL_GROWTH = 0.05
+# How far the market usually strays from its trend, which counts for most while there are few years to tell.
+_TYPICAL_SCATTER = 0.2
 
 
 def forecast_season_revenue(films: DataFrame, first_year: int = 2020, years: int = 5) -> DataFrame:
@@ -31,20 +33,20 @@ def forecast_season_revenue(films: DataFrame, first_year: int = 2020, years: int
         .groupBy(*_SERIES, "release_year")
         .agg(F.sum(revenue).alias("revenue_total"), F.sum(revenue * revenue).alias("squares"))
     )
-    in_history = year.between(first_year - _HISTORY_YEARS, first_year - 1)
-    market = dict(yearly.where(in_history).groupBy(year).sum("revenue_total").collect())
+    past = yearly.where(year < first_year)
+    market = dict(past.groupBy(year).sum("revenue_total").collect())
     outlook = F.map_from_arrays(
-        F.lit(list(range(first_year, first_year + years))), F.lit(_market_outlook(market, first_year, years))
+        F.lit(list(range(first_year, first_year + years))), F.lit(_market_outlook(market or {0: 1}, first_year, years))
     )
 
-    history = yearly.where(year < first_year).groupBy(*_SERIES).agg(
-        F.sum(F.when(in_history, F.col("revenue_total"))).alias("past"),
-        F.sum(F.when(in_history, F.col("squares"))).alias("past_squares"),
+    weight = F.pow(_SHARE_DECAY, max(market, default=0) - year.cast("long"))
+    history = past.groupBy(*_SERIES).agg(
+        F.sum(weight * F.col("revenue_total")).alias("past"), F.sum(weight * F.col("squares")).alias("past_squares")
     )
     # A series of few films earns less than its mean in most years, and the median is the better guess.
     # For a log-normal total, it is the mean divided by sqrt(1 + relative variance).
     mean = F.col("past") * F.col("outlook")
-    relative_variance = F.col("past_squares") / (F.col("past") * mean)
+    relative_variance = F.try_divide("past_squares", F.col("past") * mean)
     return (
         history.select("*", F.explode(outlook).alias("release_year", "outlook"))
         .join(yearly, [*_SERIES, "release_year"], "left")
@@ -58,14 +60,14 @@ def forecast_season_revenue(films: DataFrame, first_year: int = 2020, years: int
 
 
 def _market_outlook(market: Mapping[int, float], first_year: int, years: int) -> list[float]:
-    """Each coming year's market as a fraction of the whole history's, by a damped exponential trend."""
-    if len(market) < 3:
-        return [1 / (first_year - min(market, default=first_year - 1))] * years
-    ages = np.array(sorted(market)) - (first_year - 1)
-    totals = np.array([market[year] for year in sorted(market)])
-    logs, weights = np.log(totals / totals.sum()), _YEARLY_DECAY**-ages
+    """Each coming year's market as a fraction of the weighted history's, by a damped exponential trend."""
+    ages, totals = np.array(list(market)) - max(market), np.array(list(market.values()))
+    logs, weights = np.log(totals / (totals @ _SHARE_DECAY**-ages)), _TREND_DECAY**-ages
 
-    (slope, _), covariance = np.polyfit(ages, logs, 1, w=np.sqrt(weights), cov=True)
-    slope *= _TYPICAL_GROWTH**2 / (_TYPICAL_GROWTH**2 + covariance[0, 0])
-    level = np.average(np.exp(logs - slope * ages), weights=weights)
-    return (level * np.exp(slope * np.cumsum(_DAMPING ** np.arange(1, years + 1)))).tolist()
+    (spread, shared), (_, varied) = weights.sum() * np.cov(ages, logs, aweights=weights, ddof=0)
+    scatter = _TYPICAL_SCATTER**2
+    unexplained = varied - shared**2 / (spread + scatter)
+    slope = shared / (spread + (unexplained + scatter) / weights.sum() / _TYPICAL_GROWTH**2)
+    level = np.exp(np.average(logs - slope * ages, weights=weights) + unexplained / weights.sum() / 2)
+    ahead = np.arange(years) + first_year - max(market)
+    return (level * np.exp(slope * _DAMPING * (1 - _DAMPING**ahead) / (1 - _DAMPING))).tolist()

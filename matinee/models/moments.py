@@ -1,12 +1,17 @@
 """Means and covariances of many columns from one pass, which is all that a linear model needs."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+# Added to every variance, so that constant or proportional columns can still be inverted.
+_VARIANCE_FLOOR = 1e-4
+_TOLERANCE = 1e-3
+_AMPLE_ROWS = 5_000
+
 
 @dataclass(frozen=True)
 class Moments:
@@ -27,11 +32,72 @@ def moments(rows: DataFrame, columns: Sequence[str]) -> Moments:
             total += values @ values.T
         yield pa.record_batch({"cell": np.arange(total.size), "total": total.ravel()})
 
-    numbers = rows.selectExpr(*(f"CAST({name} AS double)" for name in columns))
-    summed = numbers.mapInArrow(cross_products, "cell bigint, total double").groupBy("cell").sum("total")
-    products = np.zeros((size, size))
-    for cell, total in summed.collect():
-        products.flat[cell] = total
+    products = _summed(rows, columns, cross_products, (size, size))
     products /= max(products[0, 0], 1)
     mean = products[0, 1:]
     return Moments(mean, products[1:, 1:] - np.outer(mean, mean))
+
+
+def moments_with_gaps(rows: DataFrame, columns: Sequence[str]) -> tuple[Moments, int]:
+    """The most likely moments of a few columns that may each be null, and the number of rows.
+
+    One pass sums the cross products for each pattern of known columns. These sums are all that
+    expectation maximisation needs to fill the gaps, so its steps take no further pass.
+    """
+    size = len(columns) + 1
+
+    def cross_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((2 ** (size - 1), size, size))
+        for batch in batches:
+            values = np.column_stack([np.ones(len(batch)), *(np.asarray(column) for column in batch.columns)])
+            patterns = ~np.isnan(values[:, 1:]) @ 2 ** np.arange(size - 1)
+            for pattern in np.unique(patterns):
+                alike = np.nan_to_num(values[patterns == pattern])
+                total[pattern] += alike.T @ alike
+        yield pa.record_batch({"cell": np.flatnonzero(total), "total": total[total != 0]})
+
+    products = _summed(rows, columns, cross_products, (2 ** (size - 1), size, size))
+    return _most_likely(products), round(products[:, 0, 0].sum())
+
+
+def padded_inverses(covariance: np.ndarray) -> np.ndarray:
+    """For each pattern of known columns, numbered by its bits, their inverse covariance padded with zeros."""
+    identity = np.eye(len(covariance))
+    is_known = np.arange(2 ** len(covariance))[:, None] >> np.arange(len(covariance)) & 1
+    both = is_known[:, :, None] * is_known[:, None, :]
+    return both * np.linalg.inv(np.where(both, covariance + _VARIANCE_FLOOR * identity, identity))
+
+
+def _summed(rows: DataFrame, columns: Sequence[str], task_sums: Callable, shape: tuple[int, ...]) -> np.ndarray:
+    """Add up the cells of an array, as each task reports them."""
+    numbers = rows.selectExpr(*(f"CAST({name} AS double)" for name in columns))
+    cells, sums = numbers.mapInArrow(task_sums, "cell bigint, total double"), np.zeros(shape)
+    for cell, total in cells.groupBy("cell").sum("total").collect():
+        sums.flat[cell] = total
+    return sums
+
+
+def _most_likely(products: np.ndarray) -> Moments:
+    """Regress each pattern's unknown columns on its known ones, and take the moments of the result, until they rest."""
+    # The steps shrink with the share of rows that know a column, so the commonest patterns are weighed down.
+    products = products / np.maximum(products[:, :1, :1] / _AMPLE_ROWS, 1)
+    size, counts = products.shape[1] - 1, products[:, 0, 0]
+    is_known = np.arange(len(products))[:, None] >> np.arange(size) & 1
+    seen, everything = np.maximum(counts @ is_known, 1), products.sum(axis=0)
+    mean = everything[0, 1:] / seen
+    variance = np.maximum(np.diag(everything)[1:] / seen - mean**2, _VARIANCE_FLOOR)
+    covariance, scale = np.diag(variance), np.sqrt(variance)
+    while counts.any():
+        slopes = np.where(is_known[:, :, None], np.eye(size), covariance @ padded_inverses(covariance))
+        filling = np.concatenate([-(slopes @ mean)[:, :, None], slopes], axis=2)
+        unexplained = (np.eye(size) - slopes) @ covariance @ (np.eye(size) - slopes).transpose(0, 2, 1)
+        shift = (filling @ products)[:, :, 0].sum(axis=0) / counts.sum()
+        spread = (filling @ products @ filling.transpose(0, 2, 1) + counts[:, None, None] * unexplained).sum(axis=0)
+        # One imagined row of unrelated columns settles the pairs that are never known together.
+        refitted = (spread - counts.sum() * np.outer(shift, shift) + np.diag(variance)) / (counts.sum() + 1)
+        # A column that is seldom known moves in small steps, so its change is scaled up by its rarity.
+        change = np.abs(np.vstack([shift, (refitted - covariance) / scale[:, None]])) / scale * counts.sum() / seen
+        mean, covariance = mean + shift, refitted
+        if not change.max() > _TOLERANCE:
+            break
+    return Moments(mean, covariance)

@@ -15,7 +15,7 @@ Point = Sequence[float]
 _AXES = ("budget_z", "return_z", "opening_z")
 # Training ends once no centre moves by more than this many standard deviations.
 _TOLERANCE = 0.02
-_MAX_ITERATIONS = 20
+_MAX_ITERATIONS = 1000
 
 
 def film_segments(films: DataFrame, k: int = 6, seed: int = 0) -> DataFrame:
@@ -40,6 +40,8 @@ def film_segments(films: DataFrame, k: int = 6, seed: int = 0) -> DataFrame:
     )
     vectors = VectorAssembler(inputCols=list(_AXES), outputCol="features").transform(points)
     model = KMeans(k=k, seed=seed, tol=_TOLERANCE, maxIter=_MAX_ITERATIONS).fit(vectors)
+    if model.summary.numIter >= _MAX_ITERATIONS:
+        raise RuntimeError(f"The segments' centres were still moving after {_MAX_ITERATIONS} passes.")
     centres = _complete_and_order(points, [centre.tolist() for centre in model.clusterCenters()], k)
     return points.withColumn("segment", _nearest(centres)["number"] + 1)
 

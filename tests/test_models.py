@@ -168,3 +168,45 @@ def test_every_odd_row_gets_a_finite_score(spark, odd_folder):
     assert np.isfinite(table(queries.unusual_film_scores(spark, odd_folder)).oddness).all()
     sparse = unusual_film_scores(films_of(spark, [movie(), movie(title="Priced", production_budget=5)]))
     assert_rows(sparse.where("title != 'Priced'").select("oddness", "suspect_column"), [(0.0, None)])
+
+
+@pytest.mark.parametrize("one_in", [2, 5, 50])
+def test_an_absurd_budget_is_flagged_however_few_budgets_are_known(spark, one_in):
+    budgets, returns = np.exp(np.random.default_rng(0).normal([[16], [1]], [[1], [0.5]], (2, 4000)))
+    rows = [
+        movie(production_budget=budget if number % one_in == 0 else None, global_box_office=budget * factor)
+        for number, (budget, factor) in enumerate(zip(budgets, returns))
+    ]
+    rows.append(movie(title="Planted", production_budget=3, global_box_office=15e6))
+    scores = table(unusual_film_scores(films_of(spark, rows)))
+    assert scores.query("title == 'Planted'").oddness.item() > 10 and (scores.oddness > 3).mean() < 0.01
+
+
+def test_ordinary_films_score_low_when_none_has_all_figures(spark):
+    noise = np.random.default_rng(1).standard_normal(1000)
+    rows = [movie(imdb_rating=6 + each) for each in noise]
+    rows += [movie(rotten_tomatoes_score=60 + 9 * each) for each in noise]
+    assert (table(unusual_film_scores(films_of(spark, rows))).oddness > 3).mean() < 0.01
+
+
+def test_every_year_of_history_affects_the_forecast(spark):
+    def forecast(*periods):
+        rows = [
+            movie(genre=genre, release_year=year, release_date="2000-01", global_box_office=revenue / 50)
+            for genre, years, revenue in periods
+            for year in [*years] * 50
+        ]
+        result = forecast_season_revenue(films_of(spark, rows)).where("release_year = 2020")
+        return dict(result.select("genre", "revenue_forecast").collect())
+
+    recent = [("Drama", range(1990, 2020), 100), ("War", range(1990, 2020), 100)]
+    assert forecast(("Drama", [2019], 100)) == pytest.approx({"Drama": 100}, rel=0.02)
+    assert forecast(*recent) == pytest.approx({"Drama": 100, "War": 100}, rel=0.02)
+    longer = forecast(*recent, ("Drama", range(1950, 1990), 100), ("Western", range(1950, 1990), 100))
+    assert longer["Drama"] > 1.2 * longer["War"] > longer["Western"] > 0
+
+
+def test_segments_that_do_not_settle_are_refused(spark, small_folder, monkeypatch):
+    monkeypatch.setattr("matinee.models.segments._MAX_ITERATIONS", 2)
+    with pytest.raises(RuntimeError, match="still moving"):
+        queries.film_segments(spark, small_folder)
