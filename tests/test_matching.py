@@ -3,6 +3,7 @@
 import random
 import string
 
+from matinee.matching import linkage
 from matinee.matching.fuzzy import fuzzy_title_match
 from matinee.matching.identity import film_identity_clusters
 from matinee.matching.linkage import link_ratings_to_films
@@ -84,6 +85,7 @@ def test_planted_links_are_found_and_strangers_are_not_linked(spark):
         lambda title, year: (title, year + 1),
         lambda title, year: (title.replace("e", "é").replace(" ", " "), None),
         lambda title, year: (mistyped(chance, title), year),
+        lambda title, year: (mistyped(chance, title), year + 1),
         lambda title, year: (mistyped(chance, mistyped(chance, mistyped(chance, title))), year),
         lambda title, year: (f"{title} (Director's Cut)", year),
         lambda title, year: (f"{title.removeprefix('the ')}, The", year),
@@ -104,3 +106,19 @@ def test_planted_links_are_found_and_strangers_are_not_linked(spark):
     right = len(found.items() & truth.items())
     assert len(links) == len(rated) and all(0 <= row.match_probability <= 1 for row in links)
     assert right >= 0.98 * len(found) and right >= 0.92 * len(truth)
+
+
+def test_remakes_are_told_apart_by_rating_and_a_placeholder_is_not_paired_with_all_its_films(spark, monkeypatch):
+    compared, compare = [], linkage._compared
+    monkeypatch.setattr(linkage, "_compared", lambda pairs: compared.append(pairs.count()) or compare(pairs))
+    films = [("The Silent Harbour", 2000, 7.0), ("Twice Told", 1960, 3.0), ("Twice Told", 2010, 8.5)]
+    rated = [("The Silent Harbuur", 2001, 7.0), ("Twice Told", None, 8.5)]
+    placeholders = [("Untitled Project", year, year % 90 / 10) for year in range(1000)]
+    links = link_ratings_to_films(
+        films_of(spark, [movie(title=t, release_year=year, imdb_rating=r) for t, year, r in films + placeholders]),
+        ratings_of(spark, [{"title": t, "year": year, "rating": r} for t, year, r in rated + placeholders]),
+    )
+    expected = [("The Silent Harbuur", 2001, 2000), ("Twice Told", None, 2010)]
+    expected += [(title, year, year) for title, year, _ in placeholders]
+    assert_rows(links.select("rating_title", "rating_year", "film_year"), expected)
+    assert compared[0] < 30 * len(placeholders)
