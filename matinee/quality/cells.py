@@ -13,6 +13,8 @@ from matinee.storage.scratch import materialize
 
 QUARANTINE = "quarantine/movies"
 
+_SKETCH_HEATS = 1024
+
 
 def rejected_movies(raw: DataFrame) -> DataFrame:
     """Each distinct raw row of which cleaning drops any copy, with the ``reason`` and the ``dropped_rows``."""
@@ -109,9 +111,16 @@ def frequent_values(
     that; ``estimated_rows`` is off by less than a quarter of that share.
     """
     candidates, tracked = int(2 / min_share), int(20 / min_share)
-    sketches = standard_cells(raw).agg(
+    # Sketches meet in heats first, so that no task merges those of all input partitions.
+    heats = standard_cells(raw).withColumn("_heat", F.spark_partition_id() % _SKETCH_HEATS).groupBy("_heat")
+    per_heat = heats.agg(
         F.count("*").alias("_rows"),
-        *(F.call_function("approx_top_k", name, F.lit(candidates), F.lit(tracked)).alias(name) for name in columns),
+        *(F.call_function("approx_top_k_accumulate", name, F.lit(tracked)).alias(name) for name in columns),
+    )
+    merged = {name: F.call_function("approx_top_k_combine", name, F.lit(tracked)) for name in columns}
+    sketches = per_heat.groupBy(F.lit("all")).agg(
+        F.sum("_rows").alias("_rows"),
+        *(F.call_function("approx_top_k_estimate", merged[name], F.lit(candidates)).alias(name) for name in columns),
     )
     return (
         sketches.unpivot("_rows", list(columns), "column_name", "top")
