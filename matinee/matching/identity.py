@@ -26,11 +26,7 @@ def film_identity_clusters(films: DataFrame) -> DataFrame:
     one apart, or if they agree in year, budget and US revenue. Chains of links form the clusters.
     """
     rows = materialize(films.select(*FILM_KEY, "director", "production_budget", "us_box_office"))
-    credited = rows.where("director IS NOT NULL").withColumn("listing", F.struct(*_LISTING))
-    titled = credited.where(F.trim("title") != "").withColumn("key", match_key(F.col("title")))
-    financed = credited.where(M.has_budget() & (F.col("us_box_office") > 0))
-    members = connected_components(_title_links(titled).union(_figure_links(financed)))
-
+    members = linked_listings(rows)
     sizes = Lookup(members.groupBy("root").agg((F.count("*") + 1).alias("cluster_size")), ["root"])
     clustered = sizes.join(members).unionByName(sizes.table.withColumn("node", F.col("root")))
     return (
@@ -46,6 +42,14 @@ def film_identity_clusters(films: DataFrame) -> DataFrame:
     )
 
 
+def linked_listings(films: DataFrame) -> DataFrame:
+    """``(node, root)`` for each listing of stored films that belongs to the cluster of an earlier listing."""
+    credited = films.where("director IS NOT NULL").select(*_FIGURES, "title", F.struct(*_LISTING).alias("listing"))
+    titled = credited.where(F.trim("title") != "").withColumn("key", match_key(F.col("title")))
+    financed = credited.where(M.has_budget() & (F.col("us_box_office") > 0))
+    return connected_components(_title_links(titled).union(_figure_links(financed)))
+
+
 def _figure_links(films: DataFrame) -> DataFrame:
     """Connect the listings that agree in their figures by linking each to the first of them, not to each other."""
     films = _without_loners(films, _FIGURES)

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matinee.matching import exact, fuzzy, identity, linkage
+from matinee.matching import consolidation, exact, fuzzy, identity, linkage
+from matinee.plans.lake import Lake
 from matinee.schema import FILM_KEY, NAME_COLUMNS
 from matinee.sources.feeds import read_films, read_ratings
 
@@ -35,3 +36,9 @@ def film_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """The listings that are the same film."""
     films = read_films(spark, folder, *FILM_KEY, "director", "production_budget", "us_box_office")
     return identity.film_identity_clusters(films)
+
+
+def consolidate_films(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Store one master record for each film, merged from all its listings."""
+    masters = consolidation.consolidate_films(read_films(spark, folder))
+    return Lake(spark, root).write(consolidation.MASTER_FILMS, masters)

@@ -36,32 +36,37 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, output: str)
     )
 
 
-def with_median_input(rows: DataFrame, keys: Sequence[str], value: str, output: str) -> DataFrame:
+def with_median_input(
+    rows: DataFrame, keys: Sequence[str], value: str, output: str, weight: str | None = None
+) -> DataFrame:
     """Add ``output``: a column with the same median as ``value`` in every group, but few distinct values.
 
     Follow it with ``groupBy(*keys).agg(median(output), ...)`` to get the median beside other
     aggregates. Each histogram scans ``rows`` once, so they should be stored. One is enough up to
     millions of rows per group, and each further one covers groups some thousand times larger.
+    With ``weight``, a row counts as often as that column says.
     """
     column, low, high = F.col(value), F.col("_low"), F.col("_high")
     clamped = F.when(column < low, low).when(column > high, high).otherwise(column)
-    values = rows.select(*keys, value).where(column.isNotNull())
+    values = rows.select(*keys, value, *filter(None, [weight])).where(column.isNotNull())
 
-    brackets = _middle_brackets(values, keys, value, log_bucket(column, _BUCKETS_PER_LOG_UNIT))
+    brackets = middle_brackets(values, keys, value, log_bucket(column, _BUCKETS_PER_LOG_UNIT), weight)
     while (brackets.metrics["widest"] or 0) > MAX_BRACKET_ROWS:
         bracketed = brackets.join(values).withColumn(value, clamped)
         # A bracket of no width, or with an infinite end, cannot be divided; it holds only its two ends.
         finer = F.coalesce(F.width_bucket(column, low, high, _BUCKETS_PER_BRACKET), (column > low).cast("long"))
-        brackets = _middle_brackets(bracketed, keys, value, finer)
+        brackets = middle_brackets(bracketed, keys, value, finer, weight)
     return brackets.join(rows).withColumn(output, clamped).drop("_low", "_high", "_between")
 
 
-def _middle_brackets(values: DataFrame, keys: Sequence[str], value: str, bucket: Column) -> Lookup:
-    """Per group, two values that enclose its middle, and at most how many rows lie between them."""
+def middle_brackets(
+    values: DataFrame, keys: Sequence[str], value: str, bucket: Column, weight: str | None = None
+) -> Lookup:
+    """Per group, the values ``_low`` and ``_high`` that enclose its middle, and the most rows ``_between`` them."""
     group = Window.partitionBy(*keys)
     middle_buckets = (
         values.groupBy(*keys, bucket.alias("_bucket"))
-        .agg(F.count("*").alias("_rows"), F.min(value).alias("_min"), F.max(value).alias("_max"))
+        .agg(F.sum(weight or F.lit(1)).alias("_rows"), F.min(value).alias("_min"), F.max(value).alias("_max"))
         .select(
             "*",
             F.sum("_rows").over(group.orderBy("_bucket")).alias("_through"),

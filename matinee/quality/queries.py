@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matinee.operators.kpis import director_ranking
 from matinee.plans.lake import Lake
-from matinee.quality import cells, cleaned, files
+from matinee.quality import cells, cleaned, differences, files
 from matinee.schema import CREDIT_COLUMNS, NUMERIC_COLUMNS, OPENING_COLUMNS, RETURN_COLUMNS
 from matinee.sources.feeds import read_deliveries, read_feed, read_films
 from matinee.storage.scratch import materialize
@@ -25,6 +25,11 @@ def landing_line_audit(spark: SparkSession, folder: str) -> DataFrame:
     return files.landing_line_audit(*read_deliveries(spark, folder))
 
 
+def diff_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Which delivered films are new, and which of their values differ from those stored."""
+    return differences.diff_deliveries(*read_deliveries(spark, folder), read_films(spark, folder))
+
+
 def quarantine_rejected_movies(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Store the movie rows that cleaning drops, with the reason."""
     return Lake(spark, root).write(cells.QUARANTINE, cells.rejected_movies(read_feed(spark, folder, "movies")))

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matinee.plans.lake import MOVIES, Lake
-from matinee.schema import CREDIT_COLUMNS, FILM_KEY
+from matinee.schema import CREDIT_COLUMNS, FILM_KEY, NAME_COLUMNS, RETURN_COLUMNS
 from matinee.sources.feeds import read_feed, read_films
-from matinee.updates import history, movement
+from matinee.updates import backfill, history, movement
 from matinee.updates.catalogue import Catalogue, clean_updates
 
 
@@ -21,7 +21,7 @@ def film_version_history(spark: SparkSession, folder: str, root: str | None = No
 
 def refresh_roi_by_genre(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Merge the later exports, bring the ROI table up to date and report what moved."""
-    return movement.refresh_roi_by_genre(_merged_catalogue(spark, folder, root))
+    return movement.refresh_roi_by_genre(_catalogue(spark, folder, root), _updates(spark, folder))
 
 
 def republish_kpis_after_merge(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -29,6 +29,12 @@ def republish_kpis_after_merge(spark: SparkSession, folder: str, root: str | Non
     return movement.republish_kpis(_merged_catalogue(spark, folder, root))
 
 
+def backfill_roi_history(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Store what the ROI table would have shown at the end of every delivery day."""
+    films = read_films(spark, folder, *NAME_COLUMNS, *RETURN_COLUMNS)
+    return backfill.backfill_roi_history(Lake(spark, root), films, read_feed(spark, folder, "movie_updates"))
+
+
 def director_rank_movement(spark: SparkSession, folder: str) -> DataFrame:
     """Who enters, leaves, rises and falls in the director ranking through the later exports."""
     films = read_films(spark, folder, *FILM_KEY, *CREDIT_COLUMNS)
@@ -39,9 +45,13 @@ def _updates(spark: SparkSession, folder: str) -> DataFrame:
     return clean_updates(read_feed(spark, folder, "movie_updates"))
 
 
-def _merged_catalogue(spark: SparkSession, folder: str, root: str | None) -> Catalogue:
+def _catalogue(spark: SparkSession, folder: str, root: str | None) -> Catalogue:
     lake = Lake(spark, root)
     lake.write_if_absent(MOVIES.table, read_films(spark, folder))
-    catalogue = Catalogue(lake)
+    return Catalogue(lake)
+
+
+def _merged_catalogue(spark: SparkSession, folder: str, root: str | None) -> Catalogue:
+    catalogue = _catalogue(spark, folder, root)
     catalogue.merge(_updates(spark, folder))
     return catalogue

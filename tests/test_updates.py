@@ -1,6 +1,7 @@
 """Merging later exports into the stored catalogue."""
 
-from datetime import datetime
+from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from matinee.definitions import definition
 from matinee.plans.lake import MOVIES, ROI_BY_GENRE
 from matinee.sources.feeds import read_feed, read_films
+from matinee.storage.tables import write_table
+from matinee.updates.backfill import backfill_roi_history
 from matinee.updates.catalogue import Catalogue, clean_updates
 from matinee.updates.history import film_version_history
 from matinee.updates.movement import refresh_roi_by_genre
@@ -45,11 +48,11 @@ def test_a_stopped_merge_leaves_the_catalogue_usable(spark, lake):
 
 def test_a_refresh_removes_vanished_genres_from_storage(spark, lake):
     lake.write(MOVIES.table, films_of(spark, [movie(genre="Dramma", production_budget=10, global_box_office=20)]))
-    catalogue = Catalogue(lake)
-    catalogue.merge(updates_of(spark, (1, 1, {"production_budget": 10, "global_box_office": 40})))
+    updates = updates_of(spark, (1, 1, {"production_budget": 10, "global_box_office": 40}))
 
-    moved = refresh_roi_by_genre(catalogue)
-    assert_rows(moved, [("Drama", 3.0, 3.0, 1, 40.0, 0, None), ("Dramma", None, None, 0, None, 1, 1.0)])
+    for _ in ("first run", "retry"):
+        moved = refresh_roi_by_genre(Catalogue(lake), updates)
+        assert_rows(moved, [("Drama", 3.0, 3.0, 1, 40.0, 0, None), ("Dramma", None, None, 0, None, 1, 1.0)])
     assert_rows(lake.read(ROI_BY_GENRE.table), [("Drama", 3.0, 3.0, 1, 40.0)])
 
 
@@ -61,3 +64,41 @@ def test_a_return_to_earlier_figures_opens_a_version(spark):
         history.select("update_id", "version_no", F.day("valid_from"), F.day("valid_to"), "revenue_change"),
         [(1, 1, 1, 3, None), (4, 2, 3, 4, 20.0), (6, 3, 4, None, -20.0)],
     )
+
+
+def test_a_merge_shows_in_the_raw_table_and_a_repeat_stores_nothing(spark, lake):
+    lake.write(MOVIES.table, films_of(spark, [movie(director="Ana"), movie(title="Other")]))
+    catalogue, updates = Catalogue(lake), updates_of(spark, (1, 2, {"director": "Bo"}), (2, 2, {"title": "New"}))
+    catalogue.merge(updates)
+    files = set(Path(lake.root).rglob("*.parquet"))
+    catalogue.merge(updates)
+
+    assert set(Path(lake.root).rglob("*.parquet")) == files == set(Path(lake.path(MOVIES.table)).glob("*.parquet"))
+    stored = spark.read.parquet(lake.path(MOVIES.table)).select("title", "director")
+    assert_rows(stored, [("Some Film", "Bo"), ("Other", None), ("New", None)])
+
+
+def test_a_merge_that_stops_while_the_table_is_replaced_leaves_it_readable(spark, lake, monkeypatch):
+    def stop_halfway(rows, path):
+        write_table(rows.where("assert_true(title = '') IS NULL"), path)
+
+    lake.write(MOVIES.table, films_of(spark, [movie(director="Ana")]))
+    catalogue = Catalogue(lake)
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="is not true"):
+        patch.setattr("matinee.plans.lake.write_table", stop_halfway)
+        catalogue.merge(updates_of(spark, (1, 2, {"director": "Bo"})))
+    assert_rows(lake.read(MOVIES.table).select("director"), [("Bo",)])
+
+    catalogue.merge(updates_of(spark, (1, 2, {"director": "Bo"})))
+    assert_rows(spark.read.parquet(lake.path(MOVIES.table)).select("director"), [("Bo",)])
+
+
+def test_backfilling_a_day_again_keeps_the_other_days(spark, lake):
+    def history(revenue, days=None):
+        arrivals = [movie(update_id=day, title=day, arrived_at=datetime(2025, 1, day)) for day in (1, 2)]
+        films = films_of(spark, [movie(production_budget=1, global_box_office=revenue)])
+        stored = backfill_roi_history(lake, films, feed_frame(spark, "movie_updates", arrivals), days)
+        return stored.select(F.day("snapshot_day"), "revenue_total")
+
+    assert_rows(history(5), [(1, 5), (2, 5)])
+    assert_rows(history(9, [date(2025, 1, 2)]), [(1, 5), (2, 9)])
