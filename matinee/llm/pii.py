@@ -71,6 +71,8 @@ def _is_ip(found: Column) -> Column:
     return F.forall(F.split(found, r"\."), lambda part: F.coalesce(part.try_cast("int") <= 255, F.lit(False)))
 
 
+_REST_OF_CARD = r"[0-9]{3}(?:[0-9]{11,12}|(?: [0-9]{4}){3}|(?:-[0-9]{4}){3})"
+_CARD_WORDS = ("card", "credit", "debit", "visa", "mastercard", "amex", "karte", "carte", "tarjeta")
 _PHONE_WORDS = ("phone", "tel", "telephone", "mobile", "cell", "fax", "call", "telefon", "teléfono", "téléphone")
 
 # Kinds that are sure enough to be reported whatever stands around them.
@@ -91,13 +93,7 @@ BASE_RECOGNIZERS = (
         0.75,
         ("ip", "address", "host", "server", "client", "login"),
     ),
-    Recognizer(
-        "card",
-        r"[0-9](?:[ -]?[0-9])++",
-        _is_card,
-        0.8,
-        ("card", "credit", "debit", "visa", "mastercard", "amex", "karte", "carte", "tarjeta"),
-    ),
+    Recognizer("card", r"[0-9](?:[ -]?[0-9])++", _is_card, 0.8, _CARD_WORDS),
     Recognizer(
         "phone",
         r"\+[0-9][ ().0-9-]+[0-9]",
@@ -109,6 +105,14 @@ BASE_RECOGNIZERS = (
 )
 RECOGNIZERS = (
     *BASE_RECOGNIZERS,
+    # The base pattern reads on into an expiry date or another number beside a card, and then fails the checksum.
+    Recognizer(
+        "card_amid_digits",
+        rf"[2-6](?<![0-9].)(?:(?<=[0-9][ -].){_REST_OF_CARD}(?![0-9])|{_REST_OF_CARD}(?=[ -][0-9]))",
+        _is_card,
+        0.5,
+        _CARD_WORDS,
+    ),
     Recognizer(
         "iban",
         r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)(?!\w)",

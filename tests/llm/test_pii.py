@@ -56,6 +56,9 @@ def test_checksums_and_context_decide_on_further_kinds(spark):
         "GB82 WEST 1234 5698 7654 32": ["iban"],
         "(DE89370400440532013000)": ["iban"],
         "GB83 WEST 1234 5698 7654 32": [],
+        "4111 1111 1111 1111 12/29": ["card_amid_digits"],
+        "10.0.0.1 4111111111111111": ["ip", "card_amid_digits"],
+        "4111 1111 1111 1112 12/29": [],
         "12345678Z": ["dni"],
         "12345678A": [],
         "invoice 12345678Z": [],
