@@ -220,7 +220,7 @@ def _walk(batches: Iterable[pa.RecordBatch], template: ChatTemplate) -> Iterator
 
 
 def _handovers(walked: DataFrame, template: ChatTemplate) -> DataFrame:
-    """For each task that takes a conversation over, its state and its number of turns so far."""
+    """For each task that takes a conversation over, its state and its turns so far: at most one row per task."""
     stretches = walked.groupBy("stretch").agg(
         F.min_by("conv_id", "line").alias("first"),
         F.max_by(F.struct("conv_id", "position", "states"), "line").alias("last"),

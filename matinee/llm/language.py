@@ -35,7 +35,8 @@ FAMILIES = {
 }
 UNDETERMINED = "und"
 
-_MAX_LANGUAGES = 500
+# The model goes to every task, and each machine adds 256 KB to it.
+_MAX_MACHINES = 2048
 _FEATURE_BITS = 16
 _LONGEST_GRAM = 4
 # Whole documents are easy to part, so excerpts of so many words are what places the boundary.
@@ -107,9 +108,7 @@ def fit_language_model(
     """
     spark = docs.sparkSession
     labelled = docs.select("doc_id", "text", "lang").where(F.col("lang").isNotNull())
-    totals = dict(labelled.groupBy("lang").count().take(_MAX_LANGUAGES + 1))
-    if len(totals) > _MAX_LANGUAGES:
-        raise ValueError(f"The column lang has more than {_MAX_LANGUAGES} values.")
+    totals = dict(labelled.groupBy("lang").count().take(_MAX_MACHINES + 2))
     family_of = {lang: family for family, languages in families.items() for lang in languages}
     members: dict[str, list[str]] = {}
     for lang in sorted(totals):
@@ -118,6 +117,8 @@ def fit_language_model(
     # A tournament's rivals, each with the languages that it stands for.
     lineups = [members, *({lang: [lang] for lang in languages} for languages in members.values())]
     matches = [pair for lineup in lineups for pair in combinations(lineup.values(), 2)]
+    if len(matches) > _MAX_MACHINES:
+        raise ValueError(f"These languages need over {_MAX_MACHINES} machines; put more of them into families.")
     roles = [
         {"match": match, "lang": lang, "side": side, "quota": max(1, docs_per_rival // len(languages))}
         for match, pair in enumerate(matches)

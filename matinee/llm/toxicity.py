@@ -131,8 +131,8 @@ def fit_toxicity_model(
 
     The label model is fitted on the votes of all documents. The lexicons and the classifier are fitted
     on a sample of at most ``labelled_rows`` labelled and ``unlabelled_rows`` other documents, in which
-    copies and near copies count once. Null labels and null ids are no labels, and an id with both
-    labels is toxic. With no documents at all, the word lists alone decide.
+    copies and near copies count once, and have at most 20,000 terms each. Null labels and null ids are
+    no labels, and an id with both labels is toxic. With no documents at all, the word lists alone decide.
     """
     if len(Voters(word_lists, patterns, Lexicon([])).names) > _MAX_VOTERS:
         raise ValueError(f"Patterns of votes are counted in memory, so there may be at most {_MAX_VOTERS} voters.")
