@@ -1,6 +1,6 @@
 """Checks on delivered files, to run before they are loaded."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matinee.functions.csv_text import is_blank, split_fields
@@ -23,8 +23,7 @@ def infer_file_schemas(files: DataFrame, lines: DataFrame) -> DataFrame:
     """
     reader = DeliveryReader(files, lines)
     profiles = (
-        reader.records()
-        .select("file_id", F.posexplode_outer("fields").alias("index", "cell"))
+        _cells_line_by_line(reader)
         .where("cell != ''")
         .groupBy("file_id", "index")
         .agg(F.bit_and(_fitting_types(F.col("cell"))).alias("fitting"), F.count("*").alias("filled_cells"))
@@ -44,6 +43,34 @@ def infer_file_schemas(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def _cells_line_by_line(reader: DeliveryReader) -> DataFrame:
+    """``(file_id, index, cell)``. A cell of several lines can only be text, so a line break stands for all of it."""
+    lines = reader.files.join(reader.marked_lines).withColumn("fields", _fields_of_line())
+    in_record = Window.partitionBy("file_id", "span").orderBy("line_id")
+    separators = F.size("fields") - 1
+    spanning = lines.where("span IS NOT NULL").select(
+        "file_id",
+        "fields",
+        "continues",
+        (F.sum(separators).over(in_record) - separators).cast("int").alias("first"),
+        F.lead("line_id").over(in_record).isNotNull().alias("goes_on"),
+    )
+    alone = lines.where(F.isnull("span") & ~is_blank(F.col("line_text")))
+    return (
+        spanning.union(alone.selectExpr("file_id", "fields", "false", "0", "false"))
+        .withColumn("unfinished", F.when(F.col("goes_on"), separators))
+        .select("file_id", "continues", "first", "unfinished", F.posexplode_outer("fields").alias("place", "cell"))
+        .where("place > 0 OR NOT continues")
+        .selectExpr("file_id", "first + place AS index", "if(place = unfinished, '\\n', cell) AS cell")
+    )
+
+
+def _fields_of_line() -> Column:
+    """The fields on one marked line; the first is the end of a cell if the line continues a record."""
+    line = F.col("line_text")
+    return split_fields(F.when(F.col("continues"), F.concat(F.lit('"'), line)).otherwise(line), F.col("dialect"))
+
+
 def _fitting_types(cell: Column) -> Column:
     def bit_if_fits(name: str) -> Column:
         return F.when(cell.try_cast(name).isNotNull(), _TYPE_BITS[name]).otherwise(0)
@@ -89,11 +116,10 @@ def landing_line_audit(files: DataFrame, lines: DataFrame) -> DataFrame:
     """
     reader = DeliveryReader(files, lines)
     line, alone = F.col("line_text"), F.isnull("span")
-    reopened = F.when(F.col("continues"), F.concat(F.lit('"'), line)).otherwise(line)
     # A group is one record of several lines, or all lines that stand alone and have as many separators.
     shapes = (
         reader.files.join(reader.marked_lines)
-        .withColumn("separators", F.size(split_fields(reopened, F.col("dialect"))) - 1)
+        .withColumn("separators", F.size(_fields_of_line()) - 1)
         .groupBy("file_id", F.size("column_names").alias("width"), "span", F.when(alone, F.col("separators")))
         .agg(
             F.count("*").alias("line_count"),

@@ -100,9 +100,9 @@ def test_a_running_stream_updates_its_table_as_rows_arrive(spark, lake, tmp_path
 
 
 def test_the_top_list_is_refilled_when_corrections_use_up_its_contenders(spark, lake, tmp_path):
-    rounds = [{number: 100 - number for number in range(30)}, {0: 1, 29: 99}, dict.fromkeys([*range(12), 29], 2)]
+    deliveries = [{number: 100 - number for number in range(30)}, {0: 1, 29: 99}, dict.fromkeys([*range(12), 29], 2)]
     leaders = []
-    for turn, revenues in enumerate(rounds):
+    for turn, revenues in enumerate(deliveries):
         rows = [movie(update_id=100 * turn + n, title=n, global_box_office=value) for n, value in revenues.items()]
         folder = write_feed(tmp_path / "feed", movie_updates=rows)
         kpis.start_top_films(lake, stream_feed(spark, folder, "movie_updates"), n=1).awaitTermination()
