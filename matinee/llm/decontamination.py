@@ -72,7 +72,8 @@ def find_leaks(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **search: float) -> DataFrame:
     """The rows, with all their columns, whose ``doc_id`` holds no item. ``search`` is passed to ``find_leaks``."""
-    return Lookup(find_leaks(docs, benchmark, **search).select("doc_id").distinct(), ["doc_id"]).join(docs, "anti")
+    leaking = Lookup(find_leaks(docs, benchmark, **search).select("doc_id").distinct(), ["doc_id"])
+    return leaking.join(docs.select("doc_id", F.struct("*").alias("row")), "anti").select("row.*")
 
 
 @dataclass

@@ -73,9 +73,10 @@ def group_fingerprints(prints: DataFrame, max_distance: int = 3, max_bucket: int
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """Keep one row, with all its columns, of each group of near duplicates: that of the smallest id."""
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    kept = docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "semi")
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
-    return kept.select(F.struct("*").alias("row"), place.alias("place")).where("place = 1").select("row.*")
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    kept = rows.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "semi")
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("row.text")))
+    return kept.withColumn("place", place).where("place = 1").select("row.*")
 
 
 def _fingerprint(text: bytes, shingle_words: int, seed: int) -> int:
