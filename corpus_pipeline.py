@@ -4,6 +4,9 @@ Each stage takes the session, the documents that the stage before it kept, and t
 from which it may read labels or the benchmark. All but the last return rows of documents.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,3 +69,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.remove()
         previous = folder
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line. The master and all tuning come from Spark's own settings."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="a new path for the packed pieces, as Parquet")
+    arguments = parser.parse_args(argv)
+    run(SparkSession.builder.appName("matinee-corpus").getOrCreate(), arguments.corpus).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
