@@ -169,7 +169,7 @@ class Lake:
     def rewrite(self, table: str, rows: DataFrame) -> None:
         """Replace a table with rows that are computed from it, such that a stop at any point leaves it readable.
 
-        The rows first go to a standby copy, which ``read`` turns to for as long as the table is incomplete.
+        The rows first go to a standby copy, which stands in for the table until that has been written to its end.
         """
         number = len(child_names(self.spark, f"{self.path(table)}.standby"))
         standby = OwnedFolder(self.spark, f"{self.path(table)}.standby/{number:08d}")
@@ -177,6 +177,11 @@ class Lake:
         self.write(table, self.spark.read.schema(rows.schema).parquet(standby.path))
         standby.remove()
 
+    def finish_rewrite(self, table: str) -> None:
+        """Complete a ``rewrite`` that was stopped after its standby copy was written, if there is one."""
+        if self._standbys(table):
+            self.write(table, self.read(table))
+
     def write_if_absent(self, table: str, rows: DataFrame) -> None:
         """Store a table unless an earlier run has."""
         if not self.holds(table):
@@ -194,8 +199,7 @@ class Lake:
         return reduce(DataFrame.union, summaries)
 
     def _readable(self, table: str) -> str:
-        path = self.path(table)
-        return path if is_complete(self.spark, path) else max(self._standbys(table), default=path)
+        return max(self._standbys(table), default=self.path(table))
 
     def _standbys(self, table: str) -> list[str]:
         """The complete standby copies that no write of the table has outdated."""

@@ -9,7 +9,6 @@ from matinee.operators.cleaning import convert_movies, standard_cells
 from matinee.operators.lookup import Lookup
 from matinee.plans.lake import MOVIES, Lake
 from matinee.schema import FILM_KEY
-from matinee.storage.filesystem import is_complete
 
 # What makes one update newer than another. A null export time sorts before all others.
 RECENCY = ("exported_at", "update_id")
@@ -54,15 +53,13 @@ class Catalogue:
 
     def merge(self, updates: DataFrame, before_change: Callable[[], object] = lambda: None) -> None:
         """Merge cleaned updates. If any of them wins, ``before_change`` is called and the table is rewritten."""
+        self.lake.finish_rewrite(MOVIES.table)
         films = self.stored()
         winners = unmerged_updates(films, Lookup(newest_updates(updates), FILM_KEY))
         if winners.metrics["films"]:
             before_change()
             merged = winners.join(films, "anti").unionByName(winners.table, allowMissingColumns=True)
             self.lake.rewrite(MOVIES.table, merged)
-        elif not is_complete(self.lake.spark, self.lake.path(MOVIES.table)):
-            # An earlier merge got as far as its standby copy, which is what was read.
-            self.lake.write(MOVIES.table, films)
 
     def read(self, *columns: str) -> DataFrame:
         """The current films with ``update_id``; given ``columns``, only those besides title and year."""
