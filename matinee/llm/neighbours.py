@@ -10,15 +10,18 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matinee.llm.arrays import list_values, matrix, ranges
+from matinee.llm.arrays import list_values, matrix, ranges, run_starts, whole_groups
 from matinee.llm.forest import Forest
 from matinee.llm.learning import bounded_sample
+from matinee.operators.skew import shuffle_partitions
 from matinee.storage.scratch import materialize, materialize_and_measure
 
 _SCORED = "query_id bigint, vec_id bigint, score double"
@@ -30,6 +33,12 @@ _VALUES_AT_ONCE = 1 << 21
 _ROUNDING = 1e-10
 
 
+class _Pairs(NamedTuple):
+    query_id: np.ndarray
+    vec_id: np.ndarray
+    score: np.ndarray
+
+
 @dataclass(frozen=True)
 class VectorIndex:
     """A forest, the stored ``rows`` (``vec_id``, ``embedding``, ``leaves``), and the number of rows in each leaf."""
@@ -97,7 +106,9 @@ def search(
         searches = map(forest.search, _unit(matrix(vectors, dimensions)))
         return pa.array([_take(leaves, probes, leaf_sizes, enough) for leaves in searches], pa.list_(pa.int32()))
 
-    probing = materialize(queries.withColumn("leaves", leaves_for("embedding")))
+    # These steps do much work per byte, so their partitions are not left to be merged by size.
+    tasks = shuffle_partitions(queries)
+    probing = materialize(queries.repartition(tasks, "vec_id").withColumn("leaves", leaves_for("embedding")))
     # One row for each leaf, so its size is bounded by the forest's.
     lanes = queries.sparkSession.createDataFrame(
         pa.table(
@@ -108,12 +119,14 @@ def search(
             }
         )
     ).where("row_lanes > 0 AND query_lanes > 0")
-    asking, answering = _tiles(probing, lanes, "query", "row"), _tiles(index.rows, lanes, "row", "query")
-
-    def rerank(some_queries: pa.Table, some_rows: pa.Table) -> pa.Table:
-        return _best_pairs(some_queries, some_rows, dimensions, k)
-
-    return _ranked(asking.groupBy(*_TILE).cogroup(answering.groupBy(*_TILE)).applyInArrow(rerank, _SCORED), k)
+    scored = (
+        _tiles(probing, lanes, "query", "row")
+        .union(_tiles(index.rows, lanes, "row", "query"))
+        .repartition(tasks, *_TILE)
+        .sortWithinPartitions(*_TILE, "asks")
+        .mapInArrow(partial(_rerank_tiles, dimensions=dimensions, k=k), _SCORED)
+    )
+    return _ranked(scored, k)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -158,8 +171,44 @@ def _tune(index: VectorIndex, sample: pa.Table, target_recall: float) -> int:
 def _compare_with_all(
     batches: Iterable[pa.RecordBatch], queries: pa.Table, dimensions: int, k: int
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield from _best_pairs(queries, batch, dimensions, k).to_batches()
+    return _running_best((pairs for batch in batches for pairs in _shortlists(queries, batch, dimensions, k)), k)
+
+
+def _rerank_tiles(batches: Iterable[pa.RecordBatch], dimensions: int, k: int) -> Iterator[pa.RecordBatch]:
+    """Compare the rows of each tile, which come first, with its queries."""
+
+    def shortlists() -> Iterator[_Pairs]:
+        for block in whole_groups(batches, _TILE):
+            starts = np.flatnonzero(run_starts(*(block[key].to_numpy() for key in _TILE)))
+            for start, stop in pairwise([*starts, len(block)]):
+                middle = start + block["asks"][start:stop].false_count
+                yield from _shortlists(block[middle:stop], block[start:middle], dimensions, k)
+
+    return _running_best(shortlists(), k)
+
+
+def _running_best(shortlists: Iterable[_Pairs], k: int) -> Iterator[pa.RecordBatch]:
+    """Keep each query's ``k`` best over all of a task's tiles, so that what leaves it does not grow with the probes."""
+    held, size = [], 0
+    for pairs in shortlists:
+        held.append(pairs)
+        size += len(pairs.score)
+        if size > _PAIRS_AT_ONCE:
+            held = [_best_of(held, k)]
+            if (size := len(held[0].score)) > _PAIRS_AT_ONCE // 2:
+                yield pa.record_batch(held.pop()._asdict())
+                size = 0
+    if held:
+        yield pa.record_batch(_best_of(held, k)._asdict())
+
+
+def _best_of(shortlists: list[_Pairs], k: int) -> _Pairs:
+    query_ids, row_ids, scores = map(np.concatenate, zip(*shortlists))
+    order = np.lexsort((row_ids, -scores, query_ids))
+    order = order[run_starts(query_ids[order], row_ids[order])]
+    _, counts = np.unique(query_ids[order], return_counts=True)
+    best = order[ranges(np.zeros_like(counts), counts) < k]
+    return _Pairs(query_ids[best], row_ids[best], scores[best])
 
 
 def _take(leaves: Iterator[int], probes: int, leaf_sizes: np.ndarray, enough: int) -> list[int]:
@@ -180,19 +229,18 @@ def _tiles(filed: DataFrame, lanes: DataFrame, own: str, other: str) -> DataFram
         .join(F.broadcast(lanes), "leaf")
         .withColumn(f"{own}_lane", F.pmod(F.xxhash64("vec_id"), F.col(f"{own}_lanes")))
         .withColumn(f"{other}_lane", F.explode(F.sequence(F.lit(0), F.col(f"{other}_lanes") - 1)))
-        .select(*_TILE, "vec_id", "embedding")
+        .select(*_TILE, F.lit(own == "query").alias("asks"), "vec_id", "embedding")
     )
 
 
-def _best_pairs(queries: pa.Table, rows: pa.Table | pa.RecordBatch, dimensions: int, k: int) -> pa.Table:
-    """Each query's ``k`` best rows. A matrix product shortlists them, and their scores are then summed one by one.
+def _shortlists(queries: pa.Table | pa.RecordBatch, rows: pa.RecordBatch, dimensions: int, k: int) -> Iterator[_Pairs]:
+    """Each query's ``k`` best rows and their ties. A matrix product finds them, and they are then scored one by one.
 
     That way a pair has the very same score in every tile, and so have equal vectors, as ties need.
     """
     query_ids, row_ids = queries["vec_id"].to_numpy(), rows["vec_id"].to_numpy()
     asked, stored = (_scaled(matrix(side["embedding"], dimensions)) for side in (queries, rows))
     asked_norms, stored_norms = (np.sqrt((side * side).sum(axis=1)) for side in (asked, stored))
-    found = [(query_ids[:0], row_ids[:0], np.zeros(0))]
     blocks = math.ceil(len(asked) * len(stored) / _PAIRS_AT_ONCE)
     for block in np.array_split(np.arange(len(asked)), blocks) if blocks else []:
         rough = asked[block] @ stored.T / np.outer(asked_norms[block], stored_norms)
@@ -202,11 +250,7 @@ def _best_pairs(queries: pa.Table, rows: pa.Table | pa.RecordBatch, dimensions:
         ones = block[ones]
         pieces = np.array_split(np.arange(len(ones)), len(ones) * dimensions // _VALUES_AT_ONCE + 1)
         products = np.concatenate([(asked[ones[piece]] * stored[others[piece]]).sum(axis=1) for piece in pieces])
-        scores = products / (asked_norms[ones] * stored_norms[others])
-        counts = np.bincount(ones)
-        best = np.lexsort((row_ids[others], -scores, ones))[ranges(np.zeros_like(counts), counts) < k]
-        found.append((query_ids[ones[best]], row_ids[others[best]], scores[best]))
-    return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
+        yield _Pairs(query_ids[ones], row_ids[others], products / (asked_norms[ones] * stored_norms[others]))
 
 
 def _ranked(scored: DataFrame, k: int) -> DataFrame:
