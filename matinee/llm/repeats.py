@@ -61,21 +61,20 @@ def remove_repeated_spans(docs: DataFrame, min_length: int = 100, batches: int =
         corpus = write_sorted(contents, scratch_folder(spark).path, "doc_id", buckets)
         spans_folder = scratch_folder(spark)
         with scratch_scope():
-            index = SuffixIndex(spark, scratch_folder(spark).path, buckets, min_length)
-            for batch in _id_ranges(corpus, batches):
-                index.add(batch)
-            spans = write_sorted(repeated_spans(corpus, index), spans_folder.path, "doc_id", buckets)
+            found = repeated_spans(corpus, _index_and_match(corpus, min_length, batches), min_length)
+            spans = write_sorted(found, spans_folder.path, "doc_id", buckets)
     cleaned = corpus.join(spans.hint("shuffle_hash"), "doc_id", "left").mapInArrow(_cut_spans, _CLEANED)
     return cleaned.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
 
 
-def repeated_spans(corpus: DataFrame, index: SuffixIndex) -> DataFrame:
-    """``doc_id`` and the ``spans`` to remove, which may overlap, for indexed documents (``doc_id``, ``content``)."""
-    min_length = index.sampling.min_length
-    matched = index.matches().repartition("doc_id").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
+def repeated_spans(corpus: DataFrame, matches: DataFrame, min_length: int) -> DataFrame:
+    """``doc_id`` and the ``spans`` to remove, which may overlap, from the ``matches`` of a ``SuffixIndex``.
+
+    ``corpus`` (``doc_id``, ``content``) has the documents of all its batches, which may have come in any order.
+    """
     segments = materialize(
-        corpus.join(matched.hint("shuffle_hash"), "doc_id").mapInArrow(
-            partial(_matched_segments, sampling=index.sampling), f"{_SPANS}, route bigint, content binary"
+        corpus.join(matches.hint("shuffle_hash"), "doc_id").mapInArrow(
+            partial(_matched_segments, sampling=Sampling(min_length)), f"{_SPANS}, route bigint, content binary"
         )
     )
     compared = (
@@ -89,6 +88,17 @@ def repeated_spans(corpus: DataFrame, index: SuffixIndex) -> DataFrame:
     return compared.union(settled).repartition("doc_id").groupBy("doc_id").agg(spans)
 
 
+def _index_and_match(corpus: DataFrame, min_length: int, batches: int) -> DataFrame:
+    """The stored matches of an index that is gone again before their segments take up disk."""
+    spark, buckets = corpus.sparkSession, shuffle_partitions(corpus)
+    folder = scratch_folder(spark)
+    with scratch_scope():
+        index = SuffixIndex(spark, scratch_folder(spark).path, buckets, min_length)
+        for batch in _id_ranges(corpus, batches):
+            index.add(batch)
+        return write_sorted(index.matches(), folder.path, "doc_id", buckets)
+
+
 def _id_ranges(corpus: DataFrame, count: int) -> Iterator[DataFrame]:
     cuts = [F.percentile_approx("doc_id", step / count, 1000) for step in range(1, count)]
     rest = corpus
@@ -117,7 +127,10 @@ def _matched_segments(batches: Iterable[pa.RecordBatch], sampling: Sampling) ->
         batch = batch.sort_by("doc_id")
         data, offsets = flat_bytes(batch["content"])
         wanted = np.zeros(len(data), bool)
-        wanted[offsets[batch["anchors"].value_parent_indices()] + batch["anchors"].flatten().to_numpy()] = True
+        firsts, reaches = (column.to_numpy() for column in batch["anchors"].flatten().flatten())
+        firsts = firsts + offsets[batch["anchors"].value_parent_indices()]
+        for some in slices(reaches + 1, _BYTES_AT_ONCE):
+            wanted[ranges(firsts[some], reaches[some] + 1)] = True
         for anchors in sampling.anchors(data, offsets):
             chosen = wanted[offsets[anchors.row] + anchors.position]
             if not chosen.any():

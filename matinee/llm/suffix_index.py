@@ -28,8 +28,9 @@ from matinee.llm.storage import read_sorted, sparing_disk, write_sorted
 from matinee.storage.filesystem import OwnedFolder, child_names, is_complete
 from matinee.storage.tables import write_parquet
 
-_POINTER = ["doc_id", "anchor"]
-_MATCHES = "doc_id bigint, anchor int"
+# A pointer stands for the anchors of a document from position ``anchor`` to ``anchor + reach``.
+_POINTER = ["doc_id", "anchor", "reach"]
+_MATCHES = "doc_id bigint, anchor int, reach int"
 _LEVEL = f"prefix binary, {_MATCHES}, leads boolean"
 _FOLDER = re.compile(r"(level|matches)-(\d+)-(\d+)-(length-\d+-buckets-\d+)-\w+")
 
@@ -111,7 +112,7 @@ class SuffixIndex:
     """
 
     def __init__(self, spark: SparkSession, root: str, buckets: int, min_length: int = 100):
-        self.sampling = Sampling(min_length)
+        self._sampling = Sampling(min_length)
         self._spark, self._root, self._buckets = spark, root, buckets
         self._settings = f"length-{min_length}-buckets-{buckets}"
         self._match_paths = [path for _, path in self._stored("matches")]
@@ -143,15 +144,18 @@ class SuffixIndex:
         self._levels.append(_Level(batches, suffixes, folder))
 
     def matches(self) -> DataFrame:
-        """``doc_id`` and ``anchor``, at least once, of each suffix that begins with the same bytes as another."""
-        if not self._match_paths:
-            return self._spark.createDataFrame([], _MATCHES)
-        return self._spark.read.schema(_MATCHES).parquet(*self._match_paths)
+        """``doc_id`` and the ranges of its ``anchors`` that begin with the same bytes as another, some twice."""
+        if self._match_paths:
+            pointers = self._spark.read.schema(_MATCHES).parquet(*self._match_paths)
+        else:
+            pointers = self._spark.createDataFrame([], _MATCHES)
+        by_document = pointers.repartition(self._buckets, "doc_id").groupBy("doc_id")
+        return by_document.agg(F.collect_list(F.struct("anchor", "reach")).alias("anchors"))
 
     def _suffix_array(self, docs: DataFrame) -> DataFrame:
         """The batch's suffixes in order. Those beside an equal one are ``matched``, and the first of them ``leads``."""
         suffixes = docs.select("doc_id", "content").mapInArrow(
-            partial(_sample_suffixes, sampling=self.sampling), f"{_LEVEL}, matched boolean"
+            partial(_sample_suffixes, sampling=self._sampling), f"{_LEVEL}, matched boolean"
         )
         # A suffix that another already stands for is filed under its own pointer, so a common prefix fills no bucket.
         own_key = F.concat(F.lit(b"\xff"), F.concat_ws(":", *_POINTER).cast("binary"))
@@ -191,21 +195,25 @@ class SuffixIndex:
 def _merge_scan(new: DataFrame, old: DataFrame) -> DataFrame:
     """Both pointers for each prefix that two arrays share. Neither array has a prefix twice."""
     shared = new.alias("new").join(old.alias("old").hint("merge"), "prefix")
-    return shared.select(F.inline(F.array(*(F.struct(f"{side}.doc_id", f"{side}.anchor") for side in ("new", "old")))))
+    pointers = [F.struct(*(f"{side}.{name}" for name in _POINTER)) for side in ("new", "old")]
+    return shared.select(F.inline(F.array(*pointers)))
 
 
 def _sample_suffixes(batches: Iterable[pa.RecordBatch], sampling: Sampling) -> Iterator[pa.RecordBatch]:
+    """A row for the first suffix with each prefix nearby, and one without a prefix for each run of the others."""
     for batch in batches:
         data, offsets = flat_bytes(batch["content"])
         for anchors in sampling.anchors(data, offsets):
             prefixes = substrings(data, offsets[anchors.row] + anchors.position, sampling.depth)
             leads, occurrences = first_occurrences(prefixes)
+            opens, positions = leads | run_starts(anchors.row, leads), anchors.position.astype(np.int32)
             yield pa.record_batch(
                 {
-                    "prefix": pc.if_else(leads, prefixes, None),
-                    "doc_id": batch["doc_id"].take(anchors.row),
-                    "anchor": anchors.position.astype(np.int32),
-                    "leads": leads,
-                    "matched": occurrences > 1,
+                    "prefix": pc.if_else(leads, prefixes, None).filter(opens),
+                    "doc_id": batch["doc_id"].take(anchors.row[opens]),
+                    "anchor": positions[opens],
+                    "reach": positions[np.roll(opens, -1)] - positions[opens],
+                    "leads": leads[opens],
+                    "matched": occurrences[opens] > 1,
                 }
             )

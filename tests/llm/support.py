@@ -47,11 +47,6 @@ def stored(folder, name):
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
-def plan(rows):
-    """The physical plan, as text."""
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 @contextmanager
 def in_small_pieces(spark):
     """Make small data cross the borders of partitions and of Arrow batches, as large data does."""

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from matinee.llm.pii import BASE_RECOGNIZERS, personal_data_spans, redact
 from matinee.llm.queries import personal_data
-from tests.llm.support import plan, stored, values
+from tests.llm.support import stored, values
+from tests.support import plan_of
 
 
 def digits(found):
@@ -96,7 +97,7 @@ def test_an_empty_table(spark):
 
 def test_the_report_on_the_sample_corpus_needs_neither_python_nor_a_shuffle(spark, sample_folder):
     report = personal_data(spark, sample_folder)
-    assert not re.search("Python|Arrow|Exchange", plan(report))
+    assert not re.search("Python|Arrow|Exchange", plan_of(report))
     expected = []
     for doc in stored(sample_folder, "documents"):
         spans = plain_spans(doc["text"])

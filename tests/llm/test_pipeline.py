@@ -5,7 +5,7 @@ from collections import Counter
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, main, run
 from matinee.llm.corpus import read_corpus
 from matinee.storage.scratch import materialize
 from tests.llm.support import prose
@@ -55,5 +55,6 @@ def test_each_stage_does_its_own_job_and_leaves_clean_documents_alone(spark, tmp
     assert packed == {doc_id: len(ids) + 1 for doc_id, ids in zip(final, expected_ids(final.values()))}
 
 
-def test_an_empty_corpus(spark, tmp_path):
-    assert run(spark, write_corpus(tmp_path)).collect() == []
+def test_an_empty_corpus_from_the_command_line(spark, tmp_path):
+    main([write_corpus(tmp_path), str(tmp_path / "packed")])
+    assert spark.read.parquet(str(tmp_path / "packed")).collect() == []

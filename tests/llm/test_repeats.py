@@ -11,7 +11,8 @@ from matinee.llm import repeats
 from matinee.llm.queries import repeated_passages
 from matinee.llm.repeats import remove_repeated_spans, repeated_spans
 from matinee.llm.suffix_index import SuffixIndex, _merge_scan
-from tests.llm.support import documents, in_small_pieces, plan, prose, stored
+from tests.llm.support import documents, in_small_pieces, prose, stored
+from tests.support import plan_of
 
 
 def brute_force(rows, length):
@@ -91,8 +92,8 @@ def test_levels_merge_geometrically_and_outlive_the_run(spark, tmp_path):
         return {(doc_id, at) for doc_id, spans in spans_by_id for span in spans for at in range(*span)}
 
     expected = ((doc_id, spans) for doc_id, (spans, _) in brute_force(rows, 40).items())
-    assert covered(repeated_spans(corpus, index).collect()) == covered(expected)
-    scan = plan(_merge_scan(index._levels[0].suffixes, index._levels[1].suffixes))
+    assert covered(repeated_spans(corpus, index.matches(), 40).collect()) == covered(expected)
+    scan = plan_of(_merge_scan(index._levels[0].suffixes, index._levels[1].suffixes))
     assert "SortMergeJoin" in scan and "Exchange" not in scan
     with pytest.raises(ValueError, match="was built with"):
         SuffixIndex(spark, str(tmp_path), buckets=3, min_length=40)
