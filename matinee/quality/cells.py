@@ -118,6 +118,7 @@ def frequent_values(
         *(F.call_function("approx_top_k_accumulate", name, F.lit(tracked)).alias(name) for name in columns),
     )
     merged = {name: F.call_function("approx_top_k_combine", name, F.lit(tracked)) for name in columns}
+    # Unlike a whole-table aggregate, a group has no row when there is no sketch to combine.
     sketches = per_heat.groupBy(F.lit("all")).agg(
         F.sum("_rows").alias("_rows"),
         *(F.call_function("approx_top_k_estimate", merged[name], F.lit(candidates)).alias(name) for name in columns),

@@ -253,7 +253,7 @@ def awkward_csv(line_end, escape, stray_quotes):
 @pytest.mark.parametrize(
     "line_end, escape, stray_quotes, encoding, mark",
     [
-        ("\n", "\\", [100], "UTF-8", "﻿"),
+        ("\n", "\\", [100], "UTF-8", "\ufeff"),
         ("\r\n", '"', [100, 2000], "ISO-8859-1", ""),
         ("\r", '"', [], "UTF-8", ""),
     ],
