@@ -2,26 +2,40 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matinee.functions.text import row_hash
 from matinee.operators.cleaning import clean_movie_columns, standard_cells
 from matinee.operators.measures import with_release_season, with_roi
+from matinee.operators.skew import heat
 
-# A quantile's rank is off by at most one part in this many.
+# A quantile's rank is off by at most one part in the first of these, and half a part in the second.
 _QUANTILE_ACCURACY = 4000
+_STAND_INS = 1000
 # HyperLogLog with 2**14 registers has a standard error of 0.8%.
 _SKETCH_BITS = 14
 
 
 def approx_roi_quantiles(films: DataFrame, percentages: Sequence[int] = (10, 25, 50, 75, 90, 99)) -> DataFrame:
-    """Per genre, the return of a film at about each given percentile."""
-    quantiles = F.percentile_approx("roi", [percentage / 100 for percentage in percentages], _QUANTILE_ACCURACY)
-    return (
+    """Per genre, the return of a film at about each given percentile.
+
+    Each heat of input partitions is stood for by evenly spaced quantiles, which weigh as its films do.
+    """
+    shares = F.expr(f"array({', '.join(f'{(step + 0.5) / _STAND_INS}D' for step in range(_STAND_INS))})")
+    stand_ins = (
         with_roi(films)
-        .groupBy("genre")
-        .agg(F.count("*").alias("peliculas"), F.map_from_arrays(F.lit(list(percentages)), quantiles).alias("found"))
+        .select("genre", "roi", heat())
+        .groupBy("genre", "_heat")
+        .agg(F.count("*").alias("weight"), F.percentile_approx("roi", shares, _QUANTILE_ACCURACY).alias("found"))
+        .select("genre", "weight", F.explode("found").alias("roi"))
+    )
+    genre, weight = Window.partitionBy("genre"), F.sum("weight")
+    reached = [F.min(F.when(100 * F.col("through") >= share * F.col("total"), F.col("roi"))) for share in percentages]
+    return (
+        stand_ins.withColumns({"through": weight.over(genre.orderBy("roi")), "total": weight.over(genre)})
+        .groupBy("genre", F.expr(f"total div {_STAND_INS}").alias("peliculas"))
+        .agg(F.map_from_arrays(F.lit(list(percentages)), F.array(*reached)).alias("found"))
         .select("*", F.explode("found").alias("quantile_pct", "roi_quantile"))
         .select("genre", "quantile_pct", "peliculas", "roi_quantile")
     )
@@ -30,7 +44,8 @@ def approx_roi_quantiles(films: DataFrame, percentages: Sequence[int] = (10, 25,
 def approx_catalog_counts(films: DataFrame) -> DataFrame:
     """Estimated distinct titles and directors by genre and decade; subtotals merge the finest sketches."""
     counted = {"titles": "title", "directors": "director"}
-    sketches = films.groupBy("genre", "release_decade").agg(
+    heats = films.select("*", heat()).groupBy("genre", "release_decade", "_heat")
+    sketches = heats.agg(
         F.count("*").alias("films"),
         *(F.hll_sketch_agg(source, _SKETCH_BITS).alias(name) for name, source in counted.items()),
     )

@@ -10,6 +10,7 @@ _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 10
 # Lanes are hashed to partitions, so they must be much smaller than one for the collisions to even out.
 _LANES_PER_PARTITION = 8
+_HEATS = 1024
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -17,6 +18,11 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def heat() -> Column:
+    """A further grouping key for a first merge of sketches, so that no task merges those of all input partitions."""
+    return (F.spark_partition_id() % _HEATS).alias("_heat")
+
+
 def key_hash(keys: Sequence[str]) -> Column:
     """One number per key, under which ``hot_keys`` reports it."""
     return F.xxhash64(*keys)

@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from matinee.functions.parsing import to_number
 from matinee.operators.cleaning import COPIES, count_copies, rejection_reason, standard_cells
 from matinee.operators.ordering import with_running_totals
+from matinee.operators.skew import heat
 from matinee.schema import NUMERIC_COLUMNS
 from matinee.storage.scratch import materialize
 
 QUARANTINE = "quarantine/movies"
 
-_SKETCH_HEATS = 1024
-
 
 def rejected_movies(raw: DataFrame) -> DataFrame:
     """Each distinct raw row of which cleaning drops any copy, with the ``reason`` and the ``dropped_rows``."""
@@ -111,8 +110,7 @@ def frequent_values(
     that; ``estimated_rows`` is off by less than a quarter of that share.
     """
     candidates, tracked = int(2 / min_share), int(20 / min_share)
-    # Sketches meet in heats first, so that no task merges those of all input partitions.
-    heats = standard_cells(raw).withColumn("_heat", F.spark_partition_id() % _SKETCH_HEATS).groupBy("_heat")
+    heats = standard_cells(raw).select(*columns, heat()).groupBy("_heat")
     per_heat = heats.agg(
         F.count("*").alias("_rows"),
         *(F.call_function("approx_top_k_accumulate", name, F.lit(tracked)).alias(name) for name in columns),

@@ -10,12 +10,14 @@ from matinee.analytics import clipping, estimates, queries
 from matinee.definitions import definition
 from matinee.quality.queries import frequent_credits_and_titles
 from matinee.sources.feeds import read_feed
-from tests.support import assert_rows, films_of, movie, run_sql
+from tests.support import as_if_large, assert_rows, films_of, movie, plan_of, run_sql
 
 
 @pytest.fixture(params=["odd_folder", "large_folder"])
-def folder(request):
-    return request.getfixturevalue(request.param)
+def folder(request, spark):
+    """A feed, read in several partitions so that there are sketches to merge."""
+    with as_if_large(spark):
+        yield request.getfixturevalue(request.param)
 
 
 def exact(select, name, folder):
@@ -98,3 +100,8 @@ def test_clipping_equals_clipping_film_by_film(spark, monkeypatch, bins_per_log_
 
     rows = [movie(genre=genre, production_budget=1, global_box_office=x) for genre in revenues for x in revenues[genre]]
     assert_rows(clipping.clipped_roi_by_genre(films_of(spark, rows)), expected)
+
+
+def test_frequency_sketches_merge_in_two_levels_after_one_scan(spark, odd_folder):
+    plan = plan_of(frequent_credits_and_titles(spark, odd_folder))
+    assert plan.count("FileScan") == 1 and plan.count("Exchange") == 2 and "hashpartitioning(_heat" in plan
