@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.llm.arrays import list_values, owners
@@ -164,18 +164,20 @@ def _training_sample(docs: DataFrame, labels: DataFrame, labelled_rows: int, unl
     chosen = drawn.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     # Near copies mostly share their lowest or highest hash of a phrase. Left in, their words would all look telling.
     phrases = "transform(words, (word, i) -> xxhash64(word, get(words, i + 1), get(words, i + 2), get(words, i + 3)))"
-    sample = (
+    sample = materialize(
         docs.select("doc_id", "text")
         .where(F.col("text") != "")
         .join(F.broadcast(chosen), "doc_id")
+        .groupBy("doc_id", "toxic")
+        .agg(F.min("text").alias("text"))
         .withColumn("words", F.split("text", " "))
         .withColumn("phrases", F.expr(phrases))
         .select("doc_id", "text", "toxic", F.array_min("phrases").alias("low"), F.array_max("phrases").alias("high"))
     )
-    for key in ("doc_id", "low", "high"):
-        alike = Window.partitionBy(key).orderBy(F.desc_nulls_last("toxic"), "doc_id", "text")
-        sample = sample.withColumn("place", F.row_number().over(alike)).where("place = 1")
-    return sample.select("doc_id", "text", "toxic")
+    kept = sample.select(F.struct(F.isnull("toxic"), -F.col("toxic"), "doc_id", "low", "high").alias("doc"))
+    for key in ("doc.low", "doc.high"):
+        kept = kept.groupBy(key).agg(F.min("doc").alias("doc"))
+    return sample.join(F.broadcast(kept.select("doc.doc_id")), "doc_id", "semi").drop("low", "high")
 
 
 def _fit_votes(docs: DataFrame, labelled: DataFrame, voters: Voters) -> LabelModel:
