@@ -38,6 +38,10 @@ def plain_spans(text):
     return sorted(spans, key=lambda span: span[1])
 
 
+def listed(spans):
+    return ",".join(":".join(map(str, span)) for span in sorted(spans, key=lambda span: span[1]))
+
+
 def spans_of(spark, texts, *options):
     found = values(spark, texts, personal_data_spans("text", *options))
     return [[(span.kind, span.start, span.end) for span in spans] for spans in found]
@@ -100,7 +104,9 @@ def test_the_report_on_the_sample_corpus_needs_neither_python_nor_a_shuffle(spar
     assert not re.search("Python|Arrow|Exchange", plan_of(report))
     expected = []
     for doc in stored(sample_folder, "documents"):
-        spans = plain_spans(doc["text"])
-        listed, kinds = ",".join(":".join(map(str, span)) for span in spans), [kind for kind, *_ in spans]
-        expected.append((doc["doc_id"], *map(kinds.count, RULES), hashlib.sha256(listed.encode()).hexdigest(), listed))
+        base = plain_spans(doc["text"])
+        cards = [found.span() for found in re.finditer(r"\b[2-6][0-9]{15}\b", doc["text"]) if luhn(found[0])]
+        added = [("card_amid_digits", *span) for span in cards if ("card", *span) not in base]
+        kinds, digest = [kind for kind, *_ in base], hashlib.sha256(listed(base).encode()).hexdigest()
+        expected.append((doc["doc_id"], *map(kinds.count, RULES), digest, listed(base + added)))
     assert sorted(map(tuple, report.collect())) == sorted(expected)
