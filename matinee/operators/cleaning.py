@@ -50,12 +50,12 @@ def count_copies(rows: DataFrame) -> DataFrame:
 def with_digest(rows: DataFrame) -> DataFrame:
     """Add the SHA-256 digest of each row, to stand for its cells where repeats are sought.
 
-    It covers the cells' lengths and then their text, so different rows never spell the same input.
+    The bytes FF and FE, which UTF-8 never uses, part the cells and mark nulls, so different rows never read alike.
     """
     # Adding zero turns -0.0 into 0.0, which it equals.
     cells = [f"string({quoted(name)}{' + 0' * (kind == 'double')})" for name, kind in rows.dtypes]
-    lengths = [f"string(nvl(octet_length({cell}), -1))" for cell in cells]
-    return rows.withColumn(DIGEST, F.expr(f"unhex(sha2(concat_ws(',', {', '.join(lengths + cells)}), 256))"))
+    spelled = ", ".join(f"nvl({cell}, string(X'FE'))" for cell in cells)
+    return rows.withColumn(DIGEST, F.expr(f"unhex(sha2(concat_ws(string(X'FF'), {spelled}), 256))"))
 
 
 def require_values(rows: DataFrame, columns: Iterable[str]) -> DataFrame:

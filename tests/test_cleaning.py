@@ -93,5 +93,6 @@ def test_the_digest_sees_which_column_a_value_stands_in(spark):
 
 def test_the_audit_needs_no_year_and_tells_cells_apart_that_spell_the_same_text(spark):
     cells = [("a,b", "c"), ("a", "b,c"), ("a", None), (None, "a"), ("a", "b,c")]
+    cells += [pair for odd in "\xfe\xff\ufffd" for pair in (("a", odd), (f"a{odd}b", "c"), ("a", f"b{odd}c"))]
     raw = spark.createDataFrame(cells, "Title string, Genre string")
-    assert rows_of(cleaning.cleaning_audit(raw)) == [(5, 4, 2, 2)]
+    assert rows_of(cleaning.cleaning_audit(raw)) == [(14, 13, 11, 11)]
