@@ -58,8 +58,9 @@ def kpi_cube(films: DataFrame) -> DataFrame:
             F.try_divide(F.sum("roi_sum"), F.sum("films_with_roi")).alias("roi_promedio"),
         )
     )
-    returns = _in_every_cell(rows.select(*_DIMENSIONS, "roi").where("roi IS NOT NULL"))
-    return null_safe_join(totals, exact_median(returns, _DIMENSIONS, "roi", "roi_mediana"), _DIMENSIONS, "left")
+    returns = rows.select(*_DIMENSIONS, "roi").where("roi IS NOT NULL")
+    medians = exact_median(returns, _DIMENSIONS, "roi", "roi_mediana", pool=_in_every_cell)
+    return null_safe_join(totals, medians, _DIMENSIONS, "left")
 
 
 def _in_every_cell(rows: DataFrame) -> DataFrame:

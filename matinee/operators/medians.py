@@ -8,7 +8,7 @@ clamped into it, and ``median`` only meets the few distinct values that remain.
 Null values are ignored, as by ``median``; NaN is not allowed.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,16 +19,21 @@ MAX_BRACKET_ROWS = 100_000
 _BUCKETS_PER_LOG_UNIT = 32
 _BUCKETS_PER_BRACKET = 4096
 
+# Copies each row into all the groups that it counts in, reading and changing only the key columns.
+Pooling = Callable[[DataFrame], DataFrame]
+
 
 def log_bucket(value: Column, buckets_per_unit: int) -> Column:
     """A bucket number that never falls as the value rises and needs no knowledge of its range."""
     return F.floor(F.signum(value) * F.log1p(F.abs(value)) * buckets_per_unit)
 
 
-def exact_median(rows: DataFrame, keys: Sequence[str], value: str, output: str) -> DataFrame:
+def exact_median(
+    rows: DataFrame, keys: Sequence[str], value: str, output: str, pool: Pooling | None = None
+) -> DataFrame:
     """One row per group with the median of ``value`` as ``output``. ``rows`` should be stored."""
     return (
-        with_median_input(rows, keys, value, output)
+        with_median_input(rows, keys, value, output, pool=pool)
         .groupBy(*keys, output)
         .agg(F.count("*").alias("_rows"))
         .groupBy(*keys)
@@ -37,20 +42,28 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, output: str)
 
 
 def with_median_input(
-    rows: DataFrame, keys: Sequence[str], value: str, output: str, weight: str | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    output: str,
+    weight: str | None = None,
+    pool: Pooling | None = None,
 ) -> DataFrame:
     """Add ``output``: a column with the same median as ``value`` in every group, but few distinct values.
 
     Follow it with ``groupBy(*keys).agg(median(output), ...)`` to get the median beside other
     aggregates. Each histogram scans ``rows`` once, so they should be stored. One is enough up to
     millions of rows per group, and each further one covers groups some thousand times larger.
-    With ``weight``, a row counts as often as that column says.
+    With ``weight``, a row counts as often as that column says. With ``pool``, it counts in several
+    groups, as in a cube; the first histogram is then built on the finest groups and rolled up.
     """
     column, low, high = F.col(value), F.col("_low"), F.col("_high")
     clamped = F.when(column < low, low).when(column > high, high).otherwise(column)
     values = rows.select(*keys, value, *filter(None, [weight])).where(column.isNotNull())
 
-    brackets = middle_brackets(values, keys, value, log_bucket(column, _BUCKETS_PER_LOG_UNIT), weight)
+    brackets = middle_brackets(values, keys, value, log_bucket(column, _BUCKETS_PER_LOG_UNIT), weight, pool)
+    if pool:
+        rows, values = pool(rows), pool(values)
     while (brackets.metrics["widest"] or 0) > MAX_BRACKET_ROWS:
         bracketed = brackets.join(values).withColumn(value, clamped)
         # A bracket of no width, or with an infinite end, cannot be divided; it holds only its two ends.
@@ -60,20 +73,26 @@ def with_median_input(
 
 
 def middle_brackets(
-    values: DataFrame, keys: Sequence[str], value: str, bucket: Column, weight: str | None = None
+    values: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    bucket: Column,
+    weight: str | None = None,
+    pool: Pooling | None = None,
 ) -> Lookup:
     """Per group, the values ``_low`` and ``_high`` that enclose its middle, and the most rows ``_between`` them."""
-    group = Window.partitionBy(*keys)
-    middle_buckets = (
-        values.groupBy(*keys, bucket.alias("_bucket"))
-        .agg(F.sum(weight or F.lit(1)).alias("_rows"), F.min(value).alias("_min"), F.max(value).alias("_max"))
-        .select(
-            "*",
-            F.sum("_rows").over(group.orderBy("_bucket")).alias("_through"),
-            F.sum("_rows").over(group).alias("_total"),
-        )
-        .where("_total BETWEEN 2 * (_through - _rows) AND 2 * _through")
+    histogram = values.groupBy(*keys, bucket.alias("_bucket")).agg(
+        F.sum(weight or F.lit(1)).alias("_rows"), F.min(value).alias("_min"), F.max(value).alias("_max")
     )
+    if pool:
+        merged = F.sum("_rows").alias("_rows"), F.min("_min").alias("_min"), F.max("_max").alias("_max")
+        histogram = pool(histogram).groupBy(*keys, "_bucket").agg(*merged)
+    group = Window.partitionBy(*keys)
+    middle_buckets = histogram.select(
+        "*",
+        F.sum("_rows").over(group.orderBy("_bucket")).alias("_through"),
+        F.sum("_rows").over(group).alias("_total"),
+    ).where("_total BETWEEN 2 * (_through - _rows) AND 2 * _through")
     # If the middle falls between two buckets, their facing ends are the two middle values themselves.
     ends = F.min("_max"), F.max("_min")
     brackets = middle_buckets.groupBy(*keys).agg(

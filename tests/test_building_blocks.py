@@ -89,6 +89,17 @@ def test_few_distinct_values_reach_the_median(spark, monkeypatch):
     assert medians.with_median_input(rows, ["key"], "value", "middle").select("middle").distinct().count() <= 100
 
 
+def test_pooled_medians_equal_those_of_a_rollup(spark, monkeypatch):
+    monkeypatch.setattr(medians, "MAX_BRACKET_ROWS", 5)
+    rows = spark.range(2001).selectExpr("id % 3 AS key", "sqrt(id) * (1 + id % 3) - 9 AS value")
+
+    def with_total(table):
+        return table.withColumn("key", F.explode(F.array("key", F.lit(None))))
+
+    found = medians.exact_median(rows, ["key"], "value", "median", pool=with_total)
+    assert dict(found.collect()) == dict(rows.rollup("key").agg(F.median("value")).collect())
+
+
 def test_ranks_equal_a_plain_window(skewed, all_partitions):
     group = Window.partitionBy("key")
     expected = skewed.select(
