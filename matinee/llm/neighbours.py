@@ -15,14 +15,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matinee.llm.arrays import list_values, matrix, ranges, run_starts, whole_groups
+from matinee.llm.arrays import list_values, ranges, run_starts, whole_groups
 from matinee.llm.forest import Forest
 from matinee.llm.learning import bounded_sample
+from matinee.llm.storage import sparing_disk
+from matinee.llm.vectors import packed_vectors, scaled_vectors, unit_vectors
 from matinee.operators.skew import shuffle_partitions
-from matinee.storage.scratch import materialize, materialize_and_measure
+from matinee.storage.scratch import materialize, materialize_and_measure, scratch_folder, scratch_scope
 
 _SCORED = "query_id bigint, vec_id bigint, score double"
 _TILE = ["leaf", "row_lane", "query_lane"]
@@ -41,7 +43,7 @@ class _Pairs(NamedTuple):
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """A forest, the stored ``rows`` (``vec_id``, ``embedding``, ``leaves``), and the number of rows in each leaf."""
+    """A forest, the stored ``rows`` (``vec_id``, binary ``embedding``, ``leaves``), and the rows in each leaf."""
 
     forest: Forest
     rows: DataFrame
@@ -60,24 +62,27 @@ def build_index(
     """Index rows of ``vec_id`` and ``embedding`` for searches of ``k`` neighbours, growing on at most ``sample_rows``.
 
     Rows take no part if their id is null, or their vector is null, zero, not of the most common
-    length, or holds a null or non-finite number. Of rows that share an id, the smallest vector
-    counts. Equal vectors are filed as their ``k + 1`` smallest ids, as no other could win a tie.
+    length, or holds a null or non-finite number. Of rows that share an id, the one whose bytes sort
+    first counts. Equal vectors are filed as their ``k + 1`` smallest ids, as no other could win a tie.
     """
-    usable = _usable(rows)
-    dimensions = usable.agg(F.mode(F.size("embedding"), deterministic=True)).first()[0] or 1
-    place = F.row_number().over(Window.partitionBy(F.xxhash64("embedding"), "embedding").orderBy("vec_id"))
-    contenders = _one_per_id(usable, dimensions).withColumn("place", place).where(F.col("place") <= k + 1)
-    stored, measured = materialize_and_measure(contenders.drop("place"), size=F.count("*"))
-
-    sample = _unit(matrix(bounded_sample(stored, sample_rows, "vec_id").toArrow()["embedding"], dimensions))
-    leaves = min(measured["size"] / leaf_size, len(sample) / _SAMPLED_PER_LEAF)
-    forest = Forest.grow(sample, trees, math.ceil(math.log2(max(leaves, 1))))
-
-    @F.arrow_udf("array<int>")
-    def leaves_of(vectors: pa.Array) -> pa.Array:
-        return list_values(forest.leaves(_unit(matrix(vectors, dimensions))).ravel(), np.full(len(vectors), trees))
-
-    filed = materialize(stored.withColumn("leaves", leaves_of("embedding")))
+    folder = scratch_folder(rows.sparkSession)
+    with scratch_scope(), sparing_disk(rows.sparkSession):
+        usual_length = F.mode("dimensions", deterministic=True)
+        packed, measured = materialize_and_measure(packed_vectors(rows), dimensions=usual_length)
+        dimensions = measured["dimensions"] or 1
+        place = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
+        contenders = _one_per_id(packed, dimensions).withColumn("place", place).where(F.col("place") <= k + 1)
+        stored, measured = materialize_and_measure(contenders.drop("place"), size=F.count("*"))
+
+        sample = unit_vectors(bounded_sample(stored, sample_rows, "vec_id").toArrow()["embedding"], dimensions)
+        leaves = min(measured["size"] / leaf_size, len(sample) / _SAMPLED_PER_LEAF)
+        forest = Forest.grow(sample, trees, math.ceil(math.log2(max(leaves, 1))))
+
+        @F.arrow_udf("array<int>")
+        def leaves_of(vectors: pa.Array) -> pa.Array:
+            return list_values(forest.leaves(unit_vectors(vectors, dimensions)).ravel(), np.full(len(vectors), trees))
+
+        filed = materialize(stored.withColumn("leaves", leaves_of("embedding")), folder)
     return VectorIndex(forest, filed, _leaf_sizes(filed, forest), k)
 
 
@@ -96,14 +101,14 @@ def search(
     """
     forest, leaf_sizes, k = index.forest, index.leaf_sizes, index.k
     dimensions = forest.normals.shape[2]
-    queries = materialize(_one_per_id(_usable(queries), dimensions))
+    queries = materialize(_one_per_id(packed_vectors(queries), dimensions))
     probes = _tune(index, bounded_sample(queries, tuning_queries, "vec_id").toArrow(), target_recall)
 
     @F.arrow_udf("array<int>")
     def leaves_for(vectors: pa.Array) -> pa.Array:
         # A row lies in one leaf of each tree, so this many entries hold k others beside the query's own row.
         enough = (k + 1) * forest.trees
-        searches = map(forest.search, _unit(matrix(vectors, dimensions)))
+        searches = map(forest.search, unit_vectors(vectors, dimensions))
         return pa.array([_take(leaves, probes, leaf_sizes, enough) for leaves in searches], pa.list_(pa.int32()))
 
     # These steps do much work per byte, so their partitions are not left to be merged by size.
@@ -129,16 +134,8 @@ def search(
     return _ranked(scored, k)
 
 
-def _usable(rows: DataFrame) -> DataFrame:
-    def is_finite(value: Column) -> Column:
-        return F.coalesce(F.abs(value) < math.inf, F.lit(False))
-
-    has_direction = F.forall("embedding", is_finite) & F.exists("embedding", lambda value: value != 0)
-    return rows.select(F.col("vec_id").cast("bigint"), "embedding").where(F.col("vec_id").isNotNull() & has_direction)
-
-
-def _one_per_id(rows: DataFrame, dimensions: int) -> DataFrame:
-    return rows.where(F.size("embedding") == dimensions).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+def _one_per_id(packed: DataFrame, dimensions: int) -> DataFrame:
+    return packed.where(F.col("dimensions") == dimensions).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
 def _leaf_sizes(filed: DataFrame, forest: Forest) -> np.ndarray:
@@ -158,7 +155,7 @@ def _tune(index: VectorIndex, sample: pa.Table, target_recall: float) -> int:
         homes.setdefault(query_id, []).append(set(leaves))
 
     depths = []
-    for query_id, query in zip(sample["vec_id"].to_pylist(), _unit(matrix(sample["embedding"], dimensions))):
+    for query_id, query in zip(sample["vec_id"].to_pylist(), unit_vectors(sample["embedding"], dimensions)):
         missing = homes.get(query_id, [])
         for depth, leaf in enumerate(forest.search(query), start=1):
             depths += [depth for leaves in missing if leaf in leaves]
@@ -239,7 +236,7 @@ def _shortlists(queries: pa.Table | pa.RecordBatch, rows: pa.RecordBatch, dimens
     That way a pair has the very same score in every tile, and so have equal vectors, as ties need.
     """
     query_ids, row_ids = queries["vec_id"].to_numpy(), rows["vec_id"].to_numpy()
-    asked, stored = (_scaled(matrix(side["embedding"], dimensions)) for side in (queries, rows))
+    asked, stored = (scaled_vectors(side["embedding"], dimensions) for side in (queries, rows))
     asked_norms, stored_norms = (np.sqrt((side * side).sum(axis=1)) for side in (asked, stored))
     blocks = math.ceil(len(asked) * len(stored) / _PAIRS_AT_ONCE)
     for block in np.array_split(np.arange(len(asked)), blocks) if blocks else []:
@@ -257,14 +254,3 @@ def _ranked(scored: DataFrame, k: int) -> DataFrame:
     """The ``k`` best distinct rows of each query. Spark applies the limit in every task before it shuffles."""
     rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return scored.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k).distinct()
-
-
-def _scaled(vectors: np.ndarray) -> np.ndarray:
-    """Doubles, each row multiplied by a power of two, which changes no cosine and keeps its squares in range."""
-    vectors = vectors.astype(np.float64)
-    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
-
-
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    vectors = _scaled(vectors)
-    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)

@@ -9,6 +9,7 @@ from matinee.definitions import definition
 from matinee.llm.forest import Forest
 from matinee.llm.neighbours import _tune, build_index, nearest_neighbours, search
 from matinee.llm.queries import similar_embeddings
+from matinee.llm.vectors import packed_vectors
 from tests.llm.support import frame
 
 
@@ -39,7 +40,7 @@ def test_clustered_vectors_need_few_leaves_and_untuned_queries_keep_the_recall(s
     assert len(found) == len(truth) and index.leaf_sizes.sum() == 8 * 6000
     assert len(truth & {(row.query_id, row.vec_id) for row in found}) >= 0.9 * len(truth)
     assert all(abs(row.score - cosines[row.query_id // 10, row.vec_id]) < 1e-12 for row in found)
-    assert _tune(index, queries.limit(60).toArrow(), 0.97) < len(index.leaf_sizes) / 20
+    assert _tune(index, packed_vectors(queries).limit(60).toArrow(), 0.97) < len(index.leaf_sizes) / 20
 
 
 def test_ties_copies_and_unusable_vectors(spark):
@@ -55,6 +56,16 @@ def test_ties_copies_and_unusable_vectors(spark):
     ]
 
 
+def test_floats_keep_their_bytes_and_can_be_searched_with_doubles(spark):
+    points = np.float32([[0.1, 0.7], [3e38, -1e38], [1e-40, 0.0]])
+    rows = [*enumerate(points.tolist()), (3, [None, 1.0]), (4, [-0.0, 0.0]), (5, [])]
+    floats = frame(spark, rows, vec_id=pa.int64(), embedding=pa.list_(pa.float32()))
+    assert sorted(packed_vectors(floats).collect()) == [(n, 2, point.tobytes()) for n, point in enumerate(points)]
+    found = sorted(nearest_neighbours(vectors(spark, [(9, [0.6, 0.8])]), floats).collect())
+    cosines = points @ [0.6, 0.8] / np.linalg.norm(points.astype(float), axis=1)
+    assert [row[2:] for row in found] == [(n, pytest.approx(cosines[n], abs=1e-15)) for n in (0, 2, 1)]
+
+
 @pytest.mark.parametrize(
     ("rows", "expected"), [([], []), ([(1, [1.0]), (2, [-2.0])], [(1, 1, 2, -1.0), (2, 1, 1, -1.0)])]
 )
