@@ -54,14 +54,20 @@ def first_bytes(spark: SparkSession, uri: str, count: int) -> bytes:
 
 
 class OwnedFolder:
-    """A folder that this process created. Only such a folder is ever removed by the library."""
+    """A folder that this process created. Only such a folder is ever removed by the library.
 
-    def __init__(self, spark: SparkSession, path: str):
+    A ``private`` one is closed to other users.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, private: bool = False):
         self.path = path
         self._filesystem, self._location = _locate(spark, path)
         if self._filesystem.exists(self._location):
             raise FileExistsError(path)
         self._filesystem.mkdirs(self._location)
+        if private:
+            owner_only = spark._jvm.org.apache.hadoop.fs.permission.FsPermission("700")
+            self._filesystem.setPermission(self._location, owner_only)
 
     def remove_at_exit(self) -> None:
         """Have the folder removed when the application ends."""

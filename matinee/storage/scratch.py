@@ -20,14 +20,16 @@ _scope: ContextVar[list[OwnedFolder] | None] = ContextVar("scratch_scope", defau
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
+    """The session's checkpoint folder. Only a local session may fall back on a temporary one, which ends with it."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="matinee-"))
+    temporary = OwnedFolder(spark, f"{tempfile.gettempdir()}/matinee-{uuid.uuid4().hex}", private=True)
+    temporary.remove_at_exit()
+    context.setCheckpointDir(temporary.path)
     return context.getCheckpointDir()
 
 

@@ -6,7 +6,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from matinee.storage.filesystem import OwnedFolder
+from matinee.storage.filesystem import OwnedFolder, _locate
 from matinee.storage.scratch import iterate, materialize, scratch_scope, shared_folder
 from matinee.storage.snapshots import KeyedTable, SnapshotTable
 from tests.support import assert_rows
@@ -23,6 +23,18 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(session_like("yarn", None))
 
 
+def test_the_temporary_folder_of_a_local_session_is_private_and_marked_for_removal(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.gettempdir", lambda: str(tmp_path))
+    local, chosen = session_like("local[2]", None), []
+    local._jvm, local._jsc, local.sparkContext.setCheckpointDir = spark._jvm, spark._jsc, chosen.append
+    shared_folder(local)
+
+    (folder,) = tmp_path.iterdir()
+    assert chosen == [str(folder)] and folder.stat().st_mode & 0o777 == 0o700
+    filesystem, location = _locate(spark, str(folder))
+    assert filesystem.cancelDeleteOnExit(location) and not filesystem.cancelDeleteOnExit(location.getParent())
+
+
 def test_a_scope_removes_only_its_own_scratch_tables(spark):
     def first_file(rows):
         return Path(urlparse(rows.inputFiles()[0]).path)
