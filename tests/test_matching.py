@@ -7,6 +7,7 @@ from matinee.matching import linkage
 from matinee.matching.fuzzy import fuzzy_title_match
 from matinee.matching.identity import film_identity_clusters
 from matinee.matching.linkage import link_ratings_to_films
+from matinee.matching.segments import segment_clues, sure_edits
 from matinee.quality.cleaned import label_variants, with_preferred_labels
 from tests.support import assert_rows, films_of, movie, ratings_of
 
@@ -122,3 +123,33 @@ def test_remakes_are_told_apart_by_rating_and_a_placeholder_is_not_paired_with_a
     expected += [(title, year, year) for title, year, _ in placeholders]
     assert_rows(links.select("rating_title", "rating_year", "film_year"), expected)
     assert compared[0] < 30 * len(placeholders)
+
+
+def test_titles_are_linked_although_many_films_share_each_of_their_pieces(spark):
+    firsts, lasts = ["torvor", "quenul", "halmix", "bridge"], ["skoolv", "wynmar", "plogax", "tundra"]
+    films = [f"a {first} {link} {last}" for first in firsts for link in ("in", "upon", "beyond") for last in lasts]
+    truth = {
+        "a torvortin skoolv": "a torvor in skoolv",
+        "a xuenul in wynmax": "a quenul in wynmar",
+        "a halmix upon plogax the final cut": "a halmix upon plogax",
+    }
+    links = link_ratings_to_films(
+        films_of(spark, [movie(title=title, release_year=2024, imdb_rating=7.0) for title in films]),
+        ratings_of(spark, [{"title": title, "year": 2024, "rating": 7.0} for title in truth]),
+    )
+    assert_rows(links.select("rating_title", "film_title"), list(truth.items()))
+
+
+def test_close_titles_of_any_length_share_a_segment(spark):
+    chance, pairs = random.Random(3), []
+    for size in [*range(1, 70)] * 60:
+        title = "".join(chance.choices(string.ascii_lowercase, k=size))
+        letters, edits = list(title), sure_edits(size) + chance.randrange(2)
+        for _ in range(edits):
+            place, (removed, added) = chance.randint(0, len(letters)), chance.choice([(0, "#"), (1, "#"), (1, "")])
+            letters[place : place + removed] = added
+        if letters and edits <= sure_edits(max(size, len(letters))):
+            pairs.append((len(pairs), title, "".join(letters)))
+    rows = spark.createDataFrame(pairs, "pair int, film string, rated string")
+    met = segment_clues(rows, "film", True).intersect(segment_clues(rows, "rated", False))
+    assert met.select("pair").distinct().count() == len(pairs)
