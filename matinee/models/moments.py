@@ -78,15 +78,22 @@ def _summed(rows: DataFrame, columns: Sequence[str], task_sums: Callable, shape:
 
 
 def _most_likely(products: np.ndarray) -> Moments:
+    """The fit in which every row weighs the same."""
+    # The steps shrink with the share of rows that know a column, so a start is found with common patterns weighed down.
+    start = _settled(products / np.maximum(products[:, :1, :1] / _AMPLE_ROWS, 1))
+    return _settled(products, start) if products[:, 0, 0].max() > _AMPLE_ROWS else start
+
+
+def _settled(products: np.ndarray, start: Moments | None = None) -> Moments:
     """Regress each pattern's unknown columns on its known ones, and take the moments of the result, until they rest."""
-    # The steps shrink with the share of rows that know a column, so the commonest patterns are weighed down.
-    products = products / np.maximum(products[:, :1, :1] / _AMPLE_ROWS, 1)
     size, counts = products.shape[1] - 1, products[:, 0, 0]
     is_known = np.arange(len(products))[:, None] >> np.arange(size) & 1
     seen, everything = np.maximum(counts @ is_known, 1), products.sum(axis=0)
     mean = everything[0, 1:] / seen
     variance = np.maximum(np.diag(everything)[1:] / seen - mean**2, _VARIANCE_FLOOR)
     covariance, scale = np.diag(variance), np.sqrt(variance)
+    if start:
+        mean, covariance = start.mean, start.covariance
     while counts.any():
         slopes = np.where(is_known[:, :, None], np.eye(size), covariance @ padded_inverses(covariance))
         filling = np.concatenate([-(slopes @ mean)[:, :, None], slopes], axis=2)

@@ -10,6 +10,7 @@ from matinee.models import predictions, queries
 from matinee.models.anomalies import unusual_film_scores
 from matinee.models.director_effects import adjusted_director_effects
 from matinee.models.forecast import forecast_season_revenue
+from matinee.models.moments import moments_with_gaps
 from matinee.models.segments import film_segments
 from matinee.operators.measures import with_opening
 from matinee.sources.feeds import read_films
@@ -189,6 +190,15 @@ def test_ordinary_films_score_low_when_none_has_all_figures(spark):
     assert (table(unusual_film_scores(films_of(spark, rows))).oddness > 3).mean() < 0.01
 
 
+def test_a_common_pattern_of_known_figures_weighs_as_much_as_its_rows(spark):
+    rows = spark.range(100_000).selectExpr(
+        "IF(id < 95000, 10, 0) + id % 2 AS always", "IF(id < 95000, id % 5, NULL) AS mostly"
+    )
+    model, count = moments_with_gaps(rows, rows.columns)
+    assert count == 100_000 and model.mean[0] == pytest.approx(10, abs=0.01)
+    assert model.covariance[0, 0] == pytest.approx(5, abs=0.01)
+
+
 def test_every_year_of_history_affects_the_forecast(spark):
     def forecast(*periods):
         rows = [
