@@ -3,17 +3,19 @@
 Texts and items are compared in lower case, with punctuation and spacing reduced to single spaces.
 
 1. Items are grouped by size. A window of each size begins at every word of every text.
-2. A window that holds too few of the benchmark's short strings cannot be close to any item (the
-   q-gram lemma), and is skipped. This says nothing about which item the others might be.
+2. Each item is cut into more pieces than edits could spoil. A window near which too few pieces lie
+   in line cannot be close to any item, and is skipped. This pairs no window with an item.
 3. The others are embedded by CGK walks and hashed by bit sampling, as the items were. The number of
    repetitions is the least that finds the target share of items with simulated edits.
 4. Each item that shares a hash with a window is verified there, whole, by exact edit distance.
 
+Items too short to be told from chance once they are edited are sought as they stand, as whole words.
 The benchmark goes to the documents, so no text is shuffled.
 """
 
 import logging
 import math
+import unicodedata
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -25,8 +27,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from matinee.llm.arrays import eight_bytes, offsets_of, ranges
+from matinee.llm.arrays import offsets_of, owners, ranges
 from matinee.llm.cgk import MAX_REPETITIONS, EditHasher, substring_distance
+from matinee.llm.grams import LONGEST_GRAM, Grams
 from matinee.llm.text import code_points, plain, readable, row_blocks
 from matinee.operators.lookup import Lookup
 from matinee.storage.scratch import materialize
@@ -35,15 +38,18 @@ _LEAKS = pa.schema({"doc_id": pa.int64(), "item_id": pa.int64(), "edits": pa.int
 # Walks over long strings rarely stay in step, so a longer item is sought by equal passages of at most this size.
 _LONGEST_WINDOW = 512
 _SIZE_RATIO = 1.2
+# So many pieces of a passage survive any edits allowed. Fewer would often lie in line by chance.
+_SPARE_PIECES = 4
 _WALKS_AT_ONCE = 1 << 14
 _TRIALS = 512
 _TEXT_AT_ONCE = 1 << 20
+_UNSPACED_SCRIPTS = ("CJK", "HIRAGANA", "KATAKANA", "THAI", "LAO", "KHMER", "MYANMAR")
 
 
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
-    max_edit_share: float = 0.05,
+    max_edit_share: float = 0.1,
     target_recall: float = 0.95,
     min_item_length: int = 32,
     index_characters: int = 1_000_000,
@@ -55,9 +61,10 @@ def find_leaks(
     most edits allowed, about ``target_recall`` are. An index holds about ``index_characters`` of the
     benchmark, and a larger benchmark takes one pass over the documents for each such part.
 
-    Null and empty texts hold nothing. Items that are null or shorter than ``min_item_length`` would
-    turn up by chance, and are not sought. Repeated items count once, every document row is
-    reported for itself, and null ids are passed on.
+    Items shorter than ``min_item_length`` must occur unedited and as whole words, so an item that is
+    only a common word is found wherever that word is. Texts and items that are null or have no word
+    match nothing. Repeated items count once, every document row is reported for itself, and null
+    ids are passed on.
     """
     items = benchmark.select(F.col("item_id").cast("bigint"), readable("text").alias("text")).distinct()
     texts = docs.select(F.col("doc_id").cast("bigint"), readable("text").alias("text"))
@@ -80,14 +87,11 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **search: float) ->
 class _Size:
     """Passages of about one size, which are hashed over ``length`` symbols.
 
-    A window close to one of them has ``least_grams`` known grams within ``reach`` of its start.
     ``keys`` are their sorted hashes, and ``holders`` the passage of each.
     """
 
     passages: np.ndarray
     length: int
-    reach: int
-    least_grams: int
     keys: np.ndarray | None = None
     holders: np.ndarray | None = None
 
@@ -100,15 +104,21 @@ class BenchmarkIndex:
             raise ValueError("max_edit_share must be from 0 to 0.15, and min_item_length at least 16.")
         items = items.sort_by([("text", "ascending"), ("item_id", "ascending")])
         texts = plain(items["text"].combine_chunks())
-        is_sought = code_points(texts)[1] >= min_item_length
+        is_sought = code_points(texts)[1] > 0
         self.ids, self.texts = items["item_id"].filter(is_sought).to_pylist(), texts.filter(is_sought).to_pylist()
         self._share = max_edit_share
-        # The edits allowed then spoil at most 60% of an item's grams.
-        self._gram = int(min(16, 0.6 / max(max_edit_share, 0.01) + 1e-9))
 
         self._symbols, item_starts = _symbols(texts.filter(is_sought))
-        self._items, self._skips, self._lengths = _passages(np.diff(item_starts))
+        lengths = np.diff(item_starts)
+        is_short = lengths < min_item_length
+        widths = np.minimum(2 ** np.log2(lengths).astype(int), LONGEST_GRAM)
+        by_width = {width: np.flatnonzero(is_short & (widths == width)) for width in set(widths[is_short].tolist())}
+        self._openings = [(Grams(self._symbols, item_starts[some], width), some) for width, some in by_width.items()]
+
+        self._items, self._skips, self._lengths = _passages(np.where(is_short, 0, lengths))
         self._starts = item_starts[self._items] + self._skips
+        widths = np.minimum(self._lengths // (self._allowed_edits(self._lengths) + _SPARE_PIECES), LONGEST_GRAM)
+        self._pieces = [self._cut(np.flatnonzero(widths == width), width) for width in set(widths.tolist())]
         grades = (np.log(self._lengths) / math.log(_SIZE_RATIO)).astype(int)
         self._sizes = [self._size(np.flatnonzero(grades == grade)) for grade in np.unique(grades)]
 
@@ -119,18 +129,13 @@ class BenchmarkIndex:
             order = np.argsort(keys)
             size.keys, size.holders = keys[order], np.tile(size.passages, repetitions)[order]
 
-    def gram_table(self) -> np.ndarray:
-        """A sparse table of flags in which the hash of every gram of the items is set."""
-        table = np.zeros(1 << (64 * len(self._symbols) + 1).bit_length(), bool)
-        table[self._gram_slots(self._symbols, len(table))] = True
-        return table
-
-    def leaks(self, texts: pa.Array, gram_table: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    def leaks(self, texts: pa.Array) -> Iterator[tuple[int, int, int]]:
         """The number of a text, the number of an item in it, and the edits between them."""
         texts = plain(texts)
         symbols, offsets = _symbols(texts)
+        yield from ((row, item, 0) for row, item in sorted(self._short_items(texts, symbols, offsets)))
         places = defaultdict(set)
-        for starts, passages in self._collisions(symbols, *self._windows(symbols, offsets, gram_table)):
+        for starts, passages in self._collisions(symbols, *self._windows(symbols, offsets)):
             rows = np.searchsorted(offsets, starts, side="right") - 1
             begins = starts - offsets[rows] - self._skips[passages]
             for row, item, begin in zip(rows.tolist(), self._items[passages].tolist(), begins.tolist()):
@@ -141,7 +146,7 @@ class BenchmarkIndex:
                 text_row, text = row, texts[row].as_py()
             wanted = self.texts[item]
             allowed = self._allowed_edits(len(wanted))
-            around = _stretches(sorted(begins), len(wanted), slack=2 * allowed + self._gram)
+            around = _stretches(sorted(begins), len(wanted), slack=2 * allowed + LONGEST_GRAM)
             edits = min(substring_distance(wanted, text[start:end]) for start, end in around)
             if edits <= allowed:
                 yield row, item, edits
@@ -150,9 +155,14 @@ class BenchmarkIndex:
         return np.int64(self._share * length + 1e-9)
 
     def _size(self, passages: np.ndarray) -> _Size:
-        lengths = self._lengths[passages]
-        edits, grams = self._allowed_edits(lengths), lengths - self._gram + 1
-        return _Size(passages, int(lengths.min()), int((grams + edits).max()), int((grams - edits * self._gram).min()))
+        return _Size(passages, int(self._lengths[passages].min()))
+
+    def _cut(self, passages: np.ndarray, width: int) -> tuple[Grams, np.ndarray, np.ndarray, np.ndarray]:
+        """Pieces of passages, and for each its passage, its offset there, and how many a close copy keeps intact."""
+        counts = self._lengths[passages] // width
+        holders, skips = passages[owners(counts)], ranges(np.zeros_like(counts), counts) * width
+        intact = np.repeat(counts - self._allowed_edits(self._lengths[passages]), counts)
+        return Grams(self._symbols, self._starts[holders] + skips, width), holders, skips, intact
 
     def _repetitions_for(self, target_recall: float) -> tuple[int, float]:
         """The fewest repetitions that reach the target, and their recall, on the longest and so hardest passages."""
@@ -178,31 +188,41 @@ class BenchmarkIndex:
             copy[place : place + 1] = ([], [symbol], [symbol, copy[place]])[kind]
         return np.array(copy, np.uint8)
 
-    def _gram_slots(self, symbols: np.ndarray, slots: int) -> np.ndarray:
-        """The slot of the gram that begins at each position."""
-        words = eight_bytes(np.append(symbols, np.zeros(16, np.uint8)))
-        hashes = words[: len(symbols)] * np.uint64((0x9E3779B97F4A7C15 << 8 * max(8 - self._gram, 0)) % 2**64)
-        if self._gram > 8:
-            hashes += words[self._gram - 8 :][: len(symbols)] * np.uint64(0xBF58476D1CE4E5B9)
-        hashes >>= 65 - slots.bit_length()
-        return hashes.view(np.int64)
-
-    def _windows(self, symbols: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _short_items(self, texts: pa.Array, symbols: np.ndarray, offsets: np.ndarray) -> set[tuple[int, int]]:
+        """The numbers of texts, and of the short items that they hold as whole words."""
+        found, strings = set(), texts.to_pylist() if self._openings else []
+        for grams, items in self._openings:
+            for places, numbers in grams.hits(symbols):
+                rows = np.searchsorted(offsets, places, side="right") - 1
+                for row, item, at in zip(rows.tolist(), items[numbers].tolist(), (places - offsets[rows]).tolist()):
+                    text, wanted = strings[row], self.texts[item]
+                    if text.startswith(wanted, at) and _is_border(text, at) and _is_border(text, at + len(wanted)):
+                        found.add((row, item))
+        return found
+
+    def _windows(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where windows worth hashing begin, and the largest size that each may match."""
-        is_known = table.take(self._gram_slots(symbols, len(table)))
-        # Besides at words, windows begin where known grams set in, since not every script has spaces.
-        begins = np.zeros(len(symbols) + 1, bool)
-        begins[1:-1] = (symbols[:-1] == ord(" ")) | (is_known[1:] & ~is_known[:-1])
+        begins = np.append(True, symbols == ord(" "))
         begins[offsets] = True
-        starts = np.flatnonzero(begins[:-1])
-        known_before = np.zeros(len(symbols) + 1, np.int32)
-        np.cumsum(is_known, out=known_before[1:])
-        at_start, largest = known_before[starts], np.full(len(starts), -1)
-        for number, size in enumerate(self._sizes):
-            largest[known_before.take(starts + size.reach, mode="clip") - at_start >= size.least_grams] = number
-        order = np.flatnonzero(largest >= 0)
-        order = order[np.argsort(largest[order], kind="stable")]
-        return starts[order], largest[order]
+        longest = np.zeros(len(symbols), np.int64)
+        for grams, holders, skips, intact in self._pieces:
+            for places, pieces in grams.hits(symbols, overlap=2 * _LONGEST_WINDOW):
+                # The intact pieces of a copy agree on where it begins, to within its edits.
+                starts = np.maximum(places - skips[pieces], 0)
+                keys = holders[pieces] << 32 | starts
+                order = np.argsort(keys)
+                keys, starts, pieces = keys[order], starts[order], pieces[order]
+                lengths, last = self._lengths[holders[pieces]], np.arange(len(keys)) + intact[pieces] - 1
+                edits = self._allowed_edits(lengths)
+                lined = np.flatnonzero((last < len(keys)) & (keys.take(last, mode="clip") - keys <= edits))
+                # Besides at words, windows begin where the pieces say, since not every script has spaces.
+                begins[starts[ranges(lined, intact[pieces[lined]])]] = True
+                spans = 2 * edits[lined] + 1
+                near = np.clip(ranges(starts[lined] - edits[lined], spans), 0, len(symbols) - 1)
+                np.maximum.at(longest, near, np.repeat(lengths[lined], spans))
+        starts = np.flatnonzero(begins[:-1] & (longest > 0))
+        starts = starts[np.argsort(longest[starts], kind="stable")]
+        return starts, np.searchsorted([size.length for size in self._sizes], longest[starts], side="right") - 1
 
     def _collisions(
         self, symbols: np.ndarray, starts: np.ndarray, largest: np.ndarray
@@ -221,15 +241,21 @@ class BenchmarkIndex:
 
 
 def _search(batches: Iterable[pa.RecordBatch], index: BenchmarkIndex) -> Iterator[pa.RecordBatch]:
-    gram_table = index.gram_table()
     for block in row_blocks(batches, "text", _TEXT_AT_ONCE):
         leaks = [
             {"doc_id": block["doc_id"][row].as_py(), "item_id": index.ids[item], "edits": edits}
-            for row, item, edits in index.leaks(block["text"], gram_table)
+            for row, item, edits in index.leaks(block["text"])
         ]
         yield pa.RecordBatch.from_pylist(leaks, _LEAKS)
 
 
+def _is_border(text: str, place: int) -> bool:
+    """Whether a word can begin or end here. In a script without spaces it can anywhere."""
+    return place in (0, len(text)) or any(
+        each == " " or unicodedata.name(each, "").startswith(_UNSPACED_SCRIPTS) for each in text[place - 1 : place + 1]
+    )
+
+
 def _symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """One byte for each character, and the texts' offsets. Characters that share a byte only add candidates."""
     points, lengths = code_points(texts)

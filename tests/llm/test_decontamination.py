@@ -1,6 +1,7 @@
 """The search for benchmark items, against planted copies and a plain table of edit distances."""
 
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -58,7 +59,7 @@ def test_copies_with_the_most_edits_allowed_reach_the_target_recall():
     copies = [edited(texts[n % 60], len(texts[n % 60]) // 20, rng) for n in range(240)]
     too_far = [edited(text, len(text) // 6, rng) for text in texts]
     docs = [f"{prose(n, 40)} {copy} {prose(n + 500, 40)}" for n, copy in enumerate(copies + too_far + [""] * 100)]
-    found = [(row, index.ids[at], edits) for row, at, edits in index.leaks(pa.array(docs), index.gram_table())]
+    found = [(row, index.ids[at], edits) for row, at, edits in index.leaks(pa.array(docs))]
     assert index.recall >= 0.95 and len(found) >= 0.95 * len(copies)
     assert all(row < 240 and number == row % 60 for row, number, _ in found)
     for row, number, edits in found[:15]:
@@ -84,11 +85,31 @@ def test_odd_items_and_documents_with_the_benchmark_in_several_parts(spark):
     ]
     found = find_leaks(documents(spark, [*rows, rows[0]]), items(spark, benchmark), index_characters=1500).collect()
     pairs = sorted(((row.doc_id, row.item_id, row.edits > 0) for row in found), key=str)
-    assert pairs == [(1, 1, 0), (1, 1, 0), (2, 1, 0), (3, 1, 0), (4, 2, 1), (6, 3, 0), (None, None, 0)]
+    with_the = [doc_id for doc_id, text in [*rows, rows[0]] if re.search(r"(?i)\bthe\b", text or "")]
+    expected = [(1, 1, 0), (1, 1, 0), (2, 1, 0), (3, 1, 0), (4, 2, 1), (6, 3, 0), (None, None, 0)]
+    assert pairs == sorted(expected + [(doc_id, 6, 0) for doc_id in with_the], key=str)
 
     docs = documents(spark, rows)
-    kept = drop_contaminated(docs, items(spark, benchmark))
+    kept = drop_contaminated(docs, items(spark, [each for each in benchmark if each != (6, "the")]))
     assert kept.columns == docs.columns and sorted(row.doc_id for row in kept.collect()) == [5, 7, 8, 9, 10]
+    kept = drop_contaminated(docs, items(spark, benchmark))
+    assert sorted(row.doc_id for row in kept.collect()) == sorted({5, 7, 8, 9, 10} - set(with_the))
+
+
+def test_short_items_and_copies_that_lack_words_are_found_by_default(spark):
+    usual = item(1, 30)
+    benchmark = [(1, usual), (2, "Who wrote Koriba?"), (3, "谁写的"), (4, "?!")]
+    rows = [
+        (1, f"{prose(1)} {usual[:80]}{usual[80 + len(usual) // 12 :]} {prose(2)}"),
+        (2, "Who wrote Koriba?"),
+        (3, f"{prose(3)} WHO wrote, koriba! {prose(4)}"),
+        (4, "who wrote koribata, and bawho wrote koriba"),
+        (5, "前言谁写的后记"),
+        (6, "who wrote kor"),
+        (7, "iba"),
+    ]
+    found = find_leaks(documents(spark, rows), items(spark, benchmark)).collect()
+    assert sorted(map(tuple, found)) == [(1, 1, len(usual) // 12), (2, 2, 0), (3, 2, 0), (5, 3, 0)]
 
 
 def test_empty_tables(spark):
