@@ -34,14 +34,15 @@ class Lexicon:
         return matches
 
 
-def mine_lexicon(docs: DataFrame, mark: str, least_ratio: float, max_terms: int) -> Lexicon:
+def mine_lexicon(docs: DataFrame, mark: str, least_ratio: float, max_terms: int, weight: str | None = None) -> Lexicon:
     """The terms that are surely ``least_ratio`` times as common in marked as in other texts, the surest first.
 
     The column ``mark`` says from 0 to 1 how far a row's ``text`` is marked. A word counts once in a
-    text, and a term must occur in about three marked texts.
+    text, and a term must occur in about three marked texts. A row counts as ``weight`` texts, by default one.
     """
+    share = (F.col(weight) if weight else F.lit(1.0)).alias("share")
     counts = (
-        docs.select(readable("text").alias("text"), F.col(mark).cast("double").alias("mark"))
+        docs.select(readable("text").alias("text"), F.col(mark).cast("double").alias("mark"), share)
         .mapInArrow(_count_terms, _TERM_COUNTS)
         .groupBy("term")
         .agg(*(F.sum(name).alias(name) for name in ("marked", "unmarked", "marked_docs")))
@@ -80,5 +81,6 @@ def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pairs = np.sort((all_texts << 32 | terms)[terms >= 0])
             terms, weights, size = pairs & 0xFFFFFFFF, marks[pairs >> 32], len(encoded.dictionary)
             amounts = {"marked": weights, "unmarked": 1 - weights, "marked_docs": weights * run_starts(pairs)}
-            sums = {name: np.bincount(terms, amount, size).astype(float) for name, amount in amounts.items()}
+            shares = block["share"].to_numpy()[pairs >> 32]
+            sums = {name: np.bincount(terms, amount * shares, size).astype(float) for name, amount in amounts.items()}
             yield pa.record_batch({"term": encoded.dictionary, **sums})

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matinee.llm.arrays import list_values, owners
@@ -24,6 +24,7 @@ from matinee.llm.learning import bounded_sample, descend, sigmoid
 from matinee.llm.lexicons import Lexicon, mine_lexicon
 from matinee.llm.storage import sparing_disk
 from matinee.llm.text import Words, per_text, plain
+from matinee.operators.lookup import Lookup
 from matinee.storage.scratch import materialize, scratch_scope
 
 # English words of abuse, by kind. Each list is one voter.
@@ -46,6 +47,7 @@ PATTERNS = {
 _MINED_VIEWS = 3
 _MAX_VOTERS = 20
 _MAX_TERMS = 20_000
+_ROWS_PER_TERM = 5
 # A text is crowded with abuse if it has two such words, and one in so many of its words.
 _CROWDED_WORDS = 500
 # Features before the terms: a constant, the text's length, and its words that each kind of voter knows.
@@ -129,55 +131,94 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from ``docs`` (``doc_id``, ``text``) and, if given, ``labels`` (``doc_id``, ``toxic`` of 0 or 1).
 
-    The label model is fitted on the votes of all documents. The lexicons and the classifier are fitted
-    on a sample of at most ``labelled_rows`` labelled and ``unlabelled_rows`` other documents, in which
-    copies and near copies count once, and have at most 20,000 terms each. Null labels and null ids are
-    no labels, and an id with both labels is toxic. With no documents at all, the word lists alone decide.
+    The voters' lexicon is mined from at most ``labelled_rows`` labelled documents. The label model is
+    fitted on the votes of all documents, and the classifier's terms are mined from the posterior labels
+    of all. Its weights are fitted on the labelled sample, ``unlabelled_rows`` other documents, and a few
+    more for each term, so that the rarest gets a weight too. Copies and near copies count once, and the
+    lexicons have at most 20,000 terms each. Null labels and null ids are no labels, and an id with both
+    labels is toxic. With no documents at all, the word lists alone decide.
     """
     if len(Voters(word_lists, patterns, Lexicon([])).names) > _MAX_VOTERS:
         raise ValueError(f"Patterns of votes are counted in memory, so there may be at most {_MAX_VOTERS} voters.")
     if labels is None:
         labels = docs.select("doc_id", F.lit(0).alias("toxic")).limit(0)
     with scratch_scope(), sparing_disk(docs.sparkSession):
-        sample = materialize(_training_sample(docs, labels, labelled_rows, unlabelled_rows))
-        labelled = sample.where(F.col("toxic").isNotNull())
+        labelled = materialize(_labelled_sample(docs, labels, labelled_rows))
         voters = Voters(word_lists, patterns, mine_lexicon(labelled, "toxic", 10, _MAX_TERMS))
         label_model = _fit_votes(docs, labelled, voters)
 
         def posterior(texts: pa.Array) -> pa.Array:
             return pa.array(label_model.posterior(voters.unpack(voters.vote(texts).to_numpy())))
 
-        belief = F.coalesce("toxic", per_text(posterior, "double", "text"))
-        taught = materialize(sample.select("doc_id", "text", belief.alias("belief")))
-        lexicon = mine_lexicon(taught, "belief", 5, _MAX_TERMS)
+        taught = _taught(docs, labelled, per_text(posterior, "double", "text"))
+        lexicon = mine_lexicon(taught, "belief", 5, _MAX_TERMS, weight="weight")
         features = per_text(lambda texts: _features(texts, voters, lexicon), _FEATURES, "text")
-        examples = taught.select("doc_id", "belief", features.alias("features")).toArrow().sort_by("doc_id")
+        described = materialize(taught.select("row", "is_labelled", "belief", features.alias("features")))
+        examples = _examples(described, unlabelled_rows).toArrow().sort_by("row")
     weights = _fit_classifier(examples["features"].combine_chunks(), examples["belief"].to_numpy(), len(lexicon.terms))
     return ToxicityModel(voters, label_model, lexicon, weights)
 
 
-def _training_sample(docs: DataFrame, labels: DataFrame, labelled_rows: int, unlabelled_rows: int) -> DataFrame:
-    """``doc_id``, ``text`` and ``toxic``, null where unknown. Only the sample's ids are broadcast."""
+def _labelled_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
+    """``doc_id``, ``text`` and ``toxic``. Only the sample's ids are broadcast."""
     known = labels.select("doc_id", (F.col("toxic").cast("double") > 0).cast("double").alias("toxic")).dropna()
-    unknown = docs.select("doc_id", F.lit(None).cast("double").alias("toxic"))
-    drawn = bounded_sample(known, labelled_rows, "doc_id").union(bounded_sample(unknown, unlabelled_rows, "doc_id", 1))
-    chosen = drawn.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    # Near copies mostly share their lowest or highest hash of a phrase. Left in, their words would all look telling.
-    phrases = "transform(words, (word, i) -> xxhash64(word, get(words, i + 1), get(words, i + 2), get(words, i + 3)))"
+    chosen = bounded_sample(known, size, "doc_id").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sample = materialize(
         docs.select("doc_id", "text")
         .where(F.col("text") != "")
         .join(F.broadcast(chosen), "doc_id")
         .groupBy("doc_id", "toxic")
         .agg(F.min("text").alias("text"))
-        .withColumn("words", F.split("text", " "))
+        .transform(_with_copy_keys)
+    )
+    kept = _one_of_near_copies(sample.drop("text")).select("doc_id")
+    return sample.join(F.broadcast(kept), "doc_id", "semi").drop("low", "high")
+
+
+def _with_copy_keys(docs: DataFrame) -> DataFrame:
+    """Add the lowest and the highest hash of a phrase, ``low`` and ``high``. Near copies mostly share one of them."""
+    phrases = "transform(words, (word, i) -> xxhash64(word, get(words, i + 1), get(words, i + 2), get(words, i + 3)))"
+    return (
+        docs.withColumn("words", F.split("text", " "))
         .withColumn("phrases", F.expr(phrases))
-        .select("doc_id", "text", "toxic", F.array_min("phrases").alias("low"), F.array_max("phrases").alias("high"))
+        .select(*docs.columns, F.array_min("phrases").alias("low"), F.array_max("phrases").alias("high"))
     )
-    kept = sample.select(F.struct(F.isnull("toxic"), -F.col("toxic"), "doc_id", "low", "high").alias("doc"))
+
+
+def _one_of_near_copies(keys: DataFrame) -> DataFrame:
+    """One row of each group, by choice a labelled one. Left in, the words of near copies would all look telling."""
+    kept = keys.select(F.struct(F.isnull("toxic"), -F.col("toxic"), *keys.columns).alias("doc"))
     for key in ("doc.low", "doc.high"):
         kept = kept.groupBy(key).agg(F.min("doc").alias("doc"))
-    return sample.join(F.broadcast(kept.select("doc.doc_id")), "doc_id", "semi").drop("low", "high")
+    return kept.select(*(f"doc.{name}" for name in keys.columns))
+
+
+def _taught(docs: DataFrame, labelled: DataFrame, posterior: Column) -> DataFrame:
+    """Every ``text`` but near copies, with the ``belief`` that it is toxic. Equal rows share a ``weight`` of 1."""
+    row = F.xxhash64("doc_id", "text").alias("row")
+    texts = docs.where(F.col("text") != "").select(row, "text")
+    keys = (
+        _with_copy_keys(texts)
+        .groupBy("row", "low", "high")
+        .agg((1 / F.count("*")).alias("weight"))
+        .join(F.broadcast(labelled.select(row, "toxic")), "row", "left")
+    )
+    kept = Lookup(_one_of_near_copies(keys).select("row", "toxic", "weight"), ["row"]).join(texts, "inner")
+    return kept.withColumns({"is_labelled": F.isnotnull("toxic"), "belief": F.coalesce("toxic", posterior)})
+
+
+def _examples(described: DataFrame, unlabelled_rows: int) -> DataFrame:
+    """The labelled rows, a sample of the others, and a few for each term, which are drawn regardless of belief."""
+    others = described.where("NOT is_labelled")
+    by_term = (
+        others.select("row", F.explode("features.feature").alias("feature"))
+        .where(F.col("feature") >= _FIRST_TERM)
+        .withColumn("place", F.dense_rank().over(Window.partitionBy("feature").orderBy("row")))
+        .where(F.col("place") <= _ROWS_PER_TERM)
+    )
+    drawn = bounded_sample(others.select("row"), unlabelled_rows, "row").union(by_term.select("row"))
+    chosen = described.where("is_labelled").unionByName(others.join(F.broadcast(drawn), "row", "semi"))
+    return chosen.dropDuplicates(["row"])
 
 
 def _fit_votes(docs: DataFrame, labelled: DataFrame, voters: Voters) -> LabelModel:

@@ -80,6 +80,15 @@ def test_without_labels_the_classifier_learns_words_that_no_voter_knows(spark):
     assert clean < 0.7 <= toxic
 
 
+def test_terms_outside_the_sample_are_mined_and_get_a_weight(spark):
+    rows = [(n, abusive(n, LISTED[:4]) if n % 10 == 0 else prose(n)) for n in range(1000)]
+    rows += [(n, f"{abusive(n, LISTED[:4])} wazzock") for n in range(1000, 1008)]
+    rows += [(2000, f"{abusive(2000, LISTED[:4])} harmless")] * 20
+    model = fit_toxicity_model(documents(spark, rows), unlabelled_rows=20)
+    weights = dict(zip(reversed(model.lexicon.terms), reversed(model.weights)))
+    assert weights.get("wazzock", 0) > 0 and "harmless" not in weights
+
+
 def test_without_documents_the_word_lists_decide(spark):
     model = fit_toxicity_model(documents(spark, []))
     clean, toxic = values(spark, ["a fine day", "a stupid loser"], model.score("text"))
