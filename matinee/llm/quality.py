@@ -20,7 +20,7 @@ from matinee.llm.arrays import list_values, matrix, offsets_of, owners, ranges,
 from matinee.llm.learning import bounded_sample, descend, sigmoid
 from matinee.llm.text import Words, code_points, per_text
 from matinee.operators.lookup import Lookup
-from matinee.storage.scratch import materialize, scratch_scope
+from matinee.storage.scratch import materialize, materialize_and_measure, scratch_scope
 
 # What is counted in a text, each with the count that it is a share of.
 _SHARES = {
@@ -50,6 +50,9 @@ _PUNCTUATION = _SENTENCE_ENDS + ",;:'\"()-¿¡«»‘’“”–—、，"
 
 _SCORE_BINS = 1000
 _WEIGHT_DECAY = 2e-5
+# Documents are pooled in cells of a grid over their features. It is made coarser until the cells fit in memory.
+_FINEST_STEP = 1 / 8
+_MAX_CELLS = 100_000
 
 
 @dataclass(frozen=True)
@@ -79,52 +82,79 @@ class QualityModel:
 def fit_quality_model(docs: DataFrame, trusted: DataFrame, sample_rows: int = 20_000) -> QualityModel:
     """Learn from ``docs`` (``doc_id``, ``text``), of which those with a ``doc_id`` in ``trusted`` are known to be good.
 
-    The weights are fitted on at most ``sample_rows`` trusted and as many unlabelled documents; the
-    class prior is estimated on all of them. Texts without a word teach nothing, repeated rows count
-    as often as they occur, and a null id is never trusted. Without any trusted document there is
-    nothing to depart from, so the model accepts every text that has a word.
+    The weights are fitted on at most ``sample_rows`` trusted documents against all documents, pooled
+    by their features; the class prior is estimated on all of both. Texts without a word teach nothing,
+    repeated rows count as often as they occur, and a null id is never trusted. Without any trusted
+    document there is nothing to depart from, so the model accepts every text that has a word.
     """
     with scratch_scope():
         counted = materialize(docs.select("doc_id", per_text(_measure_lists, "array<double>", "text").alias("counts")))
         marks = Lookup(trusted.select("doc_id", F.lit(True).alias("trusted")).dropna().distinct(), ["doc_id"])
         measured = materialize(marks.join(counted.where(F.col("counts")[_COUNTS.index("words")] > 0)))
-        positives, unlabelled = (
-            matrix(bounded_sample(rows, sample_rows, "doc_id").toArrow()["counts"], len(_COUNTS))
-            for rows in (measured.where("trusted"), measured)
-        )
+        sample = bounded_sample(measured.where("trusted"), sample_rows, "doc_id")
+        positives = matrix(sample.toArrow()["counts"], len(_COUNTS))
         model = _accepting_model(positives)
         if not len(positives):
             return model
-        positives, unlabelled = model.features(positives), model.features(unlabelled)
-        ranker = replace(model, weights=_tell_apart(positives, unlabelled))
+        positives, (unlabelled, sizes) = model.features(positives), _pooled_features(measured, model)
+        ranker = replace(model, weights=_tell_apart(positives, unlabelled, sizes))
         prior = _estimate_prior(measured, ranker)
-        return replace(model, weights=minimise_pu_risk(positives, unlabelled, prior, ranker.weights), prior=prior)
+        weights = minimise_pu_risk(positives, unlabelled, prior, ranker.weights, sizes)
+        return replace(model, weights=weights, prior=prior)
 
 
-def minimise_pu_risk(positives: np.ndarray, unlabelled: np.ndarray, prior: float, start: np.ndarray) -> np.ndarray:
+def minimise_pu_risk(
+    positives: np.ndarray, unlabelled: np.ndarray, prior: float, start: np.ndarray, sizes: np.ndarray | None = None
+) -> np.ndarray:
     """Weights that minimise ``prior * R+(P) + max(0, R-(U) - prior * R-(P))`` under the sigmoid loss.
 
     The second term is the risk on the bad texts, which nobody has labelled. It can only fall below
-    zero by overfitting, so it stops pulling there.
+    zero by overfitting, so it stops pulling there. ``sizes`` says how many texts each unlabelled row stands for.
     """
+    shares = np.full(len(unlabelled), 1 / len(unlabelled)) if sizes is None else sizes / sizes.sum()
 
     def gradient(weights: np.ndarray) -> np.ndarray:
         on_positives, on_unlabelled = sigmoid(positives @ weights), sigmoid(unlabelled @ weights)
         positive_slope = prior * (on_positives * (1 - on_positives)) @ positives / len(positives)
         slope = _WEIGHT_DECAY * weights - positive_slope
-        if on_unlabelled.mean() > prior * on_positives.mean():
-            slope += (on_unlabelled * (1 - on_unlabelled)) @ unlabelled / len(unlabelled) - positive_slope
+        if shares @ on_unlabelled > prior * on_positives.mean():
+            slope += (shares * on_unlabelled * (1 - on_unlabelled)) @ unlabelled - positive_slope
         return slope
 
     return descend(gradient, start, steps=400, rate=0.1, highest=_ceilings(len(start)))
 
 
-def _tell_apart(positives: np.ndarray, unlabelled: np.ndarray) -> np.ndarray:
+def _pooled_features(measured: DataFrame, model: QualityModel) -> tuple[np.ndarray, np.ndarray]:
+    """The mean features of the documents in each cell of the grid, and their number. Every document is in a cell."""
+    width = len(model.weights)
+
+    @F.arrow_udf("array<double>")
+    def features(counts: pa.Array) -> pa.Array:
+        return list_values(model.features(matrix(counts, len(_COUNTS))).ravel(), np.full(len(counts), width))
+
+    cells = measured.select(features("counts").alias("sums"), F.lit(1).alias("size"))
+    places, step = F.col("sums"), _FINEST_STEP
+    sums = F.array(*(F.sum(F.col("sums")[at]) for at in range(width)))
+    while True:
+        cell = F.array(*(F.floor(places[at] / step).cast("short") for at in range(width)))
+        pooled = cells.groupBy(cell.alias("cell")).agg(sums.alias("sums"), F.sum("size").alias("size"))
+        cells, counted = materialize_and_measure(pooled, cells=F.count("*"))
+        if counted["cells"] <= _MAX_CELLS:
+            break
+        places, step = F.col("cell"), 2
+    table = cells.toArrow()
+    order = np.lexsort(matrix(table["cell"], width).T)
+    sizes = table["size"].to_numpy()[order]
+    # Single precision hides the order in which the tasks' sums were added.
+    return (matrix(table["sums"], width)[order] / sizes[:, None]).astype(np.float32).astype(float), sizes
+
+
+def _tell_apart(positives: np.ndarray, unlabelled: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Logistic regression of trusted against unlabelled, with both sets weighing the same."""
 
     def gradient(weights: np.ndarray) -> np.ndarray:
         pull = sigmoid(-(positives @ weights)) @ positives / len(positives)
-        push = sigmoid(unlabelled @ weights) @ unlabelled / len(unlabelled)
+        push = (sizes * sigmoid(unlabelled @ weights)) @ unlabelled / sizes.sum()
         return push - pull + weights / len(positives)
 
     size = positives.shape[1]

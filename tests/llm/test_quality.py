@@ -5,6 +5,7 @@ import zlib
 import numpy as np
 import pytest
 
+from matinee.llm.learning import bounded_sample
 from matinee.llm.quality import fit_quality_model, minimise_pu_risk
 from matinee.llm.queries import quality_scores
 from tests.llm.support import documents, prose, stored, values
@@ -34,6 +35,16 @@ def test_unseen_prose_is_kept_and_unseen_junk_is_not(spark, model):
     assert min(scores[:100]) > 0.5 and max(scores[100:]) < 0.3
 
 
+def test_a_rare_kind_of_junk_counts_although_no_sample_would_hold_it(spark):
+    ids = documents(spark, [(n, None) for n in range(1000)])
+    sampled = {row.doc_id for row in bounded_sample(ids, 100, "doc_id").collect()}
+    rare = [n for n in range(800, 1000) if n not in sampled][:10]
+    texts = [prose(n).upper() if n in rare else junk(3 * n + 2) if n >= 800 else prose(n) for n in range(1000)]
+    model = fit_quality_model(documents(spark, enumerate(texts)), ids.where("doc_id < 300"), sample_rows=100)
+    good, shouted = values(spark, [prose(2000), prose(2000).upper()], model.score("text"))
+    assert good > 0.5 and shouted < 0.3
+
+
 def test_the_whole_of_a_long_text_counts(spark, model):
     texts = [prose(1, 200_000), prose(1, 5_000) + f" {junk(0)}" * 500, "x" * 3_000_000]
     clean, spoilt, one_word = values(spark, texts, model.score("text"))
