@@ -1,6 +1,6 @@
 """All measures at once: film by film, and as a cube for dashboards."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions import measures as M
@@ -38,29 +38,54 @@ def kpi_cube(films: DataFrame) -> DataFrame:
     rows = materialize(
         with_release_season(films).select(*_DIMENSIONS, "director", "global_box_office", M.roi().alias("roi"))
     )
-    per_director = rows.groupBy(*_DIMENSIONS, "director").agg(
+    finest = rows.groupBy(*_DIMENSIONS).agg(
         F.count("*").alias("films"),
         F.sum("global_box_office").alias("revenue"),
         F.count("roi").alias("films_with_roi"),
         F.sum("roi").alias("roi_sum"),
     )
-    # ``cube`` with a distinct count would shuffle eight copies of each row. With a director's merged
-    # rows in one partition, the copies are made and merged again without leaving it.
     totals = (
-        _in_every_cell(per_director.repartition("director"))
-        .groupBy(*_DIMENSIONS, "director")
-        .agg(*(F.sum(name).alias(name) for name in ("films", "revenue", "films_with_roi", "roi_sum")))
+        _in_every_cell(finest)
         .groupBy(*_DIMENSIONS)
         .agg(
             F.sum("films").alias("peliculas"),
-            F.count("director").alias("directors"),
             F.sum("revenue").alias("revenue_total"),
             F.try_divide(F.sum("roi_sum"), F.sum("films_with_roi")).alias("roi_promedio"),
         )
     )
     returns = rows.select(*_DIMENSIONS, "roi").where("roi IS NOT NULL")
     medians = exact_median(returns, _DIMENSIONS, "roi", "roi_mediana", pool=_in_every_cell)
-    return null_safe_join(totals, medians, _DIMENSIONS, "left")
+    counted = null_safe_join(totals, _director_counts(rows), _DIMENSIONS, "left").select(
+        *_DIMENSIONS, "peliculas", F.zeroifnull("directors").alias("directors"), "revenue_total", "roi_promedio"
+    )
+    return null_safe_join(counted, medians, _DIMENSIONS, "left")
+
+
+def _director_counts(rows: DataFrame) -> DataFrame:
+    """The exact number of distinct ``directors`` in each cell that has any.
+
+    A career, within one genre or over all, is one row with its periods. It names each of its cells once,
+    so no task has to remember which directors it has seen in which cell.
+    """
+    genre, decade, season = _DIMENSIONS
+    every = F.lit(None).cast("string")
+
+    def period(of_decade: Column, of_season: Column) -> Column:
+        return F.struct(of_decade.alias(decade), of_season.alias(season))
+
+    careers = (
+        rows.where("director IS NOT NULL")
+        .withColumn(genre, F.explode(F.array(genre, every)))
+        .groupBy("director", genre)
+        .agg(F.collect_set(F.struct(decade, season)).alias("periods"))
+    )
+    periods = F.concat(
+        "periods",
+        F.transform(F.array_distinct(f"periods.{decade}"), lambda each: period(each, every)),
+        F.transform(F.array_distinct(f"periods.{season}"), lambda each: period(every, each)),
+        F.array(period(every, every)),
+    )
+    return careers.select(genre, F.inline(periods)).groupBy(*_DIMENSIONS).agg(F.count("*").alias("directors"))
 
 
 def _in_every_cell(rows: DataFrame) -> DataFrame:

@@ -5,12 +5,12 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from matinee.llm.arrays import run_starts
 from matinee.llm.text import Words, plain, readable, row_blocks
-from matinee.storage.scratch import materialize_and_measure
+from matinee.storage.scratch import materialize
 
 _STEM_LENGTHS = (3, 4, 5, 6, 7)
 _TERM_COUNTS = "term string, marked double, unmarked double, marked_docs double"
@@ -47,11 +47,14 @@ def mine_lexicon(docs: DataFrame, mark: str, least_ratio: float, max_terms: int,
         .groupBy("term")
         .agg(*(F.sum(name).alias(name) for name in ("marked", "unmarked", "marked_docs")))
     )
-    counts, totals = materialize_and_measure(counts, marked=F.sum("marked"), unmarked=F.sum("unmarked"))
+    all_terms = Observation()
+    counts = counts.observe(all_terms, *(F.sum(name).alias(name) for name in ("marked", "unmarked")))
+    frequent = materialize(counts.where(F.col("marked_docs") >= _LEAST_DOCS))
+    totals = all_terms.get
     if not totals["marked"] or not totals["unmarked"]:
         return Lexicon([])
     sure_ratio = _lowest_odds(F.col("marked"), F.col("unmarked")) * totals["unmarked"] / totals["marked"]
-    chosen = counts.where((F.col("marked_docs") >= _LEAST_DOCS) & (sure_ratio >= least_ratio))
+    chosen = frequent.where(sure_ratio >= least_ratio)
     return Lexicon(row.term for row in chosen.orderBy(sure_ratio.desc(), "term").take(max_terms))
 
 

@@ -24,6 +24,7 @@ from matinee.llm.learning import bounded_sample, descend, sigmoid
 from matinee.llm.lexicons import Lexicon, mine_lexicon
 from matinee.llm.storage import sparing_disk
 from matinee.llm.text import Words, per_text, plain
+from matinee.operators.key_filter import KeyFilter
 from matinee.operators.lookup import Lookup
 from matinee.storage.scratch import materialize, scratch_scope
 
@@ -197,16 +198,31 @@ def _taught(docs: DataFrame, labelled: DataFrame, posterior: Column) -> DataFram
     """Every ``text`` but near copies, with the ``belief`` that it is toxic. Equal rows share a ``weight`` of 1."""
     row = F.xxhash64("doc_id", "text").alias("row")
     texts = docs.where(F.col("text") != "").select(row, "text")
+    labels = F.broadcast(labelled.select(row, "toxic"))
     keys = (
         _with_copy_keys(texts)
         .groupBy("row", "low", "high")
         .agg((1 / F.count("*")).alias("weight"))
-        .join(F.broadcast(labelled.select(row, "toxic")), "row", "left")
+        .join(labels, "row", "left")
     )
-    kept = Lookup(_one_of_near_copies(keys).select("row", "toxic", "weight"), ["row"]).join(texts, "inner")
+    kept = _with_weights(texts, materialize(_weights(materialize(keys)))).join(labels, "row", "left")
     return kept.withColumns({"is_labelled": F.isnotnull("toxic"), "belief": F.coalesce("toxic", posterior)})
 
 
+def _weights(keys: DataFrame) -> DataFrame:
+    """Every ``row`` with its ``weight``, which is null for a near copy that is left out."""
+    return keys.select("row").join(_one_of_near_copies(keys).select("row", "weight"), "row", "left")
+
+
+def _with_weights(texts: DataFrame, weights: DataFrame) -> DataFrame:
+    """The texts that have a ``weight``. Filters settle most where they lie, so only the rest is shuffled to a join."""
+    kept = weights.where("weight IS NOT NULL")
+    likely = KeyFilter(kept, ["row"]).possible(texts)
+    unusual = KeyFilter(weights.where("NOT weight <=> 1"), ["row"])
+    looked_up = Lookup(unusual.possible(kept), ["row"]).join(unusual.possible(likely), "inner")
+    return unusual.absent(likely).withColumn("weight", F.lit(1.0)).unionByName(looked_up)
+
+
 def _examples(described: DataFrame, unlabelled_rows: int) -> DataFrame:
     """The labelled rows, a sample of the others, and a few for each term, which are drawn regardless of belief."""
     others = described.where("NOT is_labelled")

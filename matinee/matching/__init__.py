@@ -1 +1,8 @@
 """Telling which rows mean the same film, within the movies source and across the two sources."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks carry their code with them, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

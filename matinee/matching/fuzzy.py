@@ -1,24 +1,27 @@
-"""Find every film within one edit and one year of a rating, without comparing pairs of titles.
+"""Find every film within one edit and one year of a rating, without comparing all pairs of titles.
 
-Two keys are within one edit exactly when they become equal by dropping a character from the
-longer one, or from the same place in both. So each side lists such variants of its keys, the film
-variants are counted, and ratings look theirs up. However many titles resemble each other, the work
-stays proportional to the number of keys.
+One edit leaves one half of a film's key intact. So a film is shuffled twice, once by each half, and a
+rating six times, by the halves that a film of each near length would have. Nothing else about them is.
 
-To avoid listing the variants of every character, a cheap sieve runs first. It cuts a film key into
-a few segments: one edit can spoil only one of them, and the text before and after that segment
-must be the rating's too. Only segments whose surroundings occur on both sides are expanded.
+Where they meet, the other half is cut into segments, of one character unless the key is long. One edit
+can spoil only one of them, and the text before and after that segment must be the rating's too. Only
+keys that share such surroundings are compared.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.matching.exact import MATCH_COLUMNS, keyed_films, keyed_ratings
-from matinee.operators.lookup import Lookup
-from matinee.storage.scratch import materialize
+from matinee.matching.tiles import FILM, ClueIndex, Search, listed, search_tiles, tiled
+from matinee.operators.skew import shuffle_partitions
+from matinee.storage.scratch import materialize_and_measure
 
-_SEGMENTS = 4
-_VARIANT = ["film_year", "length_gain", "replaced_at", "variant"]
+_SEGMENTS_PER_HALF = 32
+_KEYS_PER_GROUP = 10_000
+_PAIRS = "rating_key string, rating_year int, by_head boolean, film_key string, film_year int"
 
 
 def fuzzy_title_match(films: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -28,93 +31,69 @@ def fuzzy_title_match(films: DataFrame, ratings: DataFrame) -> DataFrame:
     """
     sides = keyed_films(films).select(*MATCH_COLUMNS, F.lit(True).alias("is_film"))
     sides = sides.union(keyed_ratings(ratings).select(*MATCH_COLUMNS, F.lit(False)))
-    entries = materialize(sides.groupBy(*MATCH_COLUMNS).agg(F.bool_or("is_film").alias("is_film")))
-    variants = _variants(materialize(_sieve(entries)))
-
-    film_variants = variants.where("is_film").groupBy(*_VARIANT)
-    index = Lookup(film_variants.agg(F.count("*").alias("films"), F.min("key").alias("film_key")), _VARIANT)
-    hits = index.join(variants.where("NOT is_film"), "inner", store_rows=True)
-
-    # A film with the very same key also answers the replacement of each character; those are taken back.
-    same_key = (F.col("length_gain") == 0) & (F.col("replaced_at") == 0)
-    candidates = F.col("films") - F.when(same_key, F.length("key")).otherwise(0)
-    preference = F.struct(
-        (~same_key).cast("int").alias("edits"), F.abs(F.col("film_year") - F.col("year")), "film_year", "film_key"
+    entries, measured = materialize_and_measure(
+        sides.groupBy(*MATCH_COLUMNS).agg(F.bool_or("is_film").alias("is_film")), keys=F.count("*")
     )
+    groups = max(shuffle_partitions(entries), measured["keys"] // _KEYS_PER_GROUP)
+    offered = _halves(entries.where("is_film AND year IS NOT NULL"), [0], groups)
+    sought = _halves(entries.where("NOT is_film"), [-1, 0, 1], groups)
+    pairs = search_tiles(_with_clues(tiled(offered, sought, "group")), _tile_search, _PAIRS)
+
+    # Keys that share both halves meet twice, and count where they met by the first.
+    half = F.expr("int(length(film_key) div 2)")
+    counts_here = F.col("by_head") | (F.left("rating_key", half) != F.left("film_key", half))
+    preference = F.struct("edits", F.abs(F.col("film_year") - F.col("rating_year")), "film_year", "film_key")
     return (
-        hits.groupBy(F.col("key").alias("rating_key"), F.col("year").alias("rating_year"))
-        .agg(F.sum(candidates).alias("candidates"), F.min(preference).alias("best"))
-        .select("*", "best.film_key", F.col("best.film_year").cast("int").alias("film_year"), "best.edits")
+        pairs.withColumn("edits", F.levenshtein("rating_key", "film_key", 1))
+        .where(counts_here & (F.col("edits") >= 0))
+        .groupBy("rating_key", "rating_year")
+        .agg(F.count("*").alias("candidates"), F.min(preference).alias("best"))
+        .select("*", "best.film_key", "best.film_year", "best.edits")
         .drop("best")
     )
 
 
-def _sieve(entries: DataFrame) -> DataFrame:
-    """The segments of films and of ratings that may hold the one difference between a film and a rating.
-
-    ``length_gain`` is the rating's length less the film's, and ``film_year`` the year searched.
-    """
-    either_way = F.explode(F.lit([-1, 0, 1]))
-    film_segments = _segments(
-        entries.where("is_film").withColumns({"film_year": F.col("year").cast("long"), "size": F.length("key")})
-    )
-    rating_segments = _segments(
-        entries.where("NOT is_film")
-        .withColumn("length_gain", either_way)
-        .withColumn("year_shift", either_way)
-        .withColumn("film_year", F.col("year").cast("long") + F.col("year_shift"))
-        .withColumn("size", F.length("key") - F.col("length_gain"))
-    )
-    segments = film_segments.unionByName(rating_segments, allowMissingColumns=True).select(
-        "surroundings", "is_film", "key", "year", "film_year", "length_gain", "start", "stop"
-    )
-    on_both_sides = (
-        segments.groupBy("surroundings")
-        .agg(
-            F.bool_or("is_film").alias("has_film"),
-            F.sequence(F.min("length_gain"), F.max("length_gain")).alias("gains"),
-        )
-        .where("has_film AND gains IS NOT NULL")
-    )
-    # A film's segment is expanded for each difference in length that the ratings around it have.
-    gains = F.when(F.col("is_film"), F.col("gains")).otherwise(F.array("length_gain"))
+def _halves(entries: DataFrame, length_gains: list[int], groups: int) -> DataFrame:
+    """Each key in the ``group`` of its head and in that of its tail, cut as a film key of ``size`` characters is."""
+    half = F.expr("if(by_head, left(key, int(size div 2)), right(key, size - int(size div 2)))")
     return (
-        Lookup(on_both_sides.drop("has_film"), ["surroundings"])
-        .join(segments, "inner")
-        .withColumn("length_gain", F.explode(gains))
-        .drop("surroundings", "gains")
+        entries.select(*MATCH_COLUMNS, F.explode(F.lit([True, False])).alias("by_head"))
+        .withColumn("size", F.explode(F.array(*(F.length("key") - gain for gain in length_gains))))
+        .where("size > 1 OR (size = 1 AND by_head)")
+        .withColumn("group", F.pmod(F.xxhash64("size", "by_head", half), F.lit(groups)))
     )
 
 
-def _segments(entries: DataFrame) -> DataFrame:
-    """Cut keys as a film key of ``size`` characters is cut, and hash what surrounds each segment."""
-    before, after = F.left("key", F.col("start")), F.right("key", F.col("size") - F.col("stop"))
-    return (
-        entries.withColumn("segment", F.explode(F.lit(list(range(_SEGMENTS)))))
-        .withColumn("start", F.expr(f"int(size * segment div {_SEGMENTS})"))
-        .withColumn("stop", F.expr(f"int(size * (segment + 1) div {_SEGMENTS})"))
-        .where("start < stop")
-        .withColumn("surroundings", F.xxhash64("film_year", "size", "segment", before, after))
-    )
+def _with_clues(halves: DataFrame) -> DataFrame:
+    """Add as ``clues`` the hashes of what surrounds each segment of the other half, in each year that is searched."""
 
+    def around(segment: Column) -> Column:
+        start, stop = (
+            F.col("first") + F.floor(end.cast("long") * F.col("width") / F.col("segments")).cast("int")
+            for end in (segment, segment + 1)
+        )
+        before, after = F.left("key", start), F.right("key", F.col("size") - stop)
+        return F.xxhash64("size", start, before, after)
 
-def _variants(segments: DataFrame) -> DataFrame:
-    """Each key's distinct variants. Position 0 stands for dropping nothing."""
-    gain, start, stop = F.col("length_gain"), F.col("start"), F.col("stop")
-    is_longer = F.col("is_film") == (gain < 0)
-    positions = (
-        F.when(gain == 0, F.array_prepend(F.sequence(start + 1, stop), 0))
-        .when(is_longer, F.sequence(start + 1, stop + F.greatest(gain, F.lit(0))))
-        .otherwise(F.lit([0]))
-    )
+    def in_year(shift: int) -> Column:
+        return F.transform("surroundings", lambda each: F.xxhash64(each, F.col("year").cast("long") + shift))
+
+    clues = F.when(F.col("side") == FILM, in_year(0)).otherwise(F.concat(*map(in_year, (-1, 0, 1))))
     return (
-        segments.withColumn("position", F.explode(positions))
-        .withColumn("replaced_at", F.when(gain == 0, F.col("position")).otherwise(0))
-        .withColumn("variant", _without_character(F.col("key"), F.col("position")))
-        .select("is_film", "key", "year", *_VARIANT)
-        .distinct()
+        halves.withColumn("first", F.expr("if(by_head, int(size div 2), 0)"))
+        .withColumn("width", F.expr("if(by_head, size - first, int(size div 2))"))
+        .withColumn("segments", F.least("width", F.lit(_SEGMENTS_PER_HALF)))
+        .withColumn("surroundings", F.transform(F.sequence(F.lit(0), F.col("segments") - 1), around))
+        .select(*halves.columns, clues.alias("clues"))
     )
 
 
-def _without_character(text: Column, position: Column) -> Column:
-    return F.concat(F.left(text, position - 1), F.substr(text, position + 1))
+def _tile_search(films: pa.RecordBatch, _: pa.RecordBatch) -> Search:
+    index, films = ClueIndex(*listed(films["clues"])), films.select(MATCH_COLUMNS)
+
+    def search(ratings: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for rows, found in index.pairs(ratings["clues"]):
+            columns = [*ratings.select([*MATCH_COLUMNS, "by_head"]).take(rows).columns, *films.take(found).columns]
+            yield pa.record_batch(columns, ["rating_key", "rating_year", "by_head", "film_key", "film_year"])
+
+    return search

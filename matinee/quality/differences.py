@@ -1,29 +1,64 @@
 """Compare delivered movie records with the catalogue before they are loaded."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.functions.cells import CELL, film_cells
+from matinee.functions.cells import CELL, DETAIL_COLUMNS, film_cells
+from matinee.operators.key_filter import KeyFilter
 from matinee.operators.lookup import Lookup
 from matinee.plans.deliveries import clean_delivered_movies
-from matinee.schema import FILM_KEY
+from matinee.schema import FILM_COLUMNS, FILM_KEY
 from matinee.storage.scratch import materialize
 
+_FEW_PEERS = 16
+
 
 def diff_deliveries(files: DataFrame, lines: DataFrame, films: DataFrame) -> DataFrame:
     """Each cleaned record with its ``status`` (``no_year``, ``new``, ``changed``, ``same``) and ``changed_columns``.
 
     A column of the record's file has changed if no stored film of that title and year has the record's
-    value. Cells are looked up among the distinct stored cells, so records and films are never paired.
+    value. Films that were surely not delivered are left out before any shuffle. A record meets a few
+    peers as one list; among many, its cells are looked up, so that records and films are never paired.
     """
     reader, cleaned = clean_delivered_movies(files, lines)
-    records = materialize(cleaned.withColumn("record_id", F.monotonically_increasing_id()))
-    peers = Lookup(records.select(*FILM_KEY).distinct(), FILM_KEY).join(films, "semi")
-    stored_cells = Lookup(peers.select(*FILM_KEY, film_cells()).distinct(), [*FILM_KEY, *CELL])
-    stored_keys = Lookup(stored_cells.table.select(*FILM_KEY, F.lit(True).alias("is_stored")).distinct(), FILM_KEY)
+    records = materialize(cleaned.select("file_id", *FILM_COLUMNS, F.monotonically_increasing_id().alias("record_id")))
+    peers = materialize(KeyFilter(records, FILM_KEY).possible(films).select(*FILM_COLUMNS))
+    crowded = Lookup(peers.groupBy(*FILM_KEY).count().where(F.col("count") > _FEW_PEERS).drop("count"), FILM_KEY)
+
+    among_few = _compared_as_rows(crowded.join(records, "anti"), crowded.join(peers, "anti"), reader.files)
+    among_many = _compared_as_cells(crowded.join(records, "semi"), crowded.join(peers, "semi"), reader.files)
+    is_changed = F.col("is_stored") & (F.size("changes") > 0)
+    status = (
+        F.when(F.isnull("release_year"), "no_year")
+        .when(~F.col("is_stored"), "new")
+        .when(is_changed, "changed")
+        .otherwise("same")
+    )
+    changed_columns = F.when(is_changed, F.array_join(F.sort_array("changes"), ","))
+    return among_few.unionByName(among_many).select(
+        "file_id", *FILM_KEY, status.alias("status"), changed_columns.alias("changed_columns")
+    )
+
+
+def _compared_as_rows(records: DataFrame, peers: DataFrame, files: Lookup) -> DataFrame:
+    """Whether each record ``is_stored`` and its ``changes``, for titles and years with few peers or none."""
 
+    def if_changed(name: str) -> Column:
+        is_held = F.exists("peers", lambda peer: peer[name].eqNullSafe(F.col(name)))
+        return F.when(F.array_contains("column_names", name) & ~is_held, name)
+
+    listed = Lookup(peers.groupBy(*FILM_KEY).agg(F.collect_list(F.struct(*DETAIL_COLUMNS)).alias("peers")), FILM_KEY)
+    changes = F.array_compact(F.array(*map(if_changed, DETAIL_COLUMNS)))
+    return files.join(listed.join(records.drop("record_id"))).select(
+        "file_id", *FILM_KEY, F.isnotnull("peers").alias("is_stored"), changes.alias("changes")
+    )
+
+
+def _compared_as_cells(records: DataFrame, peers: DataFrame, files: Lookup) -> DataFrame:
+    """The same for titles and years with many peers, by way of their distinct cells."""
+    stored_cells = Lookup(peers.select(*FILM_KEY, film_cells()).distinct(), [*FILM_KEY, *CELL])
     delivered_cells = (
-        reader.files.join(stored_keys.join(records, "semi"))
+        files.join(records)
         .select("record_id", "column_names", *FILM_KEY, film_cells())
         .where(F.array_contains("column_names", F.col("column_name")))
         .drop("column_names")
@@ -31,16 +66,8 @@ def diff_deliveries(files: DataFrame, lines: DataFrame, films: DataFrame) -> Dat
     changes = (
         stored_cells.join(delivered_cells, "anti", store_rows=True)
         .groupBy("record_id")
-        .agg(F.array_join(F.sort_array(F.collect_list("column_name")), ",").alias("changed_columns"))
-    )
-    status = (
-        F.when(F.isnull("release_year"), "no_year")
-        .when(F.isnull("is_stored"), "new")
-        .when(F.isnotnull("changed_columns"), "changed")
-        .otherwise("same")
+        .agg(F.collect_list("column_name").alias("changes"))
     )
-    return (
-        stored_keys.join(records.select("record_id", "file_id", *FILM_KEY))
-        .join(changes, "record_id", "left")
-        .select("file_id", *FILM_KEY, status.alias("status"), "changed_columns")
+    return records.join(changes, "record_id", "left").select(
+        "file_id", *FILM_KEY, F.lit(True).alias("is_stored"), "changes"
     )

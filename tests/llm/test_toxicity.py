@@ -6,11 +6,14 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from matinee.llm.label_model import fit_label_model
 from matinee.llm.queries import toxicity_scores
-from matinee.llm.toxicity import fit_toxicity_model
+from matinee.llm.toxicity import _taught, fit_toxicity_model
+from matinee.operators.lookup import Lookup
 from tests.llm.support import documents, frame, prose, stored, values
+from tests.support import as_if_large
 
 LISTED = ["idiot", "loser", "pathetic", "scum", "dunderhead"]
 FOREIGN = ["zorgal", "zorgim", "zorgut", "zorgesh", "zorgon", "zorgax"]
@@ -101,3 +104,16 @@ def test_held_out_precision_and_recall_on_the_large_corpus(spark, large_folder):
     held_out = [label for label in stored(large_folder, "labels") if scored[label["doc_id"]].held_out]
     truth, flagged = np.array([(label["toxic"], scored[label["doc_id"]].predicted) for label in held_out], bool).T
     assert truth[flagged].mean() >= 0.95 and flagged[truth].mean() >= 0.9
+
+
+def test_copies_are_left_out_without_shuffling_the_corpus(spark, monkeypatch):
+    joined, join = [], Lookup.join
+    monkeypatch.setattr(Lookup, "join", lambda self, rows, how: joined.append(rows.count()) or join(self, rows, how))
+    rows = [(n, f"text{n % 600}") for n in range(1000)] + [(500, "text500")] * 3
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labelled = docs.where("doc_id = 607").withColumn("toxic", F.lit(1.0))
+    with as_if_large(spark):
+        taught = _taught(docs, labelled, F.lit(0.0)).select("text", "weight", "belief").collect()
+    expected = [(f"text{n}", 1.0, float(n == 7)) for n in range(600) if n != 500] + [("text500", 0.25, 0.0)] * 4
+    assert sorted(map(tuple, taught)) == sorted(expected)
+    assert sum(joined) < len(rows) / 10

@@ -6,6 +6,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameWriter
 
 from matinee.operators.cleaning import convert_movies, convert_ratings
 from matinee.sources.feeds import FEED_SCHEMAS
@@ -114,3 +115,15 @@ def as_if_large(spark):
         spark,
         {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"},
     )
+
+
+def watch_stored_rows(monkeypatch):
+    """A list that from now on gets the number of rows of every Parquet table that is written."""
+    counts, write = [], DataFrameWriter.parquet
+
+    def counting(writer, path, **options):
+        write(writer, path, **options)
+        counts.append(pq.read_table(path.removeprefix("file:")).num_rows)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counting)
+    return counts
