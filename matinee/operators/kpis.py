@@ -24,10 +24,9 @@ def in_report_order(table: DataFrame, measure: str | None = None) -> DataFrame:
 
 def revenue_by_film(films: DataFrame) -> DataFrame:
     """Revenue and return of every film with a budget, highest revenue first."""
-    table = with_roi(films).select(
-        "title", "release_year", "genre", "global_box_office", "us_box_office", "production_budget", "roi"
-    )
-    return in_report_order(table, "global_box_office")
+    table = films.select("title", "release_year", "genre", "global_box_office", "us_box_office", "production_budget")
+    # The return follows from the other columns, so it breaks no tie and need not be shuffled.
+    return with_roi(in_report_order(table, "global_box_office"))
 
 
 def roi_by_genre(films: DataFrame) -> DataFrame:
@@ -96,10 +95,9 @@ def director_ranking(films: DataFrame) -> DataFrame:
 
 def opening_by_film(films: DataFrame) -> DataFrame:
     """The opening ratio and class of every film that has them, fastest opening first."""
-    table = with_opening(films).select(
-        "title", "genre", "release_year", "opening_day_sales", "us_box_office", "ratio_arranque", "tipo_arranque"
-    )
-    return in_report_order(table, "ratio_arranque")
+    table = films.select("title", "genre", "release_year", "opening_day_sales", "us_box_office")
+    # Ratio and class follow from the other columns, so they need not be shuffled.
+    return with_opening(table.orderBy(M.opening_ratio().desc(), *table.columns))
 
 
 def opening_by_genre(films: DataFrame) -> DataFrame:

@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from matinee.operators.cleaning import COPIES, HeaderError, count_copies, normalize_headers, standard_cells
+from matinee.operators.cleaning import COPIES, HeaderError, count_stored_copies, normalize_headers, standard_cells
 from matinee.plans.lake import MOVIES, RATINGS, REPORTS, Lake, Report, Source
 from matinee.sources.csv_files import scan_csv
 from matinee.sources.landing import land_export, scan_landed_export
 from matinee.sources.manifests import ingestion_records, write_manifest
+from matinee.storage.scratch import scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -57,7 +58,7 @@ def build_lake(
     that was stopped is repaired by running it again. Without a ratings file the run goes on, and
     earlier ratings stay as they are.
 
-    The CSV is parsed and deduplicated once; the reports read the raw Parquet table.
+    Of the CSV's rows, only those that may be repeats are shuffled; the reports read the raw Parquet table.
     """
     lake = Lake(spark, root)
     needs = [name for report in reports for name in report.needs]
@@ -119,11 +120,12 @@ def ingest(lake: Lake, export: Export) -> RawLoad:
 
 
 def store_raw(lake: Lake, source: Source, raw: DataFrame) -> RawLoad:
-    """Clean raw rows into the source's raw table, counting them in the same pass."""
-    # Both counts are taken after the shuffle, in the writing stage, where a retried task counts once.
+    """Clean stored raw rows into the source's raw table, counting them while it is written."""
+    # Both counts are taken in the writing stage, where a retried task counts once.
     before, after = Observation(), Observation()
-    distinct = count_copies(standard_cells(raw)).observe(before, F.zeroifnull(F.sum(COPIES)).alias("rows"))
-    cleaned = source.convert(distinct.drop(COPIES)).observe(after, F.count("*").alias("rows"))
-    load = RawLoad(lake.write(source.table, cleaned), before.get["rows"], after.get["rows"])
+    with scratch_scope():
+        distinct = count_stored_copies(standard_cells(raw)).observe(before, F.zeroifnull(F.sum(COPIES)).alias("rows"))
+        cleaned = source.convert(distinct.drop(COPIES)).observe(after, F.count("*").alias("rows"))
+        load = RawLoad(lake.write(source.table, cleaned), before.get["rows"], after.get["rows"])
     log.info("%s: %d rows read, %d left after cleaning.", source.name, load.rows_read, load.rows_clean)
     return load

@@ -6,7 +6,7 @@ records, so Spark's own CSV reader parses a file of any size, piece by piece.
 
 A file's pieces in order of offset are its lines, byte for byte. Spark's text reader drops a
 byte-order mark, and its writer ends the last line too; the table ``_files`` beside the pieces
-records both, so that the original can be told exactly.
+records both, so that the original can be told exactly. An export that came compressed stays so.
 """
 
 import re
@@ -29,6 +29,7 @@ _FILES = "_files/table"
 _PLACE = f"{FILE} string, {OFFSET} bigint"
 _LINE_END = re.compile(rb"\r\n|\r(?=.)|\n", re.DOTALL)
 _LONGEST_HEADER = 1 << 16
+_CODECS = {"gz": "gzip", "bz2": "bzip2", "deflate": "deflate", "lz4": "lz4", "snappy": "snappy"}
 
 
 def land_export(spark: SparkSession, path: str, folder: str, **options: Any) -> DataFrame:
@@ -56,6 +57,7 @@ def land_export(spark: SparkSession, path: str, folder: str, **options: Any) ->
         pieces.sortWithinPartitions(FILE, OFFSET, "arrival")
         .select("value", FILE, OFFSET)
         .write.partitionBy(FILE, OFFSET)
+        .option("compression", _shared_codec(names))
         .save(folder, "text", mode="overwrite", partitionOverwriteMode="static", lineSep=separator)
     )
     return write_table(_describe_files(lines, names, folder, separator), f"{folder}/{_FILES}")
@@ -155,6 +157,12 @@ def _first_line_end(text: DataFrame) -> str:
     return next((found[0].decode() for found in map(_LINE_END.search, starts) if found), "\n")
 
 
+def _shared_codec(names: list[str]) -> str:
+    """The compression that the names of all the files call for, or ``none``."""
+    codecs = {_CODECS.get(name.rpartition(".")[2], "none") for name in names}
+    return codecs.pop() if len(codecs) == 1 else "none"
+
+
 def _lower_case(options: Mapping[str, Any]) -> dict[str, str]:
     return {name.lower(): str(value) for name, value in options.items()}
 

@@ -11,8 +11,13 @@ _ESCAPED_IN_FOLDERS = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\[\\\]^{]""")
 
 
 def write_parquet(rows: DataFrame, path: str, mode: str) -> None:
-    """Write rows and leave the marker that ``is_complete`` looks for, even where the cluster turns it off."""
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path, mode=mode)
+    """Write rows and leave the marker that ``is_complete`` looks for, even where the cluster turns it off.
+
+    They are compressed with Zstandard, unless the session names a codec.
+    """
+    codec = rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", "zstd")
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    writer.parquet(path, mode=mode, compression=codec)
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
