@@ -35,15 +35,19 @@ class EditHasher:
 
     def embed(self, symbols: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
         """The walks over the windows of byte symbols that begin at ``starts``, by step, repetition and window."""
-        positions = np.tile(starts.astype(np.intp), (self.repetitions, 1))
-        walks = np.empty((steps_within(length), *positions.shape), np.uint8)
-        toss = np.empty(positions.shape, np.uint16)
+        steps = steps_within(length)
+        # The windows are copied side by side to stay in the cache, and no step mixes types in its arithmetic.
+        windows = symbols.take(starts[:, None] + np.arange(steps), mode="clip").ravel()
+        positions = np.tile(np.arange(len(starts)) * steps, (self.repetitions, 1))
+        walks = np.empty((steps, *positions.shape), np.uint8)
+        toss, moves = np.empty(positions.shape, np.uint16), np.empty_like(positions)
         for written, (factor, shift) in zip(walks, self._coins):
-            symbols.take(positions, out=written, mode="clip")
-            np.multiply(written, factor, out=toss)
+            toss[:] = windows.take(positions, out=written, mode="wrap")
+            toss *= factor
             toss += shift
             toss >>= 15
-            positions += toss
+            moves[:] = toss
+            positions += moves
         return walks
 
     def keys(self, walks: np.ndarray, length: int) -> np.ndarray:
@@ -55,24 +59,31 @@ class EditHasher:
         return keys
 
 
-def substring_distance(pattern: str, text: str) -> int:
+def substring_distance(pattern: str, text: str, most: int | None = None) -> int:
     """The fewest insertions, deletions and substitutions that make ``pattern`` a substring of ``text``.
 
     One column of the usual table is kept as bit vectors of its rises and falls (Myers, 1999).
+    A distance over ``most`` is given as ``most + 1``, as soon as too little text is left to make up for it.
     """
     if pattern in text:
         return 0
     places: dict[str, int] = {}
     for place, symbol in enumerate(pattern):
         places[symbol] = places.get(symbol, 0) | 1 << place
-    every, last = (1 << len(pattern)) - 1, len(pattern) - 1
-    rises, falls = every, 0
-    best = distance = len(pattern)
-    for symbol in text:
+    every, last = (1 << len(pattern)) - 1, 1 << len(pattern) - 1
+    rises, falls, distance = every, 0, len(pattern)
+    best = distance if most is None else min(distance, int(most) + 1)
+    for left, symbol in zip(range(len(text), 0, -1), text):
+        if distance - left >= best:
+            break
         equal = places.get(symbol, 0)
         level = ((equal & rises) + rises) ^ rises | equal | falls
-        grows, shrinks = falls | ~(level | rises), rises & level
-        distance += (grows >> last & 1) - (shrinks >> last & 1)
-        best = min(best, distance)
-        rises, falls = (shrinks << 1 | ~(level | grows << 1)) & every, grows << 1 & level & every
+        grows, shrinks = falls | every ^ (level | rises), rises & level
+        if grows & last:
+            distance += 1
+        elif shrinks & last:
+            distance -= 1
+            best = min(best, distance)
+        grows <<= 1
+        rises, falls = (shrinks << 1 | every ^ (level | grows)) & every, grows & level & every
     return best

@@ -147,7 +147,7 @@ class BenchmarkIndex:
             wanted = self.texts[item]
             allowed = self._allowed_edits(len(wanted))
             around = _stretches(sorted(begins), len(wanted), slack=2 * allowed + LONGEST_GRAM)
-            edits = min(substring_distance(wanted, text[start:end]) for start, end in around)
+            edits = min(substring_distance(wanted, text[start:end], allowed) for start, end in around)
             if edits <= allowed:
                 yield row, item, edits
 

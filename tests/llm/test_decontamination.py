@@ -126,3 +126,31 @@ def test_the_report_on_the_sample_corpus(spark, sample_folder):
     report = benchmark_leaks(spark, sample_folder).collect()
     assert {row.doc_id: row["items"] for row in report} == expected and any(expected.values())
     assert all(row.contaminated == (row.n_items > 0) for row in report)
+
+
+def test_a_bounded_distance_is_exact_within_its_bound_and_gives_up_early():
+    rng = random.Random(2)
+    for _ in range(500):
+        pattern, text = ("".join(rng.choices("abé", k=rng.randrange(1, size))) for size in (20, 40))
+        most = rng.randrange(8)
+        assert substring_distance(pattern, text, most) == min(table_distance(pattern, text), most + 1)
+
+    unread = iter("b" * 120)
+
+    class Watched(str):
+        def __iter__(self):
+            return unread
+
+    assert substring_distance("a" * 100, Watched("b" * 120), 10) == 11
+    assert len(list(unread)) > 80
+
+
+def test_walks_follow_their_coins_step_by_step_also_past_the_last_symbol():
+    symbols, starts = np.random.default_rng(3).integers(256, size=90).astype(np.uint8), np.array([0, 7, 85])
+    hasher = EditHasher(3, 40, seed=0)
+    walks = hasher.embed(symbols, starts, 40)
+    for repetition, window in np.ndindex(walks.shape[1:]):
+        place = int(starts[window])
+        for written, (factor, shift) in zip(walks[:, repetition, window], hasher._coins[:, :, repetition, 0].tolist()):
+            assert written == symbols[min(place, len(symbols) - 1)]
+            place += (int(written) * factor + shift) >> 15 & 1
